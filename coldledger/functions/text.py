@@ -1,7 +1,7 @@
 """Searching, rewriting and cutting up free text."""
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -64,6 +64,8 @@ def stands_alone(phrase: Column | str, text: Column | str) -> Column:
     return F.regexp_like(text, F.concat(F.lit("(?<![A-Z])"), literal, F.lit("(?![A-Z])")))
 
 
-def row_digest(names: Sequence[str]) -> Column:
-    """A 32-byte SHA-256 key of the named columns, to shuffle or remember in place of them."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*names)), 256))
+def row_digest(schema: Mapping[str, str]) -> Column:
+    """A 32-byte SHA-256 key of a schema's columns, to shuffle or remember in place of them."""
+    # Adding 0 turns -0.0 into 0.0, which it equals.
+    values = (f"{name} + 0 AS {name}" if kind == "double" else name for name, kind in schema.items())
+    return F.unhex(F.sha2(F.to_json(F.expr(f"struct({', '.join(values)})")), 256))
