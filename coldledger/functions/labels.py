@@ -56,7 +56,7 @@ def is_known_model() -> Column:
 
 def unit_in(units: Sequence[str]) -> Column:
     """Whether the unit is exactly one of ``units``; false for a null unit."""
-    return F.coalesce(F.col("quantity_units").isin(*units), F.lit(False))
+    return F.isnotnull("quantity_units") & F.col("quantity_units").isin(*units)
 
 
 def by_weight() -> Column:

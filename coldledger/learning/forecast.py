@@ -12,9 +12,6 @@ from coldledger.sinks.outputs import Outputs
 HELD_OUT_MONTHS = 3
 FUTURE_MONTHS = 3
 
-# Growth seldom goes on unbroken, so only this much of the fitted slope is carried forward.
-_DAMPING = 0.7
-
 
 def seasonal_factors(training: DataFrame) -> DataFrame:
     """A ``factor`` per ``season``, the month of the year, from the market's ratio to its trend.
@@ -37,7 +34,8 @@ def forecast(training: DataFrame, last_month: int, horizon: int) -> DataFrame:
     """``forecast_euros`` and the plain ``mean_euros`` for the months after ``last_month``.
 
     The level is the last year's mean and the slope is fitted to the last two years, both after
-    taking out the season.
+    taking out the season. A slope counts only to the extent that it explains those years, so that
+    a small competitor's few large shipments are not mistaken for growth.
     """
     factors = broadcast_if_small(seasonal_factors(training))
 
@@ -55,10 +53,11 @@ def forecast(training: DataFrame, last_month: int, horizon: int) -> DataFrame:
             F.expr(recent("avg(euros / factor)", 12)).alias("level"),
             F.expr(recent("avg(month)", 12)).alias("centre"),
             F.expr(recent("regr_slope(euros / factor, month)", 24)).alias("slope"),
+            F.expr(recent("regr_r2(euros / factor, month)", 24)).alias("explained"),
         )
         .withColumn("month", F.expr(f"explode(sequence({last_month + 1}, {last_month + horizon}))"))
     )
-    projected = f"(level + {_DAMPING} * coalesce(slope, 0) * (month - centre)) * factor"
+    projected = "(level + coalesce(explained * slope, 0) * (month - centre)) * factor"
     return in_season(trends).selectExpr(
         "competitor", "month", "mean_euros", f"greatest({projected}, 0) AS forecast_euros"
     )

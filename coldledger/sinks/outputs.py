@@ -38,10 +38,6 @@ class Outputs(VersionedFolder):
             for name in self._written:
                 log.info("%s: %s", name, self.current(name))
 
-    def current(self, name: str) -> str:
-        """Where the committed version of an output lies."""
-        return f"{self.folder.uri}/{self.entries[name]}/{name}"
-
     def new(self, name: str) -> str:
         """Where this run is to write its version of an output."""
         self._written[name] = self._draft

@@ -25,6 +25,10 @@ class VersionedFolder:
         self.entries: dict[str, str] = state.get("entries", {})
         self.notes: dict = state.get("notes", {})
 
+    def current(self, name: str) -> str:
+        """Where the committed version of an entry lies."""
+        return f"{self.folder.uri}/{self.entries[name]}/{name}"
+
     def new_draft(self) -> str:
         """The name of an unused subfolder, which no reader sees until a commit names it."""
         return f"v{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"

@@ -1,7 +1,9 @@
 """Delivered workbooks: year folders of files whose Chinese headers vary from file to file."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,20 +41,29 @@ def delivered_files(
     if not folder.exists():
         raise FileNotFoundError(root)
     year_folders = "{" + ",".join(map(str, years)) + "}"
-    if stream or folder.find(year_folders):
-        reader = spark.readStream.option("maxFilesPerTrigger", 100_000) if stream else spark.read
-        files = (
-            reader.format("binaryFile")
-            .schema(_BINARY_FILE)
-            .options(recursiveFileLookup=True, pathGlobFilter="*.xlsx")
-            .load(f"{folder.uri}/{year_folders}")
-        )
-    else:
-        files = spark.createDataFrame([], _BINARY_FILE)
-    relative = F.substr("path", F.lit(len(folder.uri) + 2))
-    return files.select(relative.alias("file_path"), F.col("content").alias("file_bytes")).where(
-        is_delivery("file_path", years)
+    if not stream and not folder.find(year_folders):
+        return spark.range(0).selectExpr("'' AS file_path", "X'' AS file_bytes")
+    reader = spark.readStream.option("maxFilesPerTrigger", 100_000) if stream else spark.read
+    scan = (
+        reader.format("binaryFile")
+        .schema(_BINARY_FILE)
+        .options(recursiveFileLookup=True, pathGlobFilter="*.xlsx")
+        .load(f"{folder.uri}/{year_folders}")
     )
+    files = scan.select("path", "content")
+    if not stream:
+        files = files.union(_empty_files(scan))
+    relative = F.substr("path", F.lit(len(folder.uri) + 2)).alias("file_path")
+    named = files.select(relative, F.col("content").alias("file_bytes"))
+    return named.where(is_delivery("file_path", years))
+
+
+def _empty_files(scan: DataFrame) -> DataFrame:
+    """A scan lists files of no bytes but gives no row for them, which would hide failed uploads."""
+    paths = pa.array(map(unquote, scan.inputFiles()), pa.string())
+    listed = scan.sparkSession.createDataFrame(pa.table({"uri": paths}), "uri string")
+    as_scanned = listed.select(F.regexp_replace("uri", r"^(\w+):///", "$1:/").alias("path"))
+    return as_scanned.join(scan, "path", "left_anti").selectExpr("path", "X'' AS content")
 
 
 def file_status() -> Column:

@@ -20,12 +20,12 @@ _DECODED = {
 }
 
 
-def decode_sheets(files: DataFrame, header_row: int) -> DataFrame:
+def decode_sheets(files: DataFrame, header_row: int, *, strict: bool = False) -> DataFrame:
     """The first sheet of each workbook in ``file_bytes``; the other columns are passed along.
 
     Each file gives one row about itself, with a null ``sheet_row`` and, if it is unreadable, the
     ``damage``. A readable file also gives its rows from the header row on, with their ``cells``.
-    All rows carry the file's trimmed ``header``.
+    All rows carry the file's trimmed ``header``. If ``strict``, damage fails the job instead.
     """
     kept = {name: kind for name, kind in files.dtypes if name != "file_bytes"}
     types = [arrow_type for _, arrow_type in _DECODED.values()]
@@ -35,6 +35,9 @@ def decode_sheets(files: DataFrame, header_row: int) -> DataFrame:
             pending = []
             for index, content in enumerate(batch["file_bytes"]):
                 for record in _records(content.as_py(), header_row):
+                    if strict and record[-1]:
+                        (file,) = batch.select(list(kept)).slice(index, 1).to_pylist()
+                        raise ValueError(f"Unreadable workbook {file}: {record[-1]}")
                     pending.append((index, *record))
                     if len(pending) == _ROWS_PER_BATCH:
                         yield assemble(batch, pending)
@@ -74,10 +77,7 @@ def cell_under(title: str) -> Column:
 def read_sheets(spark: SparkSession, path: str, header_row: int) -> DataFrame:
     """The decoded rows of a workbook or a folder of workbooks. An unreadable file is an error."""
     files = spark.read.format("binaryFile").load(path).selectExpr("path", "content AS file_bytes")
-    failure = F.raise_error(F.concat_ws(" ", F.lit("Unreadable workbook"), "path", "damage"))
-    return decode_sheets(files, header_row).where(
-        F.when(F.isnull("damage"), F.isnotnull("sheet_row")).otherwise(failure)
-    )
+    return decode_sheets(files, header_row, strict=True).where("sheet_row IS NOT NULL")
 
 
 def read_sheet_table(

@@ -47,6 +47,19 @@ def data(tmp_path) -> Callable[..., str]:
     return lambda **tables: write_tables(tmp_path / f"data{next(numbers)}", **RULES | tables)
 
 
+@pytest.fixture
+def session_with(spark) -> Callable[[dict[str, str]], SparkSession]:
+    """Gives a session with other settings, which leaves queries in the background alone."""
+
+    def derive(settings: dict[str, str]) -> SparkSession:
+        session = spark.newSession()
+        for name, value in settings.items():
+            session.conf.set(name, value)
+        return session
+
+    return derive
+
+
 @dataclass(frozen=True)
 class Result:
     dtypes: list[tuple[str, str]]

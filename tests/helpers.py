@@ -45,6 +45,10 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 
 
+def local(uri: str) -> Path:
+    return Path(uri.removeprefix("file:"))
+
+
 def line(**changes) -> dict:
     """A declaration line that survives the enrichment, with the given changes."""
     return {
