@@ -40,8 +40,9 @@ class PhraseTable:
         if head.num_rows <= max_inlined:
             self._phrases = F.broadcast(phrases.sparkSession.createDataFrame(head, phrases.schema))
             ordered = head.sort_by("priority").to_pydict()
-            outcomes = zip(ordered["phrase"], ordered["priority"])
-            self._inlined = first_contained(F.col("searched"), outcomes)
+            first = first_contained(F.col("searched"), zip(ordered["phrase"], ordered["priority"]))
+            # A nullable join key would make Spark run the whole search again as a null check.
+            self._inlined = F.coalesce(first, F.lit(min(ordered["priority"], default=0) - 1))
 
     def label(self, rows: DataFrame, text: Column) -> DataFrame:
         """Add the label columns of the winning phrase, or nulls if none occurs."""
