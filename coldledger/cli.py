@@ -16,10 +16,9 @@ from coldledger.runtime import build_session
 from coldledger.sinks.history import HistoryStore
 from coldledger.sinks.outputs import Outputs
 from coldledger.sinks.versions import VersionedFolder
-from coldledger.sources.deliveries import delivered_files
 from coldledger.sources.rule_files import RuleFiles
 from coldledger.streaming import jobs
-from coldledger.streaming.runner import declaration_stream
+from coldledger.streaming.runner import declaration_stream, workbook_stream
 
 STREAMS = {
     "workbooks": jobs.WorkbookStaging,
@@ -31,9 +30,11 @@ STREAMS = {
     "new-buyers": jobs.NewBuyers,
 }
 
+_LINE_SOURCES = ("workbooks", "declarations", "staging")
 _LOCATIONS = {
     "workbooks": "folder that holds the year folders of delivered workbooks",
     "declarations": "Parquet table of declaration lines",
+    "staging": "staging table that the workbook stream keeps",
     "earlier_history": "history as .csv or Parquet, taken over if none is stored yet",
     "rates": "exchange rates, as the .csv download or Parquet",
     "catalog": "model catalog, as .xlsx, .csv or Parquet",
@@ -95,7 +96,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
         needs.append(HistoryStore(spark, args.history).read())
     trigger = {"processingTime": args.every} if args.every else {}
     if kind is jobs.WorkbookStaging:
-        source = delivered_files(spark, args.inbox, args.years, stream=True)
+        source = workbook_stream(spark, args.inbox, args.years)
     else:
         source = declaration_stream(spark, args.inbox)
     kind(spark, args.output, *needs, **trigger).run(source)
@@ -139,7 +140,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     for run in (update, replay, backfill):
         sub = command(run, "rates", "catalog", "history", "output")
-        optional(sub, "workbooks", "declarations", "earlier_history", "aliases", "maker_rules")
+        optional(sub, *_LINE_SOURCES, "earlier_history", "aliases", "maker_rules")
         year_folders(sub)
         if run is not backfill:
             sub.add_argument("--no-export", action="store_true", help="skip the CSV and the report")
@@ -147,7 +148,7 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument("--replay-if-idle", action="store_true", help="if nothing is new")
 
     sub = command(rebuild, "rates", "catalog", "output")
-    optional(sub, "workbooks", "declarations", "aliases", "maker_rules", "lexicon")
+    optional(sub, *_LINE_SOURCES, "aliases", "maker_rules", "lexicon")
     year_folders(sub)
 
     command(relabel, "catalog", "history", "output")
@@ -180,8 +181,8 @@ def _rule_files(args: argparse.Namespace) -> RuleFiles:
 
 
 def _inputs(args: argparse.Namespace) -> Inputs:
-    rules = _rule_files(args)
-    return Inputs(rules, args.workbooks, args.declarations, args.earlier_history, args.years)
+    sources = {name: getattr(args, name) for name in (*_LINE_SOURCES, "earlier_history", "years")}
+    return Inputs(_rule_files(args), **sources)
 
 
 def _history_job(spark: SparkSession, args: argparse.Namespace) -> HistoryJob:

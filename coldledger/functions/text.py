@@ -67,5 +67,7 @@ def stands_alone(phrase: Column | str, text: Column | str) -> Column:
 def row_digest(schema: Mapping[str, str]) -> Column:
     """A 32-byte SHA-256 key of a schema's columns, to shuffle or remember in place of them."""
     # Adding 0 turns -0.0 into 0.0, which it equals.
-    values = (f"{name} + 0 AS {name}" if kind == "double" else name for name, kind in schema.items())
+    values = (
+        f"{name} + 0 AS {name}" if kind == "double" else name for name, kind in schema.items()
+    )
     return F.unhex(F.sha2(F.to_json(F.expr(f"struct({', '.join(values)})")), 256))

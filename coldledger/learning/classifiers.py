@@ -41,7 +41,7 @@ class TermClassifier:
             self._model = NaiveBayes(smoothing=0.05).fit(examples)
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the likeliest class as ``name``, and its ``confidence``; nulls if nothing was seen."""
+        """Add the likeliest class as ``name``, and its ``confidence``; nulls without training."""
         best = F.array_max("chances")
         classes = F.lit(self._classes).cast(f"array<{self._label_type.simpleString()}>")
         choice = F.get(classes, F.array_position("chances", best).cast("int") - 1)

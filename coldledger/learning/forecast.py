@@ -69,6 +69,7 @@ def forecast_monthly_imports(
     """Each competitor's forecast for the history's last months, as a check, and for the next."""
     series = checkpoint(monthly_euros(read_dated_history(spark, data_dir)))
     last_trained = (series.agg(F.max("month")).first()[0] or 0) - HELD_OUT_MONTHS
+    training = series.where(F.col("month") <= last_trained)
     horizon = HELD_OUT_MONTHS + FUTURE_MONTHS
     keys = ["competitor", "month"]
     months = f"explode(sequence({last_trained + 1}, {last_trained + horizon})) AS month"
@@ -77,7 +78,7 @@ def forecast_monthly_imports(
         .distinct()
         .selectExpr("competitor", months)
         .join(series, keys, "left")
-        .join(forecast(series.where(f"month <= {last_trained}"), last_trained, horizon), keys, "left")
+        .join(forecast(training, last_trained, horizon), keys, "left")
         .fillna(0.0, ["mean_euros", "forecast_euros"])
     )
     errors = result.selectExpr(

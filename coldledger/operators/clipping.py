@@ -5,12 +5,16 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from coldledger.runtime import broadcast_if_small, checkpoint, ship_with_tasks
 
 # A group with at most this many distinct values is clipped to the end within one task.
 MAX_VALUES_PER_TASK = 100_000
 
+_FIGURES = "start_rows bigint, kept_rows bigint, mean double, std double, lowest bigint"
+
 
 def clip_outliers(
     rows: DataFrame,
@@ -33,14 +37,15 @@ def clip_outliers(
         .drop("values")
     )
 
+    schema = StructType.fromDDL(f"{counts.select(*keys).schema.toDDL()}, {_FIGURES}")
+    arrow_schema = to_arrow_schema(schema)
+
     def clip(group: pa.Table) -> pa.Table:
+        (key,) = group.select(keys).slice(0, 1).to_pylist()
         pairs = list(zip(group["value"].to_pylist(), group["count"].to_pylist()))
-        figures = pa.Table.from_pylist([_clip_counts(pairs, deviations)], _FIGURES)
-        columns = [*group.select(keys).slice(0, 1).columns, *figures.columns]
-        return pa.table(columns, [*keys, *_FIGURES.names])
+        return pa.Table.from_pylist([key | _clip_counts(pairs, deviations)], arrow_schema)
 
     ship_with_tasks()
-    schema = f"{counts.select(*keys).schema.toDDL()}, {_FIGURES_DDL}"
     clipped = counts.join(too_wide, keys, "left_anti").groupBy(*keys).applyInArrow(clip, schema)
     if too_wide.isEmpty():
         return clipped
@@ -48,18 +53,6 @@ def clip_outliers(
     return clipped.unionByName(wide.join(too_wide, keys))
 
 
-_FIGURES_DDL = "start_rows bigint, kept_rows bigint, mean double, std double, lowest bigint"
-_FIGURES = pa.schema(
-    {
-        "start_rows": pa.int64(),
-        "kept_rows": pa.int64(),
-        "mean": pa.float64(),
-        "std": pa.float64(),
-        "lowest": pa.int64(),
-    }
-)
-
-
 def _clip_counts(pairs: list[tuple[int, int]], deviations: int) -> dict:
     """Clip ``(value, count)`` pairs, in whole numbers so that values on the limit stay."""
     start_rows = sum(count for _, count in pairs)
@@ -81,6 +74,7 @@ def _clip_counts(pairs: list[tuple[int, int]], deviations: int) -> dict:
 
 
 def _clip_in_passes(counts: DataFrame, keys: list[str], deviations: int) -> DataFrame:
+    variance = "try_divide(sum(pow(value - mean, 2) * count), sum(count) - 1)"
     while True:
         means = counts.groupBy(*keys).agg(F.expr("sum(double(value) * count) / sum(count) AS mean"))
         figures = checkpoint(
@@ -88,7 +82,7 @@ def _clip_in_passes(counts: DataFrame, keys: list[str], deviations: int) -> Data
             .groupBy(*keys, "mean")
             .agg(
                 F.expr("sum(count) AS kept_rows"),
-                F.expr("sqrt(try_divide(sum(pow(value - mean, 2) * count), sum(count) - 1)) AS std"),
+                F.expr(f"sqrt({variance}) AS std"),
                 F.expr("min(value) AS lowest"),
                 F.expr("max(abs(value - mean)) AS farthest"),
             )

@@ -15,18 +15,18 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes. Nodes linked only to themselves are left out.
 
-    Each pass merges every node into the neighbour with the lowest hash, under a new hash each
-    time, and keeps only the links between different merged nodes (Boegeholz, Brand and Todor,
-    "In-database connected component analysis", 2020). The graph shrinks by a constant factor per
-    pass, so even one long chain takes logarithmically many. Neighbours are never gathered into
+    Each pass merges every node into the neighbour with the lowest hash, and keeps only the links
+    between different merged nodes (Boegeholz, Brand and Todor, "In-database connected component
+    analysis", 2020). A hash serves two passes, which collapses a star, and is then changed, so
+    that even one long chain takes only logarithmically many. Neighbours are never gathered into
     lists: a minimum combines before the shuffle, however many links a node has.
     """
     links = _distinct_links(links.toDF("one", "other"))
     merges = []
-    for attempt in count():
+    for pass_no in count():
         if links.isEmpty():
             break
-        leaders = checkpoint(_leaders(links, attempt))
+        leaders = checkpoint(_leaders(links, seed=pass_no // 2))
         merges.append(leaders)
         links = _distinct_links(
             links.join(leaders.toDF("one", "first"), "one")
@@ -70,9 +70,9 @@ def name_groups(members: DataFrame, name: str) -> DataFrame:
     return salted.join(totals, ["component", "salt"]).drop("salt")
 
 
-def _leaders(links: DataFrame, attempt: int) -> DataFrame:
+def _leaders(links: DataFrame, seed: int) -> DataFrame:
     def priority(node: str) -> str:
-        return f"struct(xxhash64({attempt}, {node}) AS hash, {node} AS node)"
+        return f"struct(xxhash64({seed}, {node}) AS hash, {node} AS node)"
 
     return (
         links.selectExpr(

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldledger.runtime import broadcast_if_small, checkpoint
@@ -11,11 +11,13 @@ from coldledger.runtime import broadcast_if_small, checkpoint
 def greedy_cover(rows: DataFrame, group: str, picks: int) -> DataFrame:
     """Per group, repeatedly pick the ``item`` that the most uncovered rows hold in ``items``.
 
-    Ties go to the smallest item. Returns each pick's ``pick_no``, ``item`` and ``rows_gained``.
-    Rows with the same items are counted together first, and all groups advance in the same pass.
+    Ties go to the smallest item. Returns each pick's ``pick_no``, ``item``, ``rows_gained`` and
+    the ``covered_share`` of the group so far. Rows with the same items are counted together
+    first, and all groups advance in the same pass.
     """
     items = F.sort_array(F.array_distinct("items")).alias("items")
     uncovered = checkpoint(rows.groupBy(group, items).count())
+    sizes = uncovered.groupBy(group).agg(F.sum("count").alias("size"))
     chosen = []
     for pick_no in range(1, picks + 1):
         best = broadcast_if_small(
@@ -23,13 +25,14 @@ def greedy_cover(rows: DataFrame, group: str, picks: int) -> DataFrame:
             .groupBy(group, "item")
             .agg(F.sum("count").alias("gain"))
             .groupBy(group)
-            .agg(F.min(F.struct(-F.col("gain"), "item", "gain")).alias("best"))
-            .selectExpr(group, "best.item", "best.gain AS rows_gained")
+            .agg(F.expr("min(struct(-gain, item, gain)) AS best"))
+            .selectExpr(group, f"{pick_no} AS pick_no", "best.item", "best.gain AS rows_gained")
         )
-        chosen.append(best.withColumn("pick_no", F.lit(pick_no)))
-        uncovered = checkpoint(
-            uncovered.join(best, group)
-            .where("NOT array_contains(items, item)")
-            .select(group, "items", "count")
-        )
-    return reduce(DataFrame.union, chosen)
+        chosen.append(best)
+        if pick_no == picks or best.isEmpty():
+            break
+        still_uncovered = uncovered.join(best, group).where("NOT array_contains(items, item)")
+        uncovered = checkpoint(still_uncovered.select(*uncovered.columns))
+    covered = F.sum("rows_gained").over(Window.partitionBy(group).orderBy("pick_no"))
+    with_sizes = reduce(DataFrame.union, chosen).join(sizes, group)
+    return with_sizes.withColumn("covered_share", covered / F.col("size")).drop("size")

@@ -98,7 +98,7 @@ class LastTokenMatcher:
         candidates = F.filter(_rules_with_stem_in(text), lambda rule: F.contains(text, rule.family))
 
         def matching(token: Column) -> Column:
-            return F.filter("candidates", lambda rule: holds_model(token, rule.family, rule.details))
+            return _matching(F.col("candidates"), token)
 
         def names_model(token: Column) -> Column:
             ordinary = F.coalesce(F.array_contains("ordinary_words", token), F.lit(False))
@@ -129,10 +129,12 @@ def _rules_with_stem_in(text: Column) -> Column:
     return F.flatten(F.filter("rule_groups", lambda group: F.contains(text, group.stem)).rules)
 
 
+def _matching(rules: Column, text: Column) -> Column:
+    return F.filter(rules, lambda rule: holds_model(text, rule.family, rule.details))
+
+
 def _rules_matching(text: Column) -> Column:
-    return F.filter(
-        _rules_with_stem_in(text), lambda rule: holds_model(text, rule.family, rule.details)
-    )
+    return _matching(_rules_with_stem_in(text), text)
 
 
 def _outcome(winner: Column, unknown_company: Column) -> Column:

@@ -1,6 +1,7 @@
 """Finding a near-identical partner for each text, by MinHash bands over character trigrams."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -8,12 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldledger.functions.text import substrings
-from coldledger.runtime import checkpoint, ship_with_tasks, stage
+from coldledger.runtime import checkpoint, ship_with_tasks, stage, together
 
-# Two texts of similarity s share a band with probability 1 - (1 - s^5)^20: 97.5% at 0.7, over
-# 99.9% at 0.8, and 5% at 0.3.
-BANDS = 20
-HASHES_PER_BAND = 5
+# With h hashes per band, two texts of similarity s share a band with probability 1 - (1 - s^h)^24.
+# Six hashes find 95% of the pairs at 0.7 and 99.9% at 0.8, and pass on 2% of those at 0.3. Few
+# texts can afford three hashes, which miss less than one pair in 10,000.
+BANDS = 24
+HASHES_PER_BAND = 6
+HASHES_FOR_FEW_TEXTS = 3
+FEW_TEXTS = 10_000
+
+_BITMAP = [f"bits_{word}" for word in range(4)]
+_SIGNATURE = ", ".join(["bands array<bigint>", *(f"{name} bigint" for name in ["size", *_BITMAP])])
 
 
 def trigram_similarity(first: str, second: str) -> Column:
@@ -25,58 +32,106 @@ def trigram_similarity(first: str, second: str) -> Column:
 def find_partners(
     texts: DataFrame, partners: DataFrame, scope: Sequence[str], threshold: float
 ) -> DataFrame:
-    """For each distinct ``text``, one ``partner`` of the same scope with its exact ``similarity``.
+    """For each distinct ``text``, one ``partner`` row of the same scope and their ``similarity``.
 
     Descriptions follow templates, so a band may hold very many of them. A text therefore first
     meets just one delegate from each of its bands, which settles most texts at a cost linear in
     their number. Only the texts left over meet the other members of their bands, all of them.
-    """
-    ship_with_tasks()
-    band_keys = F.arrow_udf(_band_keys, "array<bigint>")
-    band = [*scope, "band"]
-
-    def signed(rows: DataFrame, name: str) -> DataFrame:
-        return stage(rows.where(F.length(name) >= 3).withColumn("bands", band_keys(name)))
 
-    def by_band(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("band", F.explode("bands")).drop("bands")
-
-    def best_of(pairs: DataFrame) -> DataFrame:
+    What meets is not the texts but their sizes and bitmaps of their trigrams. Each bit that
+    differs proves a trigram that is not shared, so the join itself discards nearly every false
+    pair and never a true one (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
+    """
+    spark = texts.sparkSession
+    texts, partners = together(spark, partial(checkpoint, texts), partial(checkpoint, partners))
+    is_few = sum(together(spark, texts.count, partners.count)) <= FEW_TEXTS
+    sign = partial(_signed, hashes=HASHES_FOR_FEW_TEXTS if is_few else HASHES_PER_BAND)
+    texts, partners = together(
+        spark, partial(sign, texts, "text"), partial(sign, partners, "partner")
+    )
+    members = _by_band(partners, "partner", scope)
+    differing = " + ".join(f"bit_count(text_{word} ^ partner_{word})" for word in _BITMAP)
+    unshared = f"greatest({differing}, abs(text_size - partner_size))"
+    ceiling = F.expr(f"1 - 2 * {unshared} / (text_size + partner_size + {unshared})")
+
+    def candidates(seeking: DataFrame, offered: DataFrame) -> DataFrame:
+        # Spark's size estimate ignores the explosion into bands, so it must not broadcast.
+        pairs = _by_band(seeking, "text", scope).join(offered.hint("merge"), "band")
+        return pairs.where(ceiling >= threshold - 1e-9)
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
         return (
-            pairs.select(*scope, "text", "partner")
-            .distinct()
+            pairs.join(texts.drop("signature"), "text_id")
+            .join(partners.drop("signature"), [*scope, "partner_id"])
             .withColumn("similarity", trigram_similarity("text", "partner"))
-            .groupBy(*scope, "text")
-            .agg(F.max(F.struct("similarity", "partner")).alias("best"))
-            .select(*scope, "text", "best.partner", "best.similarity")
+            .groupBy("text_id")
+            .agg(F.max_by(F.struct("*"), F.struct("similarity", "partner")).alias("best"))
+            .select("best.*")
             .where(F.col("similarity") >= threshold)
         )
 
-    texts, members = signed(texts, "text"), by_band(signed(partners, "partner"))
-    # The shortest member has the fewest trigrams of its own, such as those of serial numbers.
-    shortest = F.min(F.struct(F.length("partner"), "partner")).partner
-    delegates = members.groupBy(*band).agg(shortest.alias("partner"))
-    settled = checkpoint(best_of(by_band(texts).join(delegates, band)))
-    left_over = texts.join(settled, [*scope, "text"], "left_anti")
-    return settled.union(best_of(by_band(left_over).join(members, band)))
+    # The smallest member has the fewest trigrams of its own, such as those of serial numbers.
+    smallest = F.expr("shiftleft(partner_size, 32) + pmod(xxhash64(band, partner_id), 4294967296)")
+    delegates = members.groupBy("band").agg(
+        *(F.min_by(name, smallest).alias(name) for name in members.columns if name != "band")
+    )
+    likeliest = F.max(F.struct(ceiling, "partner_id")).partner_id.alias("partner_id")
+    settled = checkpoint(confirmed(candidates(texts, delegates).groupBy("text_id").agg(likeliest)))
+
+    left_over = texts.join(settled.select("text_id"), "text_id", "left_anti")
+    found = confirmed(candidates(left_over, members).select("text_id", "partner_id").distinct())
+    return settled.unionByName(found).drop("text_id", "partner_id")
+
+
+def _signed(rows: DataFrame, side: str, hashes: int) -> DataFrame:
+    """The texts that have trigrams, with a ``signature`` and an id, which writing makes stable."""
+
+    @F.arrow_udf(_SIGNATURE)
+    def signature(texts: pa.Array) -> pa.Array:
+        return _signatures(texts, hashes)
+
+    ship_with_tasks()
+    added = {f"{side}_id": F.monotonically_increasing_id(), "signature": signature(side)}
+    return stage(rows.where(F.length(side) >= 3).withColumns(added))
+
+
+def _by_band(signed: DataFrame, side: str, scope: Sequence[str]) -> DataFrame:
+    return signed.selectExpr("*", "explode(signature.bands) AS key").selectExpr(
+        f"xxhash64({', '.join(['key', *scope])}) AS band",
+        f"{side}_id",
+        *(f"signature.{name} AS {side}_{name}" for name in ["size", *_BITMAP]),
+    )
 
 
-def _band_keys(texts: pa.Array) -> pa.Array:
-    """One key per band for each text of at least three characters."""
+def _signatures(texts: pa.Array, hashes: int) -> pa.Array:
+    """Band keys, number of distinct trigrams and bitmap of each text."""
     strings = texts.to_pylist()
     points = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    ends = np.cumsum([len(text) for text in strings])
-    trigrams = points[:-2] << 42 | points[1:-1] << 21 | points[2:]
-    trigrams = _mixed(np.delete(trigrams, np.concatenate([ends[:-1] - 2, ends[:-1] - 1])))
-    starts = np.concatenate([[0], ends[:-1]]) - 2 * np.arange(len(strings))
+    owners = np.repeat(np.arange(len(strings)), [len(text) for text in strings])
+    within_text = owners[:-2] == owners[2:]
+    trigrams = _mixed(points[:-2] << 42 | points[1:-1] << 21 | points[2:])[within_text]
+    owners = owners[2:][within_text]
+    starts = np.searchsorted(owners, np.arange(len(strings)))
+
+    trigrams = trigrams[np.lexsort((trigrams, owners))]
+    is_new = np.concatenate([[True], trigrams[1:] != trigrams[:-1]])
+    is_new[starts] = True
+    sizes = np.add.reduceat(is_new, starts, dtype=np.int64)
+
+    bits, words = np.uint64(1) << trigrams % 64, trigrams // 64 % len(_BITMAP)
+    bitmap = [
+        np.bitwise_or.reduceat(bits * (words == word), starts).view(np.int64)
+        for word in range(len(_BITMAP))
+    ]
 
-    multipliers = _mixed(np.arange(1, BANDS * HASHES_PER_BAND + 1, dtype=np.uint64)) | 1
     keys = np.zeros((len(strings), BANDS), np.uint64)
+    multipliers = _mixed(np.arange(1, BANDS * hashes + 1, dtype=np.uint64)) | 1
     for index, multiplier in enumerate(multipliers):
         lowest = np.minimum.reduceat(trigrams * multiplier, starts)
         keys[:, index % BANDS] = _mixed(keys[:, index % BANDS] + lowest)
     offsets = np.arange(len(strings) + 1, dtype=np.int32) * BANDS
-    return pa.ListArray.from_arrays(offsets, keys.view(np.int64).ravel())
+    bands = pa.ListArray.from_arrays(offsets, keys.view(np.int64).ravel())
+    return pa.StructArray.from_arrays([bands, sizes, *bitmap], ["bands", "size", *_BITMAP])
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from coldledger import presets
 from coldledger.functions.text import first_contained, substrings
-from coldledger.runtime import broadcast_if_small, checkpoint
+from coldledger.runtime import broadcast_if_small
 
-# Up to this many phrases are tested one by one in generated code, which needs no shuffle.
+# Up to this many phrases are tested one by one in generated code, which needs no shuffle and
+# so also works on streams. More are found by a join.
 MAX_INLINED_PHRASES = 500
 
 _HEAD_LENGTH = 3
@@ -53,8 +54,7 @@ class PhraseTable:
             texts = rows.select("searched").distinct()
             found = join_contained(texts, "searched", self._phrases, "phrase")
             winners = found.groupBy("searched").agg(F.min("priority").alias("priority"))
-            # Adaptive execution splits a hot key only in a join whose sides are both shuffled anew.
-            rows = rows.join(checkpoint(winners), "searched", "left")
+            rows = rows.join(broadcast_if_small(winners), "searched", "left")
         return rows.join(self._phrases, "priority", "left").drop("searched", "priority", "phrase")
 
 

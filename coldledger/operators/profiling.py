@@ -2,41 +2,44 @@
 
 import math
 from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StringType, StructField
 
-from coldledger.functions.numbers import total, total_if
+from coldledger.functions.numbers import total_if
 from coldledger.runtime import checkpoint
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """One row per column: its type, how complete it is, its exact distinct count and its range.
 
-    All columns are counted per value in one scan and one shuffle.
+    All columns are counted per value in one scan and one shuffle. For that, a row is turned into
+    one cell per column, with the value in the slot for its type and the other slots null.
     """
-    slots = {kind: f"as_{index}" for index, kind in enumerate({kind for _, kind in rows.dtypes})}
+    types = dict.fromkeys(field.dataType for field in rows.schema)
+    slots = {kind: f"slot_{index}" for index, kind in enumerate(types)}
 
-    def cells(with_values: bool) -> str:
-        structs = []
-        for index, (name, kind) in enumerate(rows.dtypes):
-            values = (
-                f"CAST({f'`{name}`' if with_values and other == kind else 'NULL'} AS {other}) {slot}"
-                for other, slot in slots.items()
-            )
-            structs.append(f"struct({index} AS position, {', '.join(values)})")
-        return f"inline(array({', '.join(structs)}))"
+    def cell(position: int, field: StructField) -> Column:
+        values = (
+            f"`{field.name}` {slot}" if kind == field.dataType else f"NULL {slot}"
+            for kind, slot in slots.items()
+        )
+        return F.expr(f"struct({position} AS position, {', '.join(values)})")
+
+    cells = F.inline(F.array(*starmap(cell, enumerate(rows.schema))))
+    counts = rows.select(cells).groupBy("position", *slots.values()).count()
+    positions = rows.sparkSession.range(len(rows.columns), numPartitions=1)
+    every_column = positions.selectExpr("int(id) AS position", "0L AS count")
 
-    counts = rows.selectExpr(cells(True)).groupBy("position", *slots.values()).count()
-    every_column = rows.sparkSession.range(1).selectExpr(cells(False), "0L AS count")
-    numeric = {f.dataType.simpleString() for f in rows.schema if isinstance(f.dataType, NumericType)}
-    number = F.coalesce(F.lit(None).cast("double"), *(slots[kind] for kind in numeric))
+    numeric = (slot for kind, slot in slots.items() if isinstance(kind, NumericType))
+    number = F.coalesce(F.lit(None).cast("double"), *numeric)
     filled = F.expr(" OR ".join(f"{slot} IS NOT NULL" for slot in slots.values()))
-    blank = F.trim(slots["string"]) == "" if "string" in slots else F.lit(False)
+    blank = F.trim(slots[StringType()]) == "" if StringType() in slots else F.lit(False)
     names, kinds = map(list, zip(*rows.dtypes))
     return (
-        counts.union(every_column)
+        counts.unionByName(every_column, allowMissingColumns=True)
         .groupBy("position")
         .agg(
             F.get(F.lit(names), "position").alias("column_name"),

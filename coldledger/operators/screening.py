@@ -16,15 +16,18 @@ REPAIRABLE = ("bad_date", "no_rate")
 
 def screen(lines: DataFrame, rates: DataFrame) -> DataFrame:
     """Add the parsed ``decl_day``, its ``usd_per_eur`` and a ``status``; change nothing else."""
-    dated = lines.withColumn("decl_day", trade_date("decl_date"))
+    # Upper-casing ahead of the join does it once per line; a filter would, once per car maker.
+    dated = lines.withColumns(
+        {"decl_day": trade_date("decl_date"), "seller": F.upper("foreign_exporter")}
+    )
     status = (
         F.when(F.isnull("decl_day"), "bad_date")
-        .when(is_car_maker(), "car_maker")
+        .when(is_car_maker(F.col("seller")), "car_maker")
         .when(F.isnull("usd_per_eur"), "no_rate")
         .when(has_bad_quantity(), "bad_quantity")
         .otherwise("ok")
     )
-    return with_rate(dated, rates, F.col("decl_day")).withColumn("status", status)
+    return with_rate(dated, rates, F.col("decl_day")).withColumn("status", status).drop("seller")
 
 
 def accepted(screened: DataFrame) -> DataFrame:

@@ -35,11 +35,14 @@ def join_one_edit(words: DataFrame, word: str, targets: DataFrame, target: str)
     """
 
     def shortened(name: str) -> Column:
-        variants = f"transform(sequence(0, length({name})), i -> left({name}, i) || substr({name}, i + 2))"
-        return F.explode(F.array_distinct(F.expr(variants)))
+        variant = f"left({name}, i) || substr({name}, i + 2)"
+        variants = F.expr(f"transform(sequence(0, length({name})), i -> {variant})")
+        return F.explode(F.array_distinct(variants))
 
+    longest = targets.agg(F.max(F.length(target))).first()[0] or 0
     return (
-        words.withColumn("variant", shortened(word))
+        words.where(F.length(word) <= longest + 1)
+        .withColumn("variant", shortened(word))
         .join(broadcast_if_small(targets.withColumn("variant", shortened(target))), "variant")
         .where(F.levenshtein(word, target, 1) == 1)
         .drop("variant")

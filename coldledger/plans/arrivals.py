@@ -28,7 +28,7 @@ def repeated_lines_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     originals = (
         spread(lines)
         .groupBy(row_digest(schemas.TRADE).alias("digest"), "total_dollar_amount", "file_id")
-        .agg(F.count("*").alias("copies"), F.min(F.struct("delivered_at", "line_id")).alias("first"))
+        .agg(F.count("*").alias("copies"), F.expr("min(struct(delivered_at, line_id)) AS first"))
         .groupBy("digest", "total_dollar_amount")
         .agg(F.min(F.struct("first", "file_id", "copies")).alias("original"))
         .groupBy("original.file_id")
@@ -54,7 +54,7 @@ def repeated_lines_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each month's lines take to arrive, to judge when a month is safe to close."""
+    """How long each month's lines take to arrive, to tell when a month is safe to close."""
     lags = (
         with_delivery_dates(read_table(spark, data_dir, "declarations"))
         .groupBy(*year_and_month(), F.datediff("delivery_date", "decl_date").alias("lag"))

@@ -1,6 +1,6 @@
 """Keeping the hand-made catalog in shape: what its rules do, and what it is missing."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldledger import presets
@@ -14,7 +14,7 @@ from coldledger.operators.screening import accepted
 from coldledger.operators.spares import spares_rules
 from coldledger.operators.typos import join_similar_words
 from coldledger.plans.enrichment import describe, described_declarations, screened_declarations
-from coldledger.runtime import broadcast_if_small, checkpoint
+from coldledger.runtime import broadcast_if_small
 from coldledger.sources.tables import read_table, spread
 
 
@@ -27,7 +27,8 @@ def catalog_families(spark: SparkSession, data_dir: str) -> DataFrame:
         "model_family",
         model_label(F.col("model_family"), F.col("model_details")).alias("models"),
     ).agg(F.count("*").alias("rules"))
-    shipments = read_table(spark, data_dir, "import_history").groupBy("competitor", "models").count()
+    history = read_table(spark, data_dir, "import_history")
+    shipments = history.groupBy("competitor", "models").count()
     return (
         labels.join(shipments, ["competitor", "models"], "left")
         .groupBy("competitor", "model_family")
@@ -125,13 +126,7 @@ def pick_catalog_additions(spark: SparkSession, data_dir: str, picks: int = 10)
         F.isnotnull("competitor") & (F.col("models") == presets.UNKNOWN_MODEL)
     )
     stems = unknown.withColumn("items", F.regexp_extract_all(F.upper("detailed_description"), stem))
-    covered = F.sum("rows_gained").over(Window.partitionBy("competitor").orderBy("pick_no"))
-    return (
-        greedy_cover(stems, "competitor", picks)
-        .join(unknown.groupBy("competitor").count(), "competitor")
-        .withColumn("covered_share", covered / F.col("count"))
-        .selectExpr("competitor", "pick_no", "item AS stem", "rows_gained", "covered_share")
-    )
+    return greedy_cover(stems, "competitor", picks).withColumnRenamed("item", "stem")
 
 
 def similar_known_descriptions(
@@ -144,21 +139,17 @@ def similar_known_descriptions(
         .selectExpr("competitor", "detailed_description AS text", "models")
     )
     unknown = history.where(F.col("models") == presets.UNKNOWN_MODEL).drop("models").distinct()
-    known = checkpoint(
+    known = (
         history.where(is_known_model())
         .groupBy("competitor", F.col("text").alias("partner"))
         .agg(F.min("models").alias("suggested_model"))
     )
-    return (
-        find_partners(unknown, known.drop("suggested_model"), ["competitor"], threshold)
-        .join(known, ["competitor", "partner"])
-        .selectExpr(
-            "competitor",
-            "text AS detailed_description",
-            "partner AS partner_description",
-            "similarity",
-            "suggested_model",
-        )
+    return find_partners(unknown, known, ["competitor"], threshold).selectExpr(
+        "competitor",
+        "text AS detailed_description",
+        "partner AS partner_description",
+        "similarity",
+        "suggested_model",
     )
 
 

@@ -59,7 +59,8 @@ def major_exporter_share(spark: SparkSession, data_dir: str) -> DataFrame:
     majors = PhraseTable(
         names.selectExpr("rule_no AS priority", "upper(find_text) AS phrase", "true AS is_major")
     )
-    exporters = majors.label(_lines_by_tariff_and_exporter(spark, data_dir), F.col("foreign_exporter"))
+    counts = _lines_by_tariff_and_exporter(spark, data_dir)
+    exporters = majors.label(counts, F.col("foreign_exporter"))
     scopes = {"all": F.lit(True)}
     scopes.update({str(code): F.col("hs_code") == code for code in presets.MAIN_TARIFF_CODES})
     rows = (

@@ -19,6 +19,7 @@ from coldledger.sources.tables import read_table
 def doubtful_exporter_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exporters that hold the aliases of several makers, or theirs only inside another word."""
     aliases = read_table(spark, data_dir, "competitor_aliases")
+    verdict = ["competitor", "alias_text", "rival_count", "inside_word"]
     return (
         join_contained(_exporters(spark, data_dir), "foreign_exporter", aliases, "alias_text")
         .groupBy("foreign_exporter", "line_count")
@@ -29,9 +30,7 @@ def doubtful_exporter_matches(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("inside_word", ~stands_alone("alias_text", "foreign_exporter"))
         .where("rival_count > 0 OR inside_word")
-        .select(
-            "foreign_exporter", "competitor", "alias_text", "rival_count", "inside_word", "line_count"
-        )
+        .select("foreign_exporter", *verdict, "line_count")
     )
 
 
@@ -87,8 +86,8 @@ def approx_top_unknown_exporters(
     The counts are exact. Counting per name combines before the shuffle and stays parallel,
     whereas a frequent-items sketch would have one task merge a sketch per input partition.
     """
-    unknown = checkpoint(_unidentified_exporters(spark, data_dir).select("foreign_exporter", "line_count"))
-    unknown = unknown.where(~is_car_maker())
+    exporters = _unidentified_exporters(spark, data_dir).select("foreign_exporter", "line_count")
+    unknown = checkpoint(exporters).where(~is_car_maker())
     all_lines = unknown.agg(F.sum("line_count")).scalar()
     frequent = unknown.where(1000 * F.col("line_count") >= min_per_mille * all_lines)
     return frequent.withColumnRenamed("line_count", "estimated_lines")

@@ -1,4 +1,4 @@
-"""The exchange with the analysts: lines to label by hand, and what their labels say of the rules."""
+"""Lines for analysts to label by hand, and what their labels say about the rules."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -61,7 +61,7 @@ class WorkbookArchive:
     """The ``workbooks`` table of a data folder, and a new folder to restore its files to."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.files = with_stored_path(read_table(spark, data_dir, "workbooks"))
+        self.files = with_stored_path(spread(read_table(spark, data_dir, "workbooks")))
         self.root = scratch_folder(spark, "deliveries")
 
     def restore(self, selection: Column | None = None) -> str:
@@ -86,7 +86,7 @@ def ingest_workbooks(
 
 
 def audit_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An account of every archived file: whether it loads, what it lacks, how many rows it gives."""
+    """For every archived file: whether it loads, what it lacks, and how many rows it gives."""
     files = read_table(spark, data_dir, "workbooks").drop("delivered_at")
     is_delivery = deliveries.is_delivery("file_path")
     known = ["", *deliveries.TRADE_TITLES.values()]
@@ -96,6 +96,7 @@ def audit_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
         "loaded_rows": F.col("loaded"),
         "quarantined_rows": F.col("lines") - F.col("loaded"),
     }
+    is_ok = F.col("status") == "ok"
     opened = (
         deliveries.parse_deliveries(spread(files).where(is_delivery))
         .groupBy("workbook_id", "file_path", "header", "damage")
@@ -108,17 +109,19 @@ def audit_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
             "workbook_id",
             "file_path",
             "status",
-            *(F.when(F.col("status") == "ok", value).alias(name) for name, value in details.items()),
+            *(F.when(is_ok, value).alias(name) for name, value in details.items()),
         )
     )
-    skipped = files.where(~is_delivery).selectExpr("workbook_id", "file_path", "'skipped' AS status")
+    skipped = files.where(~is_delivery).select(
+        "workbook_id", "file_path", F.lit("skipped").alias("status")
+    )
     return opened.unionByName(skipped, allowMissingColumns=True)
 
 
 def translate_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every header in use, its English name and the files that have it, to spot layout changes."""
     files = spread(read_table(spark, data_dir, "workbooks"))
-    delivered = files.where(deliveries.is_delivery("file_path")).select("delivered_at", "file_bytes")
+    delivered = files.where(deliveries.is_delivery("file_path"))
     names = F.map_from_arrays(
         F.lit(list(presets.HEADER_NAMES)), F.lit(list(presets.HEADER_NAMES.values()))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coldledger import presets, schemas
+from coldledger import presets
 from coldledger.functions.dates import month_number, split_month_number, year_and_month
 from coldledger.functions.labels import priced_per_piece
 from coldledger.functions.numbers import to_euros, total
@@ -14,6 +14,7 @@ from coldledger.operators.screening import accepted, screen
 from coldledger.plans.enrichment import compressor_lines, enrich, screened_declarations
 from coldledger.plans.maintenance import read_dated_history
 from coldledger.plans.rulebook import Rulebook
+from coldledger.runtime import checkpoint
 from coldledger.sources.tables import read_table
 
 # Distinct-count sketches of 2^14 registers have a standard error of 0.8%.
@@ -58,19 +59,15 @@ def currency_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_euros(history: DataFrame) -> DataFrame:
     """Each named competitor's ``euros`` in every ``month`` that the history spans, 0 if idle."""
-    sums = (
+    sums = checkpoint(
         history.where(F.col("competitor") != presets.OTHER)
         .groupBy("competitor", month_number().alias("month"))
         .agg(total("total_euro_amount").alias("euros"))
     )
-    calendar = sums.selectExpr("sequence(min(month), max(month))").scalar()
-    return (
-        sums.groupBy("competitor")
-        .agg(F.map_from_entries(F.collect_list(F.struct("month", "euros"))).alias("by_month"))
-        .withColumn("calendar", calendar)
-        .selectExpr("competitor", "by_month", "explode(calendar) AS month")
-        .selectExpr("competitor", "month", "coalesce(try_element_at(by_month, month), 0) AS euros")
-    )
+    first, last = sums.agg(F.min("month"), F.max("month")).first()
+    months = f"explode(sequence({first or 0}, {last or 0})) AS month"
+    calendar = sums.select("competitor").distinct().selectExpr("competitor", months)
+    return calendar.join(sums, ["competitor", "month"], "left").fillna(0, ["euros"])
 
 
 def market_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,13 +181,14 @@ def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("sum(euros) FILTER (WHERE age = 1) AS old_euros"),
             F.expr("sum(pieces) FILTER (WHERE age = 1) AS old_pieces"),
         )
+        .selectExpr("*", "euros / pieces AS price", "old_euros / old_pieces AS old_price")
     )
     return (
         sides.groupBy(*quarter)
         .agg(
             F.expr("sum(euros) - sum(old_euros) AS euros_change"),
-            total(F.expr("(pieces - old_pieces) * (old_euros / old_pieces)")).alias("volume_effect"),
-            total(F.expr("(euros / pieces - old_euros / old_pieces) * pieces")).alias("price_effect"),
+            total(F.expr("(pieces - old_pieces) * old_price")).alias("volume_effect"),
+            total(F.expr("(price - old_price) * pieces")).alias("price_effect"),
             total(F.expr("IF(old_euros IS NULL, euros, 0)")).alias("new_euros"),
             total(F.expr("IF(euros IS NULL, old_euros, 0)")).alias("dropped_euros"),
         )

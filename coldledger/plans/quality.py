@@ -93,7 +93,8 @@ def watched_model_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*schemas.FLAT_HISTORY)
         .agg(F.count("*").alias("copies"))
     )
-    return distinct.withColumn("row_share", F.col("copies") / distinct.agg(F.sum("copies")).scalar())
+    all_copies = distinct.agg(F.sum("copies")).scalar()
+    return distinct.withColumn("row_share", F.col("copies") / all_copies)
 
 
 def descriptions_without_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,9 @@ def load_new_batch(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
     undated = lines.where(day.isNull()).withColumn("reason", F.lit("bad_date"))
     with Outputs.of(spark, "load", output_dir) as outputs:
-        new_rows, _ = together(spark, batch.count, lambda: outputs.write_table("quarantine", undated))
+        new_rows, _ = together(
+            spark, batch.count, lambda: outputs.write_table("quarantine", undated)
+        )
         outputs.report(mark=mark, old_rows=old_rows, new_rows=new_rows)
     return batch
 

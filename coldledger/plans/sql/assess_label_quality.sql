@@ -1,4 +1,6 @@
-SELECT *, row_number() OVER (ORDER BY unknown_type_ratio DESC NULLS LAST, competitor)::INT AS type_rank
+SELECT
+    *,
+    row_number() OVER (ORDER BY unknown_type_ratio DESC NULLS LAST, competitor)::INT AS type_rank
 FROM (
     SELECT
         competitor,

@@ -2,7 +2,8 @@ SELECT line_id, catalog_type, keyword_type, CASE
     WHEN glued IS NULL OR glued IN ('', ' ') THEN 'Unknown Type'
     ELSE regexp_replace(
         glued,
-        '^(?:(Recip|Screw|Scroll)(?:Recip|Screw|Scroll|Rotary)|(Open-type|ACP)(?:Recip|Screw|Scroll))$',
+        '^(?:(Recip|Screw|Scroll)(?:Recip|Screw|Scroll|Rotary)'
+            || '|(Open-type|ACP)(?:Recip|Screw|Scroll))$',
         '\1\2'
     )
 END AS comp_types

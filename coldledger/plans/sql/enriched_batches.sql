@@ -6,7 +6,7 @@ WITH bounds AS (
         *
     FROM replay_window
 ), line AS (
-    SELECT *, coalesce(quantity_units = 'KGS', false) OR coalesce(euros_unit_price > 90, true) AS is_kept
+    SELECT *, quantity_units = 'KGS' OR coalesce(euros_unit_price > 90, true) AS is_kept
     FROM labelled_lines
 ), first_update AS (
     SELECT line.* FROM line JOIN declarations USING (line_id), bounds

@@ -2,10 +2,10 @@ WITH shipped AS (
     SELECT competitor, date_trunc('month', decl_date) AS month, total_euro_amount
     FROM dated_history
     WHERE competitor <> 'Other'
+), calendar AS (
+    SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month FROM shipped
 ), grid AS (
-    SELECT *
-    FROM (SELECT DISTINCT competitor FROM shipped),
-        (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month FROM shipped)
+    SELECT * FROM (SELECT DISTINCT competitor FROM shipped), calendar
 ), series AS (
     SELECT *, sum(euros) OVER (PARTITION BY month) AS market
     FROM (
@@ -20,10 +20,9 @@ SELECT
     month(now.month)::INT AS decl_month,
     now.euros,
     now.euros / nullif(now.market, 0) AS market_share,
-    sum(past.euros) FILTER (date_diff('month', past.month, now.month) BETWEEN 0 AND 11)
-        / nullif(sum(past.market) FILTER (date_diff('month', past.month, now.month) BETWEEN 0 AND 11), 0)
+    sum(past.euros) FILTER (age < 12) / nullif(sum(past.market) FILTER (age < 12), 0)
         AS trailing_share,
-    max(past.euros / nullif(past.market, 0)) FILTER (date_diff('month', past.month, now.month) = 12)
-        AS share_year_ago
-FROM series now JOIN series past USING (competitor)
+    max(past.euros / nullif(past.market, 0)) FILTER (age = 12) AS share_year_ago
+FROM series now JOIN series past USING (competitor), range(13) ages (age)
+WHERE age = date_diff('month', past.month, now.month)
 GROUP BY competitor, now.month, now.euros, now.market

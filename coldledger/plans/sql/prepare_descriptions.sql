@@ -3,12 +3,15 @@ WITH steps AS (
     SELECT
         competitor,
         list([find_text, new_text] ORDER BY rule_no) FILTER (rule_kind = 'rewrite') AS rewrites,
-        list([find_text, new_text] ORDER BY rule_no) FILTER (rule_kind = 'underscore') AS underscores
+        list([find_text, new_text] ORDER BY rule_no) FILTER (rule_kind = 'underscore')
+            AS underscores
     FROM maker_rules
     WHERE find_text <> ''
     GROUP BY competitor
 ), texts AS (
-    SELECT line_id, competitor, upper(coalesce(detailed_description, '')) AS text, steps.* EXCLUDE (competitor)
+    SELECT
+        line_id, competitor, rewrites, underscores,
+        upper(coalesce(detailed_description, '')) AS text
     FROM declarations JOIN classify_competitors USING (line_id) LEFT JOIN steps USING (competitor)
 ), rewritten AS (
     SELECT *, list_reduce(

@@ -16,7 +16,8 @@ WITH glued AS (
         typed.comp_family AS comp_family,
         if(EXISTS (
             SELECT 1 FROM maker_rules rule
-            WHERE rule_kind = 'void_type' AND rule.competitor = typed.competitor AND find_text = kind
+            WHERE rule_kind = 'void_type' AND rule.competitor = typed.competitor
+                AND find_text = kind
         ), 'Unknown Type', kind) AS comp_types
     )
     FROM labelled_lines labelled JOIN typed USING (line_id)

@@ -16,12 +16,14 @@ WITH RECURSIVE sighting AS (
     SELECT skeleton, target FROM reach JOIN link ON source = reached
 ), spelling AS (
     SELECT indian_importer, firm, sum(lines) AS lines
-    FROM sighting JOIN (SELECT skeleton, min(reached) AS firm FROM reach GROUP BY ALL) USING (skeleton)
+    FROM sighting
+    JOIN (SELECT skeleton, min(reached) AS firm FROM reach GROUP BY ALL) USING (skeleton)
     GROUP BY indian_importer, firm
 )
 SELECT
     indian_importer,
-    first(indian_importer) OVER (PARTITION BY firm ORDER BY lines DESC, indian_importer) AS firm_name,
+    first(indian_importer) OVER (PARTITION BY firm ORDER BY lines DESC, indian_importer)
+        AS firm_name,
     count(*) OVER (PARTITION BY firm) AS firm_spellings,
     sum(lines) OVER (PARTITION BY firm)::BIGINT AS firm_lines
 FROM spelling

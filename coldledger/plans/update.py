@@ -21,7 +21,7 @@ from coldledger.operators.incremental import (
 )
 from coldledger.operators.screening import accepted, rejected, screen
 from coldledger.plans.enrichment import BY_TOKEN, STANDARD, Policy, enrich
-from coldledger.plans.ingest import stage_workbooks
+from coldledger.plans.ingest import stage_workbooks, staged_lines
 from coldledger.plans.rulebook import Rulebook
 from coldledger.runtime import together
 from coldledger.sinks.history import HistoryStore
@@ -36,20 +36,22 @@ from coldledger.sources.tables import read_parquet, spread
 class Inputs:
     """Where a job finds its input.
 
-    Lines come from the year folders under ``workbooks``, from the Parquet table ``declarations``,
-    or from both. ``earlier_history`` is a flat history, as ``.csv`` or Parquet, that is taken
-    over as long as no history is stored.
+    Lines come from any of: the year folders under ``workbooks``, the Parquet table
+    ``declarations``, and the table ``staging`` that the workbook stream keeps, which saves
+    decoding all files on every run. ``earlier_history`` is a flat history, as ``.csv`` or Parquet,
+    that is taken over as long as no history is stored.
     """
 
     rules: RuleFiles
     workbooks: str | None = None
     declarations: str | None = None
+    staging: str | None = None
     earlier_history: str | None = None
     years: Sequence[int] = presets.DELIVERY_YEARS
 
     def __post_init__(self):
-        if not (self.workbooks or self.declarations):
-            raise ValueError("Give a folder of workbooks, a table of declarations, or both.")
+        if not (self.workbooks or self.declarations or self.staging):
+            raise ValueError("Give workbooks, declarations or a staging table to take lines from.")
 
 
 @dataclass(frozen=True)
@@ -66,8 +68,8 @@ class Update:
 class HistoryJob:
     """Keeps the history in ``history_dir`` and writes reports on it to ``output_dir``.
 
-    A run commits the history last, after all its other files are written. If it fails at any
-    point, readers still see the previous history, and running it again is safe.
+    A run commits only after all its files are written. If it fails before that, readers still see
+    the previous history and outputs, and running it again is safe.
 
     ``check_drift`` and ``export`` switch the outlier file and the two exports of the whole
     history. ``audit`` is shown the merged history before anyone else, and may raise to stop it.
@@ -93,7 +95,9 @@ class HistoryJob:
         self.audit = audit
         self.rules = Rulebook(spark, inputs.rules)
 
-    def update(self, *, delivered_before: date | None = None, replay_if_idle: bool = False) -> Update:
+    def update(
+        self, *, delivered_before: date | None = None, replay_if_idle: bool = False
+    ) -> Update:
         """Merge in the lines dated after the history's latest day; all, if there is no history.
 
         ``delivered_before`` hides the declarations that arrived on or after that day.
@@ -218,6 +222,8 @@ def screen_inputs(
             if delivered_before:
                 lines = lines.where(f"delivered_at < TIMESTAMP_NTZ'{delivered_before}'")
             parts.append(lines.selectExpr("line_id", *schemas.TRADE))
+        if inputs.staging:
+            parts.append(staged_lines(spark, inputs.staging))
         if inputs.workbooks:
             staging = outputs.new("staging")
             parts.append(stage_workbooks(spark, inputs.workbooks, staging, inputs.years))

@@ -60,11 +60,12 @@ def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """The rows as a join side: computed once and broadcast if they are measured to be small.
 
-    Beyond the limits they are returned as they are, and Spark joins them with a shuffle.
+    Beyond the limits they are checkpointed instead, and joined with a shuffle of both sides, in
+    which adaptive execution can split hot keys.
     """
     head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return rows
+        return checkpoint(rows).hint("merge")
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 

@@ -34,7 +34,9 @@ class HistoryStore(SnapshotTable):
         )
         return latest_date(self.read([max(months)]))
 
-    def prepare_merge(self, batch: DataFrame, replacing: DateWindow | None = None) -> dict[str, str]:
+    def prepare_merge(
+        self, batch: DataFrame, replacing: DateWindow | None = None
+    ) -> dict[str, str]:
         """Write the history united with a batch, each distinct row once, without committing it.
 
         Old rows dated within ``replacing`` are left out. A history that may hold repeats, because

@@ -5,7 +5,6 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coldledger import schemas
 from coldledger.sinks.versions import VersionedFolder
@@ -37,14 +36,12 @@ class SnapshotTable(VersionedFolder):
         if not entries:
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.schema.items())
             return self.spark.range(0).selectExpr(*nulls)
-        names_by_draft = defaultdict(list)
+        paths_by_draft = defaultdict(list)
         for name, draft in entries.items():
-            names_by_draft[draft].append(name)
-        name = self._name_column()
-        reader = self.spark.read.schema(schemas.ddl(self.schema))
+            paths_by_draft[f"{self.folder.uri}/{draft}"].append(f"{self.folder.uri}/{draft}/{name}")
         drafts = (
-            reader.parquet(f"{self.folder.uri}/{draft}").where(name.isin(names))
-            for draft, names in names_by_draft.items()
+            self.spark.read.schema(schemas.ddl(self.schema)).options(basePath=base).parquet(*paths)
+            for base, paths in paths_by_draft.items()
         )
         return reduce(DataFrame.union, drafts).selectExpr(*self.schema)
 
@@ -94,10 +91,3 @@ class SnapshotTable(VersionedFolder):
             f"{name}={_NULL_PARTITION if value is None else value}"
             for name, value in zip(self.partition_by, partition, strict=True)
         )
-
-    def _name_column(self) -> Column:
-        levels = (
-            F.expr(f"'{name}=' || coalesce(CAST({name} AS string), '{_NULL_PARTITION}')")
-            for name in self.partition_by
-        )
-        return F.concat_ws("/", *levels)

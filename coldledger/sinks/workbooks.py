@@ -1,8 +1,6 @@
 """Workbook files, written by executors."""
 
 from collections.abc import Iterator, Sequence
-from itertools import chain, groupby, islice
-from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,7 +13,7 @@ from coldledger.sources.deliveries import is_delivery
 from coldledger.sources.storage import Folder, write_from_task
 
 # A month beyond this many rows is shared among several tasks, each writing a file of its own.
-ROWS_PER_WORKBOOK = 250_000
+ROWS_PER_WORKBOOK = 100_000
 
 
 def write_monthly_workbooks(
@@ -35,34 +33,28 @@ def write_monthly_workbooks(
     folder = Folder(rows.sparkSession, path)
     folder.create()
     uri = folder.uri
-    file_key = [*schemas.MONTH, "part"]
 
-    parts = rows.groupBy(*schemas.MONTH).agg(F.ceil(F.count("*") / rows_per_workbook).alias("parts"))
+    sizes = rows.groupBy(*schemas.MONTH).count()
+    parts = F.ceil(F.col("count") / rows_per_workbook)
     dealt = (
         rows.select(*columns, F.spark_partition_id().alias("origin"))
-        .join(broadcast_if_small(parts), list(schemas.MONTH))
-        .withColumn("spot", F.xxhash64(*columns, "origin"))
-        .withColumn("part", F.pmod("spot", "parts") + 1)
-        .repartition(*file_key)
-        .sortWithinPartitions(*file_key, "spot")
-        .select(F.concat_ws("_", "decl_month", "decl_year"), "part", *columns)
+        .join(broadcast_if_small(sizes), list(schemas.MONTH))
+        .withColumn("part", F.pmod(F.hash(*columns).cast("bigint") + F.col("origin"), parts) + 1)
     )
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
-        files = 0
-        for (month, part), group in groupby(records, itemgetter(0, 1)):
-            name = f"imports_{month}" + (f"_part{part}" if part > 1 else "")
-            cells = (record[2:] for record in group)
-            for sequel, first in enumerate(cells, 1):
-                sheet = chain([columns, first], islice(cells, sheet_limit - 2))
-                suffix = f"_continued{sequel}" if sequel > 1 else ""
-                write_from_task(uri, f"{name}{suffix}.xlsx", xlsx.write_sheet(sheet))
-                files += 1
-        yield pa.record_batch({"files": [files]})
+    def write(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        year, month, part = (value.as_py() for value in key)
+        name = f"imports_{month}_{year}" + (f"_part{part}" if part > 1 else "")
+        table = group.select(columns).sort_by([(column, "ascending") for column in columns])
+        starts = range(0, table.num_rows, sheet_limit - 1)
+        for sequel, start in enumerate(starts, 1):
+            suffix = f"_continued{sequel}" if sequel > 1 else ""
+            content = xlsx.write_table(table.slice(start, sheet_limit - 1))
+            write_from_task(uri, f"{name}{suffix}.xlsx", content)
+        return pa.table({"files": [len(starts)]})
 
     ship_with_tasks()
-    return _count_files(dealt.mapInArrow(write, "files bigint"))
+    return _count_files(dealt.groupBy(*schemas.MONTH, "part").applyInArrow(write, "files bigint"))
 
 
 def with_stored_path(archive: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coldledger import presets, schemas
 from coldledger.functions.numbers import parse_cell
 from coldledger.sources.sheets import cell_under, decode_sheets
-from coldledger.sources.storage import Folder
+from coldledger.sources.storage import Folder, input_files
 
 TRADE_TITLES = {
     name: title for title, name in presets.HEADER_NAMES.items() if name in schemas.TRADE
@@ -60,7 +60,7 @@ def delivered_files(
 
 def _empty_files(scan: DataFrame) -> DataFrame:
     """A scan lists files of no bytes but gives no row for them, which would hide failed uploads."""
-    paths = pa.array(map(unquote, scan.inputFiles()), pa.string())
+    paths = pa.array(map(unquote, input_files(scan)), pa.string())
     listed = scan.sparkSession.createDataFrame(pa.table({"uri": paths}), "uri string")
     as_scanned = listed.select(F.regexp_replace("uri", r"^(\w+):///", "$1:/").alias("path"))
     return as_scanned.join(scan, "path", "left_anti").selectExpr("path", "X'' AS content")

@@ -5,7 +5,7 @@ import uuid
 from urllib.parse import urlsplit
 
 import pyarrow.fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -52,6 +52,12 @@ class Folder:
         return self._path_of(f"{self.uri}/{name}")
 
 
+def input_files(rows: DataFrame) -> list[str]:
+    """Like ``DataFrame.inputFiles``, but with one call to the JVM instead of one per file."""
+    text = getattr(rows.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
+    return [uri for uri in text.join("\n", rows._jdf.inputFiles()).split("\n") if uri]
+
+
 def write_from_task(folder_uri: str, name: str, content: bytes) -> None:
     """Write one file from an executor. It appears complete, so a task can safely be repeated."""
     address = urlsplit(folder_uri)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from coldledger import schemas
 from coldledger.functions.numbers import finite
+from coldledger.sources.storage import input_files
 
 TABLE_SCHEMAS = {
     "declarations": schemas.DECLARATIONS,
@@ -51,7 +52,7 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
+    files = input_files(rows)
     if 2 * len(files) > cores:
         return rows
     sizes = [size for path in files for size in _row_group_sizes(spark, path)]

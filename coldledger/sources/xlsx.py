@@ -5,15 +5,17 @@ styles: picking and checking columns is left to Spark.
 """
 
 import io
-import math
 import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from xml.etree import ElementTree
 
+import pyarrow as pa
+import pyarrow.compute as pc
+
 MAX_SHEET_ROWS = 1_048_576
 
 _SCHEMAS = "http://schemas.openxmlformats.org"
@@ -24,6 +26,7 @@ _MEDIA = "application/vnd.openxmlformats"
 # Workbooks spell characters that XML cannot carry as _xHHHH_.
 _ESCAPE = re.compile("_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 _NEEDS_ESCAPE = re.compile(r"[&<>\x00-\x08\x0b-\x1f\U0000FFFE\U0000FFFF]|_(?=x[0-9A-Fa-f]{4})")
+_MAY_NEED_ESCAPE = r"[&<>\x00-\x08\x0b-\x1f\x{FFFE}\x{FFFF}]|_x"
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 
 _DAMAGE = (
@@ -37,8 +40,6 @@ _DAMAGE = (
     ValueError,
 )
 
-Cell = str | int | float | None
-
 
 class UnreadableWorkbook(Exception):
     """The bytes are not a complete workbook."""
@@ -57,10 +58,9 @@ def read_first_sheet(content: bytes) -> list[tuple[int, list[str | None]]]:
             (link_id,) = (value for key, value in tab.items() if key.endswith("}id"))
             shared = []
             if "sharedStrings" in links:
-                items = _elements(archive, links["sharedStrings"], "si")
-                shared = [_string(item) for item in items]
+                shared = list(map(_string, _children(archive, links["sharedStrings"], "*")))
             rows, number = [], 0
-            for row in _elements(archive, links[link_id], "row"):
+            for row in _children(archive, links[link_id], "*/{*}sheetData"):
                 number = int(row.get("r", number + 1))
                 if not 0 < number <= MAX_SHEET_ROWS:
                     raise ValueError(f"row {number} lies outside a sheet")
@@ -70,20 +70,24 @@ def read_first_sheet(content: bytes) -> list[tuple[int, list[str | None]]]:
         raise UnreadableWorkbook(f"{type(error).__name__}: {error}") from error
 
 
-def write_sheet(rows: Iterable[Sequence[Cell]]) -> bytes:
-    """A workbook with one sheet that holds ``rows`` from row 1."""
+def write_table(table: pa.Table) -> bytes:
+    """A workbook with the table's column names on row 1 and its rows below."""
+    header = pa.record_batch({name: [name] for name in table.column_names})
+    return write_sheet([header, *table.to_batches(10_000)])
+
+
+def write_sheet(batches: Iterable[pa.RecordBatch]) -> bytes:
+    """A workbook with one sheet that holds the rows of the batches: texts, numbers and nulls."""
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         for name, text in _package_parts().items():
             archive.writestr(name, text)
-        body = "".join(
-            f'<row r="{number}">{"".join(map(_cell_xml, row))}</row>'
-            for number, row in enumerate(rows, 1)
-        )
-        archive.writestr(
-            "xl/worksheets/sheet1.xml",
-            f'<worksheet xmlns="{_MAIN}"><sheetData>{body}</sheetData></worksheet>',
-        )
+        with archive.open("xl/worksheets/sheet1.xml", "w") as sheet:
+            sheet.write(f'<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
+            for batch in batches:
+                rows = _joined("<row>", *map(_cells_xml, batch.columns), "</row>")
+                sheet.write("".join(rows.to_pylist()).encode())
+            sheet.write(b"</sheetData></worksheet>")
     return buffer.getvalue()
 
 
@@ -98,22 +102,29 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return links
 
 
-def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
-    suffix = "}" + name
+def _children(archive: zipfile.ZipFile, part: str, parent: str) -> Iterator[ElementTree.Element]:
+    """The children of the element at path ``parent``, dropped from the tree as it is built."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
+        while chunk := stream.read(2**14):
+            parser.feed(chunk)
+            for growing in document.findall(parent):
+                yield from growing[:-1]
+                del growing[:-1]
+    parser.close()
+    for complete in document.findall(parent):
+        yield from complete
 
 
 def _string(item: ElementTree.Element) -> str:
     """The text of a plain or formatted string, without phonetic hints."""
     text = ""
     for child in item:
-        if child.tag.endswith("}t"):
+        if child.tag[-2:] == "}t":
             text += child.text or ""
-        elif child.tag.endswith("}r"):
+        elif child.tag[-2:] == "}r":
             text += child.findtext("{*}t", "")
     if "_x" in text:
         return _ESCAPE.sub(lambda found: chr(int(found[1], 16)), text)
@@ -121,21 +132,23 @@ def _string(item: ElementTree.Element) -> str:
 
 
 def _cells(row: ElementTree.Element, shared: list[str]) -> list[str | None]:
+    namespace = row.tag.removesuffix("row")
+    value, inline = f"{namespace}v", f"{namespace}is"
     cells = []
     for cell in row:
-        if letters := cell.get("r", "").rstrip("0123456789"):
-            cells.extend([None] * (_column_number(letters) - 1 - len(cells)))
-        text = None
-        for child in cell:
-            if child.tag.endswith("}v") and child.text:
-                text = shared[int(child.text)] if cell.get("t") == "s" else child.text
-            elif child.tag.endswith("}is"):
-                text = _string(child)
+        if address := cell.get("r"):
+            cells += [None] * (_column_number(address) - 1 - len(cells))
+        if text := cell.findtext(value):
+            if cell.get("t") == "s":
+                text = shared[int(text)]
+        elif (item := cell.find(inline)) is not None:
+            text = _string(item)
         cells.append(text or None)
     return cells
 
 
-def _column_number(letters: str) -> int:
+def _column_number(address: str) -> int:
+    letters = address.rstrip("0123456789")
     if len(letters) == 1:
         return ord(letters) - 64
     if len(letters) > 3:
@@ -143,13 +156,22 @@ def _column_number(letters: str) -> int:
     return reduce(lambda number, letter: number * 26 + ord(letter) - 64, letters, 0)
 
 
-def _cell_xml(value: Cell) -> str:
-    if value is None or value == "":
-        return "<c/>"
-    if isinstance(value, str):
-        text = _NEEDS_ESCAPE.sub(_escaped, value)
-        return f'<c t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
-    return f"<c><v>{value!r}</v></c>" if math.isfinite(value) else "<c/>"
+def _cells_xml(values: pa.Array) -> pa.Array:
+    """A column's cells. Only the few texts with special characters are touched one by one."""
+    texts = values.cast(pa.string())
+    if pa.types.is_integer(values.type) or pa.types.is_floating(values.type):
+        filled, cells = pc.is_finite(values), _joined("<c><v>", texts, "</v></c>")
+    else:
+        special = pc.match_substring_regex(texts, _MAY_NEED_ESCAPE)
+        escaped = [_NEEDS_ESCAPE.sub(_escaped, text) for text in texts.filter(special).to_pylist()]
+        texts = pc.replace_with_mask(texts, special, pa.array(escaped, pa.string()))
+        filled = pc.not_equal(texts, "")
+        cells = _joined('<c t="inlineStr"><is><t xml:space="preserve">', texts, "</t></is></c>")
+    return pc.if_else(filled.fill_null(False), cells, "<c/>")
+
+
+def _joined(*pieces: pa.Array | str) -> pa.Array:
+    return pc.binary_join_element_wise(*pieces, "")
 
 
 def _escaped(found: re.Match) -> str:

@@ -33,7 +33,7 @@ class WorkbookStaging(StreamJob):
     """Appends the lines of arriving workbooks to a staging table, bad ones to its quarantine."""
 
     def start(self, source: DataFrame) -> list[StreamingQuery]:
-        return [self.append_to("staging", staging_rows(source), ["outcome"])]
+        return [self.append_to("staging", staging_rows(source), "outcome")]
 
     def result(self) -> DataFrame:
         return staged_lines(self.spark, f"{self.root}/staging")
@@ -53,7 +53,7 @@ class DistinctLines(StreamJob):
             .dropDuplicates(["digest"])
             .drop("digest")
         )
-        return [self.append_to("lines", distinct, growing_state=True)]
+        return [self.append_to("lines", distinct)]
 
     def result(self) -> DataFrame:
         return read_parquet(self.spark, f"{self.root}/lines", self.SCHEMA)
@@ -85,13 +85,20 @@ class HighWaterMark(StreamJob):
         return [self.for_each_batch("tallies", with_delivery_dates(source), self.record)]
 
     def record(self, lines: DataFrame, batch_id: int) -> None:
-        """Store one batch's tallies and late lines, in place of any from an earlier attempt."""
+        """Store one batch's tallies and late lines, in place of any from an earlier attempt.
+
+        Earlier batches can no longer be repeated, so their tallies are folded into one.
+        """
         lines = lines.withColumn("batch_id", F.lit(batch_id))
         tallies = self._tallies()
-        counted = lines.groupBy("delivery_date", "decl_date", "batch_id").agg(
-            F.count("*").alias("lines"), F.sum("total_dollar_amount").alias("dollars")
+        days = ["delivery_date", "decl_date"]
+        earlier = tallies.read().where(F.col("batch_id") < batch_id)
+        tallies.replace(
+            earlier.selectExpr(*days, "-1 AS batch_id", "lines", "dollars")
+            .union(lines.selectExpr(*days, "batch_id", "1", "total_dollar_amount"))
+            .groupBy(*days, "batch_id")
+            .agg(F.sum("lines").alias("lines"), F.sum("dollars").alias("dollars"))
         )
-        tallies.replace(counted, [(batch_id,)])
         marked = lines.join(broadcast_if_small(self._marks(tallies.read())), "delivery_date")
         self.late_lines().replace(marked.where("decl_date <= mark_before"), [(batch_id,)])
 
@@ -119,7 +126,8 @@ class HighWaterMark(StreamJob):
         """The window runs over one row per delivery day."""
         earlier = Window.orderBy("delivery_date").rowsBetween(Window.unboundedPreceding, -1)
         deliveries = tallies.groupBy("delivery_date").agg(F.max("decl_date").alias("latest"))
-        return deliveries.select("delivery_date", F.max("latest").over(earlier).alias("mark_before"))
+        mark = F.max("latest").over(earlier)
+        return deliveries.select("delivery_date", mark.alias("mark_before"))
 
 
 class LabellingJob(StreamJob):
@@ -252,7 +260,7 @@ class NewBuyers(HistoryWatch):
                 total("total_euro_amount").alias("total_euro_amount"),
             )
         )
-        return [self.for_each_batch("buyers", pairs, self.record, growing_state=True)]
+        return [self.for_each_batch("buyers", pairs, self.record)]
 
     def record(self, changed: DataFrame, _batch_id: int) -> None:
         bucket = F.pmod(F.hash(*self.KEYS), F.lit(self.BUCKETS))

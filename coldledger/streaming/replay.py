@@ -14,11 +14,10 @@ from coldledger.plans.ingest import WorkbookArchive
 from coldledger.plans.maintenance import read_dated_history
 from coldledger.plans.rulebook import Rulebook
 from coldledger.runtime import scratch_folder
-from coldledger.sources.deliveries import delivered_files
 from coldledger.sources.storage import Folder
 from coldledger.sources.tables import read_table, spread
 from coldledger.streaming import jobs
-from coldledger.streaming.runner import StreamJob, declaration_stream, instalments
+from coldledger.streaming.runner import StreamJob, declaration_stream, instalments, workbook_stream
 
 INSTALMENTS = 2
 
@@ -40,7 +39,7 @@ def stream_workbook_arrivals(
     archive = WorkbookArchive(spark, data_dir)
     job = jobs.WorkbookStaging(spark, _new_root(spark, output_dir))
     for instalment in instalments(archive.files, INSTALMENTS):
-        job.run(delivered_files(spark, archive.restore(instalment), stream=True))
+        job.run(workbook_stream(spark, archive.restore(instalment)))
     day = trade_date("decl_date")
     figures = {
         "line_count": F.count("*"),
@@ -105,5 +104,5 @@ def stream_new_buyers(
 
 def _new_root(spark: SparkSession, output_dir: str | None) -> str:
     if output_dir and Folder(spark, output_dir).find("_progress"):
-        raise FileExistsError(f"{output_dir} holds a stream, into which a replay would repeat lines")
+        raise FileExistsError(f"{output_dir} holds a stream; a replay would repeat its lines")
     return output_dir or scratch_folder(spark, "stream")

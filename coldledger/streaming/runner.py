@@ -1,6 +1,5 @@
 """Starting streams, and feeding them from stored tables."""
 
-import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 
@@ -8,12 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from coldledger import schemas
+from coldledger import presets, schemas
+from coldledger.sources.deliveries import delivered_files
 from coldledger.sources.tables import without_nans
 
-_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_starting = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -46,39 +44,51 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
-    def append_to(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **options):
+    def append_to(self, name: str, rows: DataFrame, *partition_by: str) -> StreamingQuery:
         """Append to the Parquet table ``name``. Spark's file sink commits each batch once."""
         writer = rows.writeStream.format("parquet").option("path", f"{self.root}/{name}")
-        return self._launch(name, writer.partitionBy(*partition_by), **options)
+        return self._launch(name, writer.partitionBy(*partition_by))
 
     def for_each_batch(
-        self, name: str, rows: DataFrame, write: Callable[[DataFrame, int], None], **options
-    ):
+        self, name: str, rows: DataFrame, write: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
         """Hand each batch's new or changed rows to ``write``, which may see a batch twice."""
-        writer = rows.writeStream.outputMode("update").foreachBatch(write)
-        return self._launch(name, writer, **options)
+        return self._launch(name, rows.writeStream.outputMode("update").foreachBatch(write))
 
-    def _launch(
-        self, name: str, writer: DataStreamWriter, *, growing_state: bool = False
-    ) -> StreamingQuery:
-        """State that grows with the data goes to RocksDB, unless the session names a store."""
-        writer = writer.option("checkpointLocation", f"{self.root}/_progress/{name}")
-        settings = self.spark.conf
-        with _starting:
-            choose_store = growing_state and settings.get(_PROVIDER_SETTING, None) is None
-            if choose_store:
-                settings.set(_PROVIDER_SETTING, _ROCKSDB)
-            try:
-                return writer.trigger(**self._trigger).start()
-            finally:
-                if choose_store:
-                    settings.unset(_PROVIDER_SETTING)
+    def _launch(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
+        progress = f"{self.root}/_progress/{name}"
+        return writer.option("checkpointLocation", progress).trigger(**self._trigger).start()
 
 
 def declaration_stream(spark: SparkSession, inbox: str, **options) -> DataFrame:
     """The declaration lines of the Parquet files that arrive in a folder."""
-    reader = spark.readStream.schema(schemas.ddl(schemas.DECLARATIONS)).options(**options)
-    return without_nans(reader.parquet(inbox), schemas.DECLARATIONS)
+    reader = _stream_session(spark).readStream.schema(schemas.ddl(schemas.DECLARATIONS))
+    return without_nans(reader.options(**options).parquet(inbox), schemas.DECLARATIONS)
+
+
+def workbook_stream(
+    spark: SparkSession, root: str, years: Sequence[int] = presets.DELIVERY_YEARS
+) -> DataFrame:
+    """The workbooks that arrive in the year folders under ``root``."""
+    return delivered_files(_stream_session(spark), root, years, stream=True)
+
+
+def _stream_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session with defaults for streams. Whatever the user has set still wins."""
+    defaults = {
+        # State without a watermark outgrows the heap.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+        # Each new file would otherwise be looked up by a task of its own.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
+            spark.sparkContext.defaultParallelism
+        ),
+    }
+    session = spark.newSession()
+    for name, value in (defaults | spark.conf.getAll).items():
+        if session.conf.isModifiable(name) or session.conf.get(name, None) is None:
+            session.conf.set(name, value)
+    return session
 
 
 def instalments(rows: DataFrame, number: int) -> Iterator[Column]:

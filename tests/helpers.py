@@ -1,7 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 from pathlib import Path
 
@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from coldledger.sources import xlsx
 from coldledger.sources.tables import TABLE_SCHEMAS, table_path
 
 _ARROW_TYPES = {
@@ -45,6 +46,14 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 
 
+def sheet_of(rows: Iterable[Sequence]) -> bytes:
+    """A workbook whose rows may differ in length and in the types of their cells."""
+    return xlsx.write_sheet(
+        pa.record_batch({str(index): [value] for index, value in enumerate(row or [None])})
+        for row in rows
+    )
+
+
 def local(uri: str) -> Path:
     return Path(uri.removeprefix("file:"))
 

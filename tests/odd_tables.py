@@ -8,9 +8,10 @@ import random
 from datetime import date, datetime, timedelta
 
 from coldledger import schemas
-from coldledger.sources import xlsx
 from coldledger.sources.deliveries import TRADE_TITLES
-from tests.helpers import line
+from tests.helpers import line, sheet_of
+
+LEXICON = "MODEL Compressor compressor scroll screw crew kit a spare spar seal o-ring".split()
 
 RULES = {
     "fx_rates": [
@@ -75,10 +76,7 @@ RULES = {
         (5, []),
         (9, ["nordal works ", None, "Tavo"]),
     ],
-    "lexicon": [
-        (word,)
-        for word in "MODEL Compressor compressor scroll screw crew kit a spare spar seal o-ring".split()
-    ],
+    "lexicon": [(word,) for word in LEXICON],
 }
 
 EXPORTERS = [
@@ -93,11 +91,13 @@ IMPORTERS = [
     *["", " ", "...", None],
 ]
 WORDS = [
-    *"scroll SCREW recip Rotary compressor compresor scrol skrew MODEL kit gasket seal spare".split(),
+    *"scroll SCREW recip Rotary compressor compresor scrol skrew MODEL".split(),
+    *"kit gasket seal spare".split(),
     *"QD120 qd7 VMV300 ZJ144TC ZJ190 TC VQZ95 VQ65 4WES WES X 38817 3889 x38856 XJ33 KB2".split(),
     *["M8 bolt", "o-ring", 'say "so", a\\b', "R&D <1>", "压缩机📦", "_x0041_", "AB1 CD2", "CD2 EF3"],
 ]
 BAD_DATES = ["2025/2/30", "2025/13/1", "2025-1-5", " 2025/1/5", "2025/1/5\n", "45731", "", None]
+BAD_ISO_DATES = ["2024-7-30", "2023-02-30", "2024/01/05", "", None]
 UNITS = [*["NOS"] * 8, "SET", "set", "KGS", "KGS", "KGS ", "KGS ", "kgs", "", None]
 PRICES = [*[2000, 2010, 2020, 2050] * 4, 0, 90, 91, 110, 300, 301, 1499, 1500, 90_000, -101, None]
 
@@ -106,7 +106,7 @@ def workbook(lines: list[dict], columns=tuple(schemas.TRADE), header_row: int =
     """A delivered workbook. Names in ``columns`` that are no trade column are used as headers."""
     banner = [["进口记录"]] + [[]] * (header_row - 2)
     header = [TRADE_TITLES.get(name, name) for name in columns]
-    return xlsx.write_sheet([*banner, header, *([row.get(n) for n in columns] for row in lines)])
+    return sheet_of([*banner, header, *([row.get(n) for n in columns] for row in lines)])
 
 
 def archived(path: str, content: bytes, day: int = 1) -> dict:
@@ -150,17 +150,16 @@ def odd_tables(seed: int = 0) -> dict[str, list]:
         values = trade() | {"decl_date": pick([*spellings, "2052/1/1", "2015/1/1", *BAD_DATES])}
         if declarations and chance.random() < 0.15:
             values = pick(declarations[-20:])
-        declarations.append(values | {
-            "file_id": file_id,
-            "delivered_at": arrival,
-            "importer_company_code": pick([None] * 40 + [chance.randrange(30)]),
-        })
+        code = pick([None] * 40 + [chance.randrange(30)])
+        declarations.append(
+            values | {"file_id": file_id, "delivered_at": arrival, "importer_company_code": code}
+        )
 
     history = []
     for _ in range(900):
         day = date(2024, 11, 30) - timedelta(pick([chance.randrange(130), chance.randrange(900)]))
         row = trade() | {
-            "decl_date": pick([str(day)] * 30 + ["2024-7-30", "2023-02-30", "2024/01/05", "", None]),
+            "decl_date": pick([str(day)] * 30 + BAD_ISO_DATES),
             "quantity": pick([1.0, 2.5, 10.0, 20.0, 30.0, 0.0, math.nan, None]),
             "total_euro_amount": pick(PRICES),
             "euros_unit_price": pick(PRICES),

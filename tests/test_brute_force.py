@@ -31,7 +31,9 @@ def names_model(row: dict) -> bool:
 @checks("cluster_exporter_spellings")
 def test_exporter_clusters(results, folders, query, folder):
     names = (row["foreign_exporter"] or "" for row in read_rows(folders[folder], "declarations"))
-    lines = Counter("".join(c for c in name.upper() if c.isalpha() or c.isdecimal()) for name in names)
+    lines = Counter(
+        "".join(c for c in name.upper() if c.isalpha() or c.isdecimal()) for name in names
+    )
     del lines[""]
     long_enough = [name for name in lines if len(name) >= 8]
     links = [pair for pair in combinations(long_enough, 2) if one_edit_apart(*pair)]

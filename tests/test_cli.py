@@ -8,9 +8,8 @@ from coldledger import presets
 from coldledger.cli import main
 from coldledger.sinks.history import HistoryStore
 from coldledger.sinks.outputs import Outputs
-from coldledger.sources import xlsx
 from coldledger.sources.csv_files import read_csv
-from tests.helpers import line
+from tests.helpers import line, sheet_of
 from tests.odd_tables import workbook
 
 
@@ -20,7 +19,7 @@ def test_from_delivered_files_to_a_corrected_history(spark, tmp_path, capsys):
 
     def publish(family: str, rate: float) -> None:
         catalog = [list(presets.CATALOG_HEADERS), ["Danfoss", family, None, "Scroll"]]
-        (tmp_path / "catalog.xlsx").write_bytes(xlsx.write_sheet(catalog))
+        (tmp_path / "catalog.xlsx").write_bytes(sheet_of(catalog))
         header = ",".join(presets.RATE_HEADERS)
         (tmp_path / "rates.csv").write_text(f"{header}\n2025-01-01,{rate}\n2025-01-31,9\n")
 
@@ -48,7 +47,9 @@ def test_from_delivered_files_to_a_corrected_history(spark, tmp_path, capsys):
     assert current.keys() >= {"history.csv", "report_1_2025", "outliers", "relabelled", "restated"}
 
     run("stream", "workbooks", inbox="in box", output="stream")
-    assert spark.read.parquet(str(tmp_path / "stream/staging")).count() == 1
+    publish("Q", 2.5)
+    run("replay", staging="stream/staging", rates="rates.csv", catalog="catalog.xlsx", **places)
+    assert history() == [("Danfoss", "Q", 4000)]
 
 
 def test_a_query_is_saved(spark, data, tmp_path):

@@ -156,13 +156,14 @@ def test_weight_medians_come_before_the_price_floor(spark, data):
     lines = [line(quantity_units=u, quantity=q, usd_unit_price=price) for u, q, price in cases]
     lines += [line(quantity_units="KGS ", quantity=None, usd_unit_price=None)]
     enriched = stages.enrich_declarations(spark, data(declarations=lines))
-    assert sorted(enriched.select("line_id", "quantity").collect()) == [(1, 12.5), (3, 99), (6, 12.5)]
+    quantities = dict(enriched.select("line_id", "quantity").collect())
+    assert quantities == {1: 12.5, 3: 99, 6: 12.5}
 
 
 def test_built_in_rules(spark):
     rules = Rulebook(spark, RuleFiles("unused", "unused"))
     # The exporters are made up around the built-in aliases.
-    exporters = ["Siam Daikin Sales", "GEA Bock Works", "GEA Refrigeration Bock", "Comercial Andina"]
+    exporters = ["Siam Daikin Sales", "GEA Bock Works", "GEA Refrigeration Bock", "Comercial Sur"]
     lines = spark.createDataFrame(
         [(number, name, "x14456 a") for number, name in enumerate(exporters)],
         "line_id int, foreign_exporter string, detailed_description string",

@@ -19,7 +19,7 @@ from coldledger.sinks.workbooks import write_monthly_workbooks
 from coldledger.sources import xlsx
 from coldledger.sources.csv_files import InvalidFile, read_csv, read_history_csv, read_rates_csv
 from coldledger.sources.rule_files import read_lexicon
-from tests.helpers import assert_same_rows, history_row, line, local, parse_day, read_rows
+from tests.helpers import assert_same_rows, history_row, line, local, parse_day, read_rows, sheet_of
 from tests.naive import read_deliveries
 from tests.odd_tables import RULES, archived, workbook
 
@@ -30,12 +30,13 @@ texts = st.text(st.characters(codec="utf-8") | st.sampled_from("_x0041\r\n\t <&"
 
 @given(st.lists(st.lists(texts | st.none(), max_size=30), max_size=4))
 def test_any_text_survives_a_workbook(rows):
-    assert xlsx.read_first_sheet(xlsx.write_sheet(rows)) == list(enumerate(rows, 1))
+    expected = [(number, row or [None]) for number, row in enumerate(rows, 1)]
+    assert xlsx.read_first_sheet(sheet_of(rows)) == expected
 
 
 @given(st.data())
 def test_damage_is_reported_and_never_half_read(data):
-    content = bytearray(xlsx.write_sheet([["a", 1], ["b", 2.5]]))
+    content = bytearray(sheet_of([["a", 1], ["b", 2.5]]))
     content[data.draw(st.integers(0, len(content) - 1))] = data.draw(st.integers(0, 255))
     try:
         rows = xlsx.read_first_sheet(bytes(content))
@@ -73,7 +74,8 @@ def test_first_tab_with_shared_formatted_and_sparse_cells():
 
 @pytest.mark.parametrize("folder", ["sample", "odd"])
 @pytest.mark.parametrize(
-    "query", ["ingest_workbooks", "audit_workbooks", "translate_headers", "stream_workbook_arrivals"]
+    "query",
+    ["ingest_workbooks", "audit_workbooks", "translate_headers", "stream_workbook_arrivals"],
 )
 def test_deliveries_equal_a_plain_reading(results, folders, query, folder):
     files = read_deliveries(read_rows(folders[folder], "workbooks"))
@@ -100,7 +102,7 @@ def test_deliveries_equal_a_plain_reading(results, folders, query, folder):
 
 def test_awkward_workbooks(spark, data, tmp_path):
     def sheet(*rows: list) -> bytes:
-        return xlsx.write_sheet([[]] * 7 + list(rows))
+        return sheet_of([[]] * 7 + list(rows))
 
     numbers = sheet(
         [" 数量 ", "数量", "合同号", None, "日期", "海关编码"],
@@ -154,14 +156,14 @@ def test_a_missing_delivery_folder_is_an_error(spark, tmp_path):
 def test_rule_workbooks_equal_their_tables(spark, data, tmp_path):
     folder, catalog, suppliers = data(), tmp_path / "catalog.xlsx", tmp_path / "suppliers.xlsx"
     rules = [rule[:0:-1] for rule in RULES["model_catalog"]]
-    catalog.write_bytes(xlsx.write_sheet([list(presets.CATALOG_HEADERS)[::-1], *rules, [None]]))
+    catalog.write_bytes(sheet_of([list(presets.CATALOG_HEADERS)[::-1], *rules, [None]]))
     from_table = ingest.load_model_catalog(spark, folder).collect()
     assert_same_rows(
         ingest.load_model_catalog(spark, folder, str(catalog)).collect(),
         [(row.rule_id + 1, *row[1:]) for row in from_table],
     )
     cells = dict(RULES["supplier_sheet"])
-    suppliers.write_bytes(xlsx.write_sheet(cells.get(number, []) for number in range(1, 10)))
+    suppliers.write_bytes(sheet_of(cells.get(number, []) for number in range(1, 10)))
     assert_same_rows(
         ingest.load_supplier_aliases(spark, folder, str(suppliers)).collect(),
         ingest.load_supplier_aliases(spark, folder).collect(),

@@ -47,7 +47,8 @@ def test_runs_with_workbooks_equal_a_merge_of_their_lines(results, folders, data
     tables = {name: read_rows(folders[folder], name) for name in TABLE_SCHEMAS}
     if query == "bootstrap_import_history":
         tables |= {"declarations": [], "import_history": []}
-    delivered = [row for file in read_deliveries(tables["workbooks"]) for row in file.lines.values()]
+    files = read_deliveries(tables["workbooks"])
+    delivered = [row for file in files for row in file.lines.values()]
     tables["declarations"] += [row | {"line_id": -n} for n, row in enumerate(delivered, 1)]
     dtypes, rows = run_sql(data(**tables), definition("merged_history"))
     result = results(query, folder)
@@ -212,7 +213,8 @@ def test_drift_limits_are_strict_and_a_clean_check_replaces_the_outliers(spark,
 
     def flagged(**quantities: int) -> list[str]:
         lines = [line(detailed_description=text, quantity=n) for text, n in quantities.items()]
-        runs.check_batch_drift(spark, data(declarations=lines, import_history=history), str(tmp_path))
+        folder = data(declarations=lines, import_history=history)
+        runs.check_batch_drift(spark, folder, str(tmp_path))
         written = read_csv(spark, Outputs(spark, str(tmp_path)).current("outliers"))
         assert len(written.columns) == 8
         return sorted(row.models for row in written.collect())

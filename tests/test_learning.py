@@ -33,7 +33,8 @@ def test_types(results, query, folder):
     seen = {row.reviewed_type for row in rows if not row.held_out}
     assert all(row.predicted_type in seen and 0 <= row.confidence <= 1 for row in rows)
     if folder == "sample":
-        assert statistics.mean(r.predicted_type == r.reviewed_type for r in rows if r.held_out) > 0.88
+        held_out = [row for row in rows if row.held_out]
+        assert statistics.mean(row.predicted_type == row.reviewed_type for row in held_out) > 0.88
 
 
 @on_sample
@@ -88,10 +89,13 @@ def test_segments_explain_most_of_the_spread(results, query, folder):
     assert sum(spread(shares[segments == number]) for number in range(1, 6)) < spread(shares) / 2
 
 
-@pytest.mark.parametrize("kinds", [["Recip"] * 2, ["Recip", None, "Recip"], ["Screw", "ACP", "Rotary"]])
+@pytest.mark.parametrize(
+    "kinds", [["Recip"] * 2, ["Recip", None, "Recip"], ["Screw", "ACP", "Rotary"]]
+)
 def test_fewer_mixes_than_segments(spark, data, kinds):
     rows = [history_row(indian_importer=str(n), comp_types=kind) for n, kind in enumerate(kinds)]
-    found = {row.segment_no for row in segment_importers(spark, data(import_history=rows)).collect()}
+    segments = segment_importers(spark, data(import_history=rows))
+    found = {row.segment_no for row in segments.collect()}
     assert found == set(range(1, len(set(kinds)) + 1))
 
 
@@ -155,7 +159,8 @@ def test_forecast_ignores_the_held_out_months(spark, data, euros, expected):
 
 def test_drafted_rules_explain_most_unmatched_lines(spark, folders, data):
     def unmatched(folder: str) -> int:
-        return match_models(spark, folder).where("competitor != 'Other' AND rule_id IS NULL").count()
+        matched = match_models(spark, folder)
+        return matched.where("competitor != 'Other' AND rule_id IS NULL").count()
 
     drafts = draft_catalog_rules(spark, folders["sample"]).collect()
     tables = {name: read_rows(folders["sample"], name) for name in TABLE_SCHEMAS}

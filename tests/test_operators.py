@@ -30,7 +30,8 @@ def random_words(number: int, alphabet: str, longest: int, seed: int = 0) -> lis
 
 
 def groups_of(components) -> set[frozenset]:
-    return {frozenset(row[1]) for row in components.groupBy("component").agg(F.collect_list("node")).collect()}
+    members = components.groupBy("component").agg(F.collect_list("node"))
+    return {frozenset(nodes) for _, nodes in members.collect()}
 
 
 def test_months_before_keeps_the_day_or_takes_the_last():
@@ -81,7 +82,8 @@ def test_similar_word_join_misses_no_pair(spark, threshold):
         spark.createDataFrame(zip(words), "word string"),
         threshold,
     )
-    scored = ((a, b, 200 * naive.common_length(a, b) / len(a + b)) for a, b in product(tokens, words))
+    pairs = product(tokens, words)
+    scored = ((a, b, 200 * naive.common_length(a, b) / len(a + b)) for a, b in pairs)
     assert_same_rows(joined.collect(), [row for row in scored if row[2] >= threshold])
 
 
@@ -103,11 +105,10 @@ def test_greedy_cover_with_many_overlaps(spark):
     chance = random.Random(2)
     rows = [(n % 3, chance.choices("ABCDEFGHIJKLMN", k=chance.randrange(4))) for n in range(150)]
     picks = greedy_cover(spark.createDataFrame(rows, "team int, items array<string>"), "team", 6)
-    expected = [
-        (team, number, *pick)
-        for team in range(3)
-        for number, pick in enumerate(naive.greedy_picks([set(i) for t, i in rows if t == team], 6), 1)
-    ]
+    expected = []
+    for team in range(3):
+        sets = [set(items) for owner, items in rows if owner == team]
+        expected += [(team, n, *pick) for n, pick in enumerate(naive.greedy_picks(sets, 6), 1)]
     assert_same_rows(picks.select("team", "pick_no", "item", "rows_gained").collect(), expected)
 
 
@@ -116,7 +117,8 @@ def test_clipping_in_passes_equals_clipping_in_one_task(spark):
     rows = [*product(["wide"], wide), *product(["narrow"], [5] * 20 + [99]), ("single", 7)]
     prices = spark.createDataFrame(rows, "model string, price long")
     in_one_task = clip_outliers(prices, ["model"], "price").collect()
-    assert {row[:3] for row in in_one_task} == {("wide", 43, 40), ("narrow", 21, 20), ("single", 1, 1)}
+    sizes = {row[:3] for row in in_one_task}
+    assert sizes == {("wide", 43, 40), ("narrow", 21, 20), ("single", 1, 1)}
     in_passes = clip_outliers(prices, ["model"], "price", max_values_per_task=10)
     assert_same_rows(in_passes.collect(), in_one_task)
 
