@@ -59,9 +59,9 @@ def test_first_tab_with_shared_formatted_and_sparse_cells():
             "<si><r><t>bold </t></r><r><t>plain</t></r><rPh><t>hint</t></rPh></si></sst>"
         ),
         "book/sheet2.xml": (
-            '<x:w xmlns:x="m"><x:row r="3">\n <x:c r="B3" t="s">\n  <x:v>1</x:v></x:c>'
+            '<x:w xmlns:x="m"><x:sheetData><x:row r="3">\n <x:c r="B3" t="s">\n <x:v>1</x:v></x:c>'
             '<x:c t="s"><x:v>0</x:v></x:c><x:c r="AB3"><x:f>1+1</x:f><x:v>2</x:v></x:c></x:row>'
-            "<x:row/></x:w>"
+            "<x:row/></x:sheetData></x:w>"
         ),
     }
     buffer = io.BytesIO()
