@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections import Counter
 from datetime import date
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -207,6 +208,14 @@ def test_history_saved_by_a_spreadsheet_tool(spark, tmp_path):
         read_history_csv(spark, str(tmp_path / "short.csv"))
 
 
+@pytest.mark.parametrize("job", [migrate_history_csv, write_monthly_reports])
+def test_control_characters_and_quotes_survive_in_any_order(spark, data, job):
+    pieces = [*'"\\,#&< \t\r\n\x00\x0b\x85é📦', "_x000D_"]
+    written = ["".join(combination) for combination in product(pieces, repeat=3)]
+    folder = data(import_history=[history_row(indian_importer=text) for text in written])
+    assert sorted(row.indian_importer for row in job(spark, folder).collect()) == sorted(written)
+
+
 def test_migration_counts_the_rows_it_drops(spark, data, tmp_path):
     rows = [history_row(decl_date=day) for day in ("2024-01-31", "2024-02-30", None, "2024-02-01")]
     assert migrate_history_csv(spark, data(import_history=rows), str(tmp_path / "m")).count() == 2
