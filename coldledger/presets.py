@@ -114,10 +114,9 @@ DEFAULT_ALIASES = {
     "Invotech": ("INVOTECH",),
 }
 
-# Replacements in a competitor's descriptions, by kind and in order: article numbers become model
-# letters, and blanks become underscores where model names span several words.
-DEFAULT_REPLACEMENTS = {
-    ("rewrite", "Bock"): {
+# Article numbers in a competitor's descriptions and the model letters they stand for, in order.
+DEFAULT_REWRITES = {
+    "Bock": {
         "14057": " FEX ",
         "14056": " FKX ",
         "20250": " FKX ",
@@ -127,24 +126,31 @@ DEFAULT_REPLACEMENTS = {
         "11700": " F16 ",
         "144": " HG ",
     },
-    ("underscore", "BITZER"): {" ": "_"},
 }
 
-# Word lists by kind and competitor: types that are not trusted, models under watch, codes that
-# descriptions should hold, and names of major exporters, which apply to no one competitor.
-DEFAULT_WORD_LISTS = {
-    ("void_type", "Danfoss"): "Recip",
-    ("void_type", "Bock"): "Screw",
-    ("watch_model", "Danfoss"): (
-        "TTS300, TTS350, TTS400, TTS450, TGS230, TGS310, TGS380, TGS390, TGS490, TTH375, TGH285, "
-        "VTX1600"
-    ),
-    ("known_code", "Siam"): "ANB, AN6, RE, LNB, SNB, TNB",
-    ("major_name", ""): (
-        "Bock, Danfoss, Mayekawa, Dorin, Fujian, SRM, Comer, Fu Sheng, Daikin, J&E, J & E, GEA, "
-        "Frascold, Hanbell, Snowman, Emerson, Copeland, Bitzer, Siam, Invotech"
+# Competitors whose model names span several words, so that blanks become underscores.
+DEFAULT_UNDERSCORED = ("BITZER",)
+
+# Types that are not trusted for a competitor.
+DEFAULT_VOID_TYPES = {"Danfoss": ("Recip",), "Bock": ("Screw",)}
+
+# Models under watch.
+DEFAULT_WATCHED_MODELS = {
+    "Danfoss": (
+        "TTS300", "TTS350", "TTS400", "TTS450", "TGS230", "TGS310",
+        "TGS380", "TGS390", "TGS490", "TTH375", "TGH285", "VTX1600",
     ),
 }
 
+# Codes of which a competitor's descriptions should hold at least one.
+DEFAULT_KNOWN_CODES = {"Siam": ("ANB", "AN6", "RE", "LNB", "SNB", "TNB")}
+
+# Names that mark a major exporter.
+DEFAULT_MAJOR_NAMES = (
+    "Bock", "Danfoss", "Mayekawa", "Dorin", "Fujian", "SRM", "Comer", "Fu Sheng", "Daikin", "J&E",
+    "J & E", "GEA", "Frascold", "Hanbell", "Snowman", "Emerson", "Copeland", "Bitzer", "Siam",
+    "Invotech",
+)
+
 # Words of the trade that a general English word list lacks.
 TRADE_WORDS = ("Screw", "Compressor", "Comp", "Compresor", "Recip", "Rotary", "Centrifugal")

@@ -65,17 +65,19 @@ def read_maker_rules(spark: SparkSession, path: str | None) -> DataFrame:
     """The replacements and word lists that apply to single competitors."""
     if path is not None:
         return _read_table(spark, path, schemas.MAKER_RULES).fillna("", ["competitor", "new_text"])
-    replacements = [
-        (*scope, *pair)
-        for scope, pairs in presets.DEFAULT_REPLACEMENTS.items()
-        for pair in pairs.items()
-    ]
-    words = [
-        (*scope, word, "")
-        for scope, listed in presets.DEFAULT_WORD_LISTS.items()
-        for word in listed.split(", ")
-    ]
-    return _numbered(spark, replacements + words, schemas.MAKER_RULES)
+    rules = []
+    for name, rewrites in presets.DEFAULT_REWRITES.items():
+        rules += [("rewrite", name, old, new) for old, new in rewrites.items()]
+    rules += [("underscore", name, " ", "_") for name in presets.DEFAULT_UNDERSCORED]
+    word_lists = {
+        "void_type": presets.DEFAULT_VOID_TYPES,
+        "watch_model": presets.DEFAULT_WATCHED_MODELS,
+        "known_code": presets.DEFAULT_KNOWN_CODES,
+        "major_name": {"": presets.DEFAULT_MAJOR_NAMES},
+    }
+    for kind, lists in word_lists.items():
+        rules += [(kind, name, word, "") for name, words in lists.items() for word in words]
+    return _numbered(spark, rules, schemas.MAKER_RULES)
 
 
 def read_lexicon(spark: SparkSession, path: str | None) -> DataFrame:

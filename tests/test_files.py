@@ -200,8 +200,8 @@ def test_history_saved_by_a_spreadsheet_tool(spark, tmp_path):
     row = history_row(total_euro_amount=12.0, decl_year=2024.0, quantity_units="KGS ")
     header = ",".join(["Note", *(titles.get(name, name.title()) for name in names)])
     values = ",".join(["checked", *(str(row.get(name, "")) for name in names)])
-    (tmp_path / "data.csv").write_text(f"{header}\r\n{values}\r\n")
-    (read,) = read_history_csv(spark, str(tmp_path / "data.csv")).collect()
+    (tmp_path / "saved.csv").write_text(f"{header}\r\n{values}\r\n")
+    (read,) = read_history_csv(spark, str(tmp_path / "saved.csv")).collect()
     assert read.asDict() == {name: row.get(name) for name in schemas.FLAT_HISTORY}
     (tmp_path / "short.csv").write_text("Date,Quantity\n")
     with pytest.raises(InvalidFile, match="hs_code"):
