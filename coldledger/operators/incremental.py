@@ -2,13 +2,14 @@
 
 from dataclasses import dataclass
 from datetime import date
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldledger import schemas
-from coldledger.functions.dates import iso_date, months_before
+from coldledger.functions.dates import iso_date, months_before, trade_date
+from coldledger.functions.labels import is_car_maker
 
 # Files disagree on whether these are null or '' when missing, which would hide repeated rows.
 EMPTY_WHEN_MISSING = ["detailed_description", "origin_country"]
@@ -35,6 +36,26 @@ class DateWindow:
         return sorted({(day.year, day.month) for day in days})
 
 
+class Loaded(NamedTuple):
+    """What the load stage hands on: the new lines, the dated history, and its latest date."""
+
+    batch: DataFrame
+    history: DataFrame
+    mark: date | None
+
+
+def load_batch(lines: DataFrame, flat_history: DataFrame) -> Loaded:
+    """Clean the lines that are newer than anything in the history, leaving out car makers."""
+    history = dated_history(flat_history)
+    mark = latest_date(history)
+    batch = (
+        lines.withColumn("decl_date", trade_date("decl_date"))
+        .where(is_after("decl_date", mark) & ~is_car_maker())
+        .fillna("", ["detailed_description"])
+    )
+    return Loaded(batch, history, mark)
+
+
 def latest_date(rows: DataFrame, day: str = "decl_date") -> date | None:
     """The latest date, as a value that later filters can push down to their scans."""
     return rows.agg(F.max(day)).first()[0]

@@ -72,9 +72,9 @@ def find_partners(
 
     # The smallest member has the fewest trigrams of its own, such as those of serial numbers.
     smallest = F.expr("shiftleft(partner_size, 32) + pmod(xxhash64(band, partner_id), 4294967296)")
-    delegates = members.groupBy("band").agg(
-        *(F.min_by(name, smallest).alias(name) for name in members.columns if name != "band")
-    )
+    fields = (F.min_by(name, smallest).alias(name) for name in members.columns if name != "band")
+    # Adaptive execution splits a hot band only if this side, too, is shuffled anew for the join.
+    delegates = checkpoint(members.groupBy("band").agg(*fields))
     likeliest = F.max(F.struct(ceiling, "partner_id")).partner_id.alias("partner_id")
     settled = checkpoint(confirmed(candidates(texts, delegates).groupBy("text_id").agg(likeliest)))
 

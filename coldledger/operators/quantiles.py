@@ -1,31 +1,48 @@
 """Exact order statistics from counts per value.
 
 Quantities, prices and lags are whole numbers that repeat. Counting them first, with map-side
-combining, shrinks even a group that holds most of the table to one row per distinct value. The
-windows then run over those rows, and spill to disk rather than holding them in memory.
+combining, shrinks even a group that holds most of the table to one row per distinct value.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def with_ranks(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Add ``up_to``, the number of a group's values up to this row, and ``values``, all of them.
+    """Add ``up_to``, the sum of a group's ``count`` up to this value, and ``size``, its total.
 
-    ``counts`` has one row per value with its ``count``. Null values are not counted.
+    A group's rows meet in one task, so this is for values of a small range, such as days.
     """
-    group = Window.partitionBy(*keys)
-    so_far = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = F.sum(F.when(F.isnotnull(value), F.col("count")))
-    return counts.withColumns({"up_to": filled.over(so_far), "values": filled.over(group)})
-
-
-def with_median(counts: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add each group's median: the mean of the middle two for an even number of values."""
-    group = Window.partitionBy(*keys)
-    lower = F.min(F.when(F.expr("2 * up_to >= values"), F.col(value))).over(group)
-    upper = F.min(F.when(F.expr("2 * up_to > values"), F.col(value))).over(group)
-    ranked = with_ranks(counts, keys, value)
-    return ranked.withColumn(name, lower / 2 + upper / 2).drop("up_to", "values")
+    size = F.sum("count").over(Window.partitionBy(*keys))
+    return counts.withColumns({"up_to": _running_count(keys, value), "size": size})
+
+
+def medians(counts: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """The median of each group that has values: the mean of the middle two for an even number.
+
+    ``counts`` has a ``count`` per value, and is read twice. Values are first summed into bands by
+    their square root, and only the bands in the middle are then put in order. So a task sees about
+    as many rows as the square root of the largest value, even if no value repeats.
+    """
+    band = F.expr(f"sign({value}) * floor(sqrt(abs(double({value}))))")
+    banded = counts.where(F.isnotnull(value)).withColumn("band", band.cast("bigint"))
+    bands = banded.groupBy(*keys, "band").agg(F.sum("count").alias("count"))
+    middle = (
+        with_ranks(bands, keys, "band")
+        .selectExpr(*keys, "band", "size", "up_to", "up_to - count AS before")
+        .where("2 * before <= size AND size <= 2 * up_to")
+    )
+    lower, upper = (f"min({value}) FILTER (WHERE 2 * up_to {test} size)" for test in (">=", ">"))
+    return (
+        banded.join(middle, [*keys, "band"])
+        .withColumn("up_to", F.col("before") + _running_count([*keys, "band"], value))
+        .groupBy(*keys)
+        .agg(F.expr(f"{lower} / 2 + {upper} / 2").alias(name))
+    )
+
+
+def _running_count(keys: Sequence[str], value: str) -> Column:
+    in_order = Window.partitionBy(*keys).orderBy(value)
+    return F.sum("count").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))

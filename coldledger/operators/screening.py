@@ -15,11 +15,14 @@ REPAIRABLE = ("bad_date", "no_rate")
 
 
 def screen(lines: DataFrame, rates: DataFrame) -> DataFrame:
-    """Add the parsed ``decl_day``, its ``usd_per_eur`` and a ``status``; change nothing else."""
+    """Add the parsed ``decl_day``, its ``usd_per_eur`` and a ``status``; change nothing else.
+
+    ``decl_date`` may be text as delivered, or a date already.
+    """
+    is_parsed = ("decl_date", "date") in lines.dtypes
+    day = F.col("decl_date") if is_parsed else trade_date("decl_date")
     # Upper-casing ahead of the join does it once per line; a filter would, once per car maker.
-    dated = lines.withColumns(
-        {"decl_day": trade_date("decl_date"), "seller": F.upper("foreign_exporter")}
-    )
+    dated = lines.withColumns({"decl_day": day, "seller": F.upper("foreign_exporter")})
     status = (
         F.when(F.isnull("decl_day"), "bad_date")
         .when(is_car_maker(F.col("seller")), "car_maker")

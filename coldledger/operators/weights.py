@@ -4,17 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldledger.functions.labels import by_weight
-from coldledger.operators.quantiles import with_median
-from coldledger.runtime import broadcast_if_small
+from coldledger.operators.quantiles import medians
+from coldledger.runtime import broadcast_if_small, checkpoint
 
 WEIGHT_GROUP = ["competitor", "comp_types"]
 
 
-def weight_medians(lines: DataFrame) -> DataFrame:
-    """The ``median_quantity`` of the weight lines of each competitor and type."""
-    counts = lines.where(by_weight()).groupBy(*WEIGHT_GROUP, "quantity").count()
-    medians = with_median(counts, WEIGHT_GROUP, "quantity", "median_quantity")
-    return medians.select(*WEIGHT_GROUP, "median_quantity").distinct()
+def weight_counts(lines: DataFrame) -> DataFrame:
+    """How often each quantity occurs among the weight lines of each competitor and type."""
+    return lines.where(by_weight()).groupBy(*WEIGHT_GROUP, "quantity").count()
 
 
 def replace_weight_quantities(lines: DataFrame) -> DataFrame:
@@ -23,9 +21,10 @@ def replace_weight_quantities(lines: DataFrame) -> DataFrame:
     The medians take a pass of their own, in which the unit filter reaches the scan. That is far
     cheaper than shuffling all lines into a few very uneven groups.
     """
+    typical = medians(checkpoint(weight_counts(lines)), WEIGHT_GROUP, "quantity", "median_quantity")
     quantity = F.when(by_weight(), F.col("median_quantity")).otherwise(F.col("quantity"))
     return (
-        lines.join(broadcast_if_small(weight_medians(lines)), WEIGHT_GROUP, "left")
+        lines.join(broadcast_if_small(typical), WEIGHT_GROUP, "left")
         .withColumn("quantity", quantity)
         .drop("median_quantity")
     )

@@ -70,7 +70,7 @@ def delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.sum("count").alias("line_count"),
             *on_time,
-            F.expr("min(lag) FILTER (WHERE 100 * up_to >= 95 * values) AS lag_p95"),
+            F.expr("min(lag) FILTER (WHERE 100 * up_to >= 95 * size) AS lag_p95"),
             F.max("lag").alias("lag_max"),
         )
     )

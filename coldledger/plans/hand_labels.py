@@ -7,7 +7,7 @@ from coldledger.functions.dates import trade_date
 from coldledger.functions.numbers import total
 from coldledger.operators.ordering import top_per_group
 from coldledger.plans.enrichment import compressor_lines, screened_declarations
-from coldledger.runtime import stage
+from coldledger.runtime import broadcast_if_small, stage
 from coldledger.sources.tables import read_table
 
 
@@ -45,7 +45,7 @@ def reconcile_reviewed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         _line_key(trade_date("decl_date")), label.alias("hand_label"), "total_rupees_amount"
     )
     screened, rules = screened_declarations(spark, data_dir)
-    wanted = reviews.select(F.xxhash64("key").alias("wanted")).distinct()
+    wanted = broadcast_if_small(reviews.select(F.xxhash64("key").alias("wanted")).distinct())
     candidates = stage(
         screened.where("decl_day IS NOT NULL")
         .select("*", _line_key(F.col("decl_day")))

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from coldledger.functions.labels import is_known_model, priced_per_piece
 from coldledger.operators.clipping import clip_outliers
 from coldledger.operators.drift import MODEL
-from coldledger.operators.quantiles import with_median
+from coldledger.operators.quantiles import medians
 from coldledger.plans.enrichment import compressor_lines, screened_declarations
-from coldledger.runtime import broadcast_if_small, stage
+from coldledger.runtime import broadcast_if_small, checkpoint, stage
 from coldledger.sources.tables import read_table
 
 PERCENTILES = (5, 25, 50, 75, 95)
@@ -27,16 +27,16 @@ def unit_price_outliers(
         .select("line_id", *MODEL, "euros_unit_price")
     )
     distance = F.abs(F.col("euros_unit_price") - F.col("median_price"))
-    counts = prices.groupBy(*MODEL, "euros_unit_price").count()
-    centred = with_median(counts, MODEL, "euros_unit_price", "median_price")
-    norms = (
-        with_median(centred.withColumn("distance", distance), MODEL, "distance", "median_deviation")
-        .groupBy(*MODEL, "median_price", "median_deviation")
-        .agg(F.sum("count").alias("lines"))
-        .where(f"lines >= {min_lines} AND median_deviation > 0")
+    counts = checkpoint(prices.groupBy(*MODEL, "euros_unit_price").count())
+    sizes = counts.groupBy(*MODEL).agg(F.sum("count").alias("lines"))
+    common = sizes.where(F.col("lines") >= min_lines)
+    centres = broadcast_if_small(
+        medians(counts, MODEL, "euros_unit_price", "median_price").join(common, MODEL, "left_semi")
     )
+    distances = counts.join(centres, MODEL).withColumn("distance", distance)
+    norms = medians(distances, [*MODEL, "median_price"], "distance", "median_deviation")
     return (
-        prices.join(broadcast_if_small(norms), MODEL)
+        prices.join(broadcast_if_small(norms.where("median_deviation > 0")), MODEL)
         .where(distance > deviations * F.col("median_deviation"))
         .select(*prices.columns, "median_price", "median_deviation")
     )

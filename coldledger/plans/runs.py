@@ -14,19 +14,19 @@ from pyspark.sql import functions as F
 
 from coldledger import schemas
 from coldledger.functions.dates import trade_date
-from coldledger.functions.labels import is_car_maker
 from coldledger.functions.numbers import total
 from coldledger.operators.drift import compare_periods, drift_outliers
-from coldledger.operators.incremental import is_after, latest_date
-from coldledger.plans.enrichment import enrich, screened_declarations
+from coldledger.operators.incremental import Loaded, latest_date, load_batch
+from coldledger.operators.screening import screen
+from coldledger.plans.enrichment import STANDARD, enrich
 from coldledger.plans.ingest import WorkbookArchive
-from coldledger.plans.maintenance import read_dated_history
+from coldledger.plans.rulebook import Rulebook
 from coldledger.plans.update import HistoryJob, Inputs, rebuild_by_tokens
 from coldledger.runtime import checkpoint, scratch_folder, together
 from coldledger.sinks.history import HistoryStore
 from coldledger.sinks.outputs import Outputs
 from coldledger.sources.rule_files import RuleFiles
-from coldledger.sources.tables import read_table, table_path
+from coldledger.sources.tables import read_table, spread, table_path
 
 
 class UpdateStopped(Exception):
@@ -52,30 +52,22 @@ def bootstrap_import_history(
 
 def load_new_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The load stage: the cleaned declarations that are newer than anything in the history."""
-    history = read_dated_history(spark, data_dir)
-    old_rows, mark = history.agg(F.count("*"), F.max("decl_date")).first()
     lines = read_table(spark, data_dir, "declarations")
-    day = trade_date("decl_date")
-    batch = (
-        lines.withColumn("decl_date", day)
-        .where(is_after("decl_date", mark) & ~is_car_maker())
-        .fillna("", ["detailed_description"])
-        .selectExpr("line_id", *schemas.TRADE)
-    )
-    undated = lines.where(day.isNull()).withColumn("reason", F.lit("bad_date"))
+    batch, history, mark = load_batch(lines, read_table(spark, data_dir, "import_history"))
+    undated = lines.where(trade_date("decl_date").isNull()).withColumn("reason", F.lit("bad_date"))
     with Outputs.of(spark, "load", output_dir) as outputs:
-        new_rows, _ = together(
-            spark, batch.count, lambda: outputs.write_table("quarantine", undated)
+        old_rows, new_rows, _ = together(
+            spark, history.count, batch.count, lambda: outputs.write_table("quarantine", undated)
         )
         outputs.report(mark=mark, old_rows=old_rows, new_rows=new_rows)
-    return batch
+    return batch.selectExpr("line_id", *schemas.TRADE)
 
 
 def check_batch_drift(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The models whose daily volume in the new batch departs from the history's last months."""
-    outliers = checkpoint(drift_outliers(*_batch_and_history(spark, data_dir)))
+    outliers = checkpoint(drift_outliers(*_enriched_batch(spark, data_dir)))
     with Outputs.of(spark, "drift", output_dir) as outputs:
         outputs.write_csv("outliers", outliers)
     return outliers
@@ -83,7 +75,7 @@ def check_batch_drift(
 
 def join_period_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures behind the drift check for every compared model, flagged or not."""
-    return compare_periods(*_batch_and_history(spark, data_dir))
+    return compare_periods(*_enriched_batch(spark, data_dir))
 
 
 def publish_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -169,14 +161,14 @@ def _job(spark: SparkSession, inputs: Inputs, root: str | None, **options) -> Hi
     return HistoryJob(spark, inputs, f"{root}/history", f"{root}/output", **options)
 
 
-def _batch_and_history(
-    spark: SparkSession, data_dir: str
-) -> tuple[DataFrame, DataFrame, date | None]:
-    history = read_dated_history(spark, data_dir)
-    (screened, rules), mark = together(
-        spark, lambda: screened_declarations(spark, data_dir), lambda: latest_date(history)
+def _enriched_batch(spark: SparkSession, data_dir: str) -> Loaded:
+    lines = spread(read_table(spark, data_dir, "declarations"))
+    loaded, rules = together(
+        spark,
+        lambda: load_batch(lines, read_table(spark, data_dir, "import_history")),
+        lambda: Rulebook.in_folder(spark, data_dir).preload(*STANDARD.rule_parts),
     )
-    return enrich(screened.where(is_after("decl_day", mark)), rules), history, mark
+    return loaded._replace(batch=enrich(screen(loaded.batch, rules.rates), rules))
 
 
 def _stored_totals() -> list[Column]:

@@ -9,7 +9,7 @@ from coldledger.functions.labels import by_weight, clears_price_floor, consolida
 from coldledger.functions.numbers import total
 from coldledger.operators.matching import MATCH_COLUMNS
 from coldledger.operators.phrases import with_competitor
-from coldledger.operators.quantiles import with_median
+from coldledger.operators.quantiles import medians
 from coldledger.operators.rates import euro_amounts, with_rate
 from coldledger.operators.screening import REJECTIONS, accepted, rejected, screen
 from coldledger.operators.weights import WEIGHT_GROUP
@@ -22,7 +22,7 @@ from coldledger.plans.enrichment import (
     screened_declarations,
 )
 from coldledger.plans.rulebook import Rulebook
-from coldledger.runtime import together
+from coldledger.runtime import checkpoint, together
 from coldledger.sinks.outputs import Outputs
 from coldledger.sources.tables import read_table
 
@@ -113,7 +113,7 @@ def consolidate_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weight_quantity_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The medians that replace weights, and how many weight lines clear the price floor."""
-    counts = (
+    counts = checkpoint(
         label(*screened_declarations(spark, data_dir))
         .where(by_weight())
         .groupBy(*WEIGHT_GROUP, "quantity")
@@ -123,14 +123,14 @@ def weight_quantity_medians(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return (
-        with_median(counts, WEIGHT_GROUP, "quantity", "median")
-        .groupBy(*WEIGHT_GROUP)
+        counts.groupBy(*WEIGHT_GROUP)
         .agg(
             F.sum("count").alias("weight_lines"),
             total(F.expr("quantity * count")).alias("declared_quantity"),
-            F.max("median").alias("median_quantity"),
             F.sum("kept").alias("kept_lines"),
         )
+        .join(medians(counts, WEIGHT_GROUP, "quantity", "median_quantity"), WEIGHT_GROUP, "left")
+        .select(*WEIGHT_GROUP, "weight_lines", "declared_quantity", "median_quantity", "kept_lines")
     )
 
 

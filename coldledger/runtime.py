@@ -64,7 +64,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     which adaptive execution can split hot keys.
     """
     head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+    if head.num_rows > MAX_BROADCAST_ROWS or head.get_total_buffer_size() > MAX_BROADCAST_BYTES:
         return checkpoint(rows).hint("merge")
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 

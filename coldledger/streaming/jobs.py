@@ -5,8 +5,12 @@ written by Spark's file sink or updated with absolute values, so a batch that ru
 failure changes nothing.
 """
 
+from collections.abc import Iterator
+from datetime import date
 from functools import cached_property
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,14 +49,21 @@ class DistinctLines(StreamJob):
     SCHEMA = {**schemas.TRADE, "decl_date": "date"}
 
     def start(self, source: DataFrame) -> list[StreamingQuery]:
-        distinct = (
+        lines = (
             source.withColumn("decl_date", trade_date("decl_date"))
             .where("decl_date IS NOT NULL")
             .fillna("", EMPTY_WHEN_MISSING)
             .select(*self.SCHEMA, row_digest(self.SCHEMA).alias("digest"))
-            .dropDuplicates(["digest"])
-            .drop("digest")
         )
+
+        # On a stream, Spark does not combine copies before the shuffle, so a line that is
+        # repeated very often would reach one task with all its copies.
+        def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
+
+        thinned = lines.mapInArrow(first_copies, schemas.ddl(dict(lines.dtypes)))
+        distinct = thinned.dropDuplicates(["digest"]).drop("digest")
         return [self.append_to("lines", distinct)]
 
     def result(self) -> DataFrame:
@@ -225,7 +236,7 @@ class DriftAlerts(HistoryWatch):
         return self.table().read()
 
     @cached_property
-    def _mark(self):
+    def _mark(self) -> date | None:
         return latest_date(self.history)
 
     @cached_property

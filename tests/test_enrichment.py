@@ -109,6 +109,12 @@ def test_every_planted_model_is_recognised_and_noise_is_not(spark, folders):
     assert all((row.models != "Unknown_Model") == row.planted for row in matched)
 
 
+@pytest.mark.parametrize("job", [stages.match_models, stages.match_models_by_token])
+def test_a_catalog_without_any_family(spark, data, job):
+    folder = data(declarations=[line()], model_catalog=[{}, {"company": "Nordal"}], maker_rules=[])
+    assert column(job(spark, folder), "models") == ["Unknown_Model"]
+
+
 def test_a_model_at_the_end_of_a_very_long_text_is_found(spark, data):
     folder = data(declarations=[sold("Nordal", "serial 1234567, " * 20_000 + "vmv300")])
     assert column(stages.match_models(spark, folder), "models") == ["VMV300"]

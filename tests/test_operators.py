@@ -2,6 +2,7 @@
 
 import random
 import re
+import statistics
 from datetime import date
 from itertools import combinations, product
 
@@ -16,8 +17,9 @@ from coldledger.operators import typos
 from coldledger.operators.clipping import clip_outliers
 from coldledger.operators.components import connected_components
 from coldledger.operators.cover import greedy_cover
-from coldledger.operators.near_copies import find_partners
+from coldledger.operators.near_copies import FEW_TEXTS, find_partners
 from coldledger.operators.phrases import PhraseTable
+from coldledger.operators.quantiles import medians
 from coldledger.plans.hand_labels import draw_review_sample
 from tests import naive
 from tests.helpers import assert_same_rows, line
@@ -45,6 +47,16 @@ def test_common_subsequence_length(one, other):
     assert typos.common_subsequence_length(one, other) == naive.common_length(one, other)
 
 
+def test_medians_within_and_between_bands(spark):
+    chance = random.Random(4)
+    groups = [[-(2**63), 2**62], [3, 4], [0], [-1, 1], list(range(5000))]
+    groups += [chance.choices(range(-30, 90), k=chance.randint(1, 12)) for _ in range(300)]
+    rows = [(key, value) for key, values in enumerate([*groups, []]) for value in [*values, None]]
+    counts = spark.createDataFrame(rows, "key int, value long").groupBy("key", "value").count()
+    found = dict(medians(counts, ["key"], "value", "median").collect())
+    assert found == dict(enumerate(map(statistics.median, groups)))
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(session_with):
     spark = session_with({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     chain = [(node, node + 1) for node in range(1000)]
@@ -87,11 +99,13 @@ def test_similar_word_join_misses_no_pair(spark, threshold):
     assert_same_rows(joined.collect(), [row for row in scored if row[2] >= threshold])
 
 
-def test_partners_are_found_behind_misleading_delegates(spark):
+@pytest.mark.parametrize("bystanders", [0, FEW_TEXTS])
+def test_partners_are_found_behind_misleading_delegates(spark, bystanders):
     template = "HERMETIC SCROLL COMPRESSOR FOR COLD ROOM "
     chance = random.Random(3)
     texts = [template + "".join(chance.choices("0123456789JQXZ", k=24)) for _ in range(200)]
     partners = [template, "AB", *(f"{text}." for text in texts[:150])]
+    partners += [f"GASKET {number}" for number in range(bystanders)]
     found = find_partners(
         spark.createDataFrame([(1, text) for text in [*texts, "AB"]], "maker int, text string"),
         spark.createDataFrame([(1, text) for text in partners], "maker int, partner string"),

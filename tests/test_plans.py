@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from coldledger import runtime
-from coldledger.operators.weights import weight_medians
+from coldledger.operators.weights import weight_counts
 from coldledger.plans.enrichment import label, screened_declarations
 from coldledger.queries import QUERIES
 from coldledger.sources.tables import spread
@@ -41,8 +41,8 @@ def test_the_alias_and_model_searches_are_not_copied_into_filters(large, folders
 
 
 def test_the_median_pass_reads_only_weight_lines(large, folders):
-    medians = weight_medians(label(*screened_declarations(large, folders["sample"])))
-    plan = plan_of(medians, "formatted")
+    counts = weight_counts(label(*screened_declarations(large, folders["sample"])))
+    plan = plan_of(counts, "formatted")
     assert "In(quantity_units, [KGS,KGS ])" in plan and "importer_address" not in plan
 
 
