@@ -1,11 +1,15 @@
 """Telling spare parts from compressors by the catalog's patterns and minimum prices."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldledger.functions import patterns
 from coldledger.runtime import broadcast_if_small
 
+log = logging.getLogger(__name__)
+
 # This many distinct patterns are compiled once per task; any others once per row.
 MAX_PRECOMPILED_PATTERNS = 200
 
@@ -41,6 +45,8 @@ class SparesRules:
 
     def __init__(self, catalog: DataFrame, max_precompiled: int = MAX_PRECOMPILED_PATTERNS):
         valid, invalid = check_patterns(catalog)
+        if invalid:
+            log.warning("Ignoring the invalid spares patterns %s", invalid)
         self._precompiled = valid[:max_precompiled]
         rules = spares_rules(catalog)
         is_invalid = F.col("pattern").isin(invalid)
@@ -54,11 +60,17 @@ class SparesRules:
         )
 
     def exclude(self, lines: DataFrame) -> DataFrame:
-        """The lines of catalog companies that no rule hits."""
+        """The lines of catalog companies that no rule hits.
+
+        The anti join takes its key from the first join's right side. On the lines' own column,
+        Spark would move it below the text preparation and repeat that for every rule.
+        """
+        companies = self._by_company.selectExpr("competitor AS company")
+        rules = self._by_company.selectExpr("competitor AS owner", "explode(spares_rules) AS rule")
         return (
-            lines.join(self._by_company, "competitor")
-            .where(~F.exists("spares_rules", self._hits))
-            .drop("spares_rules")
+            lines.join(companies, F.expr("competitor = company"))
+            .join(rules, F.expr("company = owner") & self._hits(F.col("rule")), "left_anti")
+            .drop("company")
         )
 
     def mark(self, lines: DataFrame) -> DataFrame:

@@ -34,10 +34,11 @@ def test_labelling_neither_shuffles_lines_nor_leaves_the_jvm(large, folders, nam
         assert operator not in plan
 
 
-def test_the_alias_and_model_searches_are_not_copied_into_filters(large, folders):
+def test_searches_and_text_preparation_are_not_copied_into_filters(large, folders):
     lines = QUERIES["enrich_declarations"](large, folders["sample"])
     plan = plan_of(lines.where("competitor = 'Tavi' AND models LIKE 'Q%'"), "formatted")
     assert plan.count("FRIGAVEL") == 1 and plan.count("array_min(") == 1
+    assert plan.count("upper(coalesce(detailed_description") == 1
 
 
 def test_the_median_pass_reads_only_weight_lines(large, folders):
