@@ -8,7 +8,8 @@ from coldledger.functions.labels import is_known_model, priced_per_piece
 from coldledger.functions.text import runs_of
 from coldledger.operators.ordering import top_per_group
 from coldledger.operators.screening import accepted
-from coldledger.plans.enrichment import describe, screened_declarations
+from coldledger.plans.data_folder import screened_declarations
+from coldledger.plans.enrichment import describe
 from coldledger.runtime import broadcast_if_small, checkpoint, stage, together
 from coldledger.sources.tables import read_table
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldledger.functions.dates import split_month_number
-from coldledger.plans.maintenance import read_dated_history
+from coldledger.plans.data_folder import read_dated_history
 from coldledger.plans.market import monthly_euros
 from coldledger.runtime import broadcast_if_small, checkpoint
 from coldledger.sinks.outputs import Outputs

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from coldledger.functions.labels import priced_per_piece
 from coldledger.learning import features
-from coldledger.plans.enrichment import compressor_lines, screened_declarations
+from coldledger.plans.data_folder import screened_declarations
+from coldledger.plans.enrichment import compressor_lines
 from coldledger.runtime import checkpoint, stage
 from coldledger.sinks.outputs import Outputs
 

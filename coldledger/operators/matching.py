@@ -97,15 +97,12 @@ class LastTokenMatcher:
         text = F.col("match_text")
         candidates = F.filter(_rules_with_stem_in(text), lambda rule: F.contains(text, rule.family))
 
-        def matching(token: Column) -> Column:
-            return _matching(F.col("candidates"), token)
-
         def names_model(token: Column) -> Column:
             ordinary = F.coalesce(F.array_contains("ordinary_words", token), F.lit(False))
-            return (F.size(matching(token)) > 0) & ~ordinary
+            return (F.size(_matching(F.col("candidates"), token)) > 0) & ~ordinary
 
         last_token = F.try_element_at(F.filter(tokens(), names_model), F.lit(-1))
-        winner = F.array_max(matching(F.col("token")).outcome)
+        winner = F.array_max(_matching(F.col("candidates"), F.col("token")).outcome)
         return (
             lines.join(self._index, "competitor", "left")
             .withColumn("candidates", candidates)

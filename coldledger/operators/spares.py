@@ -10,6 +10,9 @@ from coldledger.runtime import broadcast_if_small
 
 log = logging.getLogger(__name__)
 
+# Patterns are checked one by one before a job starts. A hand-kept catalog has a few dozen.
+MAX_PATTERNS = 100_000
+
 # This many distinct patterns are compiled once per task; any others once per row.
 MAX_PRECOMPILED_PATTERNS = 200
 
@@ -29,11 +32,12 @@ def spares_rules(catalog: DataFrame) -> DataFrame:
 
 def check_patterns(catalog: DataFrame) -> tuple[list[str], list[str]]:
     """The catalog's distinct spares patterns, as a list of the valid and one of the invalid."""
-    valid, invalid = [], []
-    listed = catalog.select("spares_pattern").where("spares_pattern != ''").distinct()
-    for (pattern,) in listed.toLocalIterator():
-        (valid if patterns.is_valid(catalog.sparkSession, pattern) else invalid).append(pattern)
-    return sorted(valid), sorted(invalid)
+    distinct = catalog.select("spares_pattern").where("spares_pattern != ''").distinct()
+    listed = {pattern for (pattern,) in distinct.limit(MAX_PATTERNS + 1).collect()}
+    if len(listed) > MAX_PATTERNS:
+        raise ValueError(f"The catalog has more than {MAX_PATTERNS} different spares patterns.")
+    valid = {pattern for pattern in listed if patterns.is_valid(catalog.sparkSession, pattern)}
+    return sorted(valid), sorted(listed - valid)
 
 
 class SparesRules:

@@ -13,7 +13,8 @@ from coldledger.operators.near_copies import find_partners
 from coldledger.operators.screening import accepted
 from coldledger.operators.spares import spares_rules
 from coldledger.operators.typos import join_similar_words
-from coldledger.plans.enrichment import describe, described_declarations, screened_declarations
+from coldledger.plans.data_folder import described_declarations, screened_declarations
+from coldledger.plans.enrichment import describe
 from coldledger.runtime import broadcast_if_small
 from coldledger.sources.tables import read_table, spread
 

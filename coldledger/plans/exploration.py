@@ -5,22 +5,18 @@ from pyspark.sql import functions as F
 
 from coldledger import presets, schemas
 from coldledger.functions.dates import trade_date
-from coldledger.functions.labels import has_bad_quantity, is_car_maker
+from coldledger.functions.labels import has_bad_quantity
 from coldledger.functions.numbers import total_if
 from coldledger.operators.maker_rules import rules_of_kind
 from coldledger.operators.ordering import write_in_order
 from coldledger.operators.phrases import PhraseTable, with_competitor
 from coldledger.operators.profiling import column_profile, kernel_density
+from coldledger.plans.data_folder import read_market_lines
 from coldledger.plans.rulebook import Rulebook
 from coldledger.sinks.outputs import Outputs
 from coldledger.sources.tables import read_table, spread
 
 
-def read_market_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The declarations that do not come from a car maker, whatever their date."""
-    return read_table(spark, data_dir, "declarations").where(~is_car_maker())
-
-
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, completeness, distinct values and range of each trade column as delivered."""
     lines = spread(read_table(spark, data_dir, "declarations"))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from coldledger.functions.dates import trade_date
 from coldledger.functions.numbers import total
 from coldledger.operators.ordering import top_per_group
-from coldledger.plans.enrichment import compressor_lines, screened_declarations
+from coldledger.plans.data_folder import screened_declarations
+from coldledger.plans.enrichment import compressor_lines
 from coldledger.runtime import broadcast_if_small, stage
 from coldledger.sources.tables import read_table
 

@@ -7,9 +7,10 @@ from coldledger import presets, schemas
 from coldledger.functions.dates import iso_date
 from coldledger.functions.numbers import total
 from coldledger.functions.text import or_empty
-from coldledger.operators.incremental import EMPTY_WHEN_MISSING, dated_history, with_month
+from coldledger.operators.incremental import EMPTY_WHEN_MISSING, with_month
 from coldledger.operators.matching import LongestFamilyMatcher
 from coldledger.operators.rates import euro_amounts, with_rate
+from coldledger.plans.data_folder import read_dated_history
 from coldledger.plans.rulebook import Rulebook
 from coldledger.runtime import checkpoint, scratch_folder, together
 from coldledger.sinks.history import HistoryStore
@@ -21,11 +22,6 @@ from coldledger.sources.sheets import read_sheet_table
 from coldledger.sources.tables import read_table, spread
 
 
-def read_dated_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The validly dated rows of a data folder's history."""
-    return dated_history(read_table(spark, data_dir, "import_history"))
-
-
 def import_history_csv(path: str, store: HistoryStore) -> int:
     """Make a CSV export the stored history; return the number of rows dropped for their date.
 
@@ -45,6 +41,12 @@ def relabel(table: SnapshotTable, matcher: LongestFamilyMatcher) -> DataFrame:
 
     Only ``models`` and ``comp_family`` change, and only months with changes are rewritten.
     """
+    changed = F.col("models") != F.col("old_models")
+    relabelled = {
+        "competitor": F.col("stored_competitor"),
+        "models": F.col("models"),
+        "comp_family": F.when(changed, F.col("comp_family")).otherwise(F.col("stored_comp_family")),
+    }
 
     def rematched(rows: DataFrame) -> DataFrame:
         return matcher.match(
@@ -54,12 +56,6 @@ def relabel(table: SnapshotTable, matcher: LongestFamilyMatcher) -> DataFrame:
             .withColumn("old_models", or_empty("stored_models"))
         )
 
-    changed = F.col("models") != F.col("old_models")
-    relabelled = {
-        "competitor": F.col("stored_competitor"),
-        "models": F.col("models"),
-        "comp_family": F.when(changed, F.col("comp_family")).otherwise(F.col("stored_comp_family")),
-    }
     move = ["competitor", "old_models", "new_models"]
     moves = checkpoint(
         rematched(table.read())

@@ -11,8 +11,8 @@ from coldledger.operators.ordering import top_per_group
 from coldledger.operators.phrases import with_competitor
 from coldledger.operators.rates import with_rate
 from coldledger.operators.screening import accepted, screen
-from coldledger.plans.enrichment import compressor_lines, enrich, screened_declarations
-from coldledger.plans.maintenance import read_dated_history
+from coldledger.plans.data_folder import read_dated_history, screened_declarations
+from coldledger.plans.enrichment import compressor_lines, enrich
 from coldledger.plans.rulebook import Rulebook
 from coldledger.runtime import checkpoint
 from coldledger.sources.tables import read_table

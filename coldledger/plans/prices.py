@@ -7,7 +7,8 @@ from coldledger.functions.labels import is_known_model, priced_per_piece
 from coldledger.operators.clipping import clip_outliers
 from coldledger.operators.drift import MODEL
 from coldledger.operators.quantiles import medians
-from coldledger.plans.enrichment import compressor_lines, screened_declarations
+from coldledger.plans.data_folder import screened_declarations
+from coldledger.plans.enrichment import compressor_lines
 from coldledger.runtime import broadcast_if_small, checkpoint, stage
 from coldledger.sources.tables import read_table
 

@@ -14,7 +14,7 @@ from coldledger.operators.incremental import latest_date
 from coldledger.operators.maker_rules import filter_by_codes, rules_of_kind
 from coldledger.operators.ordering import top_per_group
 from coldledger.operators.profiling import column_profile, rank_frequencies
-from coldledger.plans.maintenance import read_dated_history
+from coldledger.plans.data_folder import read_dated_history
 from coldledger.sources.tables import read_table, spread
 
 

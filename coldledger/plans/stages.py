@@ -13,14 +13,8 @@ from coldledger.operators.quantiles import medians
 from coldledger.operators.rates import euro_amounts, with_rate
 from coldledger.operators.screening import REJECTIONS, accepted, rejected, screen
 from coldledger.operators.weights import WEIGHT_GROUP
-from coldledger.plans.enrichment import (
-    STANDARD,
-    describe,
-    described_declarations,
-    enrich,
-    label,
-    screened_declarations,
-)
+from coldledger.plans.data_folder import described_declarations, screened_declarations
+from coldledger.plans.enrichment import STANDARD, describe, enrich, label
 from coldledger.plans.rulebook import Rulebook
 from coldledger.runtime import checkpoint, together
 from coldledger.sinks.outputs import Outputs

@@ -21,6 +21,7 @@ def build_session(name: str = "coldledger", settings: dict[str, str] | None = No
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()

@@ -26,25 +26,22 @@ class HistoryStore(SnapshotTable):
 
     def mark(self) -> date | None:
         """The latest date. Of a stored history, only the last month is read."""
-        if not self.entries:
-            return latest_date(self.rows())
-        months = (
-            tuple(int(level.partition("=")[2]) for level in name.split("/"))
-            for name in self.entries
-        )
-        return latest_date(self.read([max(months)]))
+        months = self.drafts_by_partition()
+        return latest_date(self.read([max(months)]) if months else self.rows())
 
     def prepare_merge(
         self, batch: DataFrame, replacing: DateWindow | None = None
     ) -> dict[str, str]:
         """Write the history united with a batch, each distinct row once, without committing it.
 
-        Old rows dated within ``replacing`` are left out. A history that may hold repeats, because
-        something other than a merge wrote it last, is rewritten whole.
+        Old rows dated within ``replacing`` are left out. Months that may hold repeats, because
+        something other than a merge wrote them last, are rewritten as well.
         """
         months = None
-        if self.notes.get("distinct"):
-            months = {*self.partitions_of(batch), *(replacing.months() if replacing else ())}
+        if self.version:
+            merged = self.notes.get("merged_drafts", [])
+            months = {month for month, by in self.drafts_by_partition().items() if by not in merged}
+            months.update(self.partitions_of(batch), replacing.months() if replacing else ())
         old = self.rows() if months is None else self.read(months)
         if replacing:
             old = old.where(~replacing.holds("decl_date"))
@@ -52,7 +49,7 @@ class HistoryStore(SnapshotTable):
 
     def commit_merge(self, merged: dict[str, str]) -> None:
         """Make the result of :meth:`prepare_merge` the history."""
-        self.commit(merged, distinct=True)
+        self.commit(merged, merged_drafts=sorted(set(merged.values())))
 
     def lacking(self, batch: DataFrame) -> DataFrame:
         """The distinct rows of a batch that the stored history does not hold."""
@@ -61,8 +58,7 @@ class HistoryStore(SnapshotTable):
     def insert(self, rows: DataFrame) -> None:
         """Add rows that the history lacks. Months without new rows keep their files."""
         months = self.partitions_of(rows)
-        if months:
-            self.commit(self.prepare(self.read(months).unionByName(rows), months), **self.notes)
+        self.replace(self.read(months).unionByName(rows), months)
 
     def take_over_opening(self) -> None:
         """Store the opening rows as they are, repeats included, unless a history is stored."""

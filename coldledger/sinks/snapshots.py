@@ -64,7 +64,7 @@ class SnapshotTable(VersionedFolder):
     def replace(self, rows: DataFrame, partitions: Sequence[Partition] | None = None) -> None:
         """Prepare and commit in one call. With an empty list of partitions, nothing happens."""
         if partitions is None or partitions:
-            self.commit(self.prepare(rows, partitions))
+            self.commit(self.prepare(rows, partitions), **self.notes)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
         """Replace the rows that have the keys of ``changes``; delete those that fail ``keep``.
@@ -81,6 +81,15 @@ class SnapshotTable(VersionedFolder):
         finally:
             changes.unpersist()
 
+    def drafts_by_partition(self) -> dict[Partition, str]:
+        """The committed partitions, each with the draft that holds it."""
+
+        def value(level: str) -> int | None:
+            text = level.partition("=")[2]
+            return None if text == _NULL_PARTITION else int(text)
+
+        return {tuple(map(value, name.split("/"))): draft for name, draft in self.entries.items()}
+
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions into which the rows fall."""
         return [tuple(row) for row in rows.select(*self.partition_by).distinct().collect()]

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from coldledger.functions.dates import trade_date
 from coldledger.functions.numbers import total
+from coldledger.plans.data_folder import read_dated_history
 from coldledger.plans.ingest import WorkbookArchive
-from coldledger.plans.maintenance import read_dated_history
 from coldledger.plans.rulebook import Rulebook
 from coldledger.runtime import scratch_folder
 from coldledger.sources.storage import Folder

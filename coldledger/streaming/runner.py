@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,13 +37,14 @@ class StreamJob(ABC):
 
     def run(self, source: DataFrame) -> None:
         """Start the job and wait until it ends. If one of its queries fails, all are stopped."""
-        queries = self.start(source)
-        try:
-            while not all([query.awaitTermination(1) for query in queries]):
-                pass
-        finally:
-            for query in queries:
-                query.stop()
+        with _stream_settings(self.spark):
+            queries = self.start(source)
+            try:
+                while not all([query.awaitTermination(1) for query in queries]):
+                    pass
+            finally:
+                for query in queries:
+                    query.stop()
 
     def append_to(self, name: str, rows: DataFrame, *partition_by: str) -> StreamingQuery:
         """Append to the Parquet table ``name``. Spark's file sink commits each batch once."""
@@ -62,7 +64,7 @@ class StreamJob(ABC):
 
 def declaration_stream(spark: SparkSession, inbox: str, **options) -> DataFrame:
     """The declaration lines of the Parquet files that arrive in a folder."""
-    reader = _stream_session(spark).readStream.schema(schemas.ddl(schemas.DECLARATIONS))
+    reader = spark.readStream.schema(schemas.ddl(schemas.DECLARATIONS))
     return without_nans(reader.options(**options).parquet(inbox), schemas.DECLARATIONS)
 
 
@@ -70,11 +72,12 @@ def workbook_stream(
     spark: SparkSession, root: str, years: Sequence[int] = presets.DELIVERY_YEARS
 ) -> DataFrame:
     """The workbooks that arrive in the year folders under ``root``."""
-    return delivered_files(_stream_session(spark), root, years, stream=True)
+    return delivered_files(spark, root, years, stream=True)
 
 
-def _stream_session(spark: SparkSession) -> SparkSession:
-    """A copy of the session with defaults for streams. Whatever the user has set still wins."""
+@contextmanager
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply the defaults for streams for a while, wherever the session has no value of its own."""
     defaults = {
         # State without a watermark outgrows the heap.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
@@ -84,11 +87,14 @@ def _stream_session(spark: SparkSession) -> SparkSession:
             spark.sparkContext.defaultParallelism
         ),
     }
-    session = spark.newSession()
-    for name, value in (defaults | spark.conf.getAll).items():
-        if session.conf.isModifiable(name) or session.conf.get(name, None) is None:
-            session.conf.set(name, value)
-    return session
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def instalments(rows: DataFrame, number: int) -> Iterator[Column]:

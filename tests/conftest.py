@@ -6,6 +6,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import count
 
+import hypothesis
 import pytest
 from pyspark.sql import Row, SparkSession
 
@@ -14,6 +15,21 @@ from coldledger.runtime import build_session
 from tests.helpers import write_tables
 from tests.odd_tables import RULES, odd_tables
 
+# Properties are about values. Their timing means nothing while Spark keeps all cores busy.
+hypothesis.settings.register_profile(
+    "untimed", deadline=None, suppress_health_check=[hypothesis.HealthCheck.too_slow]
+)
+hypothesis.settings.load_profile("untimed")
+
+
+def pytest_collection_modifyitems(items) -> None:
+    """Tests that wait for queries in the background go last."""
+    items.sort(key=lambda test: "query" in _parameters(test))
+
+
+def _parameters(test) -> dict:
+    return test.callspec.params if hasattr(test, "callspec") else {}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -86,13 +102,13 @@ class Results:
         return Result(result.dtypes, result.collect())
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def results(spark, folders, request) -> Iterator[Results]:
     """Starts at once every query that a selected test names in ``query`` and ``folder``."""
     pool = ThreadPoolExecutor(4)
     runner = Results(spark, folders, pool)
     for test in request.session.items:
-        parameters = test.callspec.params if hasattr(test, "callspec") else {}
+        parameters = _parameters(test)
         if parameters.keys() >= {"query", "folder"}:
             runner.start(parameters["query"], parameters["folder"])
     yield runner

@@ -192,6 +192,16 @@ def test_restating_rewrites_only_changed_months_once(spark, data, tmp_path):
     assert drafts == ["v000001", "v000002", "v000001"]
 
 
+def test_rows_that_a_correction_made_equal_collapse_in_the_next_update(spark, data, tmp_path):
+    provisional = [history_row(decl_date="2025-03-01", total_euro_amount=euros) for euros in (1, 2)]
+    folder = data(import_history=[history_row(), *provisional])
+    job = job_on(spark, folder, tmp_path)
+    assert job.update().figures["stored_rows"] == 3
+    maintenance.restate_history_euros(spark, folder, str(tmp_path))
+    assert job.update().figures["stored_rows"] == 2
+    assert stored(spark, tmp_path).drafts_by_partition()[2024, 12].startswith("v000001")
+
+
 def test_the_rebuild_writes_the_short_report(spark, data, tmp_path):
     runs.rebuild_history_by_tokens(spark, data(declarations=[line()] * 2), str(tmp_path / "out"))
     outputs = Outputs(spark, str(tmp_path / "out"))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 
 from coldledger import runtime
 from coldledger.operators.weights import weight_counts
-from coldledger.plans.enrichment import label, screened_declarations
+from coldledger.plans.data_folder import screened_declarations
+from coldledger.plans.enrichment import label
 from coldledger.queries import QUERIES
 from coldledger.sources.tables import spread
 

@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from coldledger.definitions import definition
-from coldledger.plans.maintenance import read_dated_history
+from coldledger.plans.data_folder import read_dated_history
 from coldledger.plans.rulebook import Rulebook
 from coldledger.sources.tables import read_table
 from coldledger.streaming import jobs, replay
