@@ -30,13 +30,12 @@ def clip_outliers(
     """
     keys = list(keys)
     counts = checkpoint(rows.groupBy(*keys, F.col(value).alias("value")).count())
-    too_wide = broadcast_if_small(
+    too_wide = checkpoint(
         counts.groupBy(*keys)
         .agg(F.count("*").alias("values"), F.sum("count").alias("start_rows"))
         .where(F.col("values") > max_values_per_task)
         .drop("values")
     )
-
     schema = StructType.fromDDL(f"{counts.select(*keys).schema.toDDL()}, {_FIGURES}")
     arrow_schema = to_arrow_schema(schema)
 
@@ -46,9 +45,10 @@ def clip_outliers(
         return pa.Table.from_pylist([key | _clip_counts(pairs, deviations)], arrow_schema)
 
     ship_with_tasks()
-    clipped = counts.join(too_wide, keys, "left_anti").groupBy(*keys).applyInArrow(clip, schema)
     if too_wide.isEmpty():
-        return clipped
+        return counts.groupBy(*keys).applyInArrow(clip, schema)
+    too_wide = broadcast_if_small(too_wide)
+    clipped = counts.join(too_wide, keys, "left_anti").groupBy(*keys).applyInArrow(clip, schema)
     wide = _clip_in_passes(counts.join(too_wide, keys, "left_semi"), keys, deviations)
     return clipped.unionByName(wide.join(too_wide, keys))
 

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldledger.runtime import broadcast_if_small, checkpoint
+from coldledger.runtime import checkpoint, fetch_if_small
 
 
 def greedy_cover(rows: DataFrame, group: str, picks: int) -> DataFrame:
@@ -20,7 +20,7 @@ def greedy_cover(rows: DataFrame, group: str, picks: int) -> DataFrame:
     sizes = uncovered.groupBy(group).agg(F.sum("count").alias("size"))
     chosen = []
     for pick_no in range(1, picks + 1):
-        best = broadcast_if_small(
+        best = (
             uncovered.select(group, "count", F.explode("items").alias("item"))
             .groupBy(group, "item")
             .agg(F.sum("count").alias("gain"))
@@ -28,6 +28,7 @@ def greedy_cover(rows: DataFrame, group: str, picks: int) -> DataFrame:
             .agg(F.expr("min(struct(-gain, item, gain)) AS best"))
             .selectExpr(group, f"{pick_no} AS pick_no", "best.item", "best.gain AS rows_gained")
         )
+        best = fetch_if_small(best) or checkpoint(best)
         chosen.append(best)
         if pick_no == picks or best.isEmpty():
             break

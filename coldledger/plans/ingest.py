@@ -91,16 +91,17 @@ def audit_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     is_delivery = deliveries.is_delivery("file_path")
     known = ["", *deliveries.TRADE_TITLES.values()]
     details = {
-        "missing_columns": F.array_join(deliveries.lacking_columns(), ","),
-        "extra_headers": F.size(F.filter("header", lambda title: ~title.isin(known))),
+        "missing_columns": F.array_join(F.sort_array("lacking"), ","),
+        "extra_headers": F.col("extra"),
         "loaded_rows": F.col("loaded"),
         "quarantined_rows": F.col("lines") - F.col("loaded"),
     }
     is_ok = F.col("status") == "ok"
     opened = (
         deliveries.parse_deliveries(spread(files).where(is_delivery))
-        .groupBy("workbook_id", "file_path", "header", "damage")
+        .groupBy("workbook_id", "file_path", "lacking", "damage")
         .agg(
+            F.max(F.size(F.filter("header", lambda title: ~title.isin(known)))).alias("extra"),
             F.count("sheet_row").alias("lines"),
             F.expr("count(sheet_row) FILTER (WHERE reason IS NULL)").alias("loaded"),
         )
@@ -126,7 +127,7 @@ def translate_headers(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(list(presets.HEADER_NAMES)), F.lit(list(presets.HEADER_NAMES.values()))
     )
     return (
-        decode_sheets(delivered, presets.TRADE_HEADER_ROW)
+        decode_sheets(delivered, presets.TRADE_HEADER_ROW, deliveries.TRADE_TITLES)
         .where(F.isnull("sheet_row") & (deliveries.file_status() == "ok"))
         .select(
             F.explode(F.array_remove(F.array_distinct("header"), "")).alias("header"),

@@ -58,16 +58,22 @@ def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def fetch_if_small(rows: DataFrame) -> DataFrame | None:
+    """The rows, computed once and held in memory, if they are measured to be small; else None."""
+    head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > MAX_BROADCAST_ROWS or head.get_total_buffer_size() > MAX_BROADCAST_BYTES:
+        return None
+    return rows.sparkSession.createDataFrame(head, rows.schema)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """The rows as a join side: computed once and broadcast if they are measured to be small.
+    """The rows as a join side, computed once, and broadcast only if they are small.
 
     Beyond the limits they are checkpointed instead, and joined with a shuffle of both sides, in
     which adaptive execution can split hot keys.
     """
-    head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS or head.get_total_buffer_size() > MAX_BROADCAST_BYTES:
-        return checkpoint(rows).hint("merge")
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    small = fetch_if_small(rows)
+    return checkpoint(rows).hint("merge") if small is None else F.broadcast(small)
 
 
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:

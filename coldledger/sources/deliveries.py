@@ -8,13 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldledger import presets, schemas
-from coldledger.functions.numbers import parse_cell
-from coldledger.sources.sheets import cell_under, decode_sheets
+from coldledger.sources.sheets import decode_sheets, typed_cells
 from coldledger.sources.storage import Folder, input_files
 
-TRADE_TITLES = {
-    name: title for title, name in presets.HEADER_NAMES.items() if name in schemas.TRADE
-}
+_TITLES = {name: title for title, name in presets.HEADER_NAMES.items()}
+TRADE_TITLES = {name: _TITLES[name] for name in schemas.TRADE}
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -40,15 +38,18 @@ def delivered_files(
     folder = Folder(spark, root)
     if not folder.exists():
         raise FileNotFoundError(root)
-    year_folders = "{" + ",".join(map(str, years)) + "}"
-    if not stream and not folder.find(year_folders):
+    pattern = "{" + ",".join(map(str, years)) + "}"
+    # A stream keeps the pattern, so that it notices year folders that are created later.
+    year_folders = [f"{folder.uri}/{name}" for name in folder.find(pattern)]
+    location = f"{folder.uri}/{pattern}" if stream else year_folders
+    if not location:
         return spark.range(0).selectExpr("'' AS file_path", "X'' AS file_bytes")
     reader = spark.readStream.option("maxFilesPerTrigger", 100_000) if stream else spark.read
     scan = (
         reader.format("binaryFile")
         .schema(_BINARY_FILE)
         .options(recursiveFileLookup=True, pathGlobFilter="*.xlsx")
-        .load(f"{folder.uri}/{year_folders}")
+        .load(location)
     )
     files = scan.select("path", "content")
     if not stream:
@@ -58,57 +59,43 @@ def delivered_files(
     return named.where(is_delivery("file_path", years))
 
 
-def _empty_files(scan: DataFrame) -> DataFrame:
-    """A scan lists files of no bytes but gives no row for them, which would hide failed uploads."""
-    paths = pa.array(map(unquote, input_files(scan)), pa.string())
-    listed = scan.sparkSession.createDataFrame(pa.table({"uri": paths}), "uri string")
-    as_scanned = listed.select(F.regexp_replace("uri", r"^(\w+):///", "$1:/").alias("path"))
-    return as_scanned.join(scan, "path", "left_anti").selectExpr("path", "X'' AS content")
-
-
 def file_status() -> Column:
     """Whether the file of a decoded row is 'unreadable', has 'no_header', or is 'ok'."""
-    has_header = F.arrays_overlap("header", F.lit(list(TRADE_TITLES.values())))
+    has_header = F.size("lacking") < len(TRADE_TITLES)
     return F.when(F.isnotnull("damage"), "unreadable").when(has_header, "ok").otherwise("no_header")
 
 
-def lacking_columns() -> Column:
-    """The sorted names of the trade columns that the file of a decoded row lacks."""
-    return F.array_compact(
-        F.array(
-            *(
-                F.when(~F.array_contains("header", title), name)
-                for name, title in sorted(TRADE_TITLES.items())
-            )
-        )
-    )
-
-
 def parse_deliveries(files: DataFrame) -> DataFrame:
     """One row for each file and each of its lines, with the 17 trade columns and a ``reason``.
 
     A file's own row has a null ``sheet_row``. The reason says why the file or line cannot be
     loaded, and is null if it can. Rows without a value in any trade column are left out.
     """
-    decoded = decode_sheets(files, presets.TRADE_HEADER_ROW)
-    texts = decoded.withColumns({name: cell_under(TRADE_TITLES[name]) for name in schemas.TRADE})
     is_file = F.isnull("sheet_row")
-    is_line = (F.col("sheet_row") > presets.TRADE_HEADER_ROW) & F.isnotnull(
-        F.coalesce(*schemas.TRADE)
+    is_line = (F.col("sheet_row") > presets.TRADE_HEADER_ROW) & F.isnotnull(F.array_max("cells"))
+    values = typed_cells(schemas.TRADE)
+    values["origin_country"] = F.when(_lacks("origin_country"), "").otherwise(
+        values["origin_country"]
     )
-    values = {
-        name: parse_cell(F.col(name), kind)
-        for name, kind in schemas.TRADE.items()
-        if kind != "string"
-    }
-    values["origin_country"] = F.when(_has("origin_country"), F.col("origin_country")).otherwise("")
-
     status = file_status()
     reason = F.when(is_file, F.when(status != "ok", F.concat_ws(": ", status, "damage")))
     for name in presets.REQUIRED_NUMBERS:
-        reason = reason.when(_has(name) & F.isnull(name), f"no_number: {name}")
-    return texts.where(is_file | is_line).withColumns(values).withColumn("reason", reason)
+        reason = reason.when(F.isnull(name) & ~_lacks(name), f"no_number: {name}")
+    return (
+        decode_sheets(files, presets.TRADE_HEADER_ROW, TRADE_TITLES)
+        .where(is_file | is_line)
+        .withColumns(values)
+        .withColumn("reason", reason)
+    )
+
 
+def _lacks(name: str) -> Column:
+    return F.array_contains("lacking", name)
 
-def _has(name: str) -> Column:
-    return F.array_contains("header", TRADE_TITLES[name])
+
+def _empty_files(scan: DataFrame) -> DataFrame:
+    """A scan lists files of no bytes but gives no row for them, which would hide failed uploads."""
+    paths = pa.array(map(unquote, input_files(scan)), pa.string())
+    listed = scan.sparkSession.createDataFrame(pa.table({"uri": paths}), "uri string")
+    as_scanned = listed.select(F.regexp_replace("uri", r"^(\w+):///", "$1:/").alias("path"))
+    return as_scanned.join(scan, "path", "left_anti").selectExpr("path", "X'' AS content")

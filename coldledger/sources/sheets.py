@@ -1,6 +1,7 @@
-"""Workbooks as rows of cells. Executors decode one file at a time; Spark resolves the headers."""
+"""Workbooks as rows of cell texts. Executors decode one file at a time; Spark does the typing."""
 
 from collections.abc import Iterator, Mapping
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,75 +13,74 @@ from coldledger.runtime import ship_with_tasks
 from coldledger.sources import xlsx
 from coldledger.sources.storage import input_files
 
+Titles = Mapping[str, str]
+
 _ROWS_PER_BATCH = 10_000
+_TEXTS = ("array<string>", pa.list_(pa.string()))
 _DECODED = {
     "sheet_row": ("int", pa.int32()),
-    "header": ("array<string>", pa.list_(pa.string())),
-    "cells": ("array<string>", pa.list_(pa.string())),
+    "cells": _TEXTS,
+    "lacking": _TEXTS,
+    "header": _TEXTS,
     "damage": ("string", pa.string()),
 }
 
 
-def decode_sheets(files: DataFrame, header_row: int, *, strict: bool = False) -> DataFrame:
+def decode_sheets(
+    files: DataFrame, header_row: int, titles: Titles | None = None, *, strict: bool = False
+) -> DataFrame:
     """The first sheet of each workbook in ``file_bytes``; the other columns are passed along.
 
-    Each file gives one row about itself, with a null ``sheet_row`` and, if it is unreadable, the
-    ``damage``. A readable file also gives its rows from the header row on, with their ``cells``.
-    All rows carry the file's trimmed ``header``. If ``strict``, damage fails the job instead.
+    Each file gives one row about itself, with a null ``sheet_row``, its trimmed ``header`` and, if
+    it is unreadable, the ``damage``. If ``strict``, damage fails the job instead. A readable file
+    also gives its rows from the header row on, with their ``cells``.
+
+    ``titles`` maps wanted columns to their headers. With it, ``cells`` holds just these columns,
+    each from under its leftmost header, and ``lacking`` names those that the file does not have.
     """
     kept = {name: kind for name, kind in files.dtypes if name != "file_bytes"}
     types = [arrow_type for _, arrow_type in _DECODED.values()]
 
+    def records(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for index, content in enumerate(batch["file_bytes"]):
+            try:
+                rows = xlsx.read_first_sheet(content.as_py())
+            except xlsx.UnreadableWorkbook as damage:
+                if strict:
+                    (file,) = batch.select(list(kept)).slice(index, 1).to_pylist()
+                    raise ValueError(f"Unreadable workbook {file}: {damage}") from None
+                yield index, None, None, None, None, str(damage)
+            else:
+                yield from ((index, *record) for record in _records(rows, header_row, titles or {}))
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pending = []
-            for index, content in enumerate(batch["file_bytes"]):
-                for record in _records(content.as_py(), header_row):
-                    if strict and record[-1]:
-                        (file,) = batch.select(list(kept)).slice(index, 1).to_pylist()
-                        raise ValueError(f"Unreadable workbook {file}: {record[-1]}")
-                    pending.append((index, *record))
-                    if len(pending) == _ROWS_PER_BATCH:
-                        yield assemble(batch, pending)
-                        pending = []
-            if pending:
-                yield assemble(batch, pending)
-
-    def assemble(batch: pa.RecordBatch, records: list[tuple]) -> pa.RecordBatch:
-        indexes, *fields = zip(*records)
-        passed = batch.select(list(kept)).take(list(indexes)).columns
-        return pa.record_batch([*passed, *map(pa.array, fields, types)], [*kept, *_DECODED])
+            for chunk in batched(records(batch), _ROWS_PER_BATCH):
+                indexes, *fields = zip(*chunk)
+                passed = batch.select(list(kept)).take(list(indexes)).columns
+                yield pa.record_batch([*passed, *map(pa.array, fields, types)], [*kept, *_DECODED])
 
     ship_with_tasks()
     decoded = {name: kind for name, (kind, _) in _DECODED.items()}
     return files.mapInArrow(decode, schemas.ddl(kept | decoded))
 
 
-def _records(content: bytes, header_row: int) -> Iterator[tuple]:
-    try:
-        rows = xlsx.read_first_sheet(content)
-    except xlsx.UnreadableWorkbook as damage:
-        yield None, [], None, str(damage)
-        return
-    titles = next((cells for number, cells in rows if number == header_row), [])
-    header = [(title or "").strip(" ") for title in titles]
-    yield None, header, None, None
-    for number, cells in rows:
-        if number >= header_row:
-            yield number, header, cells, None
-
+def typed_cells(schema: schemas.Schema) -> dict[str, Column]:
+    """The ``cells`` as columns, for rows that were decoded with titles in the schema's order."""
+    return {
+        name: parse_cell(F.get("cells", index), kind)
+        for index, (name, kind) in enumerate(schema.items())
+    }
 
-def cell_under(title: str) -> Column:
-    """A decoded row's cell under the leftmost header of that title; null if there is none."""
-    return F.get("cells", F.array_position("header", title).cast("int") - 1)
 
-
-def read_sheets(spark: SparkSession, path: str, header_row: int) -> DataFrame:
+def read_sheets(
+    spark: SparkSession, path: str, header_row: int, titles: Titles | None = None
+) -> DataFrame:
     """The decoded rows of a workbook or a folder of workbooks. An unreadable file is an error."""
     files = spark.read.format("binaryFile").load(path).selectExpr("path", "content AS file_bytes")
     # Decoding costs far more than moving the bytes, so each file gets about one task to itself.
     files = files.repartition(max(len(input_files(files)), 1))
-    return decode_sheets(files, header_row, strict=True).where("sheet_row IS NOT NULL")
+    return decode_sheets(files, header_row, titles, strict=True).where("sheet_row IS NOT NULL")
 
 
 def read_sheet_table(
@@ -90,9 +90,18 @@ def read_sheet_table(
 
     ``names`` gives the column for each header, where the two differ.
     """
-    titles = {name: title for title, name in (names or {}).items()}
-    columns = (
-        parse_cell(cell_under(titles.get(name, name)), kind).alias(name)
-        for name, kind in schema.items()
-    )
-    return read_sheets(spark, path, 1).where("sheet_row > 1").select("sheet_row", *columns)
+    titles = {name: name for name in schema} | {name: t for t, name in (names or {}).items()}
+    rows = read_sheets(spark, path, 1, titles).where("sheet_row > 1")
+    return rows.withColumns(typed_cells(schema)).select("sheet_row", *schema)
+
+
+def _records(rows: list[tuple[int, list]], header_row: int, titles: Titles) -> Iterator[tuple]:
+    found = next((cells for number, cells in rows if number == header_row), [])
+    header = [(title or "").strip(" ") for title in found]
+    lacking = [name for name, title in titles.items() if title not in header]
+    places = [header.index(title) if title in header else None for title in titles.values()]
+    yield None, None, lacking, header, None
+    for number, cells in rows:
+        if number >= header_row:
+            wanted = list(map(dict(enumerate(cells)).get, places)) if titles else cells
+            yield number, wanted, lacking, None, None
