@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldledger.functions.text import substrings
-from coldledger.runtime import checkpoint, ship_with_tasks, stage, together
+from coldledger.runtime import broadcast_if_small, checkpoint, ship_with_tasks, stage, together
 
 # With h hashes per band, two texts of similarity s share a band with probability 1 - (1 - s^h)^24.
 # Six hashes find 95% of the pairs at 0.7 and 99.9% at 0.8, and pass on 2% of those at 0.3. Few
@@ -19,7 +19,10 @@ HASHES_PER_BAND = 6
 HASHES_FOR_FEW_TEXTS = 3
 FEW_TEXTS = 10_000
 
-_BITMAP = [f"bits_{word}" for word in range(4)]
+# A band with more members than this is searched in blocks, by several tasks.
+MEMBERS_PER_BLOCK = 500
+
+_BITMAP = [f"bits_{word}" for word in range(6)]
 _SIGNATURE = ", ".join(["bands array<bigint>", *(f"{name} bigint" for name in ["size", *_BITMAP])])
 
 
@@ -49,15 +52,6 @@ def find_partners(
     texts, partners = together(
         spark, partial(sign, texts, "text"), partial(sign, partners, "partner")
     )
-    members = _by_band(partners, "partner", scope)
-    differing = " + ".join(f"bit_count(text_{word} ^ partner_{word})" for word in _BITMAP)
-    unshared = f"greatest({differing}, abs(text_size - partner_size))"
-    ceiling = F.expr(f"1 - 2 * {unshared} / (text_size + partner_size + {unshared})")
-
-    def candidates(seeking: DataFrame, offered: DataFrame) -> DataFrame:
-        # Spark's size estimate ignores the explosion into bands, so it must not broadcast.
-        pairs = _by_band(seeking, "text", scope).join(offered.hint("merge"), "band")
-        return pairs.where(ceiling >= threshold - 1e-9)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         return (
@@ -70,19 +64,57 @@ def find_partners(
             .where(F.col("similarity") >= threshold)
         )
 
-    # The smallest member has the fewest trigrams of its own, such as those of serial numbers.
-    smallest = F.expr("shiftleft(partner_size, 32) + pmod(xxhash64(band, partner_id), 4294967296)")
-    fields = (F.min_by(name, smallest).alias(name) for name in members.columns if name != "band")
-    # Adaptive execution splits a hot band only if this side, too, is shuffled anew for the join.
-    delegates = checkpoint(members.groupBy("band").agg(*fields))
-    likeliest = F.max(F.struct(ceiling, "partner_id")).partner_id.alias("partner_id")
-    settled = checkpoint(confirmed(candidates(texts, delegates).groupBy("text_id").agg(likeliest)))
+    members = _by_band(partners, "partner", scope)
+    delegates = _delegates(members)
+    first_pairs = _candidates(_by_band(texts, "text", scope), delegates, ["band"], threshold)
+    likeliest = F.min(F.struct(_least_unshared(), "partner_id")).partner_id.alias("partner_id")
+    settled = checkpoint(confirmed(first_pairs.groupBy("text_id").agg(likeliest)))
 
     left_over = texts.join(settled.select("text_id"), "text_id", "left_anti")
-    found = confirmed(candidates(left_over, members).select("text_id", "partner_id").distinct())
+    blocks = _in_blocks(_by_band(left_over, "text", scope), members, delegates)
+    other_pairs = _candidates(*blocks, ["band", "block"], threshold)
+    found = confirmed(other_pairs.select("text_id", "partner_id").distinct())
     return settled.unionByName(found).drop("text_id", "partner_id")
 
 
+def _least_unshared() -> Column:
+    """A lower bound on the share of two texts' trigrams that only one of them has."""
+    differing = " + ".join(f"bit_count(text_{word} ^ partner_{word})" for word in _BITMAP)
+    unshared = f"greatest({differing}, abs(text_size - partner_size))"
+    return F.expr(f"{unshared} / (text_size + partner_size)")
+
+
+def _candidates(
+    seeking: DataFrame, offered: DataFrame, keys: list[str], threshold: float
+) -> DataFrame:
+    # Spark's size estimate ignores the explosion into bands, so it must not broadcast.
+    pairs = seeking.join(offered.hint("merge"), keys)
+    return pairs.where(_least_unshared() <= (1 - threshold) / (1 + threshold) + 1e-9)
+
+
+def _delegates(members: DataFrame) -> DataFrame:
+    """Each band's number of ``members``, and the one with the fewest trigrams of its own."""
+    smallest = F.expr("shiftleft(partner_size, 32) + pmod(xxhash64(band, partner_id), 4294967296)")
+    fields = (F.min_by(name, smallest).alias(name) for name in members.columns if name != "band")
+    return checkpoint(members.groupBy("band").agg(*fields, F.count("*").alias("members")))
+
+
+def _in_blocks(
+    seeking: DataFrame, members: DataFrame, delegates: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Deal the members of large bands to blocks, and send their seekers to each of the blocks."""
+    sizes = delegates.selectExpr("band", f"ceil(members / {MEMBERS_PER_BLOCK}) AS blocks")
+    large = broadcast_if_small(sizes.where("blocks > 1"))
+
+    def with_block(rows: DataFrame, block: str) -> DataFrame:
+        return rows.join(large, "band", "left").fillna(1, ["blocks"]).selectExpr("*", block)
+
+    return (
+        with_block(seeking, "explode(sequence(0, blocks - 1)) AS block"),
+        with_block(members, "pmod(xxhash64(partner_id), blocks) AS block"),
+    )
+
+
 def _signed(rows: DataFrame, side: str, hashes: int) -> DataFrame:
     """The texts that have trigrams, with a ``signature`` and an id, which writing makes stable."""
 
@@ -120,7 +152,7 @@ def _signatures(texts: pa.Array, hashes: int) -> pa.Array:
 
     bits, words = np.uint64(1) << trigrams % 64, trigrams // 64 % len(_BITMAP)
     bitmap = [
-        np.bitwise_or.reduceat(bits * (words == word), starts).view(np.int64)
+        np.bitwise_xor.reduceat(bits * (is_new & (words == word)), starts).view(np.int64)
         for word in range(len(_BITMAP))
     ]
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coldledger import presets
 from coldledger.functions.text import first_contained, substrings
-from coldledger.runtime import broadcast_if_small
+from coldledger.runtime import broadcast_if_small, fan_out
 
 # Up to this many phrases are tested one by one in generated code, which needs no shuffle and
 # so also works on streams. More are found by a join.
@@ -22,7 +22,8 @@ def join_contained(texts: DataFrame, text: str, phrases: DataFrame, phrase: str)
     heads = F.concat(*(substrings(text, size) for size in range(_HEAD_LENGTH + 1)))
     by_head = phrases.withColumn("head", F.substring(phrase, 1, _HEAD_LENGTH))
     return (
-        texts.withColumn("head", F.explode(F.array_distinct(heads)))
+        fan_out(texts, text)
+        .withColumn("head", F.explode(F.array_distinct(heads)))
         .join(broadcast_if_small(by_head), "head")
         .where(F.contains(text, phrase))
         .drop("head")

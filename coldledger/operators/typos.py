@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldledger.functions.text import substrings
-from coldledger.runtime import broadcast_if_small, ship_with_tasks
+from coldledger.runtime import broadcast_if_small, fan_out, ship_with_tasks
 
 
 def one_edit_links(words: DataFrame, word: str) -> DataFrame:
@@ -16,14 +16,12 @@ def one_edit_links(words: DataFrame, word: str) -> DataFrame:
     Words must be distinct and free of ``?``. Each is masked in every way that replaces a character
     by ``?`` or inserts one. Two words are one edit apart if and only if they share a mask, so
     linking each word to the smallest under its mask loses no connection and forms no pairs. A mask
-    has at most one word per character of the alphabet.
+    has at most one word per character of the alphabet, and travels as a digest of fixed size.
     """
-    masked = words.selectExpr(word, f"explode(sequence(0, 2 * length({word}))) AS way").selectExpr(
-        word,
-        f"""unhex(md5(
-            left({word}, int(way DIV 2)) || '?' || substr({word}, int((way + 1) DIV 2) + 1)
-        )) AS mask""",
-    )
+    ways = f"explode(sequence(0, 2 * length({word}))) AS way"
+    mask = f"left({word}, int(way DIV 2)) || '?' || substr({word}, int((way + 1) DIV 2) + 1)"
+    digest = F.unhex(F.md5(F.expr(mask)))
+    masked = fan_out(words, word).selectExpr(word, ways).withColumn("mask", digest)
     smallest = F.min(word).over(Window.partitionBy("mask"))
     return masked.select(word, smallest.alias("linked")).where(f"{word} != linked")
 

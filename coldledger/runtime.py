@@ -76,6 +76,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return checkpoint(rows).hint("merge") if small is None else F.broadcast(small)
 
 
+def fan_out(rows: DataFrame, key: str) -> DataFrame:
+    """Share rows among all cores by a distinct key, ahead of a step that multiplies them.
+
+    Adaptive execution sizes tasks by the bytes that they read, and would give such a step too few.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(key))
+
+
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time, and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

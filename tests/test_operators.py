@@ -105,7 +105,7 @@ def test_partners_are_found_behind_misleading_delegates(spark, bystanders):
     chance = random.Random(3)
     texts = [template + "".join(chance.choices("0123456789JQXZ", k=24)) for _ in range(200)]
     partners = [template, "AB", *(f"{text}." for text in texts[:150])]
-    partners += [f"GASKET {number}" for number in range(bystanders)]
+    partners += [f"{template}{number:05} VALVES" for number in range(bystanders)]
     found = find_partners(
         spark.createDataFrame([(1, text) for text in [*texts, "AB"]], "maker int, text string"),
         spark.createDataFrame([(1, text) for text in partners], "maker int, partner string"),
