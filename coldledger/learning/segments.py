@@ -18,7 +18,7 @@ def assign_segments(rows: DataFrame, columns: list[str], segments: int, seed: in
     """Add ``segment_no``, from 1, by k-means on the given columns.
 
     Very many rows share a few mixes, so the fit runs on the distinct ones, weighted by their
-    rows. A start that leaves a segment empty is repeated with another seed.
+    rows. A start that leaves a segment empty is repeated, with a wider search for centres.
     """
     vector = array_to_vector(F.array(*columns))
     mixes = checkpoint(rows.groupBy(*columns).count().withColumn("features", vector))
@@ -26,7 +26,8 @@ def assign_segments(rows: DataFrame, columns: list[str], segments: int, seed: in
     if wanted < 2:
         return rows.withColumn("segment_no", F.lit(1))
     for attempt in range(_ATTEMPTS):
-        model = KMeans(k=wanted, weightCol="count", seed=seed + attempt, tol=1e-3).fit(mixes)
+        start = {"seed": seed + attempt, "initSteps": 2 + attempt}
+        model = KMeans(k=wanted, weightCol="count", tol=1e-3, **start).fit(mixes)
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
             break
     assigned = model.transform(rows.withColumn("features", vector))

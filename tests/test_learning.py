@@ -12,7 +12,7 @@ from coldledger.learning.catalog_drafts import draft_catalog_rules
 from coldledger.learning.classifiers import learn_compressor_type, learn_spares_flag
 from coldledger.learning.forecast import forecast_monthly_imports
 from coldledger.learning.piece_prices import learn_pieces_from_value
-from coldledger.learning.segments import segment_importers
+from coldledger.learning.segments import assign_segments, segment_importers
 from coldledger.plans.stages import match_models
 from coldledger.sinks.outputs import Outputs
 from coldledger.sources.tables import TABLE_SCHEMAS
@@ -99,6 +99,12 @@ def test_fewer_mixes_than_segments(spark, data, kinds):
     assert found == set(range(1, len(set(kinds)) + 1))
 
 
+def test_five_mixes_fill_five_segments_however_close_and_uneven(spark):
+    shares = [(0.0,)] * 500 + [(1e-6,), (1e-4,), (1e-2,), (1.0,)]
+    assigned = assign_segments(spark.createDataFrame(shares, "share double"), ["share"], 5)
+    assert {row.segment_no for row in assigned.collect()} == {1, 2, 3, 4, 5}
+
+
 def test_nothing_is_learned_from_held_out_rows(spark, data, tmp_path):
     reviews = [
         review("2025/12/31", "scroll QD1", reviewed_type="Scroll"),
