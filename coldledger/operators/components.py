@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldledger.runtime import checkpoint
+from coldledger.runtime import checkpoint, stage
 
 _SALTS = 1024
 
@@ -85,7 +85,12 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
+    """The links as a written table, whose size Spark then knows.
+
+    A checkpoint would keep the estimate instead. Every join multiplies that, and after some fifteen
+    passes the number is so long that planning takes minutes.
+    """
     between = links.where("one != other")
-    return checkpoint(
+    return stage(
         between.selectExpr("least(one, other) AS one", "greatest(one, other) AS other").distinct()
     )

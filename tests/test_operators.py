@@ -57,13 +57,12 @@ def test_medians_within_and_between_bands(spark):
     assert found == dict(enumerate(map(statistics.median, groups)))
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(session_with):
-    spark = session_with({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    chain = [(node, node + 1) for node in range(1000)]
-    star = [(2000, leaf) for leaf in range(2001, 3000)]
-    links = spark.createDataFrame([*chain, *star, (-1, -2), (-2, -1), (-5, -5)], "a long, b long")
-    expected = {frozenset(range(1001)), frozenset(range(2000, 3000)), frozenset({-1, -2})}
-    assert groups_of(connected_components(links)) == expected
+def test_components_of_a_long_chain_a_star_and_a_pair(spark):
+    chain = spark.range(10_000, 310_000).selectExpr("id", "id + 1")
+    star = spark.range(1, 5000).selectExpr("0L", "id")
+    others = spark.createDataFrame([(-1, -2), (-2, -1), (-5, -5)], "a long, b long")
+    expected = {frozenset(range(10_000, 310_001)), frozenset(range(5000)), frozenset({-1, -2})}
+    assert groups_of(connected_components(chain.union(star).union(others))) == expected
 
 
 def test_one_edit_links_connect_what_all_pairs_would(spark):
