@@ -72,7 +72,7 @@ def relabel(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply a changed catalog to the history."""
     matcher = Rulebook(spark, _rule_files(args)).family_matcher
     with Outputs(spark, args.output) as outputs:
-        moves = maintenance.relabel(HistoryStore(spark, args.history), matcher)
+        moves = maintenance.relabel(_stored_history(spark, args), matcher)
         outputs.write_csv("relabelled", moves)
 
 
@@ -80,7 +80,7 @@ def restate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply newer exchange rates to the history."""
     rates = Rulebook(spark, _rule_files(args)).rates
     with Outputs(spark, args.output) as outputs:
-        outputs.write_csv("restated", maintenance.restate(HistoryStore(spark, args.history), rates))
+        outputs.write_csv("restated", maintenance.restate(_stored_history(spark, args), rates))
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -93,7 +93,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if issubclass(kind, jobs.HistoryWatch):
         if not args.history:
             raise SystemExit(f"{args.job} needs --history")
-        needs.append(HistoryStore(spark, args.history).read())
+        needs.append(_stored_history(spark, args).read())
     trigger = {"processingTime": args.every} if args.every else {}
     if kind is jobs.WorkbookStaging:
         source = workbook_stream(spark, args.inbox, args.years)
@@ -181,9 +181,18 @@ def _rule_files(args: argparse.Namespace) -> RuleFiles:
 
 
 def _inputs(args: argparse.Namespace) -> Inputs:
+    if not any(getattr(args, name) for name in _LINE_SOURCES):
+        raise SystemExit("Give --workbooks, --declarations or --staging to take lines from")
     sources = {name: getattr(args, name) for name in (*_LINE_SOURCES, "earlier_history", "years")}
     return Inputs(_rule_files(args), **sources)
 
 
+def _stored_history(spark: SparkSession, args: argparse.Namespace) -> HistoryStore:
+    store = HistoryStore(spark, args.history)
+    if not store.version:
+        raise SystemExit(f"No history is stored in {args.history}")
+    return store
+
+
 def _history_job(spark: SparkSession, args: argparse.Namespace) -> HistoryJob:
     return HistoryJob(spark, _inputs(args), args.history, args.output, export=not args.no_export)

@@ -32,26 +32,25 @@ def decode_sheets(
     """The first sheet of each workbook in ``file_bytes``; the other columns are passed along.
 
     Each file gives one row about itself, with a null ``sheet_row``, its trimmed ``header`` and, if
-    it is unreadable, the ``damage``. If ``strict``, damage fails the job instead. A readable file
-    also gives its rows from the header row on, with their ``cells``.
+    it is unreadable, the ``damage``. A readable file also gives its rows from the header row on,
+    with their ``cells``.
 
     ``titles`` maps wanted columns to their headers. With it, ``cells`` holds just these columns,
     each from under its leftmost header, and ``lacking`` names those that the file does not have.
+    If ``strict``, damage and lacking columns fail the job.
     """
     kept = {name: kind for name, kind in files.dtypes if name != "file_bytes"}
     types = [arrow_type for _, arrow_type in _DECODED.values()]
 
     def records(batch: pa.RecordBatch) -> Iterator[tuple]:
         for index, content in enumerate(batch["file_bytes"]):
-            try:
-                rows = xlsx.read_first_sheet(content.as_py())
-            except xlsx.UnreadableWorkbook as damage:
-                if strict:
+            for record in _records(content.as_py(), header_row, titles or {}):
+                *_, lacking, _, damage = record
+                if strict and (damage or lacking):
                     (file,) = batch.select(list(kept)).slice(index, 1).to_pylist()
-                    raise ValueError(f"Unreadable workbook {file}: {damage}") from None
-                yield index, None, None, None, None, str(damage)
-            else:
-                yield from ((index, *record) for record in _records(rows, header_row, titles or {}))
+                    problem = damage or f"no header for {', '.join(lacking)}"
+                    raise ValueError(f"Unreadable workbook {file}: {problem}")
+                yield index, *record
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,7 +75,7 @@ def typed_cells(schema: schemas.Schema) -> dict[str, Column]:
 def read_sheets(
     spark: SparkSession, path: str, header_row: int, titles: Titles | None = None
 ) -> DataFrame:
-    """The decoded rows of a workbook or a folder of workbooks. An unreadable file is an error."""
+    """The decoded rows of a workbook or a folder of workbooks. A faulty file is an error."""
     files = spark.read.format("binaryFile").load(path).selectExpr("path", "content AS file_bytes")
     # Decoding costs far more than moving the bytes, so each file gets about one task to itself.
     files = files.repartition(max(len(input_files(files)), 1))
@@ -95,7 +94,12 @@ def read_sheet_table(
     return rows.withColumns(typed_cells(schema)).select("sheet_row", *schema)
 
 
-def _records(rows: list[tuple[int, list]], header_row: int, titles: Titles) -> Iterator[tuple]:
+def _records(content: bytes, header_row: int, titles: Titles) -> Iterator[tuple]:
+    try:
+        rows = xlsx.read_first_sheet(content)
+    except xlsx.UnreadableWorkbook as damage:
+        yield None, None, None, None, str(damage)
+        return
     found = next((cells for number, cells in rows if number == header_row), [])
     header = [(title or "").strip(" ") for title in found]
     lacking = [name for name, title in titles.items() if title not in header]

@@ -59,6 +59,15 @@ def test_a_query_is_saved(spark, data, tmp_path):
     assert saved.collect() == [("2025", "1", "Nordal", "1", "10000", "10000")]
 
 
-def test_a_labelling_stream_asks_for_its_rules(spark, tmp_path):
-    with pytest.raises(SystemExit, match="needs --rates"):
-        main(["stream", "daily-totals", "--inbox", str(tmp_path), "--output", str(tmp_path)])
+@pytest.mark.parametrize(
+    "command, message",
+    [
+        ("stream daily-totals --inbox HERE", "needs --rates"),
+        ("update --rates HERE --catalog HERE --history HERE", "Give --workbooks"),
+        ("restate --rates HERE/fx_rates.parquet --history HERE", "No history is stored"),
+    ],
+)
+def test_missing_input_is_named(spark, data, command, message):
+    folder = data()
+    with pytest.raises(SystemExit, match=message):
+        main([word.replace("HERE", folder) for word in f"{command} --output HERE".split()])

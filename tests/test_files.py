@@ -172,6 +172,9 @@ def test_rule_workbooks_equal_their_tables(spark, data, tmp_path):
     catalog.write_bytes(b"cut off")
     with pytest.raises(PySparkException, match="Unreadable workbook"):
         ingest.load_model_catalog(spark, folder, str(catalog)).collect()
+    catalog.write_bytes(sheet_of([["Firm", *list(presets.CATALOG_HEADERS)[1:]]]))
+    with pytest.raises(PySparkException, match="no header for company"):
+        ingest.load_model_catalog(spark, folder, str(catalog)).collect()
 
 
 def test_a_word_list_gains_the_words_of_the_trade(spark, tmp_path):

@@ -9,8 +9,9 @@ from coldledger.plans.data_folder import read_dated_history
 from coldledger.plans.rulebook import Rulebook
 from coldledger.sources.tables import read_table
 from coldledger.streaming import jobs, replay
-from coldledger.streaming.runner import declaration_stream
+from coldledger.streaming.runner import declaration_stream, workbook_stream
 from tests.helpers import assert_same_rows, history_row, line, run_sql
+from tests.odd_tables import workbook
 
 
 @pytest.fixture
@@ -81,6 +82,25 @@ def test_a_split_delivery_keeps_one_mark(spark, deliver, tmp_path):
     assert sorted(row.decl_date.day for row in job().late_lines().read().collect()) == [2, 8, 15]
 
 
+def test_a_running_stream_notices_a_new_year_folder(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    job = jobs.WorkbookStaging(spark, str(tmp_path / "job"), processingTime="200 milliseconds")
+    (running,) = job.start(workbook_stream(spark, str(tmp_path / "in")))
+    try:
+        running.processAllAvailable()
+        (tmp_path / "upload").mkdir()
+        (tmp_path / "upload/a.xlsx").write_bytes(workbook([line()]))
+        (tmp_path / "upload/b.xlsx").write_bytes(workbook([line()])[:-30])
+        (tmp_path / "upload").rename(tmp_path / "in/2026")
+        # The first wait may end on a listing that began before the files were there.
+        running.processAllAvailable()
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    staged = spark.read.parquet(f"{job.root}/staging").select("file_path", "outcome")
+    assert sorted(staged.collect()) == [("2026/a.xlsx", "loaded"), ("2026/b.xlsx", "quarantined")]
+
+
 def test_labelling_quarantines_and_a_replay_refuses_a_used_folder(spark, data, tmp_path):
     folder = data(declarations=[line(), line(decl_date="2052/1/1"), line(decl_date=None)])
     root = str(tmp_path / "job")
