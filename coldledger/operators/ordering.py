@@ -5,29 +5,37 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldledger.runtime import broadcast_if_small, stage
+from coldledger.runtime import broadcast_if_small, checkpoint, stage
 
 
-def write_in_order(rows: DataFrame, order: Sequence[Column], path: str) -> DataFrame:
-    """Write files that read in the given order, and return their rows with a ``position_no``.
+class SortedFiles:
+    """Rows written to files that read in a given order.
 
     The sort is Spark's range-partitioned one. A row's position is its index within its file plus
     the rows of all earlier files, so the only window runs over one row per file. As positions
     come from written files, no retry of a task can change them.
     """
-    stored = stage(rows.orderBy(*order), path).selectExpr(
-        "*", "_metadata.file_name AS file_name", "_metadata.row_index AS row_index"
-    )
-    task_no = F.regexp_extract("file_name", r"part-(\d+)", 1).cast("bigint")
-    earlier = Window.orderBy(task_no, "file_name").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        stored.groupBy("file_name")
-        .count()
-        .select("file_name", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("offset"))
-    )
-    return stored.join(broadcast_if_small(offsets), "file_name").selectExpr(
-        *rows.columns, "offset + row_index + 1 AS position_no"
-    )
+
+    def __init__(self, rows: DataFrame, order: Sequence[Column], path: str):
+        self._columns, self._order = rows.columns, order
+        self._stored = stage(rows.orderBy(*order), path).selectExpr(
+            "*", "_metadata.file_name AS file_name", "_metadata.row_index AS row_index"
+        )
+        task_no = F.regexp_extract("file_name", r"part-(\d+)", 1).cast("bigint")
+        up_to = F.sum("count").over(Window.orderBy(task_no, "file_name"))
+        sizes = self._stored.groupBy("file_name").count()
+        self._offsets = checkpoint(sizes.withColumn("offset", up_to - F.col("count")).drop("count"))
+
+    def numbered(self) -> DataFrame:
+        """All rows with their ``position_no``, from 1."""
+        placed = self._stored.join(broadcast_if_small(self._offsets), "file_name")
+        return placed.selectExpr(*self._columns, "offset + row_index + 1 AS position_no")
+
+    def first(self, number: int) -> DataFrame:
+        """The first rows, in order. Only the files that hold them are read."""
+        leading = self._offsets.where(F.col("offset") < number).collect()
+        rows = self._stored.where(F.col("file_name").isin([file.file_name for file in leading]))
+        return rows.select(*self._columns).orderBy(*self._order).limit(number)
 
 
 def top_per_group(

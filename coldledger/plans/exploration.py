@@ -8,7 +8,7 @@ from coldledger.functions.dates import trade_date
 from coldledger.functions.labels import has_bad_quantity
 from coldledger.functions.numbers import total_if
 from coldledger.operators.maker_rules import rules_of_kind
-from coldledger.operators.ordering import write_in_order
+from coldledger.operators.ordering import SortedFiles
 from coldledger.operators.phrases import PhraseTable, with_competitor
 from coldledger.operators.profiling import column_profile, kernel_density
 from coldledger.plans.data_folder import read_market_lines
@@ -98,9 +98,9 @@ def sort_lines_by_date(
     dated = lines.withColumn("decl_day", trade_date("decl_date"))
     order = [F.asc_nulls_last("decl_day"), F.asc("line_id")]
     with Outputs.of(spark, "sorted", output_dir) as outputs:
-        numbered = write_in_order(dated, order, outputs.new("lines_by_date"))
-        outputs.write_csv("preview", dated.orderBy(*order).limit(preview_lines))
-    return numbered.selectExpr("line_id", "decl_day AS decl_date", "position_no")
+        files = SortedFiles(dated, order, outputs.new("lines_by_date"))
+        outputs.write_csv("preview", files.first(preview_lines))
+    return files.numbered().selectExpr("line_id", "decl_day AS decl_date", "position_no")
 
 
 def _lines_by_tariff_and_exporter(spark: SparkSession, data_dir: str) -> DataFrame:

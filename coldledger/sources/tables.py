@@ -22,6 +22,7 @@ TABLE_SCHEMAS = {
 
 # Below this size, one task finishes sooner than a shuffle would.
 MIN_BYTES_TO_SPREAD = 2**20
+MAX_FILES_TO_SPREAD = 8
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -53,7 +54,7 @@ def spread(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files = input_files(rows)
-    if 2 * len(files) > cores:
+    if len(files) > MAX_FILES_TO_SPREAD:
         return rows
     sizes = [size for path in files for size in _row_group_sizes(spark, path)]
     if 2 * len(sizes) > cores or sum(sizes) < MIN_BYTES_TO_SPREAD:
