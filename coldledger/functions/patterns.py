@@ -24,7 +24,8 @@ _DIALECT = (
     (r"(?<!\\)\{,(\d+)\}", "{0,$1}"),
 )
 
-_PLAIN_WORDS = re.compile(r"[\w \-]+(\|[\w \-]+)*")
+# Up to four alternative words. Longer lists would bloat the generated code.
+_PLAIN_WORDS = re.compile(r"[\w \-]+(\|[\w \-]+){0,3}")
 
 
 def is_valid(spark: SparkSession, pattern: str) -> bool:

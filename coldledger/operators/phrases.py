@@ -9,7 +9,7 @@ from coldledger.runtime import broadcast_if_small, fan_out
 
 # Up to this many phrases are tested one by one in generated code, which needs no shuffle and
 # so also works on streams. More are found by a join.
-MAX_INLINED_PHRASES = 500
+MAX_INLINED_PHRASES = 128
 
 _HEAD_LENGTH = 3
 

@@ -14,7 +14,7 @@ log = logging.getLogger(__name__)
 MAX_PATTERNS = 100_000
 
 # This many distinct patterns are compiled once per task; any others once per row.
-MAX_PRECOMPILED_PATTERNS = 200
+MAX_PRECOMPILED_PATTERNS = 50
 
 
 def spares_rules(catalog: DataFrame) -> DataFrame:
@@ -47,11 +47,11 @@ class SparesRules:
     is invalid never hits; ``invalid`` lists those rules.
     """
 
-    def __init__(self, catalog: DataFrame, max_precompiled: int = MAX_PRECOMPILED_PATTERNS):
+    def __init__(self, catalog: DataFrame):
         valid, invalid = check_patterns(catalog)
         if invalid:
             log.warning("Ignoring the invalid spares patterns %s", invalid)
-        self._precompiled = valid[:max_precompiled]
+        self._precompiled = valid[:MAX_PRECOMPILED_PATTERNS]
         rules = spares_rules(catalog)
         is_invalid = F.col("pattern").isin(invalid)
         self.invalid = rules.where(is_invalid).select("rule_id", "company", "spares_pattern")
