@@ -9,10 +9,9 @@ from coldledger import presets
 from coldledger.functions.text import contains_any, first_contained, or_empty
 
 
-def is_car_maker(upper_name: Column | None = None) -> Column:
-    """Whether the exporter's upper-cased name holds a car maker's, even inside a word."""
-    name = F.upper("foreign_exporter") if upper_name is None else upper_name
-    return contains_any(name, presets.CAR_MAKERS)
+def is_car_maker(upper_name: Column) -> Column:
+    """Whether an exporter's upper-cased name holds a car maker's, even inside a word."""
+    return contains_any(upper_name, presets.CAR_MAKERS)
 
 
 def has_bad_quantity() -> Column:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from coldledger import presets
 from coldledger.functions.dates import trade_date
-from coldledger.functions.labels import is_car_maker
 from coldledger.learning import features
 from coldledger.operators.phrases import with_competitor
+from coldledger.operators.screening import without_car_makers
 from coldledger.plans.rulebook import Rulebook
 from coldledger.runtime import together
 from coldledger.sinks.outputs import Outputs
@@ -140,7 +140,8 @@ def learn_maker_behind_trader(
     dated = (
         spread(read_table(spark, data_dir, "declarations"))
         .withColumn("day", trade_date("decl_date"))
-        .where(F.isnotnull("day") & ~is_car_maker())
+        .where("day IS NOT NULL")
+        .transform(without_car_makers)
     )
     aliases = Rulebook.in_folder(spark, data_dir).aliases
     lines = with_competitor(dated, aliases).withColumn("line_role", role)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coldledger import schemas
 from coldledger.functions.dates import iso_date, months_before, trade_date
-from coldledger.functions.labels import is_car_maker
+from coldledger.operators.screening import without_car_makers
 
 # Files disagree on whether these are null or '' when missing, which would hide repeated rows.
 EMPTY_WHEN_MISSING = ["detailed_description", "origin_country"]
@@ -50,7 +50,8 @@ def load_batch(lines: DataFrame, flat_history: DataFrame) -> Loaded:
     mark = latest_date(history)
     batch = (
         lines.withColumn("decl_date", trade_date("decl_date"))
-        .where(is_after("decl_date", mark) & ~is_car_maker())
+        .where(is_after("decl_date", mark))
+        .transform(without_car_makers)
         .fillna("", ["detailed_description"])
     )
     return Loaded(batch, history, mark)

@@ -14,6 +14,15 @@ REJECTIONS = ("bad_date", "car_maker", "no_rate", "bad_quantity")
 REPAIRABLE = ("bad_date", "no_rate")
 
 
+def without_car_makers(rows: DataFrame) -> DataFrame:
+    """The rows whose exporter is no car maker, or is missing.
+
+    The generator upper-cases the name once per row; a plain filter would, once per car maker.
+    """
+    named = rows.withColumn("seller", F.explode(F.array(F.upper("foreign_exporter"))))
+    return named.where(~is_car_maker(F.col("seller"))).drop("seller")
+
+
 def screen(lines: DataFrame, rates: DataFrame) -> DataFrame:
     """Add the parsed ``decl_day``, its ``usd_per_eur`` and a ``status``; change nothing else.
 
@@ -21,7 +30,6 @@ def screen(lines: DataFrame, rates: DataFrame) -> DataFrame:
     """
     is_parsed = ("decl_date", "date") in lines.dtypes
     day = F.col("decl_date") if is_parsed else trade_date("decl_date")
-    # Upper-casing ahead of the join does it once per line; a filter would, once per car maker.
     dated = lines.withColumns({"decl_day": day, "seller": F.upper("foreign_exporter")})
     status = (
         F.when(F.isnull("decl_day"), "bad_date")

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coldledger.functions.labels import is_car_maker
 from coldledger.operators.incremental import dated_history
-from coldledger.operators.screening import screen
+from coldledger.operators.screening import screen, without_car_makers
 from coldledger.plans.enrichment import STANDARD, describe
 from coldledger.plans.rulebook import Rulebook
 from coldledger.sources.tables import read_table, spread
@@ -17,7 +16,7 @@ def read_dated_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_market_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declarations that do not come from a car maker, whatever their date."""
-    return read_table(spark, data_dir, "declarations").where(~is_car_maker())
+    return without_car_makers(read_table(spark, data_dir, "declarations"))
 
 
 def screened_declarations(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Rulebook]:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldledger import presets
-from coldledger.functions.labels import is_car_maker
 from coldledger.functions.numbers import total
 from coldledger.functions.text import runs_of, skeleton, stands_alone
 from coldledger.operators.components import connected_components, name_groups
 from coldledger.operators.phrases import PhraseTable, join_contained, with_competitor
+from coldledger.operators.screening import without_car_makers
 from coldledger.operators.typos import join_one_edit, one_edit_links
 from coldledger.plans.ingest import load_supplier_aliases
 from coldledger.plans.rulebook import Rulebook
@@ -87,7 +87,7 @@ def approx_top_unknown_exporters(
     whereas a frequent-items sketch would have one task merge a sketch per input partition.
     """
     exporters = _unidentified_exporters(spark, data_dir).select("foreign_exporter", "line_count")
-    unknown = checkpoint(exporters).where(~is_car_maker())
+    unknown = checkpoint(without_car_makers(exporters))
     all_lines = unknown.agg(F.sum("line_count")).scalar()
     frequent = unknown.where(1000 * F.col("line_count") >= min_per_mille * all_lines)
     return frequent.withColumnRenamed("line_count", "estimated_lines")
