@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldledger.runtime import checkpoint, fetch_if_small
+from coldledger.runtime import checkpoint, stage
 
 
 def greedy_cover(rows: DataFrame, group: str, picks: int) -> DataFrame:
@@ -28,7 +28,7 @@ def greedy_cover(rows: DataFrame, group: str, picks: int) -> DataFrame:
             .agg(F.expr("min(struct(-gain, item, gain)) AS best"))
             .selectExpr(group, f"{pick_no} AS pick_no", "best.item", "best.gain AS rows_gained")
         )
-        best = fetch_if_small(best) or checkpoint(best)
+        best = stage(best)
         chosen.append(best)
         if pick_no == picks or best.isEmpty():
             break

@@ -7,8 +7,9 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -58,22 +59,40 @@ def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def fetch_if_small(rows: DataFrame) -> DataFrame | None:
-    """The rows, computed once and held in memory, if they are measured to be small; else None."""
-    head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS or head.get_total_buffer_size() > MAX_BROADCAST_BYTES:
-        return None
-    return rows.sparkSession.createDataFrame(head, rows.schema)
-
-
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """The rows as a join side, computed once, and broadcast only if they are small.
 
-    Beyond the limits they are checkpointed instead, and joined with a shuffle of both sides, in
-    which adaptive execution can split hot keys.
+    Tasks measure the rows while checkpointing them, so nothing is fetched before its size is known.
+    Beyond the limits both sides are shuffled, in which case adaptive execution can split hot keys.
     """
-    small = fetch_if_small(rows)
-    return checkpoint(rows).hint("merge") if small is None else F.broadcast(small)
+    size = Observation()
+    row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in rows.schema)
+    measures = F.count(F.lit(1)).alias("rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")
+    stored = checkpoint(rows.observe(size, *measures))
+    if size.get["rows"] <= MAX_BROADCAST_ROWS and size.get["bytes"] <= MAX_BROADCAST_BYTES:
+        return F.broadcast(stored)
+    return stored.hint("merge")
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for the room that a value takes in a row."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"8L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        fields = (_bytes_of(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)
+        return " + ".join(["8L", *fields])
+    if isinstance(kind, MapType):
+        keys = _bytes_of(f"map_keys({value})", ArrayType(kind.keyType))
+        return f"{keys} + {_bytes_of(f'map_values({value})', ArrayType(kind.valueType))}"
+    if isinstance(kind, ArrayType):
+        item = _bytes_of("item", kind.elementType)
+        return f"coalesce(aggregate({value}, 8L, (total, item) -> total + {item}), 8L)"
+    return "8L"
+
+
+def quoted(name: str) -> str:
+    """A column's name in a form that Spark reads literally, even if it holds dots."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def fan_out(rows: DataFrame, key: str) -> DataFrame:
