@@ -9,6 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coldledger.runtime import quoted
+
 SALTS = 1024
 
 
@@ -20,11 +22,6 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def quoted(name: str) -> Column:
-    """The column of exactly this name, even if it holds dots."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def number_within(rows: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each non-null key from 0, without gaps.
 
