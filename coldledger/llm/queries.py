@@ -3,12 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldledger.llm import mixing, packing, sharding, token_files
+from coldledger.llm import (
+    jaccard_join,
+    language,
+    mixing,
+    packing,
+    passages,
+    sharding,
+    token_files,
+    vector_copies,
+)
 from coldledger.llm.tokenizing import tokenizer_path
 from coldledger.runtime import scratch_folder
 from coldledger.sources.tables import spread, table_path
 
 SEQUENCE_LENGTH = 4096
+PASSAGE_WORDS = 35
 SHARDS = 16
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -59,8 +69,37 @@ def hash_tree_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return grown.select(*docs.columns, "shard", "slot", "grown_shard", "region", "rack")
 
 
+def byte_network_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language, by a model that has not seen a fifth of them."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    docs = read_documents(spark, data_dir).withColumn("held_out", fold.eqNullSafe(0))
+    model = language.train_language_model(docs.where(fold != 0))
+    identified = language.identify_language(spread(docs), model)
+    return identified.select("doc_id", "held_out", "lang_pred", "score")
+
+
 def capped_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes from every document, beside its source's target."""
     return training_mix(read_documents(spark, data_dir)).selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
     )
+
+
+def shingle_jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, at 90% similarity of their three-word shingles."""
+    groups = jaccard_join.jaccard_groups(read_documents(spark, data_dir), width=3, threshold=0.9)
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that each document loses to repeated passages, and a digest of those it keeps."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
+    return passages.remove_repeated_passages(docs, PASSAGE_WORDS).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256")
+    )
+
+
+def embedding_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's links and group among those of its label, at a cosine of 0.98."""
+    return vector_copies.vector_groups(spark.read.parquet(table_path(data_dir, "embeddings")), 0.98)

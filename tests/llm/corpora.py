@@ -57,3 +57,14 @@ def documents(spark: SparkSession, rows: list[tuple], clashing: bool = False) ->
     docs = spark.createDataFrame(padded, DOCUMENTS).coalesce(3)
     extra = [f"'{name}' AS `{name}`" for name in CLASHING] if clashing else []
     return docs.selectExpr("*", *extra)
+
+
+def groups_of(ids: list[int | None], links: list[tuple[int, int]]) -> list[int | None]:
+    """For each position, the smallest id that links between positions reach."""
+    members = [{position} for position in range(len(ids))]
+    for one, other in links:
+        if members[one] is not members[other]:
+            united = members[one] | members[other]
+            for position in united:
+                members[position] = united
+    return [min({ids[position] for position in group} - {None}, default=None) for group in members]
