@@ -5,7 +5,7 @@ but the last return the columns of the documents. Every result is written as Par
 so a lost executor costs part of one stage at most.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldledger.llm import jaccard_join, language, mixing, packing, passages, queries
@@ -14,6 +14,8 @@ from coldledger.runtime import quoted, stage
 # A text of two known languages in equal parts scores just under a half, and should stay.
 MIN_LANGUAGE_SCORE = 0.35
 
+_READ_BY_OPERATORS = ("doc_id", "text", "source")
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that resemble none.
@@ -21,9 +23,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A document without a label gets the predicted one. If no document has one, nothing can be
     learned and all go.
     """
-    identified = language.identify_language(docs, language.train_language_model(docs))
+    identified = language.identify_language(_bundled(docs), language.train_language_model(docs))
     kept = identified.where(F.col("score") >= MIN_LANGUAGE_SCORE)
-    return _like(docs, kept.withColumn("lang", F.coalesce("lang", "lang_pred")))
+    return _unbundled(kept, docs, lang=F.coalesce("others.lang", "lang_pred"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,15 +36,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the passages that recur, and drop the documents that held nothing else."""
-    cleaned = passages.remove_repeated_passages(docs, queries.PASSAGE_WORDS)
+    cleaned = passages.remove_repeated_passages(_bundled(docs), queries.PASSAGE_WORDS)
     kept = cleaned.where("n_removed = 0 OR n_removed < n_words")
-    length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return _like(docs, kept.withColumn("n_chars", length))
+    length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("others.n_chars"))
+    return _unbundled(kept, docs, n_chars=length)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it. Repetitions keep their id."""
-    return _like(docs, mixing.repeat_documents(queries.training_mix(docs)))
+    return _unbundled(mixing.repeat_documents(queries.training_mix(_bundled(docs))), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,5 +69,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rows
 
 
-def _like(docs: DataFrame, result: DataFrame) -> DataFrame:
-    return result.select(*map(quoted, docs.columns))
+def _bundled(docs: DataFrame) -> DataFrame:
+    """The documents with their other columns in a struct, where no result can replace them."""
+    others = (quoted(name) for name in docs.columns if name not in _READ_BY_OPERATORS)
+    return docs.select(*_READ_BY_OPERATORS, F.struct(*others).alias("others"))
+
+
+def _unbundled(result: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """An operator's result in the columns of the documents."""
+    columns = {name: F.col("others")[name] for name in docs.columns}
+    columns |= {name: F.col(name) for name in _READ_BY_OPERATORS} | changed
+    return result.select(*(column.alias(name) for name, column in columns.items()))
