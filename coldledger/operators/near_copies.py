@@ -1,29 +1,19 @@
-"""Finding a near-identical partner for each text, by MinHash bands over character trigrams."""
+"""Finding a near-identical partner for each text, exactly, by a join on its rarest trigrams."""
 
 from collections.abc import Sequence
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldledger.functions.text import substrings
-from coldledger.runtime import broadcast_if_small, checkpoint, ship_with_tasks, stage, together
+from coldledger.runtime import broadcast_if_small, checkpoint, fan_out, stage, together
 
-# With h hashes per band, two texts of similarity s share a band with probability 1 - (1 - s^h)^24.
-# Six hashes find 95% of the pairs at 0.7 and 99.9% at 0.8, and pass on 2% of those at 0.3. Few
-# texts can afford three hashes, which miss less than one pair in 10,000.
-BANDS = 24
-HASHES_PER_BAND = 6
-HASHES_FOR_FEW_TEXTS = 3
-FEW_TEXTS = 10_000
-
-# A band with more members than this is searched in blocks, by several tasks.
+# A trigram under which more partners than this are indexed is searched in blocks, by several tasks.
 MEMBERS_PER_BLOCK = 500
 
 _BITMAP = [f"bits_{word}" for word in range(6)]
-_SIGNATURE = ", ".join(["bands array<bigint>", *(f"{name} bigint" for name in ["size", *_BITMAP])])
+# Filters allow for this much rounding, so that they never discard a pair at the threshold.
+_ROUNDING = 1e-9
 
 
 def trigram_similarity(first: str, second: str) -> Column:
@@ -35,28 +25,32 @@ def trigram_similarity(first: str, second: str) -> Column:
 def find_partners(
     texts: DataFrame, partners: DataFrame, scope: Sequence[str], threshold: float
 ) -> DataFrame:
-    """For each distinct ``text``, one ``partner`` row of the same scope and their ``similarity``.
+    """For each distinct ``text`` that has any, one ``partner`` of its scope and their ``similarity``.
 
-    Descriptions follow templates, so a band may hold very many of them. A text therefore first
-    meets just one delegate from each of its bands, which settles most texts at a cost linear in
-    their number. Only the texts left over meet the other members of their bands, all of them.
+    With trigrams ordered from rare to frequent, two similar texts share one near their fronts, so
+    only those are keys, and the wording of a template seldom is. A text first meets just one
+    delegate under each of its keys, which settles most texts at a cost linear in their number. Only
+    the texts left over meet the other partners under their keys, all of them.
 
     What meets is not the texts but their sizes and bitmaps of their trigrams. Each bit that
     differs proves a trigram that is not shared, so the join itself discards nearly every false
     pair and never a true one (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
     """
     spark = texts.sparkSession
-    texts, partners = together(spark, partial(checkpoint, texts), partial(checkpoint, partners))
-    is_few = sum(together(spark, texts.count, partners.count)) <= FEW_TEXTS
-    sign = partial(_signed, hashes=HASHES_FOR_FEW_TEXTS if is_few else HASHES_PER_BAND)
     texts, partners = together(
-        spark, partial(sign, texts, "text"), partial(sign, partners, "partner")
+        spark, lambda: _numbered(texts, "text"), lambda: _numbered(partners, "partner")
+    )
+    frequencies = broadcast_if_small(_trigrams(partners, "partner", scope).groupBy("key").count())
+    seeking, offered = together(
+        spark,
+        lambda: _profiles(_trigrams(texts, "text", scope), frequencies, threshold),
+        lambda: _profiles(_trigrams(partners, "partner", scope), frequencies, threshold),
     )
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         return (
-            pairs.join(texts.drop("signature"), "text_id")
-            .join(partners.drop("signature"), [*scope, "partner_id"])
+            pairs.join(texts, "text_id")
+            .join(partners, [*scope, "partner_id"])
             .withColumn("similarity", trigram_similarity("text", "partner"))
             .groupBy("text_id")
             .agg(F.max_by(F.struct("*"), F.struct("similarity", "partner")).alias("best"))
@@ -64,19 +58,55 @@ def find_partners(
             .where(F.col("similarity") >= threshold)
         )
 
-    members = _by_band(partners, "partner", scope)
+    members = _by_key(offered, "partner")
     delegates = _delegates(members)
-    first_pairs = _candidates(_by_band(texts, "text", scope), delegates, ["band"], threshold)
+    first_pairs = _candidates(_by_key(seeking, "text"), delegates, ["key"], threshold)
     likeliest = F.min(F.struct(_least_unshared(), "partner_id")).partner_id.alias("partner_id")
     settled = checkpoint(confirmed(first_pairs.groupBy("text_id").agg(likeliest)))
 
-    left_over = texts.join(settled.select("text_id"), "text_id", "left_anti")
-    blocks = _in_blocks(_by_band(left_over, "text", scope), members, delegates)
-    other_pairs = _candidates(*blocks, ["band", "block"], threshold)
+    left_over = seeking.join(settled.selectExpr("text_id AS id"), "id", "left_anti")
+    blocks = _in_blocks(_by_key(left_over, "text"), members, delegates)
+    other_pairs = _candidates(*blocks, ["key", "block"], threshold)
     found = confirmed(other_pairs.select("text_id", "partner_id").distinct())
     return settled.unionByName(found).drop("text_id", "partner_id")
 
 
+def _numbered(rows: DataFrame, side: str) -> DataFrame:
+    """The texts with an id, which writing makes stable."""
+    return stage(fan_out(rows, side).withColumn(f"{side}_id", F.monotonically_increasing_id()))
+
+
+def _trigrams(rows: DataFrame, side: str, scope: Sequence[str]) -> DataFrame:
+    each = rows.withColumn("trigram", F.explode(F.array_distinct(substrings(side, 3))))
+    return each.select(F.col(f"{side}_id").alias("id"), F.xxhash64("trigram", *scope).alias("key"))
+
+
+def _profiles(trigrams: DataFrame, frequencies: DataFrame, threshold: float) -> DataFrame:
+    """Each text's size, its bitmap, and as many of its rarest keys as a partner could lack, plus one."""
+    bitmap = (
+        f"bit_xor(if(pmod(key >> 6, {len(_BITMAP)}) = {word}, 1L << int(key & 63), 0)) AS {name}"
+        for word, name in enumerate(_BITMAP)
+    )
+    front = f"slice(ranked, 1, int(size - ceil(size * {threshold - _ROUNDING}D) + 1))"
+    return stage(
+        trigrams.join(frequencies, "key", "left")
+        .groupBy("id")
+        .agg(
+            F.count("*").alias("size"),
+            *map(F.expr, bitmap),
+            F.sort_array(F.collect_list(F.struct("count", "key"))).key.alias("ranked"),
+        )
+        .withColumn("ranked", F.expr(front))
+    )
+
+
+def _by_key(profiles: DataFrame, side: str) -> DataFrame:
+    return profiles.selectExpr(
+        f"posexplode(ranked) AS ({side}_rarer, key)",
+        *(f"{name} AS {side}_{name}" for name in ["id", "size", *_BITMAP]),
+    )
+
+
 def _least_unshared() -> Column:
     """A lower bound on the share of two texts' trigrams that only one of them has."""
     differing = " + ".join(f"bit_count(text_{word} ^ partner_{word})" for word in _BITMAP)
@@ -87,87 +117,32 @@ def _least_unshared() -> Column:
 def _candidates(
     seeking: DataFrame, offered: DataFrame, keys: list[str], threshold: float
 ) -> DataFrame:
-    # Spark's size estimate ignores the explosion into bands, so it must not broadcast.
-    pairs = seeking.join(offered.hint("merge"), keys)
-    return pairs.where(_least_unshared() <= (1 - threshold) / (1 + threshold) + 1e-9)
+    """The pairs that can reach the threshold if this key is the rarest that they share."""
+    most_shared = F.expr("least(text_size - text_rarer, partner_size - partner_rarer)")
+    needed = F.expr("text_size + partner_size") * (threshold / (1 + threshold) - _ROUNDING)
+    # Spark's size estimate ignores the explosion into keys, so it must not broadcast.
+    pairs = seeking.join(offered.hint("merge"), keys).where(most_shared >= needed)
+    return pairs.where(_least_unshared() <= (1 - threshold) / (1 + threshold) + _ROUNDING)
 
 
 def _delegates(members: DataFrame) -> DataFrame:
-    """Each band's number of ``members``, and the one with the fewest trigrams of its own."""
-    smallest = F.expr("shiftleft(partner_size, 32) + pmod(xxhash64(band, partner_id), 4294967296)")
-    fields = (F.min_by(name, smallest).alias(name) for name in members.columns if name != "band")
-    return checkpoint(members.groupBy("band").agg(*fields, F.count("*").alias("members")))
+    """Each key's number of ``members``, and the one with the fewest trigrams of its own."""
+    smallest = F.expr("shiftleft(partner_size, 32) + pmod(xxhash64(key, partner_id), 4294967296)")
+    fields = (F.min_by(name, smallest).alias(name) for name in members.columns if name != "key")
+    return checkpoint(members.groupBy("key").agg(*fields, F.count("*").alias("members")))
 
 
 def _in_blocks(
     seeking: DataFrame, members: DataFrame, delegates: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Deal the members of large bands to blocks, and send their seekers to each of the blocks."""
-    sizes = delegates.selectExpr("band", f"ceil(members / {MEMBERS_PER_BLOCK}) AS blocks")
+    """Deal the members of large keys to blocks, and send their seekers to each of the blocks."""
+    sizes = delegates.selectExpr("key", f"ceil(members / {MEMBERS_PER_BLOCK}) AS blocks")
     large = broadcast_if_small(sizes.where("blocks > 1"))
 
     def with_block(rows: DataFrame, block: str) -> DataFrame:
-        return rows.join(large, "band", "left").fillna(1, ["blocks"]).selectExpr("*", block)
+        return rows.join(large, "key", "left").fillna(1, ["blocks"]).selectExpr("*", block)
 
     return (
         with_block(seeking, "explode(sequence(0, blocks - 1)) AS block"),
         with_block(members, "pmod(xxhash64(partner_id), blocks) AS block"),
     )
-
-
-def _signed(rows: DataFrame, side: str, hashes: int) -> DataFrame:
-    """The texts that have trigrams, with a ``signature`` and an id, which writing makes stable."""
-
-    @F.arrow_udf(_SIGNATURE)
-    def signature(texts: pa.Array) -> pa.Array:
-        return _signatures(texts, hashes)
-
-    ship_with_tasks()
-    added = {f"{side}_id": F.monotonically_increasing_id(), "signature": signature(side)}
-    return stage(rows.where(F.length(side) >= 3).withColumns(added))
-
-
-def _by_band(signed: DataFrame, side: str, scope: Sequence[str]) -> DataFrame:
-    return signed.selectExpr("*", "explode(signature.bands) AS key").selectExpr(
-        f"xxhash64({', '.join(['key', *scope])}) AS band",
-        f"{side}_id",
-        *(f"signature.{name} AS {side}_{name}" for name in ["size", *_BITMAP]),
-    )
-
-
-def _signatures(texts: pa.Array, hashes: int) -> pa.Array:
-    """Band keys, number of distinct trigrams and bitmap of each text."""
-    strings = texts.to_pylist()
-    points = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    owners = np.repeat(np.arange(len(strings)), [len(text) for text in strings])
-    within_text = owners[:-2] == owners[2:]
-    trigrams = _mixed(points[:-2] << 42 | points[1:-1] << 21 | points[2:])[within_text]
-    owners = owners[2:][within_text]
-    starts = np.searchsorted(owners, np.arange(len(strings)))
-
-    trigrams = trigrams[np.lexsort((trigrams, owners))]
-    is_new = np.concatenate([[True], trigrams[1:] != trigrams[:-1]])
-    is_new[starts] = True
-    sizes = np.add.reduceat(is_new, starts, dtype=np.int64)
-
-    bits, words = np.uint64(1) << trigrams % 64, trigrams // 64 % len(_BITMAP)
-    bitmap = [
-        np.bitwise_xor.reduceat(bits * (is_new & (words == word)), starts).view(np.int64)
-        for word in range(len(_BITMAP))
-    ]
-
-    keys = np.zeros((len(strings), BANDS), np.uint64)
-    multipliers = _mixed(np.arange(1, BANDS * hashes + 1, dtype=np.uint64)) | 1
-    for index, multiplier in enumerate(multipliers):
-        lowest = np.minimum.reduceat(trigrams * multiplier, starts)
-        keys[:, index % BANDS] = _mixed(keys[:, index % BANDS] + lowest)
-    offsets = np.arange(len(strings) + 1, dtype=np.int32) * BANDS
-    bands = pa.ListArray.from_arrays(offsets, keys.view(np.int64).ravel())
-    return pa.StructArray.from_arrays([bands, sizes, *bitmap], ["bands", "size", *_BITMAP])
-
-
-def _mixed(values: np.ndarray) -> np.ndarray:
-    """The finaliser of the SplitMix64 generator, which spreads every input bit over the output."""
-    values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
-    values = (values ^ values >> 27) * 0x94D049BB133111EB
-    return values ^ values >> 31
