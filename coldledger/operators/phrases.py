@@ -4,13 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldledger import presets
-from coldledger.functions.text import first_contained, substrings
+from coldledger.functions.text import substrings
 from coldledger.runtime import broadcast_if_small, fan_out
 
-# Up to this many phrases are tested one by one in generated code, which needs no shuffle and
-# so also works on streams. More are found by a join.
-MAX_INLINED_PHRASES = 128
-
 _HEAD_LENGTH = 3
 
 
@@ -33,30 +29,29 @@ def join_contained(texts: DataFrame, text: str, phrases: DataFrame, phrase: str)
 class PhraseTable:
     """Labels a text by the phrase of lowest ``priority`` that occurs in it.
 
-    ``phrases`` has a unique ``priority``, the ``phrase`` and any columns to label with.
+    ``phrases`` has a unique ``priority``, the ``phrase`` and any columns to label with. Each text is
+    joined to one row that holds them in order, and picks the winner in place. So texts are neither
+    multiplied nor shuffled, and may come from a stream.
     """
 
-    def __init__(self, phrases: DataFrame, max_inlined: int = MAX_INLINED_PHRASES):
-        self._phrases, self._inlined = phrases, None
-        head = phrases.limit(max_inlined + 1).toArrow()
-        if head.num_rows <= max_inlined:
-            self._phrases = F.broadcast(phrases.sparkSession.createDataFrame(head, phrases.schema))
-            ordered = head.sort_by("priority").to_pydict()
-            first = first_contained(F.col("searched"), zip(ordered["phrase"], ordered["priority"]))
-            # A nullable join key would make Spark run the whole search again as a null check.
-            self._inlined = F.coalesce(first, F.lit(min(ordered["priority"], default=0) - 1))
+    def __init__(self, phrases: DataFrame):
+        labels = F.struct(*phrases.drop("priority", "phrase").columns).alias("labels")
+        ordered = F.sort_array(F.collect_list(F.struct("priority", "phrase", labels)))
+        self._ordered = broadcast_if_small(
+            phrases.agg(ordered.alias("phrases")).withColumn("has_text", F.lit(True))
+        )
 
     def label(self, rows: DataFrame, text: Column) -> DataFrame:
-        """Add the label columns of the winning phrase, or nulls if none occurs."""
-        rows = rows.withColumn("searched", text)
-        if self._inlined is not None:
-            rows = rows.withColumn("priority", self._inlined.cast("bigint"))
-        else:
-            texts = rows.select("searched").distinct()
-            found = join_contained(texts, "searched", self._phrases, "phrase")
-            winners = found.groupBy("searched").agg(F.min("priority").alias("priority"))
-            rows = rows.join(broadcast_if_small(winners), "searched", "left")
-        return rows.join(self._phrases, "priority", "left").drop("searched", "priority", "phrase")
+        """Add the label columns of the winning phrase, or nulls if none occurs.
+
+        They come from a generator, so that a later filter cannot repeat the search.
+        """
+        found = F.filter("phrases", lambda entry: F.contains("searched", entry.phrase))
+        return (
+            rows.withColumn("searched", text)
+            .join(self._ordered, F.isnotnull("searched") == F.col("has_text"), "left")
+            .select(*rows.columns, F.inline(F.array(F.get(found, 0).labels)))
+        )
 
 
 def alias_table(aliases: DataFrame) -> PhraseTable:

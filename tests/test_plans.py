@@ -38,7 +38,7 @@ def test_labelling_neither_shuffles_lines_nor_leaves_the_jvm(large, folders, nam
 def test_searches_and_text_preparation_are_not_copied_into_filters(large, folders):
     lines = QUERIES["enrich_declarations"](large, folders["sample"])
     plan = plan_of(lines.where("competitor = 'Tavi' AND models LIKE 'Q%'"), "formatted")
-    assert plan.count("FRIGAVEL") == 1 and plan.count("array_min(") == 1
+    assert plan.count("filter(phrases") == 1 and plan.count("array_min(") == 1
     assert plan.count("upper(coalesce(detailed_description") == 1
 
 
@@ -69,6 +69,21 @@ def test_only_sides_measured_to_be_small_are_broadcast(large):
     assert not is_broadcast(large.range(40).selectExpr("id", "repeat(string(id), 1000000)"))
 
 
+def test_a_large_side_is_computed_once_and_never_fetched(large):
+    computed = large.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    wide = large.range(2000).selectExpr("id", "array(struct(repeat('x', 20000) || id)) AS nested")
+    side = runtime.broadcast_if_small(wide.mapInArrow(count_rows, wide.schema))
+    joined = large.range(10).join(side, "id")
+    assert len(joined.collect()) == 10 and computed.value == 2000
+    assert "Broadcast" not in plan_of(joined) and "LocalTableScan" not in plan_of(joined)
+
+
 def test_only_tables_of_few_large_row_groups_are_spread(spark, tmp_path):
     def is_spread(name: str, rows: int, files: int) -> bool:
         noise = spark.range(0, rows, 1, files).selectExpr("xxhash64(id) AS noise")
