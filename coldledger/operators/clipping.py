@@ -1,96 +1,84 @@
 """Sigma clipping: removing outliers from a group again and again until none is left."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from coldledger.runtime import broadcast_if_small, checkpoint, ship_with_tasks
-
-# A group with at most this many distinct values is clipped to the end within one task.
-MAX_VALUES_PER_TASK = 100_000
-
-_FIGURES = "start_rows bigint, kept_rows bigint, mean double, std double, lowest bigint"
+from coldledger.runtime import broadcast_if_small, stage
 
 
 def clip_outliers(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    deviations: int = 3,
-    max_values_per_task: int = MAX_VALUES_PER_TASK,
+    rows: DataFrame, keys: Sequence[str], value: str, deviations: int = 3
 ) -> DataFrame:
     """Per group: ``start_rows``, and ``kept_rows``, ``mean``, ``std`` and ``lowest`` once clipped.
 
-    ``value`` holds whole numbers, which are counted per value first. Groups that still have too
-    many rows for one task are clipped in distributed passes instead, to the same result.
+    ``value`` holds whole numbers, which are counted per value first. The kept values always form a
+    range, so a pass hands on one row of sums per group, and only unfinished groups take the next.
     """
     keys = list(keys)
-    counts = checkpoint(rows.groupBy(*keys, F.col(value).alias("value")).count())
-    too_wide = checkpoint(
-        counts.groupBy(*keys)
-        .agg(F.count("*").alias("values"), F.sum("count").alias("start_rows"))
-        .where(F.col("values") > max_values_per_task)
-        .drop("values")
+    counts = stage(rows.groupBy(*keys, F.col(value).alias("value")).count())
+    firsts = counts.groupBy(*keys).agg(
+        F.sum("count").alias("start_rows"), F.min("value").alias("lowest")
     )
-    schema = StructType.fromDDL(f"{counts.select(*keys).schema.toDDL()}, {_FIGURES}")
-    arrow_schema = to_arrow_schema(schema)
-
-    def clip(group: pa.Table) -> pa.Table:
-        (key,) = group.select(keys).slice(0, 1).to_pylist()
-        pairs = list(zip(group["value"].to_pylist(), group["count"].to_pylist()))
-        return pa.Table.from_pylist([key | _clip_counts(pairs, deviations)], arrow_schema)
-
-    ship_with_tasks()
-    if too_wide.isEmpty():
-        return counts.groupBy(*keys).applyInArrow(clip, schema)
-    too_wide = broadcast_if_small(too_wide)
-    clipped = counts.join(too_wide, keys, "left_anti").groupBy(*keys).applyInArrow(clip, schema)
-    wide = _clip_in_passes(counts.join(too_wide, keys, "left_semi"), keys, deviations)
-    return clipped.unionByName(wide.join(too_wide, keys))
-
-
-def _clip_counts(pairs: list[tuple[int, int]], deviations: int) -> dict:
-    """Clip ``(value, count)`` pairs, in whole numbers so that values on the limit stay."""
-    start_rows = sum(count for _, count in pairs)
-    while True:
-        size = sum(count for _, count in pairs)
-        total = sum(value * count for value, count in pairs)
-        scatter = size * sum(value * value * count for value, count in pairs) - total * total
-        limit = deviations**2 * size * scatter
-        kept = [pair for pair in pairs if (size * pair[0] - total) ** 2 * (size - 1) <= limit]
-        if len(kept) == len(pairs):
-            return {
-                "start_rows": start_rows,
-                "kept_rows": size,
-                "mean": total / size,
-                "std": (scatter / (size * (size - 1))) ** 0.5 if size > 1 else None,
-                "lowest": min(kept)[0],
-            }
-        pairs = kept
-
-
-def _clip_in_passes(counts: DataFrame, keys: list[str], deviations: int) -> DataFrame:
-    variance = "try_divide(sum(pow(value - mean, 2) * count), sum(count) - 1)"
+    kept, finished = counts.join(broadcast_if_small(firsts), keys), []
+    is_finished = _stays("lowest", deviations) & _stays("highest", deviations)
     while True:
-        means = counts.groupBy(*keys).agg(F.expr("sum(double(value) * count) / sum(count) AS mean"))
-        figures = checkpoint(
-            counts.join(broadcast_if_small(means), keys)
-            .groupBy(*keys, "mean")
-            .agg(
-                F.expr("sum(count) AS kept_rows"),
-                F.expr(f"sqrt({variance}) AS std"),
-                F.expr("min(value) AS lowest"),
-                F.expr("max(abs(value - mean)) AS farthest"),
-            )
+        sums = stage(_sums(kept, keys))
+        finished.append(sums.where(is_finished))
+        if sums.where(~is_finished).isEmpty():
+            break
+        kept = counts.join(sums.where(~is_finished), keys).where(
+            F.when(F.expr("value BETWEEN lowest AND highest"), _stays("value", deviations))
         )
-        if figures.where(f"farthest > {deviations} * std").isEmpty():
-            return figures.drop("farthest")
-        counts = checkpoint(
-            counts.join(broadcast_if_small(figures), keys)
-            .where(f"std IS NULL OR abs(value - mean) <= {deviations} * std")
-            .select(*keys, "value", "count")
+
+    scatter = f"if({_fits(deviations)}, double({_scatter('exact')}), {_scatter('rounded')})"
+    return reduce(DataFrame.union, finished).selectExpr(
+        *keys,
+        "start_rows",
+        "n AS kept_rows",
+        "origin + rounded_sum / n AS mean",
+        f"sqrt(try_divide({scatter} / n, n - 1)) AS std",
+        "lowest",
+    )
+
+
+def _sums(kept: DataFrame, keys: list[str]) -> DataFrame:
+    """The sums of the values' distances from an ``origin`` below them, and of their squares."""
+    exact = "(CAST(value AS decimal(19, 0)) - origin)"
+    return (
+        kept.withColumnRenamed("origin", "earlier_origin")
+        .withColumnRenamed("lowest", "origin")
+        .groupBy(*keys, "start_rows", "origin")
+        .agg(
+            F.expr("sum(count) AS n"),
+            F.expr("min(value) AS lowest"),
+            F.expr("max(value) AS highest"),
+            F.expr(f"try_sum({exact} * count) AS exact_sum"),
+            F.expr(f"try_sum(try_multiply({exact} * count, {exact})) AS exact_squares"),
+            F.expr(f"sum(double({exact}) * count) AS rounded_sum"),
+            F.expr(f"sum(pow({exact}, 2) * count) AS rounded_squares"),
         )
+    )
+
+
+def _stays(value: str, deviations: int) -> Column:
+    """Whether a value lies within the limit. There is no division or root, so one on it stays.
+
+    The test is exact up to 38 digits, and has double precision beyond.
+    """
+
+    def test(kind: str) -> str:
+        gap = f"((CAST({value} AS decimal(19, 0)) - origin) * n - {kind}_sum)"
+        return f"{gap} * {gap} * (n - 1) <= {_scatter(kind)} * n * {deviations**2}"
+
+    return F.expr(f"if({_fits(deviations)}, {test('exact')}, {test('rounded')})")
+
+
+def _scatter(kind: str) -> str:
+    return f"(n * {kind}_squares - {kind}_sum * {kind}_sum)"
+
+
+def _fits(deviations: int) -> str:
+    return f"pow(n, 3) * pow({deviations} * (CAST(highest AS decimal(19, 0)) - origin), 2) < 1e37"

@@ -1,13 +1,10 @@
 """Finding words that differ by typing errors, exactly, through equi-joins."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldledger.functions.text import substrings
-from coldledger.runtime import broadcast_if_small, fan_out, ship_with_tasks
+from coldledger.runtime import broadcast_if_small, fan_out
 
 
 def one_edit_links(words: DataFrame, word: str) -> DataFrame:
@@ -78,29 +75,30 @@ def join_similar_words(tokens: DataFrame, words: DataFrame, threshold: int) -> D
         .where(200 * (F.col("shared") - 1) >= (3 * threshold - 200) * lengths)
         .drop("shared")
     )
-    ship_with_tasks()
-    scored = candidates.mapInArrow(_with_common_length, f"{candidates.schema.toDDL()}, common int")
+    # The S - 2L other characters are also a limit on the edit distance, which is cheaper to test.
+    edits = f"int((length(token) + length(word)) * {100 - threshold} DIV 100)"
     return (
-        scored.where(200 * F.col("common") >= threshold * lengths)
+        candidates.where(f"levenshtein(token, word, {edits}) >= 0")
+        .withColumn("common", F.explode(F.array(common_subsequence_length("token", "word"))))
+        .where(200 * F.col("common") >= threshold * lengths)
         .withColumn("similarity", 200 * F.col("common") / lengths)
         .drop("common")
     )
 
 
-def common_subsequence_length(first: str, second: str) -> int:
-    """The length of the longest common subsequence, by the bit-vector method of Allison and Dix."""
-    places: dict[str, int] = {}
-    for index, character in enumerate(first):
-        places[character] = places.get(character, 0) | 1 << index
-    row = 0
-    for character in second:
-        reachable = row | places.get(character, 0)
-        row = reachable & (reachable ^ (reachable - (row << 1 | 1)))
-    return row.bit_count()
+def common_subsequence_length(first: str, second: str) -> Column:
+    """The length of the longest common subsequence of two columns, after Hunt and Szymanski.
+
+    While ``first`` is read, entry k is the earliest place in ``second`` at which a common
+    subsequence of k + 1 characters ends, or null.
+    """
+
+    def read(ends: Column, character: Column) -> Column:
+        def improved(end: Column, k: Column) -> Column:
+            place = F.position(character, second, F.when(k == 0, 1).otherwise(ends[k - 1] + 1))
+            return F.least(end, F.when(place > 0, place))
 
+        return F.transform(ends, improved)
 
-def _with_common_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pairs = batch["token"].to_pylist(), batch["word"].to_pylist()
-        common = pa.array(map(common_subsequence_length, *pairs), pa.int32())
-        yield batch.append_column("common", common)
+    unreached = F.array_repeat(F.lit(None).cast("int"), F.length(second))
+    return F.size(F.array_compact(F.aggregate(substrings(first, 1), unreached, read)))
