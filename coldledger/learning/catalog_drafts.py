@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from coldledger import presets
 from coldledger.functions.labels import is_known_model, priced_per_piece
 from coldledger.functions.text import runs_of
-from coldledger.operators.ordering import top_per_group
 from coldledger.operators.screening import accepted
 from coldledger.plans.data_folder import screened_declarations
 from coldledger.plans.enrichment import describe
@@ -18,7 +17,6 @@ _CODE = "(?<![A-Z0-9])([A-Z]{2,}+)([0-9]{2,}+)([A-Z]*+)"
 
 # A word marks spares if at least this share of the hand-labelled lines that hold it are spares.
 _MIN_SPARES_SHARE = 0.8
-_WORDS_PER_PATTERN = 8
 
 
 def draft_catalog_rules(spark: SparkSession, data_dir: str, min_lines: int = 3) -> DataFrame:
@@ -26,23 +24,24 @@ def draft_catalog_rules(spark: SparkSession, data_dir: str, min_lines: int = 3)
 
     The code is the family, and its variant letters are the details if no line differs in them.
     The type is what analysts most often gave the code's range, else what its descriptions say.
-    The spares pattern lists the words that best mark the company's hand-labelled spares.
+    The spares pattern lists all words that mark the company's hand-labelled spares.
 
     Spares rules act on a whole company, so a minimum price is only drafted together with a
-    pattern: the median price of the company's cheapest drafted model. A line is then dropped only
-    if it both names a spare and costs less than a typical compressor.
+    pattern: the median price, without known spares, of the company's cheapest drafted model. A
+    line is then dropped only if it both names a spare and costs less than a typical compressor.
     """
     screened, rules = screened_declarations(spark, data_dir)
     matched = rules.family_matcher.match(describe(accepted(screened), rules))
-    unmatched = _with_code(matched.where(~is_known_model())).where("model_family != ''")
-    reviews = _with_code(describe(read_table(spark, data_dir, "reviewed_lines"), rules))
-    price = F.when(priced_per_piece(), F.col("euros_unit_price")).alias("price")
+    unmatched = _by_code(_of_companies(rules.spares.mark(matched.where(~is_known_model()))))
+    reviews = _of_companies(describe(read_table(spark, data_dir, "reviewed_lines"), rules))
+    is_compressor = F.coalesce(F.array_size("hit_by") == 0, F.lit(True))
+    price = F.when(priced_per_piece() & is_compressor, F.col("euros_unit_price")).alias("price")
     evidence = ["company", "stem", "model_family", "variant", "keyword_type", "total_euro_amount"]
     lines, labels = together(
         spark,
         lambda: stage(unmatched.select(*evidence, price)),
         lambda: stage(
-            reviews.select("company", "stem", "rewritten_text", "reviewed_type", "is_spare")
+            reviews.select("company", "match_text", "rewritten_text", "reviewed_type", "is_spare")
         ),
     )
 
@@ -59,7 +58,7 @@ def draft_catalog_rules(spark: SparkSession, data_dir: str, min_lines: int = 3)
     cheapest = F.min(F.expr(f"IF(median_price > {presets.PRICE_FLOOR}, median_price, NULL)"))
     minimum = F.when(F.isnotnull("spares_pattern"), cheapest.over(Window.partitionBy("company")))
     return (
-        codes.join(_range_types(lines, labels), ["company", "stem"], "left")
+        codes.join(_range_types(lines, _by_code(labels)), ["company", "stem"], "left")
         .join(broadcast_if_small(_spares_patterns(labels, min_lines)), "company", "left")
         .select(
             "company",
@@ -76,15 +75,22 @@ def draft_catalog_rules(spark: SparkSession, data_dir: str, min_lines: int = 3)
     )
 
 
-def _with_code(lines: DataFrame) -> DataFrame:
-    stem, size, variant = (F.regexp_extract("match_text", _CODE, part) for part in (1, 2, 3))
-    return lines.where(F.col("competitor") != presets.OTHER).withColumns(
-        {
-            "company": F.col("competitor"),
-            "stem": stem,
-            "model_family": F.concat(stem, size),
-            "variant": variant,
-        }
+def _of_companies(lines: DataFrame) -> DataFrame:
+    return lines.withColumnRenamed("competitor", "company").where(F.col("company") != presets.OTHER)
+
+
+def _by_code(lines: DataFrame) -> DataFrame:
+    """Each line once for every family that it names, with a ``variant`` if it names just one."""
+    parts = (
+        F.regexp_extract_all("match_text", F.lit(_CODE), group).alias(name)
+        for group, name in enumerate(("stem", "size", "variant"), 1)
+    )
+    families = "array_distinct(transform(codes, c -> struct(c.stem, c.stem || c.size AS family)))"
+    variants = "array_distinct(filter(codes, c -> c.stem || c.size = model_family).variant)"
+    return (
+        lines.withColumn("codes", F.arrays_zip(*parts))
+        .selectExpr("*", f"inline({families}) AS (stem, model_family)")
+        .withColumn("variant", F.expr(f"if(size({variants}) = 1, {variants}[0], '')"))
     )
 
 
@@ -114,10 +120,6 @@ def _spares_patterns(labels: DataFrame, min_lines: int) -> DataFrame:
         .agg(F.count_if("is_spare").alias("spares"), F.count("*").alias("lines"))
         .where(f"spares >= {min_lines} AND spares >= {_MIN_SPARES_SHARE} * lines")
     )
-    order = [F.desc("spares"), "word"]
     listed = F.array_join(F.sort_array(F.collect_list("word")), "|")
-    return (
-        top_per_group(telling, ["company"], order, _WORDS_PER_PATTERN, "word_no")
-        .groupBy("company")
-        .agg(F.format_string(r"\b(%s)\b", listed).alias("spares_pattern"))
-    )
+    pattern = F.format_string(r"\b(%s)\b", listed)
+    return telling.groupBy("company").agg(pattern.alias("spares_pattern"))

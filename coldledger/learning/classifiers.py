@@ -16,24 +16,19 @@ from coldledger.runtime import together
 from coldledger.sinks.outputs import Outputs
 from coldledger.sources.tables import read_table, spread
 
-# A model holds one weight per class and hash bucket, and is sent to every task.
-MAX_CLASSES = 500
-
 
 class TermClassifier:
     """Naive Bayes over the given terms, fitted on construction.
 
     Fitting is one counting pass, where an iterative learner would read the lines dozens of times
-    for much the same accuracy on texts this short.
+    for much the same accuracy on texts this short. The model holds one weight per class and hash
+    bucket, however many lines there are.
     """
 
     def __init__(self, training: DataFrame, label: str, terms: Column):
         self._terms = terms
         self._label_type = training.schema[label].dataType
-        seen = training.select(label).distinct().limit(MAX_CLASSES + 1).collect()
-        if len(seen) > MAX_CLASSES:
-            raise ValueError(f"{label} has more than {MAX_CLASSES} values, too many for classes")
-        self._classes = sorted(value for (value,) in seen)
+        self._classes = sorted(value for (value,) in training.select(label).distinct().collect())
         self._model = None
         if self._classes:
             index = F.array_position(F.lit(self._classes), F.col(label)) - 1
@@ -68,12 +63,10 @@ def learn_compressor_type(
     """Learn the type from hand-labelled lines, and write one for each history row without."""
     terms = F.concat(
         features.words(),
-        features.tagged(
-            code=features.model_code(),
-            stem=features.model_stem(),
-            range=F.concat_ws(" ", "foreign_exporter", features.model_stem()),
-            tariff="hs_code",
-        ),
+        features.each_tagged("code", features.model_codes()),
+        features.each_tagged("stem", features.model_stems()),
+        features.each_tagged("range", features.model_stems(), "foreign_exporter"),
+        features.tagged(tariff="hs_code"),
     )
     reviews = _dated_reviews(spark, data_dir, "reviewed_type")
     model = TermClassifier(reviews.where("NOT held_out"), "reviewed_type", terms)
@@ -125,12 +118,9 @@ def learn_maker_behind_trader(
     """Learn each maker's wording and codes, to attribute goods that arrive through traders."""
     terms = F.concat(
         features.words(),
-        features.tagged(
-            code=features.model_code(),
-            stem=features.model_stem(),
-            origin="origin_country",
-            tariff="hs_code",
-        ),
+        features.each_tagged("code", features.model_codes()),
+        features.each_tagged("stem", features.model_stems()),
+        features.tagged(origin="origin_country", tariff="hs_code"),
     )
     role = (
         F.when(F.col("competitor") == presets.OTHER, "unlabelled")

@@ -12,6 +12,7 @@ from coldledger.functions.text import or_empty, runs_of
 HELD_OUT_FROM = date(2026, 1, 1)
 
 _HASH_BUCKETS = 2**15
+_CODE = "(?<![A-Z])([A-Z]{2,}+)[0-9]+"
 
 
 def description() -> Column:
@@ -28,21 +29,24 @@ def word_pairs() -> Column:
     return F.regexp_extract_all(description(), F.lit("(?=([A-Z]++[^A-Z]*+[A-Z]*+))[A-Z]+"))
 
 
-def model_code() -> Column:
-    """The first thing in the description that looks like a model: letters, then digits."""
-    return F.regexp_extract(description(), "(?<![A-Z])[A-Z]{2,}+[0-9]+", 0)
+def model_codes() -> Column:
+    """Everything in the description that looks like a model: letters, then digits."""
+    return F.regexp_extract_all(description(), F.lit(_CODE), 0)
 
 
-def model_stem() -> Column:
-    """The letters of the :func:`model_code`."""
-    return F.btrim(model_code(), F.lit("0123456789"))
+def model_stems() -> Column:
+    """The letters of the :func:`model_codes`."""
+    return F.regexp_extract_all(description(), F.lit(_CODE), 1)
 
 
 def tagged(**values: Column | str) -> Column:
     """One upper-case term per value, marked with its name so that it equals no other term."""
-    return F.array(
-        *(F.upper(F.concat_ws("=", F.lit(f"#{name}"), value)) for name, value in values.items())
-    )
+    return F.array(*(_term(name, value) for name, value in values.items()))
+
+
+def each_tagged(name: str, values: Column, *context: str) -> Column:
+    """Like :func:`tagged` for each value of an array, together with the columns of its context."""
+    return F.transform(values, lambda value: _term(name, *context, value))
 
 
 def with_features(rows: DataFrame, terms: Column) -> DataFrame:
@@ -51,3 +55,7 @@ def with_features(rows: DataFrame, terms: Column) -> DataFrame:
         inputCol="terms", outputCol="features", numFeatures=_HASH_BUCKETS, binary=True
     )
     return hashing.transform(rows.withColumn("terms", terms))
+
+
+def _term(name: str, *values: Column | str) -> Column:
+    return F.upper(F.concat_ws("=", F.lit(f"#{name}"), *values))

@@ -40,9 +40,9 @@ def learn_pieces_from_value(
     """Estimate how many compressors lie behind each line declared by weight, from its value."""
     terms = F.concat(
         features.words(),
+        features.each_tagged("code", features.model_codes(), "competitor"),
+        features.each_tagged("stem", features.model_stems(), "competitor"),
         features.tagged(
-            code=F.concat("competitor", features.model_code()),
-            stem=F.concat("competitor", features.model_stem()),
             model=F.concat("competitor", "models"),
             range=F.concat("competitor", "comp_types"),
             kind="comp_types",

@@ -1,5 +1,7 @@
 """Market segments: importers grouped by the mix of compressor types they buy."""
 
+from collections import Counter
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -11,27 +13,32 @@ from coldledger.sources.tables import read_table
 
 SHARES = [f"{kind.lower()}_share" for kind in (*presets.KEYWORD_TYPES, "other")]
 
-_ATTEMPTS = 10
-
 
 def assign_segments(rows: DataFrame, columns: list[str], segments: int, seed: int = 0) -> DataFrame:
     """Add ``segment_no``, from 1, by k-means on the given columns.
 
     Very many rows share a few mixes, so the fit runs on the distinct ones, weighted by their
-    rows. A start that leaves a segment empty is repeated, with a wider search for centres.
+    rows. A segment that stays empty gets the mix that lies farthest from its own segment's centre.
     """
     vector = array_to_vector(F.array(*columns))
     mixes = checkpoint(rows.groupBy(*columns).count().withColumn("features", vector))
     wanted = min(segments, mixes.count())
     if wanted < 2:
         return rows.withColumn("segment_no", F.lit(1))
-    for attempt in range(_ATTEMPTS):
-        start = {"seed": seed + attempt, "initSteps": 2 + attempt}
-        model = KMeans(k=wanted, weightCol="count", tol=1e-3, **start).fit(mixes)
-        if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
-            break
+    model = KMeans(k=wanted, weightCol="count", tol=1e-3, seed=seed).fit(mixes)
+    sizes = Counter(dict(enumerate(model.summary.clusterSizes)))
+    centre = F.lit([point.tolist() for point in model.clusterCenters()])[F.col("prediction")]
+    distance = sum((F.col(name) - centre[axis]) ** 2 for axis, name in enumerate(columns))
+
+    segment = F.col("prediction")
+    for empty in [number for number in range(wanted) if not sizes[number]]:
+        shared = [number for number, size in sizes.items() if size > 1]
+        movable = model.transform(mixes).where(segment.isin(shared))
+        origin, *mix = movable.orderBy(distance.desc(), *columns).select(segment, *columns).first()
+        segment = F.when(F.array(*columns) == F.lit(mix), empty).otherwise(segment)
+        sizes.update({origin: -1, empty: 1})
     assigned = model.transform(rows.withColumn("features", vector))
-    return assigned.selectExpr(*rows.columns, "prediction + 1 AS segment_no")
+    return assigned.select(*rows.columns, (segment + 1).alias("segment_no"))
 
 
 def segment_importers(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:

@@ -181,3 +181,17 @@ def test_drafted_rules_explain_most_unmatched_lines(spark, folders, data):
         if row["is_spare"] is not None and re.search(patterns, row["detailed_description"] or "")
     ]
     assert statistics.mean(marked) > 0.75
+
+
+def test_drafts_keep_every_telling_word_and_code_and_price_without_spares(spark, data):
+    words = [f"PART{letter}" for letter in "ABCDEFGHIJKL"]
+    spare = review("2025/1/1", " ".join(words), is_spare=True, foreign_exporter="Nordal")
+    lines = [line(detailed_description="WA10X or WB20 like WA10X", usd_unit_price=900)] * 3
+    lines += [line(detailed_description="SPARE for WA10X", usd_unit_price=100)] * 4
+    drafts = draft_catalog_rules(spark, data(declarations=lines, reviewed_lines=[spare] * 3))
+    shown = ["model_family", "model_details", "unmatched_lines", "median_price", "min_unit_price"]
+    assert sorted(drafts.select(shown).collect()) == [
+        ("WA10", "X", 7, 900, 900),
+        ("WB20", None, 3, 900, 900),
+    ]
+    assert drafts.first().spares_pattern == rf"\b({'|'.join(words)})\b"
