@@ -16,9 +16,10 @@ from coldledger.runtime import build_session
 from coldledger.sinks.history import HistoryStore
 from coldledger.sinks.outputs import Outputs
 from coldledger.sinks.versions import VersionedFolder
+from coldledger.sources.deliveries import DeliveryFolder
 from coldledger.sources.rule_files import RuleFiles
 from coldledger.streaming import jobs
-from coldledger.streaming.runner import declaration_stream, workbook_stream
+from coldledger.streaming.runner import declaration_stream
 
 STREAMS = {
     "workbooks": jobs.WorkbookStaging,
@@ -34,7 +35,7 @@ _LINE_SOURCES = ("workbooks", "declarations", "staging")
 _LOCATIONS = {
     "workbooks": "folder that holds the year folders of delivered workbooks",
     "declarations": "Parquet table of declaration lines",
-    "staging": "staging table that the workbook stream keeps",
+    "staging": "table of the workbooks read so far (default: in the output folder)",
     "earlier_history": "history as .csv or Parquet, taken over if none is stored yet",
     "rates": "exchange rates, as the .csv download or Parquet",
     "catalog": "model catalog, as .xlsx, .csv or Parquet",
@@ -83,6 +84,18 @@ def restate(spark: SparkSession, args: argparse.Namespace) -> None:
         outputs.write_csv("restated", maintenance.restate(_stored_history(spark, args), rates))
 
 
+def purge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Delete from the history the rows that changed spares rules now mark as spares."""
+    rules = Rulebook(spark, _rule_files(args))
+    maintenance.purge_spares(_stored_history(spark, args), rules, args.output)
+
+
+def takeover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make an inherited history file the stored history, rescuing dates that carry a time."""
+    with Outputs(spark, args.output) as outputs:
+        outputs.write_csv("account", maintenance.take_over(args.file, args.history, outputs))
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the files that arrive in a folder."""
     kind, needs = STREAMS[args.job], []
@@ -96,7 +109,8 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
         needs.append(_stored_history(spark, args).read())
     trigger = {"processingTime": args.every} if args.every else {}
     if kind is jobs.WorkbookStaging:
-        source = workbook_stream(spark, args.inbox, args.years)
+        needs.append(DeliveryFolder(spark, args.inbox, args.years))
+        source = needs[0].stream()
     else:
         source = declaration_stream(spark, args.inbox)
     kind(spark, args.output, *needs, **trigger).run(source)
@@ -153,6 +167,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(relabel, "catalog", "history", "output")
     command(restate, "rates", "history", "output")
+    optional(command(purge, "catalog", "history", "output"), "maker_rules")
+    command(takeover, "history", "output").add_argument("file", help="as .csv or Parquet")
 
     sub = command(stream, "inbox", "output")
     sub.add_argument("job", choices=STREAMS)

@@ -18,6 +18,11 @@ def iso_date(text: Column | str) -> Column:
     return F.regexp_extract(text, r"\A(?!0000)\d{4}-\d{2}-\d{2}\z", 0).try_cast("date")
 
 
+def iso_day(text: Column | str) -> Column:
+    """Like :func:`iso_date`, but the day may be followed by a time, which is dropped."""
+    return iso_date(F.regexp_replace(text, r"[ T]([01]\d|2[0-3])(:[0-5]\d){2}(\.\d+)?\z", ""))
+
+
 def year_and_month(day: Column | str = "decl_date") -> list[Column]:
     """The columns ``decl_year`` and ``decl_month`` of a day."""
     return [F.year(day).alias("decl_year"), F.month(day).alias("decl_month")]

@@ -1,70 +1,154 @@
 """Regular expressions that analysts wrote, searched in the JVM.
 
-Patterns are written in Python's syntax. They are checked before any line is read, because Spark
-fails a whole job on one that does not compile.
+Patterns have Python's syntax and meaning. Python reads each catalog pattern once, and what it
+understood is spelt out again for Java, so the differences between the two dialects play no part.
 """
 
 import re
 import warnings
 from collections.abc import Sequence
+from re import _parser
 
-from pyspark.errors import IllegalArgumentException
-from pyspark.sql import Column, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from coldledger.functions.text import contains_any
+from coldledger.runtime import ship_with_tasks
 
-# Unicode character classes, and only a line feed ends a line, as in Python.
-_FLAGS = "(?dU)"
-
-# Python's named groups, their back references and open repeat counts, with Java's spelling.
-_DIALECT = (
-    (r"\(\?P<", "(?<"),
-    (r"\(\?P=(\w+)\)", r"\\k<$1>"),
-    (r"(?<!\\)\{,(\d+)\}", "{0,$1}"),
-)
+# The members of Python's character categories, without and with its ASCII flag.
+_CATEGORIES = {
+    "DIGIT": (r"\p{Nd}", "0-9"),
+    "SPACE": (r"\t-\r\x1c-\x1f\x85\p{Z}", r"\t-\r "),
+    "WORD": (r"\p{L}\p{N}_", "A-Za-z0-9_"),
+}
+_REPEATS = {"MAX_REPEAT": "", "MIN_REPEAT": "?", "POSSESSIVE_REPEAT": "+"}
+_LARGEST_COUNT = 2**31 - 1
 
 # Up to four alternative words. Longer lists would bloat the generated code.
 _PLAIN_WORDS = re.compile(r"[\w \-]+(\|[\w \-]+){0,3}")
 
 
-def is_valid(spark: SparkSession, pattern: str) -> bool:
-    """Whether the pattern is a regular expression that Spark can search for."""
+def to_java(pattern: str) -> str | None:
+    """A Java pattern that finds the same texts, or None if the pattern is invalid.
+
+    Java has no form for a back reference or a repeated capturing group inside a look-behind, so
+    these count as invalid too.
+    """
     try:
         with warnings.catch_warnings(action="ignore"):
-            re.compile(pattern)
-        getattr(spark._jvm, "java.util.regex.Pattern").compile(_java_literal(pattern))
-    except (re.error, OverflowError, IllegalArgumentException):
-        return False
-    return True
+            return _spell(_parser.parse(pattern), re.compile(pattern).flags)
+    except (re.error, OverflowError, RecursionError, ValueError):
+        return None
+
+
+def translated(pattern: Column | str) -> Column:
+    """:func:`to_java` for the column of a rule table."""
+    ship_with_tasks()
+
+    @F.arrow_udf("string")
+    def translate(patterns: pa.Array) -> pa.Array:
+        return pa.array([text and to_java(text) for text in patterns.to_pylist()], pa.string())
+
+    return translate(pattern)
 
 
-def search(text: Column, pattern: Column, precompiled: Sequence[str] = ()) -> Column:
-    """Whether a valid pattern, taken from a column, matches anywhere in the text.
+def search(text: Column, java_pattern: Column, precompiled: Sequence[str] = ()) -> Column:
+    """Whether a :func:`translated` pattern, taken from a column, matches anywhere in the text.
 
-    Spark compiles a pattern from a column again for every row. Those listed in ``precompiled``
-    become literals instead, which are compiled once per task; the result is the same.
+    Spark compiles a pattern from a column again for every row. The valid Python patterns listed in
+    ``precompiled`` become literals instead, which are compiled once per task, to the same result.
     """
     chain = F.when(F.lit(False), False)
     for known in precompiled:
-        chain = chain.when(pattern == known, _search_literal(text, known))
-    for python, java in _DIALECT:
-        pattern = F.regexp_replace(pattern, python, java)
-    return chain.otherwise(F.regexp_like(text, F.concat(F.lit(_FLAGS), pattern)))
+        chain = chain.when(java_pattern == to_java(known), _search_literal(text, known))
+    return chain.otherwise(F.regexp_like(text, java_pattern))
 
 
 def _search_literal(text: Column, pattern: str) -> Column:
     """Most patterns are lists of words, which a substring search finds several times faster."""
     if _PLAIN_WORDS.fullmatch(pattern):
         return contains_any(text, pattern.split("|"))
-    matches = text.rlike(_java_literal(pattern))
+    matches = text.rlike(to_java(pattern))
     words = pattern.replace(r"\b", "")
     if _PLAIN_WORDS.fullmatch(words):
         return contains_any(text, words.split("|")) & matches
     return matches
 
 
-def _java_literal(pattern: str) -> str:
-    for python, java in _DIALECT:
-        pattern = re.sub(python, java.replace("$1", r"\1"), pattern)
-    return _FLAGS + pattern
+def _spell(parts: Sequence[tuple], flags: int, behind: bool = False) -> str:
+    return "".join(_spell_part(kind.name, value, flags, behind) for kind, value in parts)
+
+
+def _spell_part(kind: str, value, flags: int, behind: bool) -> str:
+    def spell(parts: Sequence[tuple] | None) -> str:
+        return _spell(parts or (), flags, behind)
+
+    match kind, value:
+        case "LITERAL", code:
+            return _cased(_character(code), flags)
+        case "NOT_LITERAL", code:
+            return _cased(f"[^{_character(code)}]", flags)
+        case "IN", members:
+            return _cased(f"[{''.join(_member(k.name, v, flags) for k, v in members)}]", flags)
+        case "ANY", _:
+            return "(?s:.)" if flags & re.DOTALL else r"[^\n]"
+        case "AT", place:
+            return _anchor(place.name, flags)
+        case "BRANCH", (_, choices):
+            return f"(?:{'|'.join(map(spell, choices))})"
+        case "SUBPATTERN", (number, added, removed, parts):
+            removed |= re.ASCII if added & re.UNICODE else 0
+            inner = _spell(parts, (flags | added) & ~int(removed), behind)
+            # An empty group follows each group, so that a condition can ask whether it has matched.
+            return f"({inner})()" if number else f"(?:{inner})"
+        case "ATOMIC_GROUP", parts:
+            return f"(?>{spell(parts)})"
+        case _, (least, most, parts) if kind in _REPEATS:
+            if behind and least != 1 and "()" in spell(parts):
+                raise ValueError(kind)
+            if behind:
+                return spell(parts) * least
+            counts = f"{min(least, _LARGEST_COUNT)},{most if most < _LARGEST_COUNT else ''}"
+            return f"(?:{spell(parts)}){{{counts}}}{_REPEATS[kind]}"
+        case "ASSERT" | "ASSERT_NOT", (direction, parts):
+            opening = ("<" if direction < 0 else "") + ("=" if kind == "ASSERT" else "!")
+            return f"(?{opening}{_spell(parts, flags, direction < 0)})"
+        case "FAILURE", _:
+            return "(?!)"
+        case "GROUPREF", number if not behind:
+            return _cased(rf"(?:\{2 * number - 1})", flags)
+        case "GROUPREF_EXISTS", (number, then, otherwise):
+            return rf"(?:(?=\{2 * number}){spell(then)}|(?!\{2 * number}){spell(otherwise)})"
+    raise ValueError(kind)
+
+
+def _member(kind: str, value, flags: int) -> str:
+    if kind == "NEGATE":
+        return "^"
+    if kind == "CATEGORY":
+        members = _CATEGORIES[value.name.rpartition("_")[2]][bool(flags & re.ASCII)]
+        return f"[^{members}]" if "_NOT_" in value.name else members
+    return "-".join(map(_character, value)) if kind == "RANGE" else _character(value)
+
+
+def _anchor(place: str, flags: int) -> str:
+    word = f"[{_CATEGORIES['WORD'][bool(flags & re.ASCII)]}]"
+    return {
+        "AT_BEGINNING": r"(?<![^\n])" if flags & re.MULTILINE else r"\A",
+        "AT_END": r"(?![^\n])" if flags & re.MULTILINE else r"(?=\n?\z)",
+        "AT_BEGINNING_STRING": r"\A",
+        "AT_END_STRING": r"\z",
+        "AT_BOUNDARY": f"(?:(?<!{word})(?={word})|(?<={word})(?!{word}))",
+        "AT_NON_BOUNDARY": rf"(?:(?<={word})(?={word})|(?<!{word})(?!{word})(?!\A\z))",
+    }[place]
+
+
+def _character(code: int) -> str:
+    return chr(code) if code < 128 and chr(code).isalnum() else rf"\x{{{code:x}}}"
+
+
+def _cased(atom: str, flags: int) -> str:
+    if not flags & re.IGNORECASE:
+        return atom
+    return f"(?i:{atom})" if flags & re.ASCII else f"(?iu:{atom})"

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldledger.functions.numbers import total
+from coldledger.functions.text import or_empty
 from coldledger.operators.incremental import DateWindow, latest_date
+from coldledger.runtime import broadcast_if_small, stage
 
 MODEL = ["competitor", "models"]
 MEASURES = ("quantity", "total_dollar_amount")
@@ -26,13 +28,17 @@ def daily_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def baseline_rows(rows: DataFrame, last_day: date | None) -> DataFrame:
+    """The rows of the months up to ``last_day`` with which a batch is compared."""
+    return rows.where(DateWindow.trailing(last_day, BASELINE_MONTHS).holds("decl_date"))
+
+
 def baseline_stats(rows: DataFrame, last_day: date | None) -> DataFrame:
     """Mean and sample deviation of each model's daily totals in the months up to ``last_day``."""
-    recent = rows.where(DateWindow.trailing(last_day, BASELINE_MONTHS).holds("decl_date"))
     stats = []
     for name in MEASURES:
         stats += [F.avg(name).alias(f"{name}_mean_old"), F.stddev(name).alias(f"{name}_std_old")]
-    return daily_totals(recent).groupBy(*MODEL).agg(*stats)
+    return daily_totals(baseline_rows(rows, last_day)).groupBy(*MODEL).agg(*stats)
 
 
 def batch_means(batch: DataFrame) -> DataFrame:
@@ -66,3 +72,36 @@ def drift_outliers(batch: DataFrame, history: DataFrame, mark: date | None) -> D
     """The rows of :func:`compare_periods` that drift in quantity or in dollars."""
     in_quantity, in_dollars = map(measure_drifts, MEASURES)
     return compare_periods(batch, history, mark).where(in_quantity | in_dollars)
+
+
+def drift_by_importer(batch: DataFrame, history: DataFrame, mark: date | None) -> DataFrame:
+    """Each importer's part in the old and the new daily means of the flagged models.
+
+    Both sides are first summed per model, importer and day, and everything else is taken from that.
+    """
+    importer = F.upper(F.trim(or_empty("indian_importer"))).alias("importer")
+    sums = [total(name).alias(name) for name in MEASURES]
+
+    def by_day(lines: DataFrame) -> DataFrame:
+        return stage(lines.groupBy(*MODEL, importer, "decl_date").agg(*sums))
+
+    new = by_day(batch)
+    old = by_day(baseline_rows(history, mark)) if mark else baseline_rows(new, latest_date(new))
+    flagged = broadcast_if_small(drift_outliers(new, old, mark).select(*MODEL))
+
+    def parts(side: DataFrame, suffix: str) -> DataFrame:
+        side = side.join(flagged, MODEL)
+        days = side.groupBy(*MODEL).agg(F.count_distinct("decl_date").alias("days"))
+        bought = side.groupBy(*MODEL, "importer").agg(*sums).join(broadcast_if_small(days), MODEL)
+        return bought.selectExpr(
+            *MODEL,
+            "importer",
+            f"quantity / days AS daily_quantity_{suffix}",
+            f"total_dollar_amount / days AS daily_dollars_{suffix}",
+        )
+
+    status = """CASE WHEN daily_dollars_new IS NULL THEN 'gone'
+                     WHEN daily_dollars_old IS NULL THEN 'new' ELSE 'both' END AS buyer_status"""
+    means = [f"daily_{measure}_{side}" for measure in ("quantity", "dollars") for side in ("old", "new")]
+    both = parts(old, "old").join(parts(new, "new"), [*MODEL, "importer"], "full")
+    return both.selectExpr(*MODEL, "importer", status, *means).fillna(0.0, means)

@@ -1,5 +1,6 @@
 """Telling new rows from old ones, and uniting them."""
 
+import json
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple, Self
@@ -10,10 +11,14 @@ from pyspark.sql import functions as F
 from coldledger import schemas
 from coldledger.functions.dates import iso_date, months_before, trade_date
 from coldledger.operators.screening import without_car_makers
+from coldledger.runtime import checkpoint
 
 # Files disagree on whether these are null or '' when missing, which would hide repeated rows.
 EMPTY_WHEN_MISSING = ["detailed_description", "origin_country"]
 
+# A month beyond this many rows is merged and written by several tasks.
+ROWS_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class DateWindow:
@@ -83,9 +88,42 @@ def as_history(enriched: DataFrame) -> DataFrame:
     return with_month(enriched).fillna("", EMPTY_WHEN_MISSING).selectExpr(*schemas.HISTORY)
 
 
-def merge_rows(old: DataFrame, batch: DataFrame) -> DataFrame:
-    """Each distinct row of the two once. Rows have no key, so identical shipments collapse too."""
-    return as_history(old).union(as_history(batch)).distinct()
+def merge_rows(
+    old: DataFrame, batch: DataFrame, rows_per_task: int = ROWS_PER_TASK
+) -> tuple[DataFrame, DataFrame]:
+    """Each distinct row of the two once, and each month's ``old_rows`` and ``batch_rows``.
+
+    Rows have no key, so identical shipments collapse too. One shuffle, by month and a hash of the
+    row, both brings copies together and deals the rows out for writing. The count that sizes it also
+    spots rows with more copies than a task should get, and only those are combined beforehand.
+    """
+    digest = F.xxhash64(*schemas.HISTORY)
+    old, batch = as_history(old), as_history(batch)
+    sizes = checkpoint(
+        old.withColumn("is_old", F.lit(True))
+        .union(batch.withColumn("is_old", F.lit(False)))
+        .withColumn("digest", digest)
+        .groupBy(*schemas.MONTH)
+        .agg(
+            F.expr("count_if(is_old) AS old_rows"),
+            F.expr("count_if(NOT is_old) AS batch_rows"),
+            F.expr(f"filter(approx_top_k(digest, 100, 1000), d -> d.count > {rows_per_task}) hot"),
+        )
+    )
+    months = sizes.selectExpr("decl_year * 100 + decl_month", "old_rows + batch_rows", "hot.item")
+    tasks, hot = {}, []
+    for month, size, digests in months.collect():
+        tasks[month] = size // rows_per_task + 1
+        hot += digests
+
+    rows = old.union(batch)
+    if hot:
+        rows = rows.where(~digest.isin(hot)).union(rows.where(digest.isin(hot)).distinct())
+    by_month = F.from_json(F.lit(json.dumps(tasks)), "map<string, bigint>")
+    bucket = F.pmod(digest, by_month[F.expr("string(decl_year * 100 + decl_month)")])
+    partitions = sum(tasks.values()) - len(tasks) + rows.sparkSession.sparkContext.defaultParallelism
+    dealt = rows.withColumn("bucket", bucket).repartition(partitions, *schemas.MONTH, "bucket")
+    return dealt.distinct().drop("bucket"), sizes.drop("hot")
 
 
 def absent_rows(batch: DataFrame, old: DataFrame) -> DataFrame:

@@ -44,6 +44,17 @@ def prepare_texts(lines: DataFrame, replacements: DataFrame) -> DataFrame:
     )
 
 
+def restore_rewritten_text(history: DataFrame, replacements: DataFrame) -> DataFrame:
+    """Add the ``rewritten_text`` of stored rows, by undoing the underscores in their description."""
+    undoing = F.transform(
+        F.reverse("underscores"),
+        lambda step: F.struct(step.new_text.alias("find_text"), step.find_text.alias("new_text")),
+    )
+    restored = replace_in_order(or_empty("detailed_description"), undoing)
+    joined = history.join(replacements, "competitor", "left")
+    return joined.select(*history.columns, restored.alias("rewritten_text"))
+
+
 def void_distrusted_types(lines: DataFrame, maker_rules: DataFrame) -> DataFrame:
     """Set ``comp_types`` to unknown where the competitor is known not to make that type."""
     distrusted = (

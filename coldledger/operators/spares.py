@@ -6,13 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldledger.functions import patterns
-from coldledger.runtime import broadcast_if_small
+from coldledger.runtime import broadcast_if_small, together
 
 log = logging.getLogger(__name__)
 
-# Patterns are checked one by one before a job starts. A hand-kept catalog has a few dozen.
-MAX_PATTERNS = 100_000
-
 # This many distinct patterns are compiled once per task; any others once per row.
 MAX_PRECOMPILED_PATTERNS = 50
 
@@ -30,14 +27,9 @@ def spares_rules(catalog: DataFrame) -> DataFrame:
     )
 
 
-def check_patterns(catalog: DataFrame) -> tuple[list[str], list[str]]:
-    """The catalog's distinct spares patterns, as a list of the valid and one of the invalid."""
-    distinct = catalog.select("spares_pattern").where("spares_pattern != ''").distinct()
-    listed = {pattern for (pattern,) in distinct.limit(MAX_PATTERNS + 1).collect()}
-    if len(listed) > MAX_PATTERNS:
-        raise ValueError(f"The catalog has more than {MAX_PATTERNS} different spares patterns.")
-    valid = {pattern for pattern in listed if patterns.is_valid(catalog.sparkSession, pattern)}
-    return sorted(valid), sorted(listed - valid)
+def checked_rules(catalog: DataFrame) -> DataFrame:
+    """The :func:`spares_rules` with ``java_pattern``, which is null if the pattern is invalid."""
+    return spares_rules(catalog).withColumn("java_pattern", patterns.translated("pattern"))
 
 
 class SparesRules:
@@ -48,20 +40,25 @@ class SparesRules:
     """
 
     def __init__(self, catalog: DataFrame):
-        valid, invalid = check_patterns(catalog)
-        if invalid:
-            log.warning("Ignoring the invalid spares patterns %s", invalid)
-        self._precompiled = valid[:MAX_PRECOMPILED_PATTERNS]
-        rules = spares_rules(catalog)
-        is_invalid = F.col("pattern").isin(invalid)
-        self.invalid = rules.where(is_invalid).select("rule_id", "company", "spares_pattern")
-        in_force = (F.col("spares_kind") != "none") & ~is_invalid
-        listed = F.collect_list(F.when(in_force, F.struct("pattern", "minimum", "rule_id")))
-        self._by_company = broadcast_if_small(
-            rules.groupBy(F.col("company").alias("competitor")).agg(
-                F.sort_array(listed).alias("spares_rules")
-            )
+        rules = checked_rules(catalog)
+        self.invalid = rules.where("java_pattern IS NULL").select(
+            "rule_id", "company", "spares_pattern"
+        )
+        in_force = F.expr("spares_kind != 'none' AND java_pattern IS NOT NULL")
+        rule = F.struct("spares_kind", "java_pattern", "minimum", "rule_id")
+        by_company = rules.groupBy(F.col("company").alias("competitor")).agg(
+            F.sort_array(F.collect_list(F.when(in_force, rule))).alias("spares_rules")
         )
+        distinct = catalog.select("spares_pattern").where("spares_pattern != ''").distinct()
+        self._by_company, some = together(
+            catalog.sparkSession,
+            lambda: broadcast_if_small(by_company),
+            lambda: distinct.take(MAX_PRECOMPILED_PATTERNS),
+        )
+        invalid = {pattern for (pattern,) in some if patterns.to_java(pattern) is None}
+        if invalid:
+            log.warning("Ignoring invalid spares patterns, such as %s", sorted(invalid))
+        self._precompiled = sorted({pattern for (pattern,) in some} - invalid)
 
     def exclude(self, lines: DataFrame) -> DataFrame:
         """The lines of catalog companies that no rule hits.
@@ -86,8 +83,8 @@ class SparesRules:
         )
 
     def _hits(self, rule: Column) -> Column:
-        price, pattern, minimum = F.col("euros_unit_price"), rule.pattern, rule.minimum
+        price, minimum = F.col("euros_unit_price"), rule.minimum
         cheap_enough = (minimum == 0) | F.coalesce(price < minimum, F.lit(False))
-        matches = patterns.search(F.col("rewritten_text"), pattern, self._precompiled)
+        matches = patterns.search(F.col("rewritten_text"), rule.java_pattern, self._precompiled)
         by_price_alone = F.coalesce(price <= minimum, F.lit(True))
-        return F.when(pattern == "", by_price_alone).otherwise(cheap_enough & matches)
+        return F.when(rule.spares_kind == "price", by_price_alone).otherwise(cheap_enough & matches)

@@ -1,7 +1,5 @@
 """Getting delivered workbooks and hand-kept rule files into tables."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,52 +7,16 @@ from coldledger import presets, schemas
 from coldledger.functions.labels import model_label
 from coldledger.operators.matching import rule_priority
 from coldledger.operators.rates import daily_rates
-from coldledger.operators.spares import check_patterns, spares_rules
+from coldledger.operators.spares import checked_rules
 from coldledger.runtime import broadcast_if_small, scratch_folder
 from coldledger.sinks.outputs import Outputs
+from coldledger.sinks.staging import Staging
 from coldledger.sinks.workbooks import restore_files, with_stored_path
 from coldledger.sources import deliveries
 from coldledger.sources.csv_files import read_rates_csv, write_rates_csv
 from coldledger.sources.rule_files import read_catalog, read_supplier_sheet
 from coldledger.sources.sheets import decode_sheets
-from coldledger.sources.tables import read_parquet, read_table, spread, table_path
-
-# The staging table. Its two partitions hold the loaded lines and the quarantine.
-STAGING = {
-    "file_path": "string",
-    "sheet_row": "int",
-    **schemas.TRADE,
-    "reason": "string",
-    "outcome": "string",
-}
-
-
-def staging_rows(files: DataFrame) -> DataFrame:
-    """What delivered files add to the staging table, so that one decoding serves both parts."""
-    return (
-        deliveries.parse_deliveries(files)
-        .where("sheet_row IS NOT NULL OR reason IS NOT NULL")
-        .withColumn("outcome", F.expr("IF(reason IS NULL, 'loaded', 'quarantined')"))
-        .selectExpr(*STAGING)
-    )
-
-
-def staged_lines(spark: SparkSession, staging_dir: str) -> DataFrame:
-    """The loaded lines of a staging table, with their ``file_path`` and ``sheet_row``."""
-    staged = read_parquet(spark, staging_dir, STAGING)
-    return staged.where("outcome = 'loaded'").drop("reason", "outcome")
-
-
-def stage_workbooks(
-    spark: SparkSession,
-    root: str,
-    staging_dir: str,
-    years: Sequence[int] = presets.DELIVERY_YEARS,
-) -> DataFrame:
-    """Decode the year folders under ``root`` into a new staging table, and return its lines."""
-    rows = staging_rows(deliveries.delivered_files(spark, root, years))
-    rows.write.partitionBy("outcome").parquet(staging_dir)
-    return staged_lines(spark, staging_dir)
+from coldledger.sources.tables import read_table, spread, table_path
 
 
 class WorkbookArchive:
@@ -63,6 +25,9 @@ class WorkbookArchive:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.files = with_stored_path(spread(read_table(spark, data_dir, "workbooks")))
         self.root = scratch_folder(spark, "deliveries")
+        substitutes = self.files.select("stored_path", "file_path").where("stored_path != file_path")
+        if not substitutes.isEmpty():
+            substitutes.write.parquet(f"{self.root}/{deliveries.SUBSTITUTES}")
 
     def restore(self, selection: Column | None = None) -> str:
         """Lay out all files, or the selected ones, under their paths; return the root."""
@@ -71,8 +36,8 @@ class WorkbookArchive:
 
     def with_ids(self, rows: DataFrame) -> DataFrame:
         """Add the ``workbook_id`` to rows that were read from the restored files."""
-        ids = self.files.selectExpr("stored_path AS file_path", "workbook_id")
-        return rows.join(broadcast_if_small(ids), "file_path")
+        ids = self.files.select("stored_path", "workbook_id")
+        return rows.join(broadcast_if_small(ids), "stored_path")
 
 
 def ingest_workbooks(
@@ -81,8 +46,9 @@ def ingest_workbooks(
     """The lines of all delivered workbooks under one English schema."""
     archive = WorkbookArchive(spark, data_dir)
     with Outputs.of(spark, "ingest", output_dir) as outputs:
-        lines = stage_workbooks(spark, archive.restore(), outputs.new("staging"))
-    return archive.with_ids(lines).selectExpr("workbook_id", "sheet_row", *schemas.TRADE)
+        staging = Staging(spark, outputs.new("staging"))
+        staging.add_new_files(deliveries.DeliveryFolder(spark, archive.restore()))
+    return archive.with_ids(staging.lines()).selectExpr("workbook_id", "sheet_row", *schemas.TRADE)
 
 
 def audit_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,12 +112,11 @@ def translate_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_catalog(catalog: DataFrame, aliases: DataFrame) -> DataFrame:
     """Each catalog row's label, its place in its company's order, and what is wrong with it."""
-    _, invalid = check_patterns(catalog)
     label = F.col("model_label")
     by_priority = Window.partitionBy("company").orderBy(label.isNull(), *rule_priority())
     first_of_label = F.min("rule_id").over(Window.partitionBy("company", label))
     problem = (
-        F.when(F.col("pattern").isin(invalid), "bad_pattern")
+        F.when(F.isnull("java_pattern"), "bad_pattern")
         .when(F.isnull("is_competitor"), "unknown_company")
         .when(label.isNull(), "no_family")
         .when(F.upper(label) != label, "lower_case")
@@ -160,7 +125,7 @@ def validate_catalog(catalog: DataFrame, aliases: DataFrame) -> DataFrame:
     is_tried = label.isNotNull() & F.isnotnull("company")
     competitors = aliases.selectExpr("competitor AS company", "true AS is_competitor").distinct()
     return (
-        spares_rules(catalog)
+        checked_rules(catalog)
         .withColumn("model_label", model_label(F.col("model_family"), F.col("model_details")))
         .join(competitors, "company", "left")
         .withColumn("try_order", F.when(is_tried, F.row_number().over(by_priority)))

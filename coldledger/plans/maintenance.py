@@ -1,25 +1,27 @@
 """Work on a history that already exists: moving it, exporting it, and correcting it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldledger import presets, schemas
-from coldledger.functions.dates import iso_date
-from coldledger.functions.numbers import total
+from coldledger.functions.dates import iso_date, iso_day
+from coldledger.functions.numbers import total, total_if
 from coldledger.functions.text import or_empty
 from coldledger.operators.incremental import EMPTY_WHEN_MISSING, with_month
+from coldledger.operators.maker_rules import restore_rewritten_text
 from coldledger.operators.matching import LongestFamilyMatcher
 from coldledger.operators.rates import euro_amounts, with_rate
 from coldledger.plans.data_folder import read_dated_history
 from coldledger.plans.rulebook import Rulebook
-from coldledger.runtime import checkpoint, scratch_folder, together
+from coldledger.plans.update import read_flat_history
+from coldledger.runtime import checkpoint, scratch_folder, stage, together
 from coldledger.sinks.history import HistoryStore
 from coldledger.sinks.outputs import Outputs
 from coldledger.sinks.snapshots import SnapshotTable
 from coldledger.sinks.workbooks import write_monthly_workbooks
 from coldledger.sources.csv_files import read_history_csv
 from coldledger.sources.sheets import read_sheet_table
-from coldledger.sources.tables import read_table, spread
+from coldledger.sources.tables import read_table, spread, table_path
 
 
 def import_history_csv(path: str, store: HistoryStore) -> int:
@@ -36,6 +38,85 @@ def import_history_csv(path: str, store: HistoryStore) -> int:
     return dropped
 
 
+def take_over(path: str, history_dir: str, outputs: Outputs) -> DataFrame:
+    """Make an inherited history file the stored history, and account for each of its rows.
+
+    Dates that carry a time are rescued, and rows without a day are quarantined as they are. Returns
+    rows and euros per month and outcome: 'stored', 'repeat', 'no_date' or 'bad_date'.
+    """
+    spark = outputs.spark
+    flat = read_flat_history(spark, path).withColumn("day", iso_day("decl_date"))
+    flat = stage(flat) if path.endswith(".csv") else flat
+    reason = F.expr("if(trim(coalesce(decl_date, '')) = '', 'no_date', 'bad_date')")
+    undated = flat.where("day IS NULL").drop("day").withColumn("reason", reason)
+    dated = with_month(flat.where("day IS NOT NULL").withColumn("decl_date", F.col("day")))
+
+    def sums(rows: DataFrame, day: str, outcome: Column, *more: Column) -> DataFrame:
+        month = or_empty(F.date_format(day, "yyyy-MM")).alias("history_month")
+        return rows.groupBy(month, outcome.alias("outcome")).agg(
+            F.count("*").alias("rows"), total("total_euro_amount").alias("euros"), *more
+        )
+
+    store = HistoryStore(spark, history_dir, dated)
+    if store.version and store.notes.get("taken_from") != path:
+        raise FileExistsError(f"{history_dir} holds a history that has gone its own way")
+    timed = F.expr("count_if(day IS NOT NULL AND length(decl_date) > 10) AS timed")
+    outcome = F.when(F.isnull("day"), reason).otherwise("repeat")
+    (merged, _), read, _ = together(
+        spark,
+        lambda: store.prepare_merge(store.scan({})),
+        lambda: checkpoint(sums(flat, "day", outcome, timed)),
+        lambda: outputs.write_table("history_quarantine", undated),
+    )
+
+    # Every dated row counts as a repeat, less the one of each set that was stored.
+    stored = sums(store.scan(merged), "decl_date", F.lit("stored"), F.lit(0).alias("timed"))
+    deducted = stored.selectExpr("history_month", "'repeat'", "-rows", "-euros", "timed")
+    account = checkpoint(
+        read.union(stored)
+        .union(deducted)
+        .groupBy("history_month", "outcome")
+        .agg(*(F.sum(name).alias(name) for name in ("rows", "euros", "timed")))
+    )
+    figures = account.agg(
+        total("rows").alias("read_rows"),
+        total_if(F.expr("outcome = 'stored'"), "rows").alias("stored_rows"),
+        total_if(F.expr("outcome = 'repeat'"), "rows").alias("repeated_rows"),
+        total_if(F.expr("history_month = ''"), "rows").alias("quarantined_rows"),
+        total("timed").alias("timed_dates"),
+    )
+    outputs.report(**figures.first().asDict())
+    store.commit_merge(merged, taken_from=path)
+    return account.where("rows > 0").selectExpr(
+        "history_month", "outcome", "rows AS row_count", "euros AS total_euro_amount"
+    )
+
+
+def purge_spares(store: HistoryStore, rules: Rulebook, output_dir: str) -> DataFrame:
+    """Delete the stored rows that the spares rules hit, and return what went per month and rule.
+
+    The side table of deleted rows is committed first, so that no row can go without a trace. It is
+    replaced only by a run that deletes something. Only months with hits are rewritten.
+    """
+
+    def judged(rows: DataFrame) -> DataFrame:
+        marked = rules.spares.mark(restore_rewritten_text(rows, rules.replacements))
+        first_hit = F.explode(F.array(F.array_min("hit_by"))).alias("rule_id")
+        return marked.select(*schemas.HISTORY, first_hit)
+
+    deleted = stage(judged(store.read()).where("rule_id IS NOT NULL"))
+    months = store.partitions_of(deleted)
+    with Outputs(store.spark, output_dir) as outputs:
+        outputs.write_csv("invalid_patterns", rules.spares.invalid)
+        outputs.report(deleted_rows=deleted.count())
+        if months or "deleted" not in outputs.entries:
+            outputs.write_table("deleted", deleted)
+    store.replace(judged(store.read(months)).where("rule_id IS NULL"), months)
+    return deleted.groupBy(*schemas.MONTH, "rule_id").agg(
+        F.count("*").alias("deleted_rows"), total("total_euro_amount").alias("deleted_euros")
+    )
+
+
 def relabel(table: SnapshotTable, matcher: LongestFamilyMatcher) -> DataFrame:
     """Match a stored history against the catalog again, and return what moved from where to where.
 
@@ -110,6 +191,15 @@ def migrate_history_csv(
     return store.read()
 
 
+def take_over_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, source: str | None = None
+) -> DataFrame:
+    """Take over an inherited history before the first run. ``source`` may name a CSV file."""
+    root = output_dir or scratch_folder(spark, "takeover")
+    with Outputs(spark, f"{root}/output") as outputs:
+        return take_over(source or table_path(data_dir, "import_history"), f"{root}/history", outputs)
+
+
 def write_monthly_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -145,3 +235,14 @@ def restate_history_euros(
     rules = Rulebook.in_folder(spark, data_dir)
     rates, _ = together(spark, lambda: rules.rates, store.take_over_opening)
     return restate(store, rates)
+
+
+def purge_history_spares(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Apply the current spares rules to a stored copy of the history."""
+    root = output_dir or scratch_folder(spark, "purge")
+    store = HistoryStore(spark, f"{root}/history", read_dated_history(spark, data_dir))
+    rules = Rulebook.in_folder(spark, data_dir)
+    together(spark, lambda: rules.preload("spares", "replacements"), store.take_over_opening)
+    return purge_spares(store, rules, f"{root}/output")

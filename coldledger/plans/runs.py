@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from coldledger import schemas
 from coldledger.functions.dates import trade_date
 from coldledger.functions.numbers import total
-from coldledger.operators.drift import compare_periods, drift_outliers
-from coldledger.operators.incremental import Loaded, latest_date, load_batch
+from coldledger.operators.drift import compare_periods, drift_by_importer, drift_outliers
+from coldledger.operators.incremental import DateWindow, Loaded, latest_date, load_batch
 from coldledger.operators.screening import screen
 from coldledger.plans.enrichment import STANDARD, enrich
 from coldledger.plans.ingest import WorkbookArchive
 from coldledger.plans.rulebook import Rulebook
-from coldledger.plans.update import HistoryJob, Inputs, rebuild_by_tokens
+from coldledger.plans.update import HistoryJob, Inputs, rebuild_by_tokens, stage_workbooks
 from coldledger.runtime import checkpoint, scratch_folder, together
 from coldledger.sinks.history import HistoryStore
 from coldledger.sinks.outputs import Outputs
@@ -50,6 +50,38 @@ def bootstrap_import_history(
     return _job(spark, inputs, output_dir).update().history
 
 
+def catch_up_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Work through the workbooks with one main run per year of delivery, and return the runs' log.
+
+    Started again on the same folder, it goes on with the first year that the log lacks.
+    """
+    archive = WorkbookArchive(spark, data_dir)
+    job = _job(spark, Inputs(RuleFiles.in_folder(data_dir), workbooks=archive.root), output_dir)
+    job.finish_stopped_run()
+    figures = ("run_year int", "new_files bigint", "new_lines bigint")
+    logged = dict(job.run_log(*figures).select("run_year", "new_lines").collect())
+
+    year = F.year("delivered_at")
+    for run_year, new_files in sorted(archive.files.groupBy(year).count().collect()):
+        if run_year not in logged:
+            archive.restore(year == run_year)
+            staged = stage_workbooks(spark, job.inputs, job.output_dir).lines().count()
+            logged[run_year] = staged - sum(logged.values())
+            job.update(run_year=run_year, new_files=new_files, new_lines=logged[run_year])
+    return job.run_log(*figures).selectExpr(
+        "run_year",
+        "new_files",
+        "new_lines",
+        "mark AS mark_before",
+        "new_rows AS batch_rows",
+        "stored_rows",
+        "flagged_models",
+        "report_label",
+    )
+
+
 def load_new_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The load stage: the cleaned declarations that are newer than anything in the history."""
     lines = read_table(spark, data_dir, "declarations")
@@ -70,9 +102,15 @@ def check_batch_drift(
     outliers = checkpoint(drift_outliers(*_enriched_batch(spark, data_dir)))
     with Outputs.of(spark, "drift", output_dir) as outputs:
         outputs.write_csv("outliers", outliers)
+        outputs.report(flagged_models=outliers.count())
     return outliers
 
 
+def explain_drift_by_importer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The buyers that account for each flagged model's change in daily quantity and dollars."""
+    return drift_by_importer(*_enriched_batch(spark, data_dir))
+
+
 def join_period_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures behind the drift check for every compared model, flagged or not."""
     return compare_periods(*_enriched_batch(spark, data_dir))
@@ -81,12 +119,8 @@ def join_period_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The export stage. Returns, per month, the rows that went in and those that were stored."""
     run = _job(spark, _inputs(data_dir), output_dir, check_drift=False).update()
-    months = _monthly_sums(
-        (run.old, {"old_rows": "1"}),
-        (run.batch, {"batch_rows": "1"}),
-        (run.history, {"stored_rows": "1", "stored_euros": "total_euro_amount"}),
-    )
-    return months.withColumn("report_label", F.lit(run.figures["report_label"]).cast("string"))
+    label = F.lit(run.figures["report_label"]).cast("string")
+    return run.table("months").withColumn("report_label", label)
 
 
 def replay_last_month(
@@ -97,7 +131,8 @@ def replay_last_month(
     job.update()
     job.check_drift = job.export = True
     run = job.replay()
-    replayed = run.window.holds("decl_date").alias("replayed")
+    days = (date.fromisoformat(run.figures[end]) for end in ("replayed_after", "replayed_until"))
+    replayed = DateWindow(*days).holds("decl_date").alias("replayed")
     return run.history.groupBy("decl_date").agg(replayed, *_stored_totals())
 
 
@@ -131,11 +166,12 @@ def backfill_late_lines(
 ) -> DataFrame:
     """Insert the late lines that updates ignore. Returns, per month, what that added."""
     run = _job(spark, _inputs(data_dir), output_dir).backfill()
-    return _monthly_sums(
-        (run.old, {"rows_before": "1"}),
-        (run.batch, {"rows_inserted": "1", "euros_inserted": "total_euro_amount"}),
+    months = _monthly_sums(
+        (run.table("inserted"), {"rows_inserted": "1", "euros_inserted": "total_euro_amount"}),
         (run.history, {"rows_after": "1"}),
-    ).select(*schemas.MONTH, "rows_before", "rows_inserted", "rows_after", "euros_inserted")
+    )
+    before = "rows_after - rows_inserted AS rows_before"
+    return months.selectExpr(*schemas.MONTH, before, "rows_inserted", "rows_after", "euros_inserted")
 
 
 def rebuild_history_by_tokens(

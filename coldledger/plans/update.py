@@ -1,5 +1,6 @@
 """The jobs that bring new lines into the history: update, replay, backfill and rebuild."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -9,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldledger import presets, schemas
-from coldledger.functions.dates import month_label
+from coldledger.functions.dates import iso_date, month_label
+from coldledger.functions.numbers import total
 from coldledger.operators.drift import drift_outliers
 from coldledger.operators.incremental import (
     DateWindow,
@@ -21,25 +23,34 @@ from coldledger.operators.incremental import (
 )
 from coldledger.operators.screening import accepted, rejected, screen
 from coldledger.plans.enrichment import BY_TOKEN, STANDARD, Policy, enrich
-from coldledger.plans.ingest import stage_workbooks, staged_lines
 from coldledger.plans.rulebook import Rulebook
-from coldledger.runtime import together
+from coldledger.runtime import checkpoint, together
 from coldledger.sinks.history import HistoryStore
 from coldledger.sinks.outputs import Outputs
+from coldledger.sinks.staging import Staging
 from coldledger.sinks.workbooks import write_monthly_workbooks
 from coldledger.sources.csv_files import read_history_csv
+from coldledger.sources.deliveries import DeliveryFolder
 from coldledger.sources.rule_files import RuleFiles
 from coldledger.sources.tables import read_parquet, spread
 
+log = logging.getLogger(__name__)
+
+# The figures that every run which merges a batch leaves in the log.
+_LOGGED = (
+    "mark date, old_rows bigint, new_rows bigint, stored_rows bigint, flagged_models bigint, "
+    "report_label string"
+)
+
 
 @dataclass(frozen=True)
 class Inputs:
     """Where a job finds its input.
 
-    Lines come from any of: the year folders under ``workbooks``, the Parquet table
-    ``declarations``, and the table ``staging`` that the workbook stream keeps, which saves
-    decoding all files on every run. ``earlier_history`` is a flat history, as ``.csv`` or Parquet,
-    that is taken over as long as no history is stored.
+    Lines come from the Parquet table ``declarations``, from a ``staging`` table of workbook lines,
+    or from both. The files under ``workbooks`` that the staging table lacks are added to it first;
+    without a place of its own, it is kept in the output folder. ``earlier_history`` is a flat
+    history, as ``.csv`` or Parquet, that is taken over as long as no history is stored.
     """
 
     rules: RuleFiles
@@ -56,20 +67,25 @@ class Inputs:
 
 @dataclass(frozen=True)
 class Update:
-    """What a run started from, what it added, and what it left."""
+    """What a run added and what it left. Its tables are among the ``outputs``."""
 
-    old: DataFrame
-    batch: DataFrame
     history: DataFrame
-    figures: dict[str, object]
-    window: DateWindow | None = None
+    outputs: Outputs
+
+    @property
+    def figures(self) -> dict[str, object]:
+        return self.outputs.notes
+
+    def table(self, name: str) -> DataFrame:
+        return self.outputs.spark.read.parquet(self.outputs.current(name))
 
 
 class HistoryJob:
     """Keeps the history in ``history_dir`` and writes reports on it to ``output_dir``.
 
-    A run commits only after all its files are written. If it fails before that, readers still see
-    the previous history and outputs, and running it again is safe.
+    A run has one commit point: the history's commit, which also names the run's finished outputs.
+    If the run fails before that, nothing has changed. If it fails after, the next start makes those
+    outputs current. So repeating a failed run ends as an undisturbed run would have.
 
     ``check_drift`` and ``export`` switch the outlier file and the two exports of the whole
     history. ``audit`` is shown the merged history before anyone else, and may raise to stop it.
@@ -96,57 +112,78 @@ class HistoryJob:
         self.rules = Rulebook(spark, inputs.rules)
 
     def update(
-        self, *, delivered_before: date | None = None, replay_if_idle: bool = False
+        self, *, delivered_before: date | None = None, replay_if_idle: bool = False, **figures
     ) -> Update:
         """Merge in the lines dated after the history's latest day; all, if there is no history.
 
-        ``delivered_before`` hides the declarations that arrived on or after that day.
+        ``delivered_before`` hides the declarations that arrived on or after that day. Any further
+        ``figures`` are kept in the log with the run's own.
         """
-        store = self._open_store()
-        with Outputs(self.spark, self.output_dir) as outputs:
-            screened, mark = together(
-                self.spark,
-                lambda: screen_inputs(self.inputs, self.rules, outputs, delivered_before),
-                store.mark,
-            )
-            outputs.report(mark=mark)
-            undecided = is_after("decl_day", mark) | F.isnull("decl_day")
-            batch = self._enrich(screened.where(undecided), outputs)
-            if replay_if_idle and batch.isEmpty():
-                return self._replay(screened, store, outputs)
-            return self._publish(batch, store, outputs, store.rows(), mark)
+        stopped = self.finish_stopped_run()
+        outputs = Outputs(self.spark, self.output_dir)
+        (store, mark), lines = together(self.spark, lambda: self._open_store(outputs), self._lines)
+        batch = self._enrich(lines.screened(mark, delivered_before), outputs)
+        outputs.report(mark=mark, **figures)
+        if (stopped or replay_if_idle) and batch.isEmpty():
+            return stopped or self._replay(lines.screened(None, delivered_before), store, outputs)
+        return self._publish(batch, store, outputs, store.rows(), mark)
 
     def replay(self) -> Update:
         """Enrich the input's latest month again, replacing exactly those days in the history."""
-        with Outputs(self.spark, self.output_dir) as outputs:
-            screened = screen_inputs(self.inputs, self.rules, outputs)
-            return self._replay(screened, self._open_store(), outputs)
+        self.finish_stopped_run()
+        outputs = Outputs(self.spark, self.output_dir)
+        store, _ = self._open_store(outputs)
+        return self._replay(self._lines().screened(), store, outputs)
 
     def backfill(self) -> Update:
-        """Insert the lines that came too late for an update, unless the history holds them.
-
-        The batch of the result is the inserted rows.
-        """
-        store = self._open_store()
-        mark = store.mark()
-        with Outputs(self.spark, self.output_dir) as outputs:
-            screened = screen_inputs(self.inputs, self.rules, outputs)
-            late = screened.where(F.isnotnull("decl_day") & ~is_after("decl_day", mark))
-            batch, _ = together(
-                self.spark, lambda: self._enrich(late, outputs), store.take_over_opening
-            )
-            old = store.read()
-            inserted = outputs.write_table("inserted", store.lacking(batch))
-            outputs.report(mark=mark, inserted_rows=inserted.count())
-            store.insert(inserted)
-            return Update(old, inserted, store.read(), outputs.figures)
-
-    def _open_store(self) -> HistoryStore:
+        """Insert the lines that came too late for an update, unless the history holds them."""
+        stopped = self.finish_stopped_run()
+        outputs = Outputs(self.spark, self.output_dir)
+        store, mark = self._open_store(outputs)
+        late = self._lines().screened().where(F.isnotnull("decl_day") & ~is_after("decl_day", mark))
+        batch, _ = together(self.spark, lambda: self._enrich(late, outputs), store.take_over_opening)
+        inserted = outputs.write_table("inserted", store.lacking(batch))
+        outputs.report(mark=mark, inserted_rows=inserted.count())
+        if stopped and "inserted_rows" in stopped.figures and not outputs.figures["inserted_rows"]:
+            return stopped
+        store.insert(inserted, run=outputs.pending())
+        outputs.publish(outputs.pending())
+        return Update(store.read(), outputs)
+
+    def finish_stopped_run(self) -> Update | None:
+        """Make the outputs of a run current that failed after its commit point, if there is one."""
+        store, outputs = HistoryStore(self.spark, self.history_dir), Outputs(self.spark, self.output_dir)
+        run = store.notes.get("run")
+        if run is None or not outputs.awaits(run):
+            return None
+        log.warning("Finishing a run that stopped after its commit: %s", run["figures"])
+        outputs.publish(run)
+        return Update(store.read(), outputs)
+
+    def run_log(self, *more_figures: str) -> DataFrame:
+        """The figures of every committed run. Those given to :meth:`update` need name and type."""
+        fields = f"run struct<draft string, figures struct<{', '.join([*more_figures, _LOGGED])}>>"
+        runs = HistoryStore(self.spark, self.history_dir).all_notes(fields)
+        return runs.where("run IS NOT NULL").distinct().select("run.figures.*")
+
+    def _lines(self) -> "InputLines":
+        return InputLines(self.inputs, self.rules, self.output_dir)
+
+    def _open_store(self, outputs: Outputs) -> tuple[HistoryStore, date | None]:
+        """The history and its mark. The undated rows of an earlier history are quarantined."""
         store = HistoryStore(self.spark, self.history_dir)
         if store.version or self.inputs.earlier_history is None:
-            return store
-        opening = dated_history(read_flat_history(self.spark, self.inputs.earlier_history))
-        return HistoryStore(self.spark, self.history_dir, opening)
+            return store, store.mark()
+        flat = read_flat_history(self.spark, self.inputs.earlier_history)
+        day = iso_date("decl_date")
+        undated = flat.where(day.isNull()).withColumn("reason", F.lit("bad_date"))
+        (mark, dropped), _ = together(
+            self.spark,
+            flat.agg(F.max(day), F.count_if(day.isNull())).first,
+            lambda: outputs.write_table("history_quarantine", undated),
+        )
+        outputs.report(undated_history_rows=dropped)
+        return HistoryStore(self.spark, self.history_dir, dated_history(flat)), mark
 
     def _enrich(self, screened: DataFrame, outputs: Outputs, prefix: str = "") -> DataFrame:
         """The enriched batch, written once for the several steps that read it."""
@@ -159,6 +196,7 @@ class HistoryJob:
 
     def _replay(self, screened: DataFrame, store: HistoryStore, outputs: Outputs) -> Update:
         window = DateWindow.trailing(latest_date(accepted(screened)), months=1)
+        outputs.report(replayed_after=str(window.cutoff), replayed_until=str(window.last))
         remaining = store.rows().where(~window.holds("decl_date"))
         batch, mark = together(
             self.spark,
@@ -176,26 +214,48 @@ class HistoryJob:
         mark: date | None,
         window: DateWindow | None = None,
     ) -> Update:
-        steps = [
-            lambda: store.prepare_merge(batch, window),
-            old.count,
-            batch.agg(F.count("*"), F.max("decl_date")).first,
-        ]
-        if self.check_drift:
-            steps.append(lambda: outputs.write_csv("outliers", drift_outliers(batch, old, mark)))
-        merged, old_rows, (new_rows, last_day), *_ = together(self.spark, *steps)
+        def check_drift() -> None:
+            if self.check_drift:
+                outliers = checkpoint(drift_outliers(batch, old, mark))
+                outputs.write_csv("outliers", outliers)
+                outputs.report(flagged_models=outliers.count())
 
+        (merged, inputs), last_day, _ = together(
+            self.spark,
+            lambda: store.prepare_merge(batch, window),
+            lambda: latest_date(batch),
+            check_drift,
+        )
         history = store.scan(merged)
         if self.audit:
             self.audit(history)
+
+        months = outputs.write_table("months", _monthly_counts(history, inputs))
+        sums = months.agg(*map(total, ("old_rows", "batch_rows", "stored_rows")))
         label = month_label(last_day)
+        steps = [sums.toDF("old_rows", "new_rows", "stored_rows").first]
         if self.export:
-            export_history(history, outputs, schemas.REPORT_COLUMNS, label)
-        outputs.report(
-            old_rows=old_rows, new_rows=new_rows, stored_rows=history.count(), report_label=label
-        )
-        store.commit_merge(merged)
-        return Update(old, batch, history, outputs.figures, window)
+            sizes = months.selectExpr(*schemas.MONTH, "stored_rows AS count")
+            steps.append(lambda: export_history(history, outputs, schemas.REPORT_COLUMNS, label, sizes))
+        outputs.report(**together(self.spark, *steps)[0].asDict(), report_label=label)
+
+        store.commit_merge(merged, run=outputs.pending())
+        outputs.publish(outputs.pending())
+        return Update(history, outputs)
+
+
+def _monthly_counts(history: DataFrame, inputs: DataFrame) -> DataFrame:
+    """The rows that went into each month and that it holds. A month not rewritten kept all."""
+    stored = history.groupBy(*schemas.MONTH).agg(
+        F.count("*").alias("stored_rows"), total("total_euro_amount").alias("stored_euros")
+    )
+    return stored.join(inputs, list(schemas.MONTH), "left").selectExpr(
+        *schemas.MONTH,
+        "coalesce(old_rows, stored_rows) AS old_rows",
+        "coalesce(batch_rows, 0) AS batch_rows",
+        "stored_rows",
+        "stored_euros",
+    )
 
 
 def read_flat_history(spark: SparkSession, path: str) -> DataFrame:
@@ -205,43 +265,58 @@ def read_flat_history(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, schemas.FLAT_HISTORY)
 
 
-def screen_inputs(
-    inputs: Inputs,
-    rules: Rulebook,
-    outputs: Outputs,
-    delivered_before: date | None = None,
-    policy: Policy = STANDARD,
-) -> DataFrame:
-    """All input lines, screened, each with the ``line_id`` or the file and row it came from."""
-    spark = rules.spark
+def stage_workbooks(spark: SparkSession, inputs: Inputs, output_dir: str) -> Staging | None:
+    """The inputs' staging table with all delivered files in it; None if they have no workbooks."""
+    if not (inputs.workbooks or inputs.staging):
+        return None
+    staging = Staging(spark, inputs.staging or f"{output_dir}/staging")
+    if inputs.workbooks:
+        staging.add_new_files(DeliveryFolder(spark, inputs.workbooks, inputs.years))
+    elif not staging.version:
+        raise FileNotFoundError(inputs.staging)
+    return staging
 
-    def read_lines() -> DataFrame:
+
+class InputLines:
+    """A job's input lines. Opening them stages the new workbooks, and loads the rules meanwhile."""
+
+    def __init__(self, inputs: Inputs, rules: Rulebook, output_dir: str, policy: Policy = STANDARD):
+        self._declarations, self._rules = inputs.declarations, rules
+        self._staging, _ = together(
+            rules.spark,
+            lambda: stage_workbooks(rules.spark, inputs, output_dir),
+            lambda: rules.preload(*policy.rule_parts),
+        )
+
+    def screened(self, mark: date | None = None, delivered_before: date | None = None) -> DataFrame:
+        """The lines after the mark and the undated ones, with their ``line_id`` or file and row."""
         parts = []
-        if inputs.declarations:
-            lines = spread(read_parquet(spark, inputs.declarations, schemas.DECLARATIONS))
+        if self._declarations:
+            lines = spread(read_parquet(self._rules.spark, self._declarations, schemas.DECLARATIONS))
             if delivered_before:
                 lines = lines.where(f"delivered_at < TIMESTAMP_NTZ'{delivered_before}'")
             parts.append(lines.selectExpr("line_id", *schemas.TRADE))
-        if inputs.staging:
-            parts.append(staged_lines(spark, inputs.staging))
-        if inputs.workbooks:
-            staging = outputs.new("staging")
-            parts.append(stage_workbooks(spark, inputs.workbooks, staging, inputs.years))
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-
-    lines, _ = together(spark, read_lines, lambda: rules.preload(*policy.rule_parts))
-    return screen(lines, rules.rates)
+        if self._staging:
+            parts.append(self._staging.lines(mark).drop("stored_path"))
+        lines = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        screened = screen(lines, self._rules.rates)
+        return screened.where(is_after("decl_day", mark) | F.isnull("decl_day")) if mark else screened
 
 
 def export_history(
-    history: DataFrame, outputs: Outputs, columns: Sequence[str], label: str | None = None
+    history: DataFrame,
+    outputs: Outputs,
+    columns: Sequence[str],
+    label: str | None = None,
+    sizes: DataFrame | None = None,
 ) -> None:
-    """Write the whole history as CSV, and its report columns as workbooks."""
-    report = outputs.new(f"report_{label}" if label else "report")
+    """Write the whole history as CSV, and its report columns as workbooks, replacing any report."""
+    earlier = [name for name in outputs.entries if name.partition("_")[0] == "report"]
+    report = outputs.new(f"report_{label}" if label else "report", replacing=earlier)
     together(
         history.sparkSession,
         lambda: outputs.write_csv("history.csv", history.selectExpr(*schemas.HISTORY)),
-        lambda: write_monthly_workbooks(history, columns, report),
+        lambda: write_monthly_workbooks(history, columns, report, sizes=sizes),
     )
 
 
@@ -263,7 +338,7 @@ def rebuild_by_tokens(spark: SparkSession, inputs: Inputs, output_dir: str) -> D
         return enriched.withColumns({"origin_country": F.lit(""), **whole_numbers})
 
     with Outputs(spark, output_dir) as outputs:
-        screened = screen_inputs(inputs, rules, outputs, policy=BY_TOKEN)
+        screened = InputLines(inputs, rules, output_dir, BY_TOKEN).screened()
         history, _ = together(
             spark,
             lambda: outputs.write_table("history", rebuild(screened)),

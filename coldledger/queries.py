@@ -12,6 +12,7 @@ from coldledger.plans import (
     market,
     prices,
     quality,
+    routes,
     runs,
     stages,
 )
@@ -20,8 +21,10 @@ from coldledger.streaming import replay
 _ALL = (
     runs.update_import_history,
     runs.bootstrap_import_history,
+    runs.catch_up_deliveries,
     runs.load_new_batch,
     runs.check_batch_drift,
+    runs.explain_drift_by_importer,
     runs.join_period_stats,
     runs.publish_history,
     runs.replay_last_month,
@@ -35,9 +38,11 @@ _ALL = (
     ingest.load_supplier_aliases,
     ingest.fill_daily_rates,
     maintenance.migrate_history_csv,
+    maintenance.take_over_history,
     maintenance.write_monthly_reports,
     maintenance.relabel_history,
     maintenance.restate_history_euros,
+    maintenance.purge_history_spares,
     stages.screen_declarations,
     stages.convert_to_euros,
     stages.classify_competitors,
@@ -97,6 +102,7 @@ _ALL = (
     market.price_volume_bridge,
     market.origin_concentration,
     market.approx_importer_reach,
+    routes.import_routes_and_taxes,
     prices.unit_price_outliers,
     prices.clipped_reference_prices,
     prices.approx_price_quantiles,

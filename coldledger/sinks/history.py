@@ -31,11 +31,12 @@ class HistoryStore(SnapshotTable):
 
     def prepare_merge(
         self, batch: DataFrame, replacing: DateWindow | None = None
-    ) -> dict[str, str]:
+    ) -> tuple[dict[str, str], DataFrame]:
         """Write the history united with a batch, each distinct row once, without committing it.
 
         Old rows dated within ``replacing`` are left out. Months that may hold repeats, because
-        something other than a merge wrote them last, are rewritten as well.
+        something other than a merge wrote them last, are rewritten as well. Returns the state to
+        commit, and for each rewritten month the ``old_rows`` and ``batch_rows`` that went in.
         """
         months = None
         if self.version:
@@ -45,20 +46,22 @@ class HistoryStore(SnapshotTable):
         old = self.rows() if months is None else self.read(months)
         if replacing:
             old = old.where(~replacing.holds("decl_date"))
-        return self.prepare(merge_rows(old, batch), months)
+        merged, inputs = merge_rows(old, batch)
+        return self.prepare(merged, months, dealt=True), inputs
 
-    def commit_merge(self, merged: dict[str, str]) -> None:
+    def commit_merge(self, merged: dict[str, str], **notes) -> None:
         """Make the result of :meth:`prepare_merge` the history."""
-        self.commit(merged, merged_drafts=sorted(set(merged.values())))
+        self.commit(merged, merged_drafts=sorted(set(merged.values())), **notes)
 
     def lacking(self, batch: DataFrame) -> DataFrame:
         """The distinct rows of a batch that the stored history does not hold."""
         return absent_rows(batch, self.read(self.partitions_of(batch)))
 
-    def insert(self, rows: DataFrame) -> None:
+    def insert(self, rows: DataFrame, **notes) -> None:
         """Add rows that the history lacks. Months without new rows keep their files."""
-        months = self.partitions_of(rows)
-        self.replace(self.read(months).unionByName(rows), months)
+        if months := self.partitions_of(rows):
+            extended = self.prepare(self.read(months).unionByName(rows), months)
+            self.commit(extended, **self.notes | notes)
 
     def take_over_opening(self) -> None:
         """Store the opening rows as they are, repeats included, unless a history is stored."""

@@ -1,12 +1,13 @@
 """The files and figures that a job hands to its users."""
 
 import logging
+from collections.abc import Iterable
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coldledger.runtime import scratch_folder, stage
-from coldledger.sinks.versions import VersionedFolder
+from coldledger.sinks.versions import VersionedFolder, draft_version
 from coldledger.sources.csv_files import write_csv
 
 log = logging.getLogger(__name__)
@@ -22,7 +23,8 @@ class Outputs(VersionedFolder):
         super().__init__(spark, root)
         self.figures: dict[str, object] = {}
         self._draft = self.new_draft()
-        self._written: dict[str, str] = {}
+        self._written: set[str] = set()
+        self._retired: set[str] = set()
 
     @classmethod
     def of(cls, spark: SparkSession, job: str, output_dir: str | None) -> Self:
@@ -34,14 +36,31 @@ class Outputs(VersionedFolder):
 
     def __exit__(self, error_type, *_) -> None:
         if error_type is None:
-            self.commit(self.entries | self._written, **self.figures)
-            for name in self._written:
-                log.info("%s: %s", name, self.current(name))
-
-    def new(self, name: str) -> str:
-        """Where this run is to write its version of an output."""
-        self._written[name] = self._draft
-        return f"{self.folder.uri}/{self._draft}/{name}"
+            self.publish(self.pending())
+
+    def pending(self) -> dict:
+        """All that is needed to commit this run's outputs, in a form that can be stored."""
+        names = {"written": sorted(self._written), "retired": sorted(self._retired)}
+        return {"folder": self.folder.uri, "draft": self._draft, **names, "figures": self.figures}
+
+    def awaits(self, run: dict) -> bool:
+        """Whether a :meth:`pending` run belongs here, and neither it nor a later one is committed."""
+        drafts = {self.entries[name] for name in self.entries.keys() & run["written"]}
+        is_outrun = any(draft_version(draft) > draft_version(run["draft"]) for draft in drafts)
+        return run["folder"] == self.folder.uri and run["draft"] not in drafts and not is_outrun
+
+    def publish(self, run: dict) -> None:
+        """Commit the outputs of a :meth:`pending` run."""
+        kept = {name: draft for name, draft in self.entries.items() if name not in run["retired"]}
+        self.commit(kept | dict.fromkeys(run["written"], run["draft"]), **run["figures"])
+        for name in run["written"]:
+            log.info("%s: %s", name, self.current(name))
+
+    def new(self, name: str, replacing: Iterable[str] = ()) -> str:
+        """Where this run is to write its version of an output, which may have had other names."""
+        self._written.add(name)
+        self._retired.update(replacing)
+        return f"{self.draft_folder(self._draft)}/{name}"
 
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write an output as Parquet, and return it as read back."""

@@ -1,21 +1,23 @@
 """A partitioned Parquet table in which any set of partitions is replaced in one step."""
 
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coldledger import schemas
 from coldledger.sinks.versions import VersionedFolder
 
-Partition = tuple[int | None, ...]
+Partition = tuple[int | str | None, ...]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class SnapshotTable(VersionedFolder):
-    """A table partitioned by integer columns of few values, such as months or hash buckets."""
+    """A table partitioned by whole numbers or plain words of few values, such as months."""
+
+    # Spark takes folders named like this for partitions, and so reads all drafts in one scan.
+    DRAFT_PREFIX = "draft="
 
     def __init__(
         self, spark: SparkSession, root: str, schema: schemas.Schema, partition_by: Iterable[str]
@@ -36,28 +38,25 @@ class SnapshotTable(VersionedFolder):
         if not entries:
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.schema.items())
             return self.spark.range(0).selectExpr(*nulls)
-        paths_by_draft = defaultdict(list)
-        for name, draft in entries.items():
-            paths_by_draft[f"{self.folder.uri}/{draft}"].append(f"{self.folder.uri}/{draft}/{name}")
-        drafts = (
-            self.spark.read.schema(schemas.ddl(self.schema)).options(basePath=base).parquet(*paths)
-            for base, paths in paths_by_draft.items()
-        )
-        return reduce(DataFrame.union, drafts).selectExpr(*self.schema)
+        reader = self.spark.read.schema(schemas.ddl({**self.schema, "draft": "string"}))
+        paths = [f"{self.draft_folder(draft)}/{name}" for name, draft in entries.items()]
+        return reader.options(basePath=self.folder.uri).parquet(*paths).selectExpr(*self.schema)
 
     def prepare(
-        self, rows: DataFrame, partitions: Iterable[Partition] | None = None
+        self, rows: DataFrame, partitions: Iterable[Partition] | None = None, *, dealt: bool = False
     ) -> dict[str, str]:
         """Write ``rows`` as the new content of the given partitions, or of the whole table.
 
-        Returns the state to :meth:`commit`. Until then, readers see none of it. The rebalancing
-        gives a small partition one file and splits a large one over many tasks.
+        Returns the state to :meth:`commit`. Until then, readers see none of it. Unless the rows
+        are already ``dealt`` to tasks by partition, a rebalancing gives a small partition one file
+        and splits a large one over many tasks.
         """
         draft = self.new_draft()
-        balanced = rows.selectExpr(*self.schema).hint("rebalance", *self.partition_by)
-        balanced.write.partitionBy(*self.partition_by).parquet(f"{self.folder.uri}/{draft}")
-        found = self.folder.find("/".join([draft, *(f"{name}=*" for name in self.partition_by)]))
-        written = {path.removeprefix(f"{draft}/"): draft for path in found}
+        rows = rows.selectExpr(*self.schema)
+        rows = rows if dealt else rows.hint("rebalance", *self.partition_by)
+        rows.write.partitionBy(*self.partition_by).parquet(self.draft_folder(draft))
+        levels = [self.DRAFT_PREFIX + draft, *(f"{name}=*" for name in self.partition_by)]
+        written = {path.partition("/")[2]: draft for path in self.folder.find("/".join(levels))}
         replaced = set(self.entries if partitions is None else map(self.partition_name, partitions))
         return {name: old for name, old in self.entries.items() if name not in replaced} | written
 
@@ -84,9 +83,11 @@ class SnapshotTable(VersionedFolder):
     def drafts_by_partition(self) -> dict[Partition, str]:
         """The committed partitions, each with the draft that holds it."""
 
-        def value(level: str) -> int | None:
+        def value(level: str) -> int | str | None:
             text = level.partition("=")[2]
-            return None if text == _NULL_PARTITION else int(text)
+            if text == _NULL_PARTITION:
+                return None
+            return text if text.isalpha() else int(text)
 
         return {tuple(map(value, name.split("/"))): draft for name, draft in self.entries.items()}
 
@@ -100,3 +101,31 @@ class SnapshotTable(VersionedFolder):
             f"{name}={_NULL_PARTITION if value is None else value}"
             for name, value in zip(self.partition_by, partition, strict=True)
         )
+
+
+class ChangeLog(SnapshotTable):
+    """A keyed table for a stream whose changes fall everywhere. A batch writes only its own rows.
+
+    Readers take each key's row of the latest batch. Now and then the batches are folded into one.
+    """
+
+    BATCHES_PER_FOLD = 64
+
+    def __init__(self, spark: SparkSession, root: str, schema: schemas.Schema, keys: Iterable[str]):
+        super().__init__(spark, root, {**schema, "batch_id": "int"}, ["batch_id"])
+        self._columns, self._keys = list(schema), list(keys)
+
+    def append(self, changes: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows, one per key, in place of any from an earlier attempt."""
+        entries = self.prepare(changes.withColumn("batch_id", F.lit(batch_id)), [(batch_id,)])
+        if len(entries) > self.BATCHES_PER_FOLD:
+            entries = self.prepare(self._latest(entries).withColumn("batch_id", F.lit(-1)))
+        self.commit(entries)
+
+    def rows(self) -> DataFrame:
+        """The table as it stands."""
+        return self._latest(self.entries)
+
+    def _latest(self, entries: dict[str, str]) -> DataFrame:
+        latest = F.max_by(F.struct(*self._columns), "batch_id").alias("row")
+        return self.scan(entries).groupBy(*self._keys).agg(latest).select("row.*")

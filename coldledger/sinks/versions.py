@@ -7,8 +7,9 @@ its own, and a small numbered JSON file then says which folders are current. Not
 
 import json
 import uuid
+from bisect import bisect_left
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from coldledger.sources.storage import Folder
 
@@ -16,18 +17,22 @@ from coldledger.sources.storage import Folder
 class VersionedFolder:
     """A folder as of its latest commit: ``entries`` maps each name to the draft that holds it."""
 
+    DRAFT_PREFIX = ""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
-        commits = self.folder.find("_commits/*.json")
-        state = json.loads(self.folder.read_text(commits[-1])) if commits else {}
-        self.version: int = state.get("version", 0)
+        self.version = self._latest_version()
+        state = json.loads(self.folder.read_text(_commit_file(self.version))) if self.version else {}
         self.entries: dict[str, str] = state.get("entries", {})
         self.notes: dict = state.get("notes", {})
 
     def current(self, name: str) -> str:
         """Where the committed version of an entry lies."""
-        return f"{self.folder.uri}/{self.entries[name]}/{name}"
+        return f"{self.draft_folder(self.entries[name])}/{name}"
+
+    def draft_folder(self, draft: str) -> str:
+        return f"{self.folder.uri}/{self.DRAFT_PREFIX}{draft}"
 
     def new_draft(self) -> str:
         """The name of an unused subfolder, which no reader sees until a commit names it."""
@@ -37,16 +42,47 @@ class VersionedFolder:
         """Make ``entries`` current. Fails if another writer has committed in the meantime."""
         version = self.version + 1
         state = {"version": version, "notes": notes, "entries": entries}
-        self.folder.add_text(
-            f"_commits/{version:010d}.json", json.dumps(state, indent=1, default=str)
-        )
+        self.folder.add_text(_commit_file(version), json.dumps(state, indent=1, default=str))
         self.version, self.entries, self.notes = version, entries, notes
 
+    def all_notes(self, fields: str) -> DataFrame:
+        """The named and typed fields of the notes of every commit so far."""
+        reader = self.spark.read.schema(f"notes struct<{fields}>").options(multiLine=True)
+        files = [f"{self.folder.uri}/_commits/*.json"] if self.version else []
+        return reader.format("json").load(files).select("notes.*")
+
     def superseded(self) -> list[str]:
-        """Drafts that are no longer current or never were, for a retention policy to expire."""
-        current = set(self.entries.values())
-        return [
-            f"{self.folder.uri}/{draft}"
-            for draft in self.folder.find("v[0-9]*-*")
-            if draft not in current and int(draft[1:].partition("-")[0]) <= self.version
-        ]
+        """What is no longer current or never was, for a retention policy to expire.
+
+        That is whole drafts, and the replaced entries of drafts that still hold current ones.
+        """
+        depths = {draft: name.count("/") + 1 for name, draft in self.entries.items()}
+        unused = []
+        for folder in self.folder.find(f"{self.DRAFT_PREFIX}v[0-9]*-*"):
+            draft = folder.removeprefix(self.DRAFT_PREFIX)
+            if draft in depths:
+                held = self.folder.find(folder + "/[!_.]*" * depths[draft])
+                unused += [path for path in held if self.entries.get(path.partition("/")[2]) != draft]
+            elif draft_version(draft) <= self.version:
+                unused.append(folder)
+        return [f"{self.folder.uri}/{path}" for path in unused]
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so doubling and halving finds the last without listing them all."""
+
+        def is_unused(version: int) -> bool:
+            return not self.folder.exists(_commit_file(version))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_unused) - 1
+
+
+def draft_version(draft: str) -> int:
+    """The version for which a draft was begun."""
+    return int(draft[1:].partition("-")[0])
+
+
+def _commit_file(version: int) -> str:
+    return f"_commits/{version:010d}.json"

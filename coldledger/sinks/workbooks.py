@@ -15,12 +15,23 @@ from coldledger.sources.storage import Folder, write_from_task
 # A month beyond this many rows is shared among several tasks, each writing a file of its own.
 ROWS_PER_WORKBOOK = 100_000
 
+# Hadoop's file systems refuse empty names and colons, and hide names that start with a dot or an
+# underscore. A bare year and the names of substitutes are reserved.
+_UNSTORABLE = r"(\A|/)([/._]|\z)|[:\x00-\x1f]|\A\d{4}\z|(\A|/)@-?\d+\.xlsx(/|\z)"
+_NOT_ASCII = _UNSTORABLE + r"|\P{ASCII}"
+
+# The usual limit of 255 bytes, less the five that a checksum file's name adds; and room for a root
+# within the 1,024 bytes of an object store's key.
+_MAX_NAME_BYTES = 250
+_MAX_PATH_BYTES = 800
+
 
 def write_monthly_workbooks(
     rows: DataFrame,
     columns: Sequence[str],
     path: str,
     *,
+    sizes: DataFrame | None = None,
     rows_per_workbook: int = ROWS_PER_WORKBOOK,
     sheet_limit: int = xlsx.MAX_SHEET_ROWS,
 ) -> int:
@@ -28,13 +39,14 @@ def write_monthly_workbooks(
 
     A large month continues in files that end in ``_part2``, ``_part3`` and so on. Rows are dealt
     to parts by their values and their input partition. That spreads even identical rows, and is
-    the same when a lost task runs again.
+    the same when a lost task runs again. ``sizes`` may give each month's ``count``, if it is known.
     """
     folder = Folder(rows.sparkSession, path)
     folder.create()
     uri = folder.uri
 
-    sizes = rows.groupBy(*schemas.MONTH).count()
+    if sizes is None:
+        sizes = rows.groupBy(*schemas.MONTH).count()
     parts = F.ceil(F.col("count") / rows_per_workbook)
     dealt = (
         rows.select(*columns, F.spark_partition_id().alias("origin"))
@@ -60,24 +72,33 @@ def write_monthly_workbooks(
 def with_stored_path(archive: DataFrame) -> DataFrame:
     """Add ``stored_path`` to archived workbooks: a safe, unique place for each in a folder tree.
 
-    That is its ``file_path``, unless several files share the path, it leads out of the tree, or
-    Spark would not list it. Such a file is named after its id instead, and stays in its year
-    folder if it was a delivery.
+    That is its ``file_path``, unless the path repeats, is another file's folder, leads out of the
+    tree, or cannot be stored or listed. Such a file is named after its id instead, and stays in its
+    year folder if it was a delivery.
     """
-    spark = archive.sparkSession
-    encoding = getattr(spark._jvm, "java.lang.System").getProperty("sun.jnu.encoding")
-    letters = r"\p{L}\p{N}" if encoding == "UTF-8" else "A-Za-z0-9"
-    folder = rf"[{letters}][{letters} _-]{{0,40}}/"
-    name = rf"[{letters}~][{letters} _.()~$&+-]{{0,56}}\.\w{{1,8}}"
-
-    repeated = archive.groupBy("file_path").agg(F.count("*").alias("copies")).where("copies > 1")
-    plain = F.col("file_path").rlike(rf"\A({folder}){{0,8}}{name}\z") & F.isnull("copies")
-    home = F.when(is_delivery("file_path"), F.substring("file_path", 1, 4)).otherwise("other")
-    by_id = F.format_string("%s/@%d.xlsx", home, "workbook_id")
-    return (
-        archive.join(broadcast_if_small(repeated), "file_path", "left")
-        .withColumn("stored_path", F.when(plain, F.col("file_path")).otherwise(by_id))
-        .drop("copies")
+    system = getattr(archive.sparkSession._jvm, "java.lang.System")
+    unstorable = _UNSTORABLE if system.getProperty("sun.jnu.encoding") == "UTF-8" else _NOT_ASCII
+    names = "split(file_path, '/')"
+    too_long = F.expr(
+        f"octet_length(file_path) > {_MAX_PATH_BYTES}"
+        f" OR exists({names}, name -> octet_length(name) > {_MAX_NAME_BYTES})"
+    )
+    is_storable = ~too_long & ~F.col("file_path").rlike(unstorable)
+
+    places = archive.where(~too_long).selectExpr(
+        "file_path",
+        f"explode(transform({names}, (_, i) -> substring_index(file_path, '/', i + 1))) AS place",
+    )
+    contested = (
+        places.groupBy("place")
+        .agg(F.expr("count(*) > 1 AND bool_or(place = file_path) AS is_contested"))
+        .where("is_contested")
+    )
+    home = F.when(is_delivery("file_path"), F.substring("file_path", 1, 5)).otherwise("")
+    by_id = F.format_string("%s@%d.xlsx", home, "workbook_id")
+    keeps_path = is_storable & F.isnull("is_contested")
+    return archive.join(broadcast_if_small(contested), F.expr("file_path = place"), "left").select(
+        *archive.columns, F.when(keeps_path, F.col("file_path")).otherwise(by_id).alias("stored_path")
     )
 
 

@@ -1,19 +1,30 @@
 """Delivered workbooks: year folders of files whose Chinese headers vary from file to file."""
 
-from collections.abc import Sequence
-from urllib.parse import unquote
+import logging
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldledger import presets, schemas
+from coldledger.runtime import broadcast_if_small, ship_with_tasks
 from coldledger.sources.sheets import decode_sheets, typed_cells
-from coldledger.sources.storage import Folder, input_files
+from coldledger.sources.storage import Folder, task_file_system
+
+log = logging.getLogger(__name__)
 
 _TITLES = {name: title for title, name in presets.HEADER_NAMES.items()}
 TRADE_TITLES = {name: _TITLES[name] for name in schemas.TRADE}
 
+# A table that a delivery folder may hold, of files that lie under another path than their own.
+SUBSTITUTES = "_substitutes"
+
+# Decoding costs far more than reading, so a task gets fewer bytes than a scan would give it.
+BYTES_PER_TASK = 16 * 2**20
+
+_LISTED = "stored_path string, file_size bigint"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -23,57 +34,98 @@ def is_delivery(file_path: Column | str, years: Sequence[int] = presets.DELIVERY
     return F.regexp_like(file_path, F.lit(rf"\A({folders})/[^/]+\.xlsx\z"))
 
 
-def delivered_files(
-    spark: SparkSession,
-    root: str,
-    years: Sequence[int] = presets.DELIVERY_YEARS,
-    *,
-    stream: bool = False,
-) -> DataFrame:
-    """``file_path`` and ``file_bytes`` of the workbooks in the year folders under ``root``.
+class DeliveryFolder:
+    """The workbooks in the year folders under a root, listed and read by executors.
 
-    Absent year folders are skipped. As everywhere in Spark, so are files whose names start with
-    a dot or an underscore, which lets an upload be renamed into place when it is complete.
+    Files are described by ``stored_path``, their delivered ``file_path`` and ``file_size``. Absent
+    year folders are skipped. As everywhere in Spark, so are files whose names start with a dot or
+    an underscore, which lets an upload be renamed into place when it is complete.
     """
-    folder = Folder(spark, root)
-    if not folder.exists():
-        raise FileNotFoundError(root)
-    pattern = "{" + ",".join(map(str, years)) + "}"
-    # A stream keeps the pattern, so that it notices year folders that are created later.
-    year_folders = [f"{folder.uri}/{name}" for name in folder.find(pattern)]
-    location = f"{folder.uri}/{pattern}" if stream else year_folders
-    if not location:
-        return spark.range(0).selectExpr("'' AS file_path", "X'' AS file_bytes")
-    reader = spark.readStream.option("maxFilesPerTrigger", 100_000) if stream else spark.read
-    scan = (
-        reader.format("binaryFile")
-        .schema(_BINARY_FILE)
-        .options(recursiveFileLookup=True, pathGlobFilter="*.xlsx")
-        .load(location)
-    )
-    files = scan.select("path", "content")
-    if not stream:
-        files = files.union(_empty_files(scan))
-    relative = F.substr("path", F.lit(len(folder.uri) + 2)).alias("file_path")
-    named = files.select(relative, F.col("content").alias("file_bytes"))
-    return named.where(is_delivery("file_path", years))
+
+    def __init__(self, spark: SparkSession, root: str, years: Sequence[int] = presets.DELIVERY_YEARS):
+        self._spark, self._folder, self._years = spark, Folder(spark, root), sorted(set(years))
+        if not self._folder.exists():
+            raise FileNotFoundError(root)
+        if others := [name for name in self._folder.find("[0-9]" * 4) if int(name) not in years]:
+            log.warning("Skipping the folders %s, which are not among the years to read", others)
+        ship_with_tasks()
+
+    def listing(self) -> DataFrame:
+        """All delivered files, also those of no bytes. None is opened."""
+        uri, years = self._folder.uri, self._years
+
+        def list_years(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, root = task_file_system(uri)
+            for year in (years[index] for batch in batches for index in batch["id"].to_pylist()):
+                if files.get_file_info(f"{root}/{year}").type == pyarrow.fs.FileType.Directory:
+                    found = [
+                        {"stored_path": f"{year}/{file.base_name}", "file_size": file.size}
+                        for file in files.get_file_info(pyarrow.fs.FileSelector(f"{root}/{year}"))
+                        if file.is_file and not file.base_name.startswith((".", "_"))
+                    ]
+                    if found:
+                        yield pa.RecordBatch.from_pylist(found)
+
+        each_year = self._spark.range(len(years), numPartitions=len(years))
+        return self._delivered(each_year.mapInArrow(list_years, _LISTED))
+
+    def read(self, listed: DataFrame) -> DataFrame:
+        """Add ``file_bytes`` to some rows of the :meth:`listing`."""
+        uri = self._folder.uri
+
+        def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, root = task_file_system(uri)
+            for batch in batches:
+                contents = []
+                for path in batch["stored_path"].to_pylist():
+                    with files.open_input_stream(f"{root}/{path}", compression=None) as stream:
+                        contents.append(stream.read())
+                yield batch.append_column("file_bytes", pa.array(contents, pa.binary()))
+
+        size = listed.agg(F.sum("file_size")).first()[0] or 0
+        tasks = max(size // BYTES_PER_TASK, self._spark.sparkContext.defaultParallelism)
+        schema = f"{listed.schema.toDDL()}, file_bytes binary"
+        return listed.repartition(tasks, "stored_path").mapInArrow(read_files, schema)
+
+    def stream(self) -> DataFrame:
+        """The files as they arrive, with ``file_bytes``. Spark gives no row for one of no bytes."""
+        arriving = (
+            self._spark.readStream.format("binaryFile")
+            .schema(_BINARY_FILE)
+            .options(recursiveFileLookup=True, pathGlobFilter="*.xlsx", maxFilesPerTrigger=100_000)
+            .load(f"{self._folder.uri}/{{{','.join(map(str, self._years))}}}")
+        )
+        relative = f"substr(path, {len(self._folder.uri) + 2}) AS stored_path"
+        return self._delivered(arriving.selectExpr(relative, "length file_size", "content file_bytes"))
+
+    def _delivered(self, files: DataFrame) -> DataFrame:
+        path = F.col("stored_path")
+        if self._folder.exists(SUBSTITUTES):
+            reader = self._spark.read.schema("stored_path string, file_path string")
+            substitutes = reader.parquet(f"{self._folder.uri}/{SUBSTITUTES}/*.parquet")
+            files = files.join(broadcast_if_small(substitutes), "stored_path", "left")
+            path = F.coalesce("file_path", path)
+        return files.withColumn("file_path", path).where(is_delivery("file_path", self._years))
 
 
 def file_status() -> Column:
     """Whether the file of a decoded row is 'unreadable', has 'no_header', or is 'ok'."""
-    has_header = F.size("lacking") < len(TRADE_TITLES)
+    has_header = F.size(F.array_except(F.lit(list(TRADE_TITLES)), "lacking")) > 0
     return F.when(F.isnotnull("damage"), "unreadable").when(has_header, "ok").otherwise("no_header")
 
 
-def parse_deliveries(files: DataFrame) -> DataFrame:
+def parse_deliveries(files: DataFrame, extra: schemas.Schema | None = None) -> DataFrame:
     """One row for each file and each of its lines, with the 17 trade columns and a ``reason``.
 
     A file's own row has a null ``sheet_row``. The reason says why the file or line cannot be
     loaded, and is null if it can. Rows without a value in any trade column are left out.
+    ``extra`` names further columns to read, which decide nothing.
     """
+    columns = {**schemas.TRADE, **(extra or {})}
+    has_value = F.isnotnull(F.array_max(F.slice("cells", 1, len(schemas.TRADE))))
     is_file = F.isnull("sheet_row")
-    is_line = (F.col("sheet_row") > presets.TRADE_HEADER_ROW) & F.isnotnull(F.array_max("cells"))
-    values = typed_cells(schemas.TRADE)
+    is_line = (F.col("sheet_row") > presets.TRADE_HEADER_ROW) & has_value
+    values = typed_cells(columns)
     values["origin_country"] = F.when(_lacks("origin_country"), "").otherwise(
         values["origin_country"]
     )
@@ -82,7 +134,7 @@ def parse_deliveries(files: DataFrame) -> DataFrame:
     for name in presets.REQUIRED_NUMBERS:
         reason = reason.when(F.isnull(name) & ~_lacks(name), f"no_number: {name}")
     return (
-        decode_sheets(files, presets.TRADE_HEADER_ROW, TRADE_TITLES)
+        decode_sheets(files, presets.TRADE_HEADER_ROW, {name: _TITLES[name] for name in columns})
         .where(is_file | is_line)
         .withColumns(values)
         .withColumn("reason", reason)
@@ -91,11 +143,3 @@ def parse_deliveries(files: DataFrame) -> DataFrame:
 
 def _lacks(name: str) -> Column:
     return F.array_contains("lacking", name)
-
-
-def _empty_files(scan: DataFrame) -> DataFrame:
-    """A scan lists files of no bytes but gives no row for them, which would hide failed uploads."""
-    paths = pa.array(map(unquote, input_files(scan)), pa.string())
-    listed = scan.sparkSession.createDataFrame(pa.table({"uri": paths}), "uri string")
-    as_scanned = listed.select(F.regexp_replace("uri", r"^(\w+):///", "$1:/").alias("path"))
-    return as_scanned.join(scan, "path", "left_anti").selectExpr("path", "X'' AS content")

@@ -11,7 +11,6 @@ from coldledger import schemas
 from coldledger.functions.numbers import parse_cell
 from coldledger.runtime import ship_with_tasks
 from coldledger.sources import xlsx
-from coldledger.sources.storage import input_files
 
 Titles = Mapping[str, str]
 
@@ -77,8 +76,6 @@ def read_sheets(
 ) -> DataFrame:
     """The decoded rows of a workbook or a folder of workbooks. A faulty file is an error."""
     files = spark.read.format("binaryFile").load(path).selectExpr("path", "content AS file_bytes")
-    # Decoding costs far more than moving the bytes, so each file gets about one task to itself.
-    files = files.repartition(max(len(input_files(files)), 1))
     return decode_sheets(files, header_row, titles, strict=True).where("sheet_row IS NOT NULL")
 
 

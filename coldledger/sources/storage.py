@@ -5,7 +5,7 @@ import uuid
 from urllib.parse import urlsplit
 
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -17,8 +17,9 @@ class Folder:
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri = self._files.makeQualified(location).toString().rstrip("/")
 
-    def exists(self) -> bool:
-        return self._files.exists(self._path_of(self.uri))
+    def exists(self, name: str = "") -> bool:
+        """Whether the folder exists, or the named file in it."""
+        return self._files.exists(self._child(name))
 
     def create(self) -> None:
         self._files.mkdirs(self._path_of(self.uri))
@@ -52,20 +53,18 @@ class Folder:
         return self._path_of(f"{self.uri}/{name}")
 
 
-def input_files(rows: DataFrame) -> list[str]:
-    """Like ``DataFrame.inputFiles``, but with one call to the JVM instead of one per file."""
-    text = getattr(rows.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
-    return [uri for uri in text.join("\n", rows._jdf.inputFiles()).split("\n") if uri]
+def task_file_system(folder_uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """How an executor's Python reaches a folder, and the folder's path there."""
+    address = urlsplit(folder_uri)
+    if address.scheme == "file":
+        return pyarrow.fs.LocalFileSystem(), folder_uri.removeprefix("file:")
+    scheme = "s3" if address.scheme == "s3a" else address.scheme
+    return pyarrow.fs.FileSystem.from_uri(address._replace(scheme=scheme).geturl())
 
 
 def write_from_task(folder_uri: str, name: str, content: bytes) -> None:
     """Write one file from an executor. It appears complete, so a task can safely be repeated."""
-    address = urlsplit(folder_uri)
-    if address.scheme == "file":
-        files, root = pyarrow.fs.LocalFileSystem(), folder_uri.removeprefix("file:")
-    else:
-        scheme = "s3" if address.scheme == "s3a" else address.scheme
-        files, root = pyarrow.fs.FileSystem.from_uri(address._replace(scheme=scheme).geturl())
+    files, root = task_file_system(folder_uri)
     target = posixpath.join(root, name)
     unfinished = posixpath.join(posixpath.dirname(target), f"_{uuid.uuid4().hex}.tmp")
     files.create_dir(posixpath.dirname(target))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from coldledger import schemas
 from coldledger.functions.numbers import finite
-from coldledger.sources.storage import input_files
 
 TABLE_SCHEMAS = {
     "declarations": schemas.DECLARATIONS,
@@ -53,7 +52,8 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = input_files(rows)
+    # Unlike DataFrame.inputFiles, this leaves the paths in the JVM, where Spark has them anyway.
+    files = rows._jdf.inputFiles()
     if len(files) > MAX_FILES_TO_SPREAD:
         return rows
     sizes = [size for path in files for size in _row_group_sizes(spark, path)]

@@ -25,10 +25,11 @@ from coldledger.operators.incremental import EMPTY_WHEN_MISSING, is_after, lates
 from coldledger.operators.screening import rejected, screen
 from coldledger.plans.arrivals import with_delivery_dates
 from coldledger.plans.enrichment import STANDARD, compressor_lines
-from coldledger.plans.ingest import staged_lines, staging_rows
 from coldledger.plans.rulebook import Rulebook
 from coldledger.runtime import broadcast_if_small, stage
-from coldledger.sinks.snapshots import SnapshotTable
+from coldledger.sinks.snapshots import ChangeLog, SnapshotTable
+from coldledger.sinks.staging import Staging
+from coldledger.sources.deliveries import DeliveryFolder
 from coldledger.sources.tables import read_parquet
 from coldledger.streaming.runner import StreamJob
 
@@ -36,11 +37,24 @@ from coldledger.streaming.runner import StreamJob
 class WorkbookStaging(StreamJob):
     """Appends the lines of arriving workbooks to a staging table, bad ones to its quarantine."""
 
+    def __init__(self, spark: SparkSession, root: str, inbox: DeliveryFolder, **trigger):
+        super().__init__(spark, root, **trigger)
+        self.inbox = inbox
+
     def start(self, source: DataFrame) -> list[StreamingQuery]:
-        return [self.append_to("staging", staging_rows(source), "outcome")]
+        return [self.for_each_batch("staging", source, self.record)]
+
+    def record(self, files: DataFrame, _batch_id: int) -> None:
+        """Load the files that the table lacks. One of no bytes starts a batch but is not in it."""
+        empty = self.inbox.listing().where("file_size = 0").withColumn("file_bytes", F.lit(b""))
+        table = self.table()
+        table.load(table.unseen(files.unionByName(empty)))
+
+    def table(self) -> Staging:
+        return Staging(self.spark, f"{self.root}/staging")
 
     def result(self) -> DataFrame:
-        return staged_lines(self.spark, f"{self.root}/staging")
+        return self.table().lines()
 
 
 class DistinctLines(StreamJob):
@@ -259,7 +273,6 @@ class NewBuyers(HistoryWatch):
 
     KEYS = {"competitor": "string", "indian_importer": "string"}
     SCHEMA = {**KEYS, "first_date": "date", "line_count": "bigint", "total_euro_amount": "bigint"}
-    BUCKETS = 16
 
     def start(self, source: DataFrame) -> list[StreamingQuery]:
         pairs = (
@@ -273,17 +286,14 @@ class NewBuyers(HistoryWatch):
         )
         return [self.for_each_batch("buyers", pairs, self.record)]
 
-    def record(self, changed: DataFrame, _batch_id: int) -> None:
-        bucket = F.pmod(F.hash(*self.KEYS), F.lit(self.BUCKETS))
-        unknown = changed.join(self._known_pairs, list(self.KEYS), "left_anti")
-        self.table().upsert(unknown.withColumn("bucket", bucket), list(self.KEYS))
+    def record(self, changed: DataFrame, batch_id: int) -> None:
+        self.table().append(changed.join(self._known_pairs, list(self.KEYS), "left_anti"), batch_id)
 
-    def table(self) -> SnapshotTable:
-        schema = {**self.SCHEMA, "bucket": "int"}
-        return SnapshotTable(self.spark, f"{self.root}/buyers", schema, ["bucket"])
+    def table(self) -> ChangeLog:
+        return ChangeLog(self.spark, f"{self.root}/buyers", self.SCHEMA, self.KEYS)
 
     def result(self) -> DataFrame:
-        return self.table().read().drop("bucket")
+        return self.table().rows()
 
     @cached_property
     def _known_pairs(self) -> DataFrame:

@@ -14,10 +14,11 @@ from coldledger.plans.data_folder import read_dated_history
 from coldledger.plans.ingest import WorkbookArchive
 from coldledger.plans.rulebook import Rulebook
 from coldledger.runtime import scratch_folder
+from coldledger.sources.deliveries import DeliveryFolder
 from coldledger.sources.storage import Folder
 from coldledger.sources.tables import read_table, spread
 from coldledger.streaming import jobs
-from coldledger.streaming.runner import StreamJob, declaration_stream, instalments, workbook_stream
+from coldledger.streaming.runner import StreamJob, declaration_stream, instalments
 
 INSTALMENTS = 2
 
@@ -37,9 +38,11 @@ def stream_workbook_arrivals(
 ) -> DataFrame:
     """Stage workbooks as they arrive in the year folders; return what each one contributed."""
     archive = WorkbookArchive(spark, data_dir)
-    job = jobs.WorkbookStaging(spark, _new_root(spark, output_dir))
+    root = _new_root(spark, output_dir)
     for instalment in instalments(archive.files, INSTALMENTS):
-        job.run(workbook_stream(spark, archive.restore(instalment)))
+        inbox = DeliveryFolder(spark, archive.restore(instalment))
+        job = jobs.WorkbookStaging(spark, root, inbox)
+        job.run(inbox.stream())
     day = trade_date("decl_date")
     figures = {
         "line_count": F.count("*"),
@@ -47,7 +50,7 @@ def stream_workbook_arrivals(
         "first_date": F.min(day),
         "last_date": F.max(day),
     }
-    files = job.result().groupBy("file_path").agg(*(c.alias(name) for name, c in figures.items()))
+    files = job.result().groupBy("stored_path").agg(*(c.alias(name) for name, c in figures.items()))
     return archive.with_ids(files).select("workbook_id", *figures)
 
 

@@ -8,6 +8,7 @@ from coldledger import presets
 from coldledger.cli import main
 from coldledger.sinks.history import HistoryStore
 from coldledger.sinks.outputs import Outputs
+from coldledger.sinks.staging import Staging
 from coldledger.sources.csv_files import read_csv
 from tests.helpers import line, sheet_of
 from tests.odd_tables import workbook
@@ -17,8 +18,8 @@ def test_from_delivered_files_to_a_corrected_history(spark, tmp_path, capsys):
     def run(*words: str, **options: str) -> None:
         main([*words, *(f"--{name}={tmp_path / path}" for name, path in options.items())])
 
-    def publish(family: str, rate: float) -> None:
-        catalog = [list(presets.CATALOG_HEADERS), ["Danfoss", family, None, "Scroll"]]
+    def publish(family: str, rate: float, spares: str | None = None) -> None:
+        catalog = [list(presets.CATALOG_HEADERS), ["Danfoss", family, None, "Scroll", None, spares]]
         (tmp_path / "catalog.xlsx").write_bytes(sheet_of(catalog))
         header = ",".join(presets.RATE_HEADERS)
         (tmp_path / "rates.csv").write_text(f"{header}\n2025-01-01,{rate}\n2025-01-31,9\n")
@@ -34,8 +35,7 @@ def test_from_delivered_files_to_a_corrected_history(spark, tmp_path, capsys):
     publish("QD", 1.25)
     run("update", workbooks="in box", rates="rates.csv", catalog="catalog.xlsx", **places)
     assert history() == [("Danfoss", "QD", 8000)]
-    staging = Outputs(spark, str(tmp_path / "output")).current("staging")
-    assert spark.read.parquet(staging).count() == 1
+    assert Staging(spark, str(tmp_path / "output/staging")).lines().count() == 1
 
     publish("QD120", 2.0)
     run("relabel", catalog="catalog.xlsx", **places)
@@ -51,6 +51,14 @@ def test_from_delivered_files_to_a_corrected_history(spark, tmp_path, capsys):
     run("replay", staging="stream/staging", rates="rates.csv", catalog="catalog.xlsx", **places)
     assert history() == [("Danfoss", "Q", 4000)]
 
+    export = Outputs(spark, str(tmp_path / "output")).current("history.csv")
+    run("takeover", export, history="inherited", output="output")
+    assert HistoryStore(spark, str(tmp_path / "inherited")).read().count() == 1
+
+    publish("Q", 2.5, spares="QD1")
+    run("purge", catalog="catalog.xlsx", **places)
+    assert history() == []
+
 
 def test_a_query_is_saved(spark, data, tmp_path):
     folder, output = data(declarations=[line()]), str(tmp_path / "out")

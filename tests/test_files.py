@@ -16,10 +16,13 @@ from coldledger.plans import ingest
 from coldledger.plans.exploration import sort_lines_by_date
 from coldledger.plans.maintenance import migrate_history_csv, write_monthly_reports
 from coldledger.sinks.outputs import Outputs
+from coldledger.sinks.staging import Staging
 from coldledger.sinks.workbooks import write_monthly_workbooks
 from coldledger.sources import xlsx
 from coldledger.sources.csv_files import InvalidFile, read_csv, read_history_csv, read_rates_csv
+from coldledger.sources.deliveries import DeliveryFolder
 from coldledger.sources.rule_files import read_lexicon
+from coldledger.streaming.replay import stream_workbook_arrivals
 from tests.helpers import assert_same_rows, history_row, line, local, parse_day, read_rows, sheet_of
 from tests.naive import read_deliveries
 from tests.odd_tables import RULES, archived, workbook
@@ -135,8 +138,7 @@ def test_awkward_workbooks(spark, data, tmp_path):
         (1, 13, 2**53 + 1, None, None, ""),
         *((workbook_id, 9, 2, None, None, "") for workbook_id in (2, 3, 4)),
     ]
-    staging = spark.read.parquet(Outputs(spark, output).current("staging"))
-    quarantine = staging.where("outcome = 'quarantined'").collect()
+    quarantine = Staging(spark, Outputs(spark, output).current("staging")).quarantine().collect()
     assert {(row.file_path, row.sheet_row, row.reason.split(":")[0]) for row in quarantine} == {
         ("2025/numbers.xlsx", 11, "no_number"),
         ("2025/low header.xlsx", None, "no_header"),
@@ -151,7 +153,33 @@ def test_awkward_workbooks(spark, data, tmp_path):
 
 def test_a_missing_delivery_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        ingest.stage_workbooks(spark, str(tmp_path / "mistyped"), str(tmp_path / "staging"))
+        DeliveryFolder(spark, str(tmp_path / "mistyped"))
+
+
+def test_a_year_folder_that_is_not_read_is_named(spark, tmp_path, caplog):
+    (tmp_path / "2027").mkdir()
+    assert DeliveryFolder(spark, str(tmp_path)).listing().collect() == []
+    assert "['2027']" in caplog.text
+
+
+@pytest.mark.parametrize("job", [ingest.ingest_workbooks, stream_workbook_arrivals])
+def test_bad_files_are_quarantined_once_under_their_delivered_paths(spark, data, tmp_path, job):
+    storable = ["Jan, Feb", "x" * 80, "50% [a] {b,c} *?#+ 副本", "back\\slash %20"]
+    substituted = ["twice", "twice", "_hidden", "a:b", "y" * 300, "@1", "also a folder"]
+    paths = [f"2025/{name}.xlsx" for name in storable + substituted]
+    files = [archived(path, b"no workbook", day) for day, path in enumerate(paths, 1)]
+    empty = ["2024/empty, too.xlsx", "2026/late.xlsx"]
+    files += [archived(path, b"", day) for path, day in zip(empty, (1, 28))]
+    files += [archived(path, b"") for path in ("2025/also a folder.xlsx/deep.xlsx", "2025", "/a", "")]
+    folder, output = data(workbooks=files), str(tmp_path / "out")
+    assert job(spark, folder, output).collect() == []
+
+    is_batch = job is ingest.ingest_workbooks
+    place = Outputs(spark, output).current("staging") if is_batch else f"{output}/staging"
+    quarantine = Staging(spark, place).quarantine().collect()
+    assert sorted(row.file_path for row in quarantine) == sorted(paths + empty)
+    root = local(ingest.WorkbookArchive(spark, folder).restore())
+    assert all((root / path).is_file() for path in paths[: len(storable)] if path.isascii())
 
 
 def test_rule_workbooks_equal_their_tables(spark, data, tmp_path):

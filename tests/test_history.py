@@ -8,19 +8,23 @@ import pytest
 
 from coldledger import schemas
 from coldledger.definitions import definition
+from coldledger.operators.incremental import merge_rows
 from coldledger.plans import maintenance, runs, update
+from coldledger.plans.data_folder import read_dated_history
 from coldledger.plans.update import HistoryJob, Inputs
 from coldledger.sinks.history import HistoryStore
 from coldledger.sinks.outputs import Outputs
 from coldledger.sinks.snapshots import SnapshotTable
+from coldledger.sinks.staging import Staging
 from coldledger.sinks.versions import VersionedFolder
 from coldledger.sources import xlsx
-from coldledger.sources.csv_files import read_csv
+from coldledger.sources.csv_files import read_csv, write_csv
 from coldledger.sources.rule_files import RuleFiles
-from coldledger.sources.tables import TABLE_SCHEMAS, table_path
+from coldledger.sources.tables import TABLE_SCHEMAS, read_table, table_path
 from tests.helpers import assert_same_rows, history_row, line, local, read_rows, run_sql
 from tests.naive import read_deliveries
 from tests.odd_tables import archived, workbook
+from tests.test_plans import plan_of
 
 
 def job_on(spark, folder: str, root: Path, **options) -> HistoryJob:
@@ -68,6 +72,9 @@ def test_the_main_run_writes_its_outputs_and_a_second_changes_nothing(spark, dat
     assert outputs.notes.items() >= {"old_rows": 2, "new_rows": 4, "stored_rows": 4}.items()
     quarantine = spark.read.parquet(outputs.current("quarantine")).select("decl_date", "reason")
     assert sorted(quarantine.collect()) == [("2052/1/1", "no_rate"), ("someday", "bad_date")]
+    undated = spark.read.parquet(outputs.current("history_quarantine")).collect()
+    assert [row.decl_date for row in undated] == ["n/a"]
+    assert outputs.notes.items() >= {"undated_history_rows": 1, "flagged_models": 0}.items()
     export = read_csv(spark, outputs.current("history.csv"))
     assert export.columns == list(schemas.HISTORY) and export.count() == 4
     january = local(outputs.current("report_1_2025")) / "imports_1_2025.xlsx"
@@ -124,6 +131,149 @@ def test_a_failed_run_leaves_everything_as_it_was(spark, data, tmp_path, monkeyp
     assert len(store.superseded()) == 1
 
 
+@pytest.fixture
+def failing_commit(monkeypatch):
+    """Makes the commit of one version of one folder fail, once."""
+    commit, doomed = VersionedFolder.commit, set()
+
+    def unreliable(folder: VersionedFolder, entries: dict, **notes) -> None:
+        if (attempt := (local(folder.folder.uri), folder.version + 1)) in doomed:
+            doomed.remove(attempt)
+            raise OSError("storage is gone")
+        commit(folder, entries, **notes)
+
+    monkeypatch.setattr(VersionedFolder, "commit", unreliable)
+    return lambda folder, version: doomed.add((folder, version))
+
+
+def test_runs_that_fail_at_each_commit_in_turn_end_as_undisturbed_ones(
+    spark, data, tmp_path, failing_commit
+):
+    def delivery(year: int, name: str, *lines: dict) -> dict:
+        return archived(name, workbook(lines)) | {"delivered_at": datetime(year, 12, 31)}
+
+    steady = [line(decl_date=f"2024/12/{day}") for day in (30, 31)]
+    folder = data(
+        workbooks=[
+            delivery(2023, "notes.xlsx", line()),
+            delivery(2024, "2024/a.xlsx", *steady),
+            delivery(2025, "2025/b.xlsx", line(quantity=50), line(quantity=50), steady[0]),
+            delivery(2025, "2025/c.xlsx"),
+        ]
+    )
+    for place, version in (("output/staging", 2), ("history", 3), ("output", 3)):
+        failing_commit(tmp_path / place, version)
+        with pytest.raises(OSError, match="storage is gone"):
+            runs.catch_up_deliveries(spark, folder, str(tmp_path))
+        assert "report_12_2024" in Outputs(spark, str(tmp_path / "output")).entries
+    assert sorted(runs.catch_up_deliveries(spark, folder, str(tmp_path)).collect()) == [
+        (2023, 1, 0, None, 0, 0, 0, None),
+        (2024, 1, 2, None, 2, 2, 0, "12_2024"),
+        (2025, 2, 3, date(2024, 12, 31), 2, 3, 1, "1_2025"),
+    ]
+    outputs = Outputs(spark, str(tmp_path / "output"))
+    assert [row.models for row in read_csv(spark, outputs.current("outliers")).collect()] == ["QD"]
+    assert [name for name in outputs.entries if "report" in name] == ["report_1_2025"]
+
+
+def test_an_update_repeated_after_its_commit_point_keeps_its_alarm(
+    spark, data, tmp_path, failing_commit
+):
+    history = [history_row(decl_date=f"2024-12-{day}") for day in (30, 31)]
+    job_on(spark, data(import_history=history), tmp_path, export=True).update()
+    job = job_on(spark, data(declarations=[line(quantity=50)]), tmp_path, check_drift=True, export=True)
+    failing_commit(tmp_path / "output", 2)
+    with pytest.raises(OSError, match="storage is gone"):
+        job.update()
+    run = job.update()
+    assert run.figures.items() >= {"flagged_models": 1, "new_rows": 1, "stored_rows": 3}.items()
+    assert read_csv(spark, run.outputs.current("outliers")).count() == 1
+    assert "report_1_2025" in run.outputs.entries and job.finish_stopped_run() is None
+    replaced = {local(path).name for path in run.outputs.superseded()}
+    assert replaced >= {"history.csv", "report"} and "history_quarantine" not in replaced
+
+
+def test_a_run_decodes_only_new_or_changed_files_and_reads_only_new_months(spark, data, tmp_path):
+    def deliver(name: str, *days: str) -> Path:
+        path = tmp_path / "in/2025" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(workbook([line(decl_date=day) for day in days]))
+        return path
+
+    inputs = Inputs(RuleFiles.in_folder(data()), workbooks=str(tmp_path / "in"))
+    job = HistoryJob(spark, inputs, str(tmp_path / "history"), str(tmp_path / "out"), export=False)
+    first = deliver("a.xlsx", "2024/11/1", "2025/1/6")
+    deliver("b.xlsx").write_bytes(b"")
+    deliver("c.xlsx", "someday")
+    job.update()
+
+    first.write_bytes(bytes(first.stat().st_size))
+    deliver("b.xlsx", "2025/1/7")
+    deliver("c.xlsx", "2025/2/1", "2025/2/2")
+    run = job.update()
+    staging = Staging(spark, str(tmp_path / "out/staging"))
+    assert (run.figures["new_rows"], staging.lines().count()) == (3, 5)
+    assert staging.quarantine().isEmpty() and run.table("quarantine").isEmpty()
+    scanned = {local(path).parent.name for path in staging.lines(date(2025, 1, 6)).inputFiles()}
+    assert {"year_month=202501", "year_month=202502"} <= scanned and "year_month=202411" not in scanned
+    assert [local(path).name for path in stored(spark, tmp_path).superseded()] == ["decl_month=1"]
+
+
+def test_a_merge_shuffles_once_and_spreads_large_months_and_copies(session_with, data):
+    spark = session_with({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    months = [history_row(decl_date=f"2024-{month:02}-01") for month in range(1, 6)]
+    rows = read_dated_history(spark, data(import_history=months))
+    many = rows.selectExpr("*", "explode(sequence(1, if(decl_month = 1, 2000, 1000))) AS number")
+    distinct = many.withColumn("hs_code", many.number.cast("bigint"))
+
+    merged, counts = merge_rows(distinct, distinct.where("number <= 10"), rows_per_task=100)
+    assert plan_of(merged).count("Exchange") == 1 and merged.count() == 6000
+    assert min(counts.collect()) == (2024, 1, 2000, 10)
+    tasks = merged.selectExpr("decl_month", "spark_partition_id()").distinct().collect()
+    assert sum(month == 1 for month, _ in tasks) > 10
+
+    merged, _ = merge_rows(distinct, many, rows_per_task=100)
+    assert plan_of(merged).count("Exchange") == 2 and merged.count() == 6005
+
+
+@pytest.mark.parametrize("as_csv", [False, True])
+def test_a_takeover_accounts_for_every_row_and_an_update_goes_on(spark, data, tmp_path, as_csv):
+    days = ["2024-12-05", "2024-12-05 00:00:00", "2024-12-06T23:59:59.125", None, " "]
+    bad = ["2024-12-05 24:00:00", "2024-12-05 10:00", "2024-12-05 10:00:00.", "2024-02-30 00:00:00"]
+    rows = [history_row(decl_date=day, total_euro_amount=7) for day in days + bad]
+    folder, source = data(import_history=rows, declarations=[line()]), None
+    if as_csv:
+        source = str(tmp_path / "inherited.csv")
+        write_csv(read_table(spark, folder, "import_history"), source)
+    assert sorted(maintenance.take_over_history(spark, folder, str(tmp_path), source).collect()) == [
+        ("", "bad_date", 4, 28),
+        ("", "no_date", 2, 14),
+        ("2024-12", "repeat", 1, 7),
+        ("2024-12", "stored", 2, 14),
+    ]
+    outputs = Outputs(spark, str(tmp_path / "output"))
+    assert list(outputs.notes.values()) == [9, 2, 1, 6, 2]
+    quarantine = spark.read.parquet(outputs.current("history_quarantine")).collect()
+    assert {row.decl_date for row in quarantine if row.reason == "bad_date"} == set(bad)
+    assert job_on(spark, folder, tmp_path).update().figures["stored_rows"] == 3
+    with pytest.raises(FileExistsError):
+        maintenance.take_over_history(spark, folder, str(tmp_path), source)
+
+
+def test_a_purge_deletes_once_and_keeps_what_it_deleted(spark, data, tmp_path):
+    seal = history_row(competitor="VORTA", detailed_description="A_SEAL_KIT", euros_unit_price=1500)
+    rows = [seal, seal, seal | {"euros_unit_price": 1499}, seal | {"competitor": None}]
+    folder = data(import_history=[*rows, history_row(decl_date="2024-01-01")])
+    first = maintenance.purge_history_spares(spark, folder, str(tmp_path))
+    assert sorted(first.collect()) == [(2024, 12, 1, 1, 10_000), (2024, 12, 4, 2, 20_000)]
+    assert maintenance.purge_history_spares(spark, folder, str(tmp_path)).isEmpty()
+    store, outputs = stored(spark, tmp_path), Outputs(spark, str(tmp_path / "output"))
+    assert store.read().count() == 2 and store.drafts_by_partition()[2024, 1].startswith("v000001")
+    deleted = spark.read.parquet(outputs.current("deleted")).collect()
+    assert [row.detailed_description for row in deleted] == ["A_SEAL_KIT"] * 3
+    assert read_csv(spark, outputs.current("invalid_patterns")).first().rule_id == "6"
+
+
 def test_of_two_concurrent_writers_only_one_commits(spark, tmp_path):
     one, other = (VersionedFolder(spark, str(tmp_path)) for _ in range(2))
     one.commit({"a": "first"})

@@ -7,8 +7,6 @@ from datetime import date
 from itertools import combinations, product
 
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from coldledger.functions import patterns
@@ -17,7 +15,7 @@ from coldledger.operators import typos
 from coldledger.operators.clipping import clip_outliers
 from coldledger.operators.components import connected_components
 from coldledger.operators.cover import greedy_cover
-from coldledger.operators.near_copies import FEW_TEXTS, find_partners
+from coldledger.operators.near_copies import find_partners
 from coldledger.operators.phrases import PhraseTable
 from coldledger.operators.quantiles import medians
 from coldledger.plans.hand_labels import draw_review_sample
@@ -42,9 +40,11 @@ def test_months_before_keeps_the_day_or_takes_the_last():
     assert months_before(date(2025, 2, 28), 3) == date(2024, 11, 28)
 
 
-@given(st.text("abc", max_size=80), st.text("abcd", max_size=80))
-def test_common_subsequence_length(one, other):
-    assert typos.common_subsequence_length(one, other) == naive.common_length(one, other)
+def test_common_subsequence_length(spark):
+    pairs = list(product(["", *random_words(25, "ab𠀀", 80)], ["", *random_words(8, "ab𠀀d", 80)]))
+    rows = spark.createDataFrame(pairs, "one string, other string")
+    found = rows.withColumn("common", typos.common_subsequence_length("one", "other"))
+    assert_same_rows(found.collect(), [(*pair, naive.common_length(*pair)) for pair in pairs])
 
 
 def test_medians_within_and_between_bands(spark):
@@ -98,7 +98,7 @@ def test_similar_word_join_misses_no_pair(spark, threshold):
     assert_same_rows(joined.collect(), [row for row in scored if row[2] >= threshold])
 
 
-@pytest.mark.parametrize("bystanders", [0, FEW_TEXTS])
+@pytest.mark.parametrize("bystanders", [0, 10_000])
 def test_partners_are_found_behind_misleading_delegates(spark, bystanders):
     template = "HERMETIC SCROLL COMPRESSOR FOR COLD ROOM "
     chance = random.Random(3)
@@ -114,6 +114,31 @@ def test_partners_are_found_behind_misleading_delegates(spark, bystanders):
     assert sorted(row.text for row in found.collect()) == sorted(texts[:150])
 
 
+@pytest.mark.parametrize("bystanders", [0, 10_000])
+def test_every_text_with_a_partner_near_the_threshold_is_found(spark, bystanders):
+    def trigrams(text: str) -> set[str]:
+        return {text[at : at + 3] for at in range(len(text) - 2)}
+
+    known = "HERMETIC SCROLL COMPRESSOR FOR COLD ROOM MODEL VZX956"
+    texts = [f"{known} AS PER INVOICE {number}" for number in range(70_001, 120_000, 331)]
+    texts += random_words(300, "AB", 12)
+    partners = [known, *random_words(12, "AB", 12, seed=1)]
+    others = [(2, f"UNRELATED GOODS {number}") for number in range(bystanders)]
+    found = find_partners(
+        spark.createDataFrame(product([1], texts), "maker int, text string"),
+        spark.createDataFrame([*product([1], partners), *others], "maker int, partner string"),
+        ["maker"],
+        0.7,
+    )
+    expected = {
+        text
+        for text, other in product(texts, map(trigrams, partners))
+        if 10 * len(trigrams(text) & other) >= 7 * len(trigrams(text) | other) > 0
+    }
+    assert sorted(row.text for row in found.collect()) == sorted(expected)
+    assert 50 < sum(text.startswith(known) for text in expected) < 150
+
+
 def test_greedy_cover_with_many_overlaps(spark):
     chance = random.Random(2)
     rows = [(n % 3, chance.choices("ABCDEFGHIJKLMN", k=chance.randrange(4))) for n in range(150)]
@@ -125,23 +150,39 @@ def test_greedy_cover_with_many_overlaps(spark):
     assert_same_rows(picks.select("team", "pick_no", "item", "rows_gained").collect(), expected)
 
 
-def test_clipping_in_passes_equals_clipping_in_one_task(spark):
+def test_clipping_goes_on_until_each_group_is_finished(spark):
     wide = [*range(100, 140), 400, 5000, 90_000]
     rows = [*product(["wide"], wide), *product(["narrow"], [5] * 20 + [99]), ("single", 7)]
     prices = spark.createDataFrame(rows, "model string, price long")
-    in_one_task = clip_outliers(prices, ["model"], "price").collect()
-    sizes = {row[:3] for row in in_one_task}
-    assert sizes == {("wide", 43, 40), ("narrow", 21, 20), ("single", 1, 1)}
-    in_passes = clip_outliers(prices, ["model"], "price", max_values_per_task=10)
-    assert_same_rows(in_passes.collect(), in_one_task)
+    assert_same_rows(
+        clip_outliers(prices, ["model"], "price").collect(),
+        [
+            ("wide", 43, 40, 119.5, statistics.stdev(range(40)), 100),
+            ("narrow", 21, 20, 5.0, 0.0, 5),
+            ("single", 1, 1, 7.0, None, 7),
+        ],
+    )
+
+
+def test_a_price_exactly_three_deviations_from_the_mean_stays(spark):
+    def group(middle: int, step: int, equal: int) -> list[tuple]:
+        prices = [middle - 3 * step, *[middle] * equal, middle + 3 * step]
+        return [(middle, equal, price) for price in prices]
+
+    scales = [(10, 1), (10**6 + 1, 77_777), (10**17 + 3, 10**15 + 7)]
+    rows = [row for scale in scales for equal in (17, 18) for row in group(*scale, equal)]
+    rows += [(0, 0, price) for price in [4, 5, 6] * 9 + [2**63 - 1]]
+    prices = spark.createDataFrame(rows, "middle long, equal int, price long")
+    clipped = clip_outliers(prices, ["middle", "equal"], "price").collect()
+    assert {(row.equal, row.kept_rows) for row in clipped} == {(17, 19), (18, 18), (0, 27)}
 
 
-@pytest.mark.parametrize("max_inlined", [500, 3])
-def test_phrases_inlined_or_joined(spark, max_inlined):
-    phrases = random_words(30, "AB.\n涡", 5)[::-1]
+@pytest.mark.parametrize("number", [0, 30, 1500])
+def test_the_first_phrase_that_occurs_wins(spark, number):
+    phrases = random_words(number, "AB.\n涡", 5)[::-1]
     texts = [*random_words(200, "AB.\n涡C", 9), "", None, "AB", "AB"]
     table = spark.createDataFrame(enumerate(phrases), "priority long, phrase string")
-    labelled = PhraseTable(table.selectExpr("*", "phrase AS label"), max_inlined).label(
+    labelled = PhraseTable(table.selectExpr("*", "phrase AS label")).label(
         spark.createDataFrame(zip(texts), "text string"), F.col("text")
     )
     expected = [(text, next((p for p in phrases if p in (text or "")), None)) for text in texts]
@@ -151,11 +192,16 @@ def test_phrases_inlined_or_joined(spark, max_inlined):
 @pytest.mark.parametrize("precompile", [True, False])
 def test_patterns_match_as_in_python(spark, precompile):
     listed = ["KIT|O-RING", r"\bKIT\b", r"(?P<x>\d)(?P=x)", "^A.*T$", r"M\d{,2}X", "(?i)kit"]
-    texts = ["A KIT", "ÄKIT", "KITS", "A\rT", "A\nT", "11", "M٣X", "O-RING", ""]
-    rows = spark.createDataFrame(product(texts, listed), "text string, pattern string")
-    found = patterns.search(F.col("text"), F.col("pattern"), listed if precompile else [])
-    assert all(patterns.is_valid(spark, pattern) for pattern in listed)
-    assert not any(patterns.is_valid(spark, pattern) for pattern in ["(", "*A", "[B-A]", "A(?#c)"])
+    listed += ["(?P<part_no>KIT)", "KIT(?#spares)", "KIT{", "[[]KIT", r"KIT\Z", "KIT$", "(?#all)"]
+    listed += ["(?x) K I T  # spaced", "[A&&K]IT", r"(Ä)?(?(1)KIT|O-)", r"(?<=(?:A |O-){1})[KR]"]
+    listed += [r"(?a)\bKIT", r"[^\W\d]\s", "(?m)^T$", "(?s)A.T", r"\B", r"\N{DIGIT ONE}\061", r"\v"]
+    invalid = ["(", "*A", "[B-A]", r"\p{L}", "(?<x>A)"]
+    texts = ["A KIT", "ÄKIT", "KITS", "A\rT", "A\nT", "11", "M٣X", "O-RING", "", "A KIT\n"]
+    texts += ["KIT{", "[KIT", "A\x1cT"]
+    rows = spark.createDataFrame(product(texts, listed + invalid), "text string, pattern string")
+    known = listed if precompile else []
+    found = patterns.search(F.col("text"), patterns.translated("pattern"), known)
+    assert [text for text in listed + invalid if patterns.to_java(text) is None] == invalid
     assert set(rows.where(found).collect()) == {
         (text, pattern) for text, pattern in product(texts, listed) if re.search(pattern, text)
     }

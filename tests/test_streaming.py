@@ -1,17 +1,23 @@
 """Streams give the same tables however their input is cut up, ordered or repeated."""
 
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 
 from coldledger.definitions import definition
+from coldledger.plans.arrivals import with_delivery_dates
 from coldledger.plans.data_folder import read_dated_history
 from coldledger.plans.rulebook import Rulebook
+from coldledger.runtime import together
+from coldledger.sinks.snapshots import ChangeLog
+from coldledger.sources.deliveries import DeliveryFolder
 from coldledger.sources.tables import read_table
 from coldledger.streaming import jobs, replay
-from coldledger.streaming.runner import declaration_stream, workbook_stream
+from coldledger.streaming.runner import declaration_stream
 from tests.helpers import assert_same_rows, history_row, line, run_sql
-from tests.odd_tables import workbook
+from tests.odd_tables import RULES, odd_tables, workbook
+from tests.test_plans import plan_of
 
 
 @pytest.fixture
@@ -84,8 +90,9 @@ def test_a_split_delivery_keeps_one_mark(spark, deliver, tmp_path):
 
 def test_a_running_stream_notices_a_new_year_folder(spark, tmp_path):
     (tmp_path / "in").mkdir()
-    job = jobs.WorkbookStaging(spark, str(tmp_path / "job"), processingTime="200 milliseconds")
-    (running,) = job.start(workbook_stream(spark, str(tmp_path / "in")))
+    inbox = DeliveryFolder(spark, str(tmp_path / "in"))
+    job = jobs.WorkbookStaging(spark, str(tmp_path / "job"), inbox, processingTime="200 milliseconds")
+    (running,) = job.start(inbox.stream())
     try:
         running.processAllAvailable()
         (tmp_path / "upload").mkdir()
@@ -97,8 +104,8 @@ def test_a_running_stream_notices_a_new_year_folder(spark, tmp_path):
         running.processAllAvailable()
     finally:
         running.stop()
-    staged = spark.read.parquet(f"{job.root}/staging").select("file_path", "outcome")
-    assert sorted(staged.collect()) == [("2026/a.xlsx", "loaded"), ("2026/b.xlsx", "quarantined")]
+    assert [row.file_path for row in job.result().collect()] == ["2026/a.xlsx"]
+    assert [row.file_path for row in job.table().quarantine().collect()] == ["2026/b.xlsx"]
 
 
 def test_labelling_quarantines_and_a_replay_refuses_a_used_folder(spark, data, tmp_path):
@@ -109,3 +116,47 @@ def test_labelling_quarantines_and_a_replay_refuses_a_used_folder(spark, data, t
     assert sorted(quarantine.collect()) == [(2, "no_rate"), (3, "bad_date")]
     with pytest.raises(FileExistsError):
         replay.stream_label_lines(spark, folder, root)
+
+
+def test_labelling_streams_take_any_number_of_aliases(spark, data):
+    unused = [(-number, f"Maker {number}", f"MAKER {number}") for number in range(1, 1001)]
+    folder = data(**odd_tables() | {"competitor_aliases": RULES["competitor_aliases"] + unused})
+    streams = [
+        replay.stream_label_lines,
+        replay.stream_daily_totals,
+        replay.stream_drift_alerts,
+        replay.stream_new_buyers,
+    ]
+    results = together(spark, *(partial(stream, spark.newSession(), folder) for stream in streams))
+    for stream, result in zip(streams, results):
+        assert_same_rows(result.collect(), run_sql(folder, definition(stream.__name__))[1])
+
+
+def test_the_late_lines_of_many_batches_are_read_in_one_scan(spark, data, tmp_path):
+    lines = [line(delivered_at=datetime(2025, 2, day)) for day in range(1, 22)]
+    delivered = with_delivery_dates(read_table(spark, data(declarations=lines), "declarations"))
+    job = jobs.HighWaterMark(spark, str(tmp_path / "job"))
+    for batch_id in range(21):
+        job.record(delivered.where(f"line_id = {batch_id + 1}"), batch_id)
+    late = job.late_lines().read()
+    assert late.count() == 20 and plan_of(late).count("FileScan") == 1
+
+
+def test_a_batch_writes_only_its_own_changes_until_batches_are_folded(spark, tmp_path):
+    class OftenFolded(ChangeLog):
+        BATCHES_PER_FOLD = 20
+
+    def changes(batch_id: int, *keys: int):
+        return spark.range(*keys).selectExpr("id", f"{batch_id} AS value")
+
+    table = OftenFolded(spark, str(tmp_path), {"id": "bigint", "value": "int"}, ["id"])
+    table.append(changes(0, 0, 500), 0)
+    for batch_id in range(1, 20):
+        table.append(changes(batch_id, batch_id, batch_id + 2), batch_id)
+    assert spark.read.parquet(table.current("batch_id=19")).count() == 2
+    assert plan_of(table.rows()).count("FileScan") == 1 and table.superseded() == []
+
+    for attempt in (1, 2):
+        table.append(changes(20, 20, 21), 20)
+        assert len(table.entries) == attempt
+        assert sorted(table.rows().collect()) == [(n, n if n <= 20 else 0) for n in range(500)]
