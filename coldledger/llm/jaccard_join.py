@@ -1,12 +1,12 @@
-"""Groups of near copies, by the exact Jaccard similarity of word shingles.
+"""Joining documents by the exact Jaccard similarity of their word shingles.
 
 1. Shingles are counted over the whole corpus. A document with too many that occur nowhere else can
    have no partner. The others get the signatures of :mod:`coldledger.llm.prefixes`.
 2. Documents with equal sets become one node.
-3. The nodes under each signature are verified against its most typical one. That joins a group of
-   near copies with work in proportion to its size.
-4. Nodes that are still apart from that one are compared with the signature's other nodes, in blocks.
-   Only pairs already connected are left out, so the groups are those that all pairs would give.
+3. The nodes under each signature are verified against its most typical one, the centre. That joins
+   a group of near copies with work in proportion to its size.
+4. The signature's other pairs are filtered in blocks, and verified. For groups, the pairs that are
+   already connected are left out, which changes no group.
 
 A shingle is known by a 64-bit hash.
 """
@@ -47,56 +47,146 @@ _DESCRIBED = (
 )
 
 
-def jaccard_groups(
-    docs: DataFrame,
-    width: int = 5,
-    threshold: float = 0.8,
-    *,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    class_magnitudes: tuple[int, ...] = CLASS_MAGNITUDES,
-    shard_bytes: int = SHARD_BYTES,
-) -> DataFrame:
-    """For every row ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``text_hash``.
+class JaccardJoin:
+    """The index of some documents, built on construction, from which groups and links follow.
 
-    A document's set holds its distinct runs of ``width`` words, with A to Z in lower case; a shorter
-    text is one shingle. Two documents link if their similarity is at least the threshold, compared
-    in whole numbers. ``component_id`` is the smallest id that links reach, and ``kept`` marks one row
-    that has it.
+    A document's set holds its distinct runs of ``width`` words, with A to Z in lower case; a
+    shorter text is one shingle. Two documents link if their similarity is at least the threshold,
+    compared in whole numbers.
 
-    A text that is null or has no words links with nothing. Repeated rows link like any copies. Rows
-    that share only their id do not, and a null id names a group only if it has no other.
+    A text that is null or has no words links with nothing. Repeated rows link like any copies, and
+    rows that share only their id do not. A null id names a group only if it has no other. Other
+    columns are ignored, and an empty table gives empty results.
     """
-    scheme = PrefixScheme(threshold, class_magnitudes)
-    texts = docs.select(F.col(id_column).cast("bigint"), text_column).toDF("doc_id", "text")
-    shards = TextShards(texts.withColumn("text_hash", F.xxhash64("text")), shard_bytes)
-    counts = shards.frequencies(lambda shard: shingle_sets(shard["text"], width)[0], _BYTES_PER_WORD)
-    described = stage(shards.apply(partial(_describe, width, scheme), counts, _DESCRIBED))
-
-    rows = described.select("row", "doc_id", "text_hash", "size", "digest")
-    copies = with_group_figures(rows.where("digest IS NOT NULL"), "digest", "row", node=(F.min, "row"))
-    members = stage(copies.drop("digest"))
-    nodes = described.withColumnRenamed("row", "node").where("shingles IS NOT NULL")
-    nodes = nodes.join(broadcast_if_small(members.where("row = node").select("node")), "node")
-
-    grouped = members.join(stage(_components(nodes, scheme)), "node", "left")
-    grouped = stage(grouped.withColumn("component", F.coalesce("component", "node")))
-    precedence = F.expr("struct(doc_id IS NULL AS unnamed, doc_id, text_hash, row)")
-    linked = with_group_figures(grouped, "component", "row", first=(F.min, precedence))
-    alone = rows.where("digest IS NULL").withColumn("first", precedence)
-    return linked.unionByName(alone, allowMissingColumns=True).selectExpr(
-        "doc_id",
-        "size AS n_shingles",
-        "first.doc_id AS component_id",
-        "first.row = row AS kept",
-        "text_hash",
-    )
+
+    def __init__(
+        self,
+        docs: DataFrame,
+        width: int = 5,
+        threshold: float = 0.8,
+        *,
+        id_column: str = "doc_id",
+        text_column: str = "text",
+        class_magnitudes: tuple[int, ...] = CLASS_MAGNITUDES,
+        shard_bytes: int = SHARD_BYTES,
+    ):
+        self._scheme = PrefixScheme(threshold, class_magnitudes)
+        texts = docs.select(F.col(id_column).cast("bigint"), text_column).toDF("doc_id", "text")
+        shards = TextShards(texts.withColumn("text_hash", F.xxhash64("text")), shard_bytes)
+        counts = shards.frequencies(
+            lambda shard: shingle_sets(shard["text"], width)[0], _BYTES_PER_WORD
+        )
+        described = stage(shards.apply(partial(_describe, width, self._scheme), counts, _DESCRIBED))
+
+        rows = described.select("row", "doc_id", "text_hash", "size", "digest")
+        self._alone, candidates = rows.where("digest IS NULL"), rows.where("digest IS NOT NULL")
+        self._members = stage(with_group_figures(candidates, "digest", "row", node=(F.min, "row")))
+        carriers = described.withColumnRenamed("row", "node").where("shingles IS NOT NULL")
+        chosen = broadcast_if_small(self._members.where("row = node").select("node"))
+        self._nodes = carriers.join(chosen, "node")
+        self._entries = _entries(self._nodes)
+
+    def groups(self) -> DataFrame:
+        """For every row ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``text_hash``.
+
+        ``component_id`` is the smallest id that links reach, and ``kept`` marks one row with it.
+        """
+        stars = stage(link_components(self._verified(self._spokes()).drop("similarity")))
+        others = self._verified(self._open_pairs(stars)).drop("similarity")
+        grouped = self._members.join(stage(link_components(stars.union(others))), "node", "left")
+        return self._named(stage(grouped.withColumn("component", F.coalesce("component", "node"))))
+
+    def membership(self) -> DataFrame:
+        """For every row ``doc_id`` and ``set_id``, the smallest id with the same shingles."""
+        named = self._named(self._members.withColumn("component", F.col("node")))
+        return named.selectExpr("doc_id", "component_id AS set_id")
+
+    def links(self) -> DataFrame:
+        """``set_id``, ``other_set_id`` and ``similarity`` of every link between different sets.
+
+        A group of near copies can have as many as the square of its size, unlike :meth:`groups`.
+        """
+        unconnected = self._members.selectExpr("node", "node AS component").limit(0)
+        names = self._members.groupBy("node").agg(F.min("doc_id"))
+        return (
+            self._verified(self._spokes().union(self._open_pairs(unconnected)))
+            .join(names.toDF("one", "set_id"), "one")
+            .join(names.toDF("other", "other_set_id"), "other")
+            .select("set_id", "other_set_id", "similarity")
+        )
+
+    def _named(self, members: DataFrame) -> DataFrame:
+        precedence = F.expr("struct(doc_id IS NULL AS unnamed, doc_id, text_hash, row)")
+        linked = with_group_figures(members, "component", "row", first=(F.min, precedence))
+        alone = self._alone.withColumn("first", precedence)
+        return linked.unionByName(alone, allowMissingColumns=True).selectExpr(
+            "doc_id",
+            "size AS n_shingles",
+            "first.doc_id AS component_id",
+            "first.row = row AS kept",
+            "text_hash",
+        )
+
+    def _spokes(self) -> DataFrame:
+        return self._entries.where("meets_centre").select("node", "centre")
+
+    def _open_pairs(self, components: DataFrame) -> DataFrame:
+        """The unconnected pairs under a signature that sizes and parities do not rule out."""
+        known = broadcast_if_small(
+            self._nodes.join(components, "node", "left").selectExpr(
+                "node", "coalesce(component, node) AS component", "parity"
+            )
+        )
+        placed = (
+            self._entries.join(known.selectExpr("node AS centre", "component AS inside"), "centre")
+            .join(known, "node")
+            .withColumn("is_outside", F.col("component") != F.col("inside"))
+        )
+        every_block = F.expr("explode(sequence(0, blocks - 1))")
+        outsiders = placed.where("is_outside").withColumn("block", every_block).alias("a")
+        blocks = placed.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).alias("b")
+
+        shared, whole = self._scheme.shared, self._scheme.whole
+        differing = (f"bit_count(a.parity[{i}] ^ b.parity[{i}])" for i in range(_PARITY_WORDS))
+        may_link = f"""
+            a.signature = b.signature AND a.block = b.block
+            AND a.component != b.component AND (a.node < b.node OR NOT b.is_outside)
+            AND a.size <= b.reach AND b.size <= a.reach
+            AND ({" + ".join(differing)}) * {whole + shared}L
+                <= (a.size + b.size) * {whole - shared}
+        """
+        return outsiders.join(blocks, F.expr(may_link)).select("a.node", "b.node")
+
+    def _verified(self, pairs: DataFrame) -> DataFrame:
+        """The distinct pairs whose sets reach the threshold, with their ``similarity``."""
+        shared, whole = self._scheme.shared, self._scheme.whole
+
+        @F.arrow_udf("double")
+        def similarity_if_linked(ones: pa.Array, others: pa.Array) -> pa.Array:
+            similarities = []
+            for one, other in zip(ones, others):
+                both = np.sort(np.frombuffer(one.as_py() + other.as_py(), np.uint64), kind="stable")
+                overlap = np.count_nonzero(both[1:] == both[:-1])
+                union = len(both) - overlap
+                similarities.append(overlap / union if overlap * whole >= union * shared else None)
+            return pa.array(similarities, pa.float64())
+
+        ends = pairs.toDF("a", "b").selectExpr("least(a, b) AS one", "greatest(a, b) AS other")
+        sets = self._nodes.select("node", "shingles")
+        return (
+            ends.distinct()
+            .join(sets.toDF("one", "ones"), "one")
+            .join(sets.toDF("other", "others"), "other")
+            .withColumn("similarity", similarity_if_linked.asNondeterministic()("ones", "others"))
+            .where("similarity IS NOT NULL")
+            .select("one", "other", "similarity")
+        )
 
 
 def keep_one_per_group(
     docs: DataFrame, groups: DataFrame, *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The rows that :func:`jaccard_groups` marked as kept, with all their columns.
+    """The rows that :meth:`JaccardJoin.groups` marked as kept, with all their columns.
 
     Rows with the same id and text count as one, of which any stays.
     """
@@ -151,19 +241,20 @@ def _describe(width: int, scheme: PrefixScheme, docs: pa.Table, counts: pa.Table
                 "reaches": reaches,
             }
     numbers = (docs["shard"][0].as_py() << 32) + np.arange(len(sizes))
-    known = {"row": numbers, "doc_id": docs["doc_id"], "text_hash": docs["text_hash"], "size": sizes}
-    return pa.table(known | dict(zip(_SET_FIELDS.names, pa.array(sets, _SET_FIELDS).flatten())))
+    known = {"row": numbers, "doc_id": docs["doc_id"], "text_hash": docs["text_hash"]}
+    fields = dict(zip(_SET_FIELDS.names, pa.array(sets, _SET_FIELDS).flatten()))
+    return pa.table({**known, "size": sizes, **fields})
 
 
 def _parity(shingles: np.ndarray) -> np.ndarray:
-    """A bitmap in which each shingle flips one bit. Two sets differ in no fewer shingles than bits."""
+    """A bitmap in which each shingle flips a bit. Sets differ in no fewer shingles than bits."""
     bits = 64 * _PARITY_WORDS
     flips = np.bincount((shingles % bits).view(np.int64), minlength=bits)
     return np.packbits(flips % 2 == 1).view(np.int64)
 
 
-def _components(nodes: DataFrame, scheme: PrefixScheme) -> DataFrame:
-    """``node`` and ``component`` for the nodes that have a link."""
+def _entries(nodes: DataFrame) -> DataFrame:
+    """Each signature's nodes other than its centre, as far as they can have a partner there."""
     index = nodes.selectExpr(
         "node", "size", "rarity", "inline(arrays_zip(signatures, reaches)) AS (signature, reach)"
     )
@@ -172,7 +263,7 @@ def _components(nodes: DataFrame, scheme: PrefixScheme) -> DataFrame:
         F.min("size").alias("smallest"),
         F.count("*").alias("nodes"),
     )
-    entries = stage(
+    return stage(
         index.join(broadcast_if_small(shared.where("nodes > 1")), "signature")
         .where("node != centre.node AND reach >= smallest")
         .selectExpr(
@@ -185,57 +276,3 @@ def _components(nodes: DataFrame, scheme: PrefixScheme) -> DataFrame:
             f"nodes DIV {NODES_PER_BLOCK} + 1 AS blocks",
         )
     )
-    spokes = entries.where("meets_centre").select("node", "centre")
-    stars = stage(link_components(_verified(spokes, nodes, scheme)))
-    others = _verified(_open_pairs(entries, stars, nodes, scheme), nodes, scheme)
-    return link_components(stars.union(others))
-
-
-def _open_pairs(
-    entries: DataFrame, components: DataFrame, nodes: DataFrame, scheme: PrefixScheme
-) -> DataFrame:
-    """The unconnected pairs under a signature that their sizes and parities do not rule out."""
-    known = broadcast_if_small(
-        nodes.join(components, "node", "left").selectExpr(
-            "node", "coalesce(component, node) AS component", "parity"
-        )
-    )
-    placed = (
-        entries.join(known.selectExpr("node AS centre", "component AS inside"), "centre")
-        .join(known, "node")
-        .withColumn("is_outside", F.col("component") != F.col("inside"))
-    )
-    outsiders = placed.where("is_outside").selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
-    blocks = placed.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    differing = " + ".join(f"bit_count(a.parity[{i}] ^ b.parity[{i}])" for i in range(_PARITY_WORDS))
-    may_link = f"""
-        a.signature = b.signature AND a.block = b.block
-        AND a.component != b.component AND (a.node < b.node OR NOT b.is_outside)
-        AND a.size <= b.reach AND b.size <= a.reach
-        AND ({differing}) * {scheme.whole + scheme.shared}L
-            <= (a.size + b.size) * {scheme.whole - scheme.shared}
-    """
-    return outsiders.alias("a").join(blocks.alias("b"), F.expr(may_link)).select("a.node", "b.node")
-
-
-def _verified(pairs: DataFrame, nodes: DataFrame, scheme: PrefixScheme) -> DataFrame:
-    """The distinct pairs whose sets reach the threshold."""
-
-    @F.arrow_udf("boolean")
-    def are_similar(ones: pa.Array, others: pa.Array) -> pa.Array:
-        verdicts = []
-        for one, other in zip(ones, others):
-            both = np.sort(np.frombuffer(one.as_py() + other.as_py(), np.uint64), kind="stable")
-            overlap = np.count_nonzero(both[1:] == both[:-1])
-            verdicts.append(overlap * scheme.whole >= (len(both) - overlap) * scheme.shared)
-        return pa.array(verdicts, pa.bool_())
-
-    sets = nodes.select("node", "shingles")
-    return (
-        pairs.toDF("one", "other")
-        .distinct()
-        .join(sets.toDF("one", "ones"), "one")
-        .join(sets.toDF("other", "others"), "other")
-        .where(are_similar("ones", "others"))
-        .select("one", "other")
-    )

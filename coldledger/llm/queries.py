@@ -87,8 +87,8 @@ def capped_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shingle_jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, at 90% similarity of their three-word shingles."""
-    groups = jaccard_join.jaccard_groups(read_documents(spark, data_dir), width=3, threshold=0.9)
-    return groups.select("doc_id", "n_shingles", "component_id")
+    join = jaccard_join.JaccardJoin(read_documents(spark, data_dir), width=3, threshold=0.9)
+    return join.groups().select("doc_id", "n_shingles", "component_id")
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from coldledger.llm import jaccard_join, text_shards
 from coldledger.llm.arrays import Texts, Words, mix
 from coldledger.llm.components import link_components
-from coldledger.llm.jaccard_join import jaccard_groups, keep_one_per_group, shingle_sets
+from coldledger.llm.jaccard_join import JaccardJoin, keep_one_per_group, shingle_sets
 from coldledger.llm.prefixes import PrefixScheme
 from tests.llm.corpora import documents, edited, groups_of, odd_rows, prose, words_of
 
@@ -102,10 +102,24 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, threshold, c
     texts = near_copies(rng)
     rows = odd_rows() + list(zip(rng.sample(range(200, 9999), len(texts)), texts))
     docs = documents(spark, rows, clashing=True)
-    groups = jaccard_groups(
-        docs, width, float(threshold), class_magnitudes=classes, shard_bytes=50_000
+    join = JaccardJoin(docs, width, float(threshold), class_magnitudes=classes, shard_bytes=50_000)
+    assert Counter(row[:3] for row in join.groups().collect()) == all_pairs(rows, width, threshold)
+
+
+def test_every_link_between_different_sets_is_listed_once(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "NODES_PER_BLOCK", 8)
+    texts = [*near_copies(random.Random(7)), None, ""]
+    sets = [shingles(text, 3) for text in texts]
+    names = [sets.index(own) if own else doc_id for doc_id, own in enumerate(sets)]
+    join = JaccardJoin(documents(spark, [*enumerate(texts)]), 3, 0.75, class_magnitudes=(3, 6))
+    assert sorted(join.membership().collect()) == [*enumerate(names)]
+
+    scored = (
+        (one, other, len(sets[one] & sets[other]) / max(len(sets[one] | sets[other]), 1))
+        for one, other in combinations(sorted({*names}), 2)
     )
-    assert Counter(row[:3] for row in groups.collect()) == all_pairs(rows, width, threshold)
+    found = sorted((*sorted(row[:2]), row.similarity) for row in join.links().collect())
+    assert found == [link for link in scored if link[2] >= 0.75]
 
 
 def test_one_row_of_each_group_stays_and_the_threshold_is_included(spark):
@@ -115,13 +129,13 @@ def test_one_row_of_each_group_stays_and_the_threshold_is_included(spark):
     kept = [(1, first(9, "a")), (3, first(8, "b")), (4, first(9, "b")), (5, "c"), (5, "d")]
     kept += [(6, None), (7, ""), (8, ""), (None, "e")]
     docs = documents(spark, [*kept, (2, first(10, "a")), (5, "c"), (None, "D")], clashing=True)
-    found = keep_one_per_group(docs, jaccard_groups(docs, 1, 0.9))
+    found = keep_one_per_group(docs, JaccardJoin(docs, 1, 0.9).groups())
     assert found.columns == docs.columns
     assert Counter(row[:2] for row in found.collect()) == Counter(kept)
 
 
 def test_no_documents_give_no_groups(spark):
-    assert jaccard_groups(documents(spark, [])).collect() == []
+    assert JaccardJoin(documents(spark, [])).groups().collect() == []
 
 
 def test_components_join_up_across_tasks(session_with):
