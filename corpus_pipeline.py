@@ -30,7 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group that is linked by 80% similar five-word shingles."""
-    groups = jaccard_join.jaccard_groups(docs, width=5, threshold=0.8)
+    groups = jaccard_join.JaccardJoin(docs, width=5, threshold=0.8).groups()
     return jaccard_join.keep_one_per_group(docs, groups)
 
 
