@@ -6,5 +6,5 @@ The operators share these conventions:
 * Ids need not be unique or present. Every row is a document of its own.
 * A word is a run of characters other than space, tab, line feed, vertical tab, form feed and
   carriage return.
-* An operator that keeps its input's columns replaces those that bear the name of one of its results.
+* An operator that keeps its input's columns replaces those that are named like its results.
 """

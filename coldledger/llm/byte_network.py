@@ -96,7 +96,8 @@ def train_network(
     chances = 1 / (sizes[classes] * len(sizes))
     for step in range(1, steps + 1):
         drawn = rng.choice(len(classes), _TRAINING_BATCH, p=chances)
-        wanted = np.where(rng.random(len(drawn)) < 0.25, rng.integers(4, WINDOW, len(drawn)), WINDOW)
+        is_short = rng.random(len(drawn)) < 0.25
+        wanted = np.where(is_short, rng.integers(4, WINDOW, len(drawn)), WINDOW)
         kept = np.minimum(wanted, lengths[drawn])
         starts = texts.offsets[drawn] + rng.integers(lengths[drawn] - kept + 1)
         gradients = network.gradients(_windows(symbols, starts, kept), classes[drawn])

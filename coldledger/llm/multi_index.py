@@ -15,7 +15,7 @@ _ROWS_AT_ONCE = 1024
 
 
 class MultiIndex(NamedTuple):
-    """A vector visits the cells whose squared distance exceeds its own cell's by ``slack`` at most."""
+    """A vector visits the cells whose squared distance is within ``slack`` of its own cell's."""
 
     codebooks: tuple[np.ndarray, np.ndarray]
     slack: float
@@ -68,9 +68,9 @@ def fit_index(
 ) -> MultiIndex:
     """Train both codebooks on half a sample of unit vectors, and set the slack on the other half.
 
-    The target recall must hold on two sets of pairs. One gives each held-out vector a partner exactly
-    at the threshold, the hardest case. The other gives it its farthest real partner in the sample,
-    found by brute force.
+    The target recall must hold on two sets of pairs. One gives each held-out vector a partner
+    exactly at the threshold, the hardest case. The other gives it its farthest real partner in the
+    sample, found by brute force.
     """
     rng = np.random.default_rng(seed)
     trained = (len(sample) + 1) // 2
@@ -90,8 +90,10 @@ def fit_index(
         rows = np.arange(len(block))
         linked = (farthest != start + rows) & (cosines[rows, farthest] >= threshold)
         real.extend(index.needed_slack(block[linked], sample[farthest[linked]]))
-    slacks = (np.quantile(pairs or [0], target_recall, method="higher") for pairs in (borderline, real))
-    return index._replace(slack=float(max(slacks)) + 1e-9)
+    slack = max(
+        np.quantile(needed or [0], target_recall, method="higher") for needed in (borderline, real)
+    )
+    return index._replace(slack=float(slack) + 1e-9)
 
 
 def unit_length(vectors: np.ndarray) -> np.ndarray:

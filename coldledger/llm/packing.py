@@ -19,6 +19,8 @@ from coldledger.llm.groups import number_within, spare_name
 from coldledger.llm.tokenizing import BATCH_BYTES, share_encoder
 from coldledger.runtime import stage
 
+_PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+
 
 class Slots(NamedTuple):
     """Room for the pieces of one length from ``first_rank`` on.
@@ -68,7 +70,7 @@ def cut_pieces(
             )
 
     texts = docs.select(F.col(id_column).cast("bigint"), text_column).toDF("doc_id", "text")
-    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    return texts.mapInArrow(cut, _PIECES)
 
 
 def place_pieces(

@@ -37,6 +37,9 @@ from coldledger.llm.arrays import (
 from coldledger.llm.text_shards import TextShards, magnitudes
 from coldledger.runtime import quoted
 
+# The first word of each span, and the word after its last.
+Spans = tuple[np.ndarray, np.ndarray]
+
 SHARD_BYTES = 2 * 2**20
 AUTOMATON_BYTES = 2**20
 # The windows of an anchor that occurs 2 ** 12 times or more travel singly, each by its own hash.
@@ -64,14 +67,15 @@ def remove_repeated_passages(
     A word is removed with the white space after it, and the rest of the text stays as it is. Adds
     ``n_words`` (before), ``n_removed`` and the ``removed`` spans, counted in words from 0.
 
-    Null, empty and shorter texts are unchanged. Repeated rows repeat each other's windows. Every row
-    is returned, also if no word is left.
+    Null, empty and shorter texts are unchanged. Repeated rows repeat each other's windows. Every
+    row is returned, also if no word is left.
     """
     if width < 1:
         raise ValueError("A window needs at least one word.")
     results = StructType.fromDDL(_RESULTS)
     kept = [name for name in docs.columns if name.lower() not in results.names]
-    carried = {name: f"carried_{number}" for number, name in enumerate(kept)} | {text_column: "text"}
+    carried = {name: f"carried_{number}" for number, name in enumerate(kept)}
+    carried[text_column] = "text"
     rows = docs.select(
         F.col(id_column).alias("doc_id"),
         *(F.col(quoted(name)).alias(alias) for name, alias in carried.items()),
@@ -185,14 +189,14 @@ def _confirm(width: int, stretches: pa.Table) -> pa.Table:
     return pa.table(passages).filter(last[kind] >= 0)
 
 
-def _patterns(passages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _patterns(passages: pa.Table) -> Spans:
     """The passages, with those joined up that overlap and that the shard holds only once."""
     firsts, ends, single = (passages[name].to_numpy() for name in ("first", "end", "single"))
     joined = _merged(firsts[single], ends[single], firsts[single] // _WORDS_PER_PATTERN, overlap=1)
     return np.append(joined[0], firsts[~single]), np.append(joined[1], ends[~single])
 
 
-def _occurrences(shard: _Shard, firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _occurrences(shard: _Shard, firsts: np.ndarray, ends: np.ndarray) -> Spans:
     """The spans of words that the patterns cover anywhere in the shard's documents."""
     line, found = shard.line.decode("latin-1"), [np.empty((0, 2), np.int64)]
     for some in portions(shard.places[ends] - shard.places[firsts], AUTOMATON_BYTES):
@@ -236,10 +240,8 @@ def _remove(docs: pa.Table, passages: pa.Table) -> pa.Table:
     return pa.table(columns)
 
 
-def _merged(
-    firsts: np.ndarray, ends: np.ndarray, groups: np.ndarray, overlap: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Unite the spans of a group that share ``overlap`` words. Groups ascend with the first word."""
+def _merged(firsts: np.ndarray, ends: np.ndarray, groups: np.ndarray, overlap: int) -> Spans:
+    """Unite the spans of a group that share ``overlap`` words. Groups ascend with the spans."""
     order = np.argsort(firsts)
     firsts, ends, groups = firsts[order], np.maximum.accumulate(ends[order]), groups[order]
     opens = np.ones(len(firsts) + 1, bool)

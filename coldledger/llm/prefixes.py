@@ -33,7 +33,9 @@ class PrefixScheme:
         """The fewest tokens that a set shares with any partner."""
         return -(-size * self.shared // self.whole)
 
-    def signatures(self, tokens: np.ndarray, magnitudes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def signatures(
+        self, tokens: np.ndarray, magnitudes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The signatures of a set of ascending tokens, and the reach of each.
 
         A larger partner needs a larger overlap, and so is met within a shorter prefix. The reach is
@@ -57,9 +59,9 @@ class PrefixScheme:
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The signatures of each class, with their depths.
 
-        The depth of a prefix is the fewest tokens whose removal breaks all its signatures. The first
-        k - 1 tokens of a group add nothing to it, so there are just so many groups that a whole set
-        is always deep enough.
+        The depth of a prefix is the fewest tokens whose removal breaks all its signatures. The
+        first k - 1 tokens of a group add nothing to it, so there are just so many groups that a
+        whole set is always deep enough.
         """
         widest = len(self._class_magnitudes) + 1
         groups = (self.least_overlap(scale) - 1) // max(sum(range(widest)), 1)

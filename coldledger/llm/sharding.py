@@ -91,8 +91,9 @@ def _children_by_level(layout: Sequence[Shard]) -> list[list[list[dict]]]:
                 weights[shard[:depth]] += shard.weight
         children = [[] for _ in parents]
         for node, (path, weight) in enumerate(weights.items()):
-            child = {"node": node, "label": str(path[-1]), "path": json.dumps(path), "weight": weight}
-            children[parents[path[:-1]]].append(child)
+            children[parents[path[:-1]]].append(
+                {"node": node, "label": str(path[-1]), "path": json.dumps(path), "weight": weight}
+            )
         levels.append(children)
         parents = {path: node for node, path in enumerate(weights)}
     return levels

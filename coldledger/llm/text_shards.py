@@ -36,7 +36,10 @@ class TextShards:
         self._docs = docs.withColumn("shard", shard).repartition("shard")
 
     def apply(
-        self, work: Callable[[pa.Table, pa.Table], pa.Table], notes: DataFrame, schema: StructType | str
+        self,
+        work: Callable[[pa.Table, pa.Table], pa.Table],
+        notes: DataFrame,
+        schema: StructType | str,
     ) -> DataFrame:
         """Call ``work`` with each shard's documents and with the notes that name that ``shard``."""
         pairs = self._docs.groupBy("shard").cogroup(notes.groupBy("shard"))

@@ -1,4 +1,4 @@
-"""Encoding texts with a ``tokenizers`` file, asking the library only once for each distinct word."""
+"""Encoding texts with a ``tokenizers`` file, remembering the ids of the words seen so far."""
 
 import json
 import os

@@ -100,7 +100,7 @@ def vector_groups(
 
 
 def _fit(nodes: DataFrame, threshold: float, recall: float, rows: int, seed: int) -> MultiIndex:
-    """An index whose grid suits the largest label, as far as the sample can support its codebooks."""
+    """An index whose grid suits the largest label, as far as the sample supports it."""
     largest, total = nodes.groupBy("label").count().agg(F.max("count"), F.sum("count")).first()
     if not total:
         return MultiIndex((np.zeros((1, 1)), np.zeros((1, 1))), 0.0)
@@ -134,7 +134,9 @@ def _tiles(nodes: DataFrame, index: MultiIndex, nodes_per_tile: int) -> DataFram
         F.expr(f"count_if(step = 0) DIV {nodes_per_tile} + 1 AS down"),
     )
     grid = {
-        "as_visitor": "transform(sequence(0, down - 1), y -> y * across + pmod(xxhash64(node), across))",
+        "as_visitor": """
+            transform(sequence(0, down - 1), y -> y * across + pmod(xxhash64(node), across))
+        """,
         "as_resident": """
             if(step > 0, array(),
                transform(sequence(0, across - 1), x -> pmod(xxhash64(node), down) * across + x))

@@ -94,17 +94,16 @@ def convert_arc_files(
         for row in _one_by_one(batches):
             arc, name = ArcFile(row["content"]), _warc_name(row["path"], row["file"])
             originals = {found["offset"]: found["original"] for found in row["revisits"] or ()}
-            records = [
-                warc_record(*_as_warc(each, row["file"], name, originals.get(each.offset)), gzip_level)
-                for each in arc
-            ]
+            parts = (_as_warc(each, row["file"], name, originals.get(each.offset)) for each in arc)
+            records = [warc_record(fields, block, gzip_level) for fields, block in parts]
             if records:
                 write_from_task(target_uri, name, b"".join(records))
             outcome = row["path"], name if records else None, arc.error
             yield _batch([(*outcome, len(records), len(originals), arc.skipped_bytes)], _REPORT)
 
     revisits = broadcast_if_small(_revisits(keyed, min_revisit_bytes, rank_header))
-    return stage(keyed.join(revisits, "file", "left").mapInArrow(rewrite, from_arrow_schema(_REPORT)))
+    decided = keyed.join(revisits, "file", "left")
+    return stage(decided.mapInArrow(rewrite, from_arrow_schema(_REPORT)))
 
 
 def read_warc_files(files: DataFrame, *, payloads: bool = True) -> DataFrame:

@@ -66,7 +66,8 @@ def test_packed_sequences_hold_every_id_of_every_document(spark):
     expected = Counter()
     for doc_id, text in rows:
         ids = library_ids(WORD_LEVEL, text, 1)
-        expected.update((doc_id, at // 64, at, (*ids[at : at + 64],)) for at in range(0, len(ids), 64))
+        for start in range(0, len(ids), 64):
+            expected[doc_id, start // 64, start, tuple(ids[start : start + 64])] += 1
     assert Counter((row.doc_id, row.piece, row.start, unpack(row.ids)) for row in found) == expected
     assert gapless_fills((row.sequence_id, row.offset, row.length) for row in found) == (
         best_fit_decreasing([row.length for row in found], 64)

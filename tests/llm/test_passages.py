@@ -51,7 +51,8 @@ def test_removal_equals_counting_all_windows(spark, monkeypatch, width, shard_by
 
 
 def test_layout_and_other_columns_stay_and_no_window_spans_two_texts(spark):
-    texts = [" One,\ta b\nc  two\n\na b c", "a b c ", "0 a", "1 B C", "A b c", "a x a", "b c", None, ""]
+    texts = [" One,\ta b\nc  two\n\na b c", "a b c ", "0 a", "1 B C", "A b c", "a x a", "b c"]
+    texts += [None, ""]
     docs = documents(spark, list(enumerate(texts)), True).selectExpr("*", "'old' AS n_words")
     docs = docs.withColumnRenamed("text", "body").selectExpr("*", "array(1) AS text")
     found = remove_repeated_passages(docs, 3, text_column="body").orderBy("doc_id").collect()

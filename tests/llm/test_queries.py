@@ -3,7 +3,6 @@
 import os
 import struct
 import zlib
-from collections import Counter
 from itertools import accumulate
 from statistics import mean
 
@@ -48,7 +47,8 @@ def test_token_files_hold_the_ids_of_the_library(spark, sample, docs):
     ids = {doc_id: library_ids(BYTE_LEVEL, docs[doc_id]["text"], 2) for doc_id in sorted(docs)}
     starts = accumulate(map(len, ids.values()), initial=0)
     assert sorted(queries.orc_token_files(spark, sample).collect()) == [
-        (doc_id, start, len(own), checksum(own)) for (doc_id, own), start in zip(ids.items(), starts)
+        (doc_id, start, len(own), checksum(own))
+        for (doc_id, own), start in zip(ids.items(), starts)
     ]
 
 
@@ -57,14 +57,16 @@ def test_packing_leaves_little_room(spark, sample, docs):
     ids = {doc_id: library_ids(WORD_LEVEL, doc["text"], 1) for doc_id, doc in docs.items()}
     assert all(row.ids_crc32 == checksum(ids[row.doc_id][row.start :][:4096]) for row in found)
     fills = gapless_fills((row.sequence_id, row.offset, row.length) for row in found)
-    assert max(fills) <= 4096 and 0.95 * 4096 * len(fills) < sum(fills) == sum(map(len, ids.values()))
+    assert max(fills) <= 4096
+    assert 0.95 * 4096 * len(fills) < sum(fills) == sum(map(len, ids.values()))
 
 
 def test_one_more_shard_takes_rows_only_into_itself(spark, sample, docs):
     found = queries.hash_tree_shards(spark, sample).collect()
     contents = {doc_id: doc["text"].encode() for doc_id, doc in docs.items()}
     assert sorted(row[:4] for row in found) == [
-        (doc_id, len(text) + 1, zlib.crc32(text), "key") for doc_id, text in sorted(contents.items())
+        (doc_id, len(text) + 1, zlib.crc32(text), "key")
+        for doc_id, text in sorted(contents.items())
     ]
     assert {row.grown_shard for row in found if row.grown_shard != row.shard} == {16}
 

@@ -20,7 +20,7 @@ def test_shards_fill_in_proportion_to_their_weights(spark):
     layout = [shard._replace(weight=shard.number % 4) for shard in even_layout(11, 3, 2)]
     total = sum(shard.weight for shard in layout)
     placed = assign_shards(spark.range(ROWS).toDF("doc_id"), layout)
-    counts = {row[:3]: row[3] for row in placed.groupBy("region", "rack", "shard").count().collect()}
+    counts = Counter(row[1:] for row in placed.collect())
     expected = {shard[:3]: ROWS * shard.weight / total for shard in layout if shard.weight}
     assert counts == pytest.approx(expected, rel=0.06)
 

@@ -55,12 +55,13 @@ def test_the_slack_gives_the_target_recall_on_unseen_borderline_pairs(target):
 @pytest.mark.parametrize("nodes_per_tile", [1024, 100])
 def test_links_and_groups_agree_with_brute_force(spark, nodes_per_tile):
     vectors, labels = clustered(np.random.default_rng(2))
-    rows = spark.createDataFrame(zip(range(len(labels)), vectors.tolist(), labels.tolist()), VECTORS)
+    ids = list(range(len(labels)))
+    rows = spark.createDataFrame(zip(ids, vectors.tolist(), labels.tolist()), VECTORS)
     groups = vector_groups(rows, sample_rows=1000, nodes_per_tile=nodes_per_tile)
     found = groups.orderBy("vec_id").toPandas()
 
     links = brute_force(vectors, labels)
-    names = groups_of([*range(len(labels))], np.argwhere(links).tolist())
+    names = groups_of(ids, np.argwhere(links).tolist())
     assert (found.n_links <= links.sum(axis=1)).all() and (found.component_id >= names).all()
     assert found.n_links.sum() >= 0.99 * links.sum()
     assert found.n_links[:1600].sum() >= 0.99 * links[:1600].sum() > 1000
@@ -84,4 +85,5 @@ def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, [2.0], 0)]])
 def test_tables_without_pairs_have_no_links(spark, rows):
-    assert vector_groups(spark.createDataFrame(rows, VECTORS)).collect() == [(1, 0, 1, True)] * len(rows)
+    found = vector_groups(spark.createDataFrame(rows, VECTORS))
+    assert found.collect() == [(1, 0, 1, True)] * len(rows)

@@ -82,7 +82,8 @@ def test_later_copies_revisit_the_earliest_across_files(spark, tmp_path):
     }
     records = [(url.encode(), date, http(body)) for url, (date, body) in captures.items()]
     lookup = (b"dns:a.example", b"20010101000000", long)
-    rows = [("a/x.arc", arc(1, *records[:2], lookup)), ("b/x.arc", gzip.compress(arc(2, *records[2:])))]
+    rows = [("a/x.arc", arc(1, *records[:2], lookup))]
+    rows += [("b/x.arc", gzip.compress(arc(2, *records[2:])))]
     report, found = converted(spark, tmp_path, rows, min_revisit_bytes=1)
 
     by_url = {row.url: row for row in found}
@@ -99,14 +100,15 @@ def test_later_copies_revisit_the_earliest_across_files(spark, tmp_path):
 
 def test_a_header_can_rank_the_copies_and_ties_leave_one_response(spark, tmp_path):
     heads = [b"Rank: 10", b"Other: 1", b"rank: -9", b"rank: -9", b"Rank: 2"]
-    content = arc(1, *((b"http://a.example/", b"20010101000000", http(b"", head)) for head in heads))
-    _, found = converted(spark, tmp_path, [("x.arc", content)], rank_header="Rank")
-    assert [row.record_type == "response" for row in found[1:]] == [False, False, True, False, False]
+    captures = [(b"http://a.example/", b"20010101000000", http(b"", head)) for head in heads]
+    _, found = converted(spark, tmp_path, [("x.arc", arc(1, *captures))], rank_header="Rank")
+    assert [at for at, row in enumerate(found[1:]) if row.record_type == "response"] == [2]
 
 
 def test_odd_files_are_reported_and_repeated_ones_written_once(spark, tmp_path):
     good = (None, arc(1, (b"http://a.example/", b"20010101000000", http(b"x"))))
-    report, found = converted(spark, tmp_path, [good, good, ("n", None), ("e", b""), ("t", b"text")])
+    odd = [("n", None), ("e", b""), ("t", b"text")]
+    report, found = converted(spark, tmp_path, [good, good, *odd])
     assert [row.record_type for row in found] == ["warcinfo", "response"]
     assert sorted(row.path for row in report if row.error and not row.warc_name) == ["e", "n", "t"]
 
