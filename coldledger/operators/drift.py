@@ -102,6 +102,6 @@ def drift_by_importer(batch: DataFrame, history: DataFrame, mark: date | None) -
 
     status = """CASE WHEN daily_dollars_new IS NULL THEN 'gone'
                      WHEN daily_dollars_old IS NULL THEN 'new' ELSE 'both' END AS buyer_status"""
-    means = [f"daily_{measure}_{side}" for measure in ("quantity", "dollars") for side in ("old", "new")]
+    means = ["daily_quantity_old", "daily_quantity_new", "daily_dollars_old", "daily_dollars_new"]
     both = parts(old, "old").join(parts(new, "new"), [*MODEL, "importer"], "full")
     return both.selectExpr(*MODEL, "importer", status, *means).fillna(0.0, means)

@@ -94,8 +94,8 @@ def merge_rows(
     """Each distinct row of the two once, and each month's ``old_rows`` and ``batch_rows``.
 
     Rows have no key, so identical shipments collapse too. One shuffle, by month and a hash of the
-    row, both brings copies together and deals the rows out for writing. The count that sizes it also
-    spots rows with more copies than a task should get, and only those are combined beforehand.
+    row, both brings copies together and deals the rows out for writing. The count that sizes it
+    also spots rows with more copies than a task should get, and only those are combined beforehand.
     """
     digest = F.xxhash64(*schemas.HISTORY)
     old, batch = as_history(old), as_history(batch)
@@ -121,7 +121,8 @@ def merge_rows(
         rows = rows.where(~digest.isin(hot)).union(rows.where(digest.isin(hot)).distinct())
     by_month = F.from_json(F.lit(json.dumps(tasks)), "map<string, bigint>")
     bucket = F.pmod(digest, by_month[F.expr("string(decl_year * 100 + decl_month)")])
-    partitions = sum(tasks.values()) - len(tasks) + rows.sparkSession.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    partitions = cores + sum(tasks.values()) - len(tasks)
     dealt = rows.withColumn("bucket", bucket).repartition(partitions, *schemas.MONTH, "bucket")
     return dealt.distinct().drop("bucket"), sizes.drop("hot")
 

@@ -45,7 +45,7 @@ def prepare_texts(lines: DataFrame, replacements: DataFrame) -> DataFrame:
 
 
 def restore_rewritten_text(history: DataFrame, replacements: DataFrame) -> DataFrame:
-    """Add the ``rewritten_text`` of stored rows, by undoing the underscores in their description."""
+    """Add the ``rewritten_text`` of stored rows, by undoing their descriptions' underscores."""
     undoing = F.transform(
         F.reverse("underscores"),
         lambda step: F.struct(step.new_text.alias("find_text"), step.find_text.alias("new_text")),

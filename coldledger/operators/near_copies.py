@@ -25,7 +25,7 @@ def trigram_similarity(first: str, second: str) -> Column:
 def find_partners(
     texts: DataFrame, partners: DataFrame, scope: Sequence[str], threshold: float
 ) -> DataFrame:
-    """For each distinct ``text`` that has any, one ``partner`` of its scope and their ``similarity``.
+    """For each distinct ``text`` that has any, one ``partner`` in scope, and the ``similarity``.
 
     With trigrams ordered from rare to frequent, two similar texts share one near their fronts, so
     only those are keys, and the wording of a template seldom is. A text first meets just one
@@ -82,7 +82,7 @@ def _trigrams(rows: DataFrame, side: str, scope: Sequence[str]) -> DataFrame:
 
 
 def _profiles(trigrams: DataFrame, frequencies: DataFrame, threshold: float) -> DataFrame:
-    """Each text's size, its bitmap, and as many of its rarest keys as a partner could lack, plus one."""
+    """Each text's size, its bitmap, and one more of its rarest keys than a partner could lack."""
     bitmap = (
         f"bit_xor(if(pmod(key >> 6, {len(_BITMAP)}) = {word}, 1L << int(key & 63), 0)) AS {name}"
         for word, name in enumerate(_BITMAP)

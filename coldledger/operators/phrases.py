@@ -29,9 +29,9 @@ def join_contained(texts: DataFrame, text: str, phrases: DataFrame, phrase: str)
 class PhraseTable:
     """Labels a text by the phrase of lowest ``priority`` that occurs in it.
 
-    ``phrases`` has a unique ``priority``, the ``phrase`` and any columns to label with. Each text is
-    joined to one row that holds them in order, and picks the winner in place. So texts are neither
-    multiplied nor shuffled, and may come from a stream.
+    ``phrases`` has a unique ``priority``, the ``phrase`` and any columns to label with. Each text
+    is joined to one row that holds them in order, and picks the winner in place. So texts are
+    neither multiplied nor shuffled, and may come from a stream.
     """
 
     def __init__(self, phrases: DataFrame):

@@ -25,7 +25,7 @@ class WorkbookArchive:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.files = with_stored_path(spread(read_table(spark, data_dir, "workbooks")))
         self.root = scratch_folder(spark, "deliveries")
-        substitutes = self.files.select("stored_path", "file_path").where("stored_path != file_path")
+        substitutes = self.files["stored_path", "file_path"].where("stored_path != file_path")
         if not substitutes.isEmpty():
             substitutes.write.parquet(f"{self.root}/{deliveries.SUBSTITUTES}")
 

@@ -196,8 +196,9 @@ def take_over_history(
 ) -> DataFrame:
     """Take over an inherited history before the first run. ``source`` may name a CSV file."""
     root = output_dir or scratch_folder(spark, "takeover")
+    source = source or table_path(data_dir, "import_history")
     with Outputs(spark, f"{root}/output") as outputs:
-        return take_over(source or table_path(data_dir, "import_history"), f"{root}/history", outputs)
+        return take_over(source, f"{root}/history", outputs)
 
 
 def write_monthly_reports(

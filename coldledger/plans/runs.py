@@ -170,8 +170,13 @@ def backfill_late_lines(
         (run.table("inserted"), {"rows_inserted": "1", "euros_inserted": "total_euro_amount"}),
         (run.history, {"rows_after": "1"}),
     )
-    before = "rows_after - rows_inserted AS rows_before"
-    return months.selectExpr(*schemas.MONTH, before, "rows_inserted", "rows_after", "euros_inserted")
+    return months.selectExpr(
+        *schemas.MONTH,
+        "rows_after - rows_inserted AS rows_before",
+        "rows_inserted",
+        "rows_after",
+        "euros_inserted",
+    )
 
 
 def rebuild_history_by_tokens(

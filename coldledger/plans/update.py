@@ -141,7 +141,9 @@ class HistoryJob:
         outputs = Outputs(self.spark, self.output_dir)
         store, mark = self._open_store(outputs)
         late = self._lines().screened().where(F.isnotnull("decl_day") & ~is_after("decl_day", mark))
-        batch, _ = together(self.spark, lambda: self._enrich(late, outputs), store.take_over_opening)
+        batch, _ = together(
+            self.spark, lambda: self._enrich(late, outputs), store.take_over_opening
+        )
         inserted = outputs.write_table("inserted", store.lacking(batch))
         outputs.report(mark=mark, inserted_rows=inserted.count())
         if stopped and "inserted_rows" in stopped.figures and not outputs.figures["inserted_rows"]:
@@ -152,7 +154,8 @@ class HistoryJob:
 
     def finish_stopped_run(self) -> Update | None:
         """Make the outputs of a run current that failed after its commit point, if there is one."""
-        store, outputs = HistoryStore(self.spark, self.history_dir), Outputs(self.spark, self.output_dir)
+        store = HistoryStore(self.spark, self.history_dir)
+        outputs = Outputs(self.spark, self.output_dir)
         run = store.notes.get("run")
         if run is None or not outputs.awaits(run):
             return None
@@ -236,7 +239,8 @@ class HistoryJob:
         steps = [sums.toDF("old_rows", "new_rows", "stored_rows").first]
         if self.export:
             sizes = months.selectExpr(*schemas.MONTH, "stored_rows AS count")
-            steps.append(lambda: export_history(history, outputs, schemas.REPORT_COLUMNS, label, sizes))
+            columns = schemas.REPORT_COLUMNS
+            steps.append(lambda: export_history(history, outputs, columns, label, sizes))
         outputs.report(**together(self.spark, *steps)[0].asDict(), report_label=label)
 
         store.commit_merge(merged, run=outputs.pending())
@@ -290,9 +294,9 @@ class InputLines:
 
     def screened(self, mark: date | None = None, delivered_before: date | None = None) -> DataFrame:
         """The lines after the mark and the undated ones, with their ``line_id`` or file and row."""
-        parts = []
+        spark, parts = self._rules.spark, []
         if self._declarations:
-            lines = spread(read_parquet(self._rules.spark, self._declarations, schemas.DECLARATIONS))
+            lines = spread(read_parquet(spark, self._declarations, schemas.DECLARATIONS))
             if delivered_before:
                 lines = lines.where(f"delivered_at < TIMESTAMP_NTZ'{delivered_before}'")
             parts.append(lines.selectExpr("line_id", *schemas.TRADE))
@@ -300,7 +304,8 @@ class InputLines:
             parts.append(self._staging.lines(mark).drop("stored_path"))
         lines = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         screened = screen(lines, self._rules.rates)
-        return screened.where(is_after("decl_day", mark) | F.isnull("decl_day")) if mark else screened
+        undecided = is_after("decl_day", mark) | F.isnull("decl_day")
+        return screened.where(undecided) if mark else screened
 
 
 def export_history(

@@ -44,7 +44,7 @@ class Outputs(VersionedFolder):
         return {"folder": self.folder.uri, "draft": self._draft, **names, "figures": self.figures}
 
     def awaits(self, run: dict) -> bool:
-        """Whether a :meth:`pending` run belongs here, and neither it nor a later one is committed."""
+        """Whether a :meth:`pending` run belongs here, and neither it nor a later one is in."""
         drafts = {self.entries[name] for name in self.entries.keys() & run["written"]}
         is_outrun = any(draft_version(draft) > draft_version(run["draft"]) for draft in drafts)
         return run["folder"] == self.folder.uri and run["draft"] not in drafts and not is_outrun

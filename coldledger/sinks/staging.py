@@ -21,13 +21,19 @@ STAGING = {
     "reason": "string",
     **_PARTITIONS,
 }
+_OUTCOMES = """
+    CASE WHEN sheet_row IS NULL AND reason IS NULL THEN array('file')
+         WHEN sheet_row IS NULL THEN array('file', 'quarantined')
+         WHEN reason IS NULL THEN array('loaded')
+         ELSE array('quarantined') END
+"""
 
 
 class Staging(SnapshotTable):
     """Grows by loads. Each commits a row for every file together with its lines and its quarantine.
 
-    A file is known by its path and size. One that comes again with another size, such as a completed
-    upload or a corrected workbook, is read again and replaces what it gave before.
+    A file is known by its path and size. One that comes again with another size, such as a
+    completed upload or a corrected workbook, is read again and replaces what it gave before.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -48,16 +54,17 @@ class Staging(SnapshotTable):
 
     def load(self, files: DataFrame) -> None:
         """Decode files once for all three parts of the table, and commit them."""
-        outcomes = """array_compact(array(
-            CASE WHEN sheet_row IS NULL THEN 'file' END,
-            CASE WHEN reason IS NOT NULL THEN 'quarantined' WHEN sheet_row > 0 THEN 'loaded' END))"""
         month = "if(outcome = 'loaded', year(decl_day) * 100 + month(decl_day), NULL)"
-        rows = parse_deliveries(files).withColumn("decl_day", trade_date("decl_date"))
-        rows = rows.selectExpr("*", f"{self.version + 1} AS load_no", f"explode({outcomes}) outcome")
-        self.commit(self.prepare(rows.withColumn("year_month", F.expr(month)), []))
+        rows = (
+            parse_deliveries(files)
+            .withColumns({"decl_day": trade_date("decl_date"), "load_no": F.lit(self.version + 1)})
+            .withColumn("outcome", F.explode(F.expr(_OUTCOMES)))
+            .withColumn("year_month", F.expr(month))
+        )
+        self.commit(self.prepare(rows, partitions=[]))
 
     def lines(self, after: date | None = None) -> DataFrame:
-        """The loaded lines. With ``after``, only later and undated ones, from those months alone."""
+        """The loaded lines. With ``after``, only the later and the undated ones are read."""
         lines = self._current("loaded", after and after.year * 100 + after.month)
         if after:
             lines = lines.where(f"decl_day > DATE'{after}' OR decl_day IS NULL")
@@ -65,7 +72,8 @@ class Staging(SnapshotTable):
 
     def quarantine(self) -> DataFrame:
         """The unreadable files and the bad rows, under their delivered paths, with the reason."""
-        return self._current("quarantined").select("file_path", "sheet_row", "reason", *schemas.TRADE)
+        faults = self._current("quarantined")
+        return faults.select("file_path", "sheet_row", "reason", *schemas.TRADE)
 
     def _current(self, outcome: str, first_month: int | None = None) -> DataFrame:
         rows = self._stored(outcome, first_month)

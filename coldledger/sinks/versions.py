@@ -23,7 +23,8 @@ class VersionedFolder:
         self.spark = spark
         self.folder = Folder(spark, root)
         self.version = self._latest_version()
-        state = json.loads(self.folder.read_text(_commit_file(self.version))) if self.version else {}
+        text = self.folder.read_text(_commit_file(self.version)) if self.version else "{}"
+        state = json.loads(text)
         self.entries: dict[str, str] = state.get("entries", {})
         self.notes: dict = state.get("notes", {})
 
@@ -62,13 +63,14 @@ class VersionedFolder:
             draft = folder.removeprefix(self.DRAFT_PREFIX)
             if draft in depths:
                 held = self.folder.find(folder + "/[!_.]*" * depths[draft])
-                unused += [path for path in held if self.entries.get(path.partition("/")[2]) != draft]
+                names = (path.removeprefix(f"{folder}/") for path in held)
+                unused += [f"{folder}/{name}" for name in names if self.entries.get(name) != draft]
             elif draft_version(draft) <= self.version:
                 unused.append(folder)
         return [f"{self.folder.uri}/{path}" for path in unused]
 
     def _latest_version(self) -> int:
-        """Versions have no gaps, so doubling and halving finds the last without listing them all."""
+        """Versions have no gaps, so doubling and halving finds the last without a listing."""
 
         def is_unused(version: int) -> bool:
             return not self.folder.exists(_commit_file(version))

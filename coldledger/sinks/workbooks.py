@@ -96,10 +96,9 @@ def with_stored_path(archive: DataFrame) -> DataFrame:
     )
     home = F.when(is_delivery("file_path"), F.substring("file_path", 1, 5)).otherwise("")
     by_id = F.format_string("%s@%d.xlsx", home, "workbook_id")
-    keeps_path = is_storable & F.isnull("is_contested")
-    return archive.join(broadcast_if_small(contested), F.expr("file_path = place"), "left").select(
-        *archive.columns, F.when(keeps_path, F.col("file_path")).otherwise(by_id).alias("stored_path")
-    )
+    stored = F.when(is_storable & F.isnull("is_contested"), F.col("file_path")).otherwise(by_id)
+    joined = archive.join(broadcast_if_small(contested), F.expr("file_path = place"), "left")
+    return joined.select(*archive.columns, stored.alias("stored_path"))
 
 
 def restore_files(files: DataFrame, root: str) -> int:

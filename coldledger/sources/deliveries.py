@@ -42,7 +42,9 @@ class DeliveryFolder:
     an underscore, which lets an upload be renamed into place when it is complete.
     """
 
-    def __init__(self, spark: SparkSession, root: str, years: Sequence[int] = presets.DELIVERY_YEARS):
+    def __init__(
+        self, spark: SparkSession, root: str, years: Sequence[int] = presets.DELIVERY_YEARS
+    ):
         self._spark, self._folder, self._years = spark, Folder(spark, root), sorted(set(years))
         if not self._folder.exists():
             raise FileNotFoundError(root)
@@ -96,7 +98,8 @@ class DeliveryFolder:
             .load(f"{self._folder.uri}/{{{','.join(map(str, self._years))}}}")
         )
         relative = f"substr(path, {len(self._folder.uri) + 2}) AS stored_path"
-        return self._delivered(arriving.selectExpr(relative, "length file_size", "content file_bytes"))
+        files = arriving.selectExpr(relative, "length AS file_size", "content AS file_bytes")
+        return self._delivered(files)
 
     def _delivered(self, files: DataFrame) -> DataFrame:
         path = F.col("stored_path")

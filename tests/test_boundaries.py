@@ -34,7 +34,8 @@ def test_the_bridge_values_volume_at_the_old_price_and_price_at_the_new_volume(s
 def test_the_trailing_share_covers_twelve_months_and_empty_months_have_no_share(spark, data):
     rows = [sale("2023-01-31", 30), sale("2023-01-01", 10, competitor="Tavo")]
     rows += [sale("2024-01-01", 5), sale("2024-02-01", 99, competitor="Other")]
-    trend = {r[:3]: r[3:] for r in market.market_share_trend(spark, data(import_history=rows)).collect()}
+    months = market.market_share_trend(spark, data(import_history=rows))
+    trend = {row[:3]: row[3:] for row in months.collect()}
     assert len(trend) == 26
     assert trend["Nordal", 2023, 12] == (0, None, 0.75, None)
     assert trend["Nordal", 2024, 1] == (5, 1, 1, 0.75)
@@ -82,7 +83,8 @@ def test_a_price_five_deviations_off_is_no_outlier_and_nine_lines_are_too_few(sp
     listed = [949, 950, 990, 990, 1000, 1000, 1010, 1010, 1050, 1051]
     lines = [line(usd_unit_price=price) for price in listed]
     lines += [line(usd_unit_price=price, detailed_description="ZJ1") for price in listed[1:]]
-    lines += [line(usd_unit_price=price, detailed_description="VMV300") for price in [500] * 9 + [999]]
+    level = [500] * 9 + [999]
+    lines += [line(usd_unit_price=price, detailed_description="VMV300") for price in level]
     assert sorted(prices.unit_price_outliers(spark, data(declarations=lines)).collect()) == [
         (1, "Nordal", "QD", 949, 1000, 10),
         (10, "Nordal", "QD", 1051, 1000, 10),
@@ -95,7 +97,8 @@ def test_the_backtest_has_strict_limits_and_a_baseline_of_three_months(spark, da
     for quantity, dollars in ((9, 10_000), (10, 10_000), (30, 10_000), (31, 10_001), (20, 9_999)):
         model = f"M{quantity}"
         rows += [sale(day, 1, models=model, quantity=amount) for day, amount in baseline.items()]
-        rows += [sale("2024-04-30", 1, models=model, quantity=quantity, total_dollar_amount=dollars)]
+        measures = {"quantity": quantity, "total_dollar_amount": dollars}
+        rows += [sale("2024-04-30", 1, models=model, **measures)]
     months = quality.drift_backtest(spark, data(import_history=rows))
     assert months.where("decl_month = 4").collect() == [(2024, 4, "Nordal", 5, 2, 2, 3)]
 
@@ -157,7 +160,8 @@ def test_loading_starts_after_the_mark_and_accounts_for_undated_lines(spark, dat
 
 
 def test_drift_is_divided_by_the_days_of_the_model_and_not_of_the_importer(spark, data):
-    history = [sale("2024-12-30", 1, indian_importer=" a"), sale("2024-12-31", 1, indian_importer=None)]
+    history = [sale("2024-12-30", 1, indian_importer=" a")]
+    history += [sale("2024-12-31", 1, indian_importer=None)]
     lines = [line(indian_importer="A", quantity=3), line(indian_importer="B", quantity=None)]
     parts = runs.explain_drift_by_importer(spark, data(declarations=lines, import_history=history))
     assert sorted(row[2:] for row in parts.collect()) == [
@@ -174,8 +178,9 @@ def test_routes_count_every_line_whichever_columns_its_file_has(spark, data):
     extra_titles = ["印度目的港", "运输方式", "卢比总税费"]
     rows = [cells(" chennai", "Sea", tax) for tax in (400_000.9, 0, "none")]
     rows += [cells("CHENNAI", "SEA ", 5, total_rupees_amount=0), [None] * 17 + ["only a port"]]
+    header = [*TRADE_TITLES.values(), *extra_titles]
     files = [
-        archived("2025/a.xlsx", sheet_of([[]] * 7 + [[*TRADE_TITLES.values(), *extra_titles], *rows])),
+        archived("2025/a.xlsx", sheet_of([[]] * 7 + [header, *rows])),
         archived("2025/b.xlsx", workbook([line()])),
         archived("2025/c.xlsx", sheet_of([[]] * 7 + [extra_titles, ["PORT", "AIR", 1]])),
     ]

@@ -170,7 +170,8 @@ def test_bad_files_are_quarantined_once_under_their_delivered_paths(spark, data,
     files = [archived(path, b"no workbook", day) for day, path in enumerate(paths, 1)]
     empty = ["2024/empty, too.xlsx", "2026/late.xlsx"]
     files += [archived(path, b"", day) for path, day in zip(empty, (1, 28))]
-    files += [archived(path, b"") for path in ("2025/also a folder.xlsx/deep.xlsx", "2025", "/a", "")]
+    skipped = ["2025/also a folder.xlsx/deep.xlsx", "2025", "/a", ""]
+    files += [archived(path, b"") for path in skipped]
     folder, output = data(workbooks=files), str(tmp_path / "out")
     assert job(spark, folder, output).collect() == []
 

@@ -181,7 +181,8 @@ def test_an_update_repeated_after_its_commit_point_keeps_its_alarm(
 ):
     history = [history_row(decl_date=f"2024-12-{day}") for day in (30, 31)]
     job_on(spark, data(import_history=history), tmp_path, export=True).update()
-    job = job_on(spark, data(declarations=[line(quantity=50)]), tmp_path, check_drift=True, export=True)
+    job = job_on(spark, data(declarations=[line(quantity=50)]), tmp_path)
+    job.check_drift = job.export = True
     failing_commit(tmp_path / "output", 2)
     with pytest.raises(OSError, match="storage is gone"):
         job.update()
@@ -215,7 +216,8 @@ def test_a_run_decodes_only_new_or_changed_files_and_reads_only_new_months(spark
     assert (run.figures["new_rows"], staging.lines().count()) == (3, 5)
     assert staging.quarantine().isEmpty() and run.table("quarantine").isEmpty()
     scanned = {local(path).parent.name for path in staging.lines(date(2025, 1, 6)).inputFiles()}
-    assert {"year_month=202501", "year_month=202502"} <= scanned and "year_month=202411" not in scanned
+    assert {"year_month=202501", "year_month=202502"} <= scanned
+    assert "year_month=202411" not in scanned
     assert [local(path).name for path in stored(spark, tmp_path).superseded()] == ["decl_month=1"]
 
 
@@ -245,7 +247,8 @@ def test_a_takeover_accounts_for_every_row_and_an_update_goes_on(spark, data, tm
     if as_csv:
         source = str(tmp_path / "inherited.csv")
         write_csv(read_table(spark, folder, "import_history"), source)
-    assert sorted(maintenance.take_over_history(spark, folder, str(tmp_path), source).collect()) == [
+    account = maintenance.take_over_history(spark, folder, str(tmp_path), source)
+    assert sorted(account.collect()) == [
         ("", "bad_date", 4, 28),
         ("", "no_date", 2, 14),
         ("2024-12", "repeat", 1, 7),

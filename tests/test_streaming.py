@@ -91,7 +91,7 @@ def test_a_split_delivery_keeps_one_mark(spark, deliver, tmp_path):
 def test_a_running_stream_notices_a_new_year_folder(spark, tmp_path):
     (tmp_path / "in").mkdir()
     inbox = DeliveryFolder(spark, str(tmp_path / "in"))
-    job = jobs.WorkbookStaging(spark, str(tmp_path / "job"), inbox, processingTime="200 milliseconds")
+    job = jobs.WorkbookStaging(spark, str(tmp_path / "job"), inbox, processingTime="0.2 seconds")
     (running,) = job.start(inbox.stream())
     try:
         running.processAllAvailable()
