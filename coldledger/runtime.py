@@ -19,6 +19,7 @@ def build_session(name: str = "coldledger", settings: dict[str, str] | None = No
     """A session for these jobs. Master, memory and partition counts are left to the cluster."""
     defaults = {
         "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
