@@ -171,6 +171,8 @@ def odd_tables(seed: int = 0) -> dict[str, list]:
             "decl_month": pick([1, 13, None]),
         }
         history.append(pick(history) if history and chance.random() < 0.1 else row)
+    spares = ["SEAL_KIT", "A_SEAL_RING", "SPARE M8 BOLT", "GASKET"] * 10
+    history += [row | {"detailed_description": text} for row, text in zip(history, spares)]
 
     reviews = [
         pick(declarations)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from coldledger.operators.matching import LongestFamilyMatcher
-from coldledger.operators.phrases import MAX_INLINED_PHRASES, with_competitor
+from coldledger.operators.phrases import with_competitor
 from coldledger.operators.rates import daily_rates
 from coldledger.operators.spares import MAX_PRECOMPILED_PATTERNS
 from coldledger.plans import stages
@@ -148,7 +148,7 @@ def test_rule_tables_too_large_to_inline(spark, data):
     patterns = [rf"PART{number}\b" for number in range(2 * MAX_PRECOMPILED_PATTERNS)]
     patterns.append("|".join(f"ITEM{number}X" for number in range(600)))
     catalog = [{"company": "Nordal", "model_family": "QD", "spares_pattern": p} for p in patterns]
-    aliases = [(n, "Nordal", f"BRANCH {n}.") for n in range(2 * MAX_INLINED_PHRASES)]
+    aliases = [(n, "Nordal", f"BRANCH {n}.") for n in range(1000)]
     texts = ["QD part0", "QD part99", "QD item599x", "QD part999"]
     lines = [sold("Branch 200.", text) for text in texts]
     folder = data(declarations=lines, model_catalog=catalog, competitor_aliases=aliases)
