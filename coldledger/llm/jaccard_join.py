@@ -172,11 +172,21 @@ class JaccardJoin:
             return pa.array(similarities, pa.float64())
 
         ends = pairs.toDF("a", "b").selectExpr("least(a, b) AS one", "greatest(a, b) AS other")
-        sets = self._nodes.select("node", "shingles")
+        ends = stage(ends.distinct())
+        degrees = ends.selectExpr("explode(array(one, other)) AS node").groupBy("node").count()
+        parts = broadcast_if_small(degrees.selectExpr("node", f"count DIV {NODES_PER_BLOCK} + 1 n"))
+
+        # A node with many pairs has them split into parts, each of which gets a copy of its set.
+        sets = self._nodes.join(parts, "node").selectExpr(
+            "node", "explode(sequence(0, n - 1))", "shingles"
+        )
         return (
-            ends.distinct()
-            .join(sets.toDF("one", "ones"), "one")
-            .join(sets.toDF("other", "others"), "other")
+            ends.join(parts.toDF("one", "one_parts"), "one")
+            .join(parts.toDF("other", "other_parts"), "other")
+            .withColumn("one_part", F.pmod(F.xxhash64("other"), "one_parts"))
+            .withColumn("other_part", F.pmod(F.xxhash64("one"), "other_parts"))
+            .join(sets.toDF("one", "one_part", "ones"), ["one", "one_part"])
+            .join(sets.toDF("other", "other_part", "others"), ["other", "other_part"])
             .withColumn("similarity", similarity_if_linked.asNondeterministic()("ones", "others"))
             .where("similarity IS NOT NULL")
             .select("one", "other", "similarity")
