@@ -54,10 +54,14 @@ def with_group_figures(
     """
     salt = spare_name(rows, "salt")
     salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-    group = Window.partitionBy(key)
     totals = (
         salted.groupBy(key, salt)
         .agg(*(combine(value).alias(name) for name, (combine, value) in figures.items()))
-        .withColumns({name: combine(name).over(group) for name, (combine, _) in figures.items()})
+        .groupBy(key)
+        .agg(
+            F.collect_list(salt).alias(salt),
+            *(combine(name).alias(name) for name, (combine, _) in figures.items()),
+        )
+        .withColumn(salt, F.explode(salt))
     )
     return salted.join(totals, [key, salt]).drop(salt)
