@@ -25,6 +25,9 @@ _CATEGORIES = {
 _REPEATS = {"MAX_REPEAT": "", "MIN_REPEAT": "?", "POSSESSIVE_REPEAT": "+"}
 _LARGEST_COUNT = 2**31 - 1
 
+# This asks for no character, but one beyond 16 bits makes Java look behind by code points.
+_BY_CODE_POINT = "\U00010000{0}"
+
 # Up to four alternative words. Longer lists would bloat the generated code.
 _PLAIN_WORDS = re.compile(r"[\w \-]+(\|[\w \-]+){0,3}")
 
@@ -37,7 +40,7 @@ def to_java(pattern: str) -> str | None:
     """
     try:
         with warnings.catch_warnings(action="ignore"):
-            return _spell(_parser.parse(pattern), re.compile(pattern).flags)
+            return _spell(_parser.parse(pattern), re.compile(pattern).flags) + _BY_CODE_POINT
     except (re.error, OverflowError, RecursionError, ValueError):
         return None
 

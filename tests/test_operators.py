@@ -197,7 +197,7 @@ def test_patterns_match_as_in_python(spark, precompile):
     listed += [r"(?a)\bKIT", r"[^\W\d]\s", "(?m)^T$", "(?s)A.T", r"\B", r"\N{DIGIT ONE}\061", r"\v"]
     invalid = ["(", "*A", "[B-A]", r"\p{L}", "(?<x>A)"]
     texts = ["A KIT", "ÄKIT", "KITS", "A\rT", "A\nT", "11", "M٣X", "O-RING", "", "A KIT\n"]
-    texts += ["KIT{", "[KIT", "A\x1cT"]
+    texts += ["KIT{", "[KIT", "A\x1cT", "𠀀KIT"]
     rows = spark.createDataFrame(product(texts, listed + invalid), "text string, pattern string")
     known = listed if precompile else []
     found = patterns.search(F.col("text"), patterns.translated("pattern"), known)
