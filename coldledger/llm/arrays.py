@@ -61,6 +61,13 @@ def small_batches(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         yield from (batch[rows] for rows in portions(sizes, limit))
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 class Texts(NamedTuple):

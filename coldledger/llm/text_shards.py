@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coldledger.llm.arrays import Texts, run_offsets
+from coldledger.llm.arrays import Texts, release_memory, run_offsets
 from coldledger.runtime import ship_with_tasks
 
 HASHES_PER_RANGE = 2**20
@@ -42,8 +42,14 @@ class TextShards:
         schema: StructType | str,
     ) -> DataFrame:
         """Call ``work`` with each shard's documents and with the notes that name that ``shard``."""
+
+        def work_on(docs: pa.Table, own_notes: pa.Table) -> pa.Table:
+            result = work(docs, own_notes)
+            release_memory()
+            return result
+
         pairs = self._docs.groupBy("shard").cogroup(notes.groupBy("shard"))
-        return pairs.applyInArrow(lambda docs, own_notes: work(docs, own_notes), schema)
+        return pairs.applyInArrow(work_on, schema)
 
     def frequencies(
         self, hashes_of: Callable[[pa.Table], np.ndarray], bytes_per_hash: int

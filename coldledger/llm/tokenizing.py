@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from coldledger.llm.arrays import Texts, offsets_of, portions
+from coldledger.llm.arrays import Texts, offsets_of, portions, release_memory
 from coldledger.runtime import ship_with_tasks
 
 BATCH_BYTES = 4 * 2**20
@@ -88,6 +88,7 @@ class Encoder:
         calls = portions(pc.binary_length(new).to_numpy(), _BYTES_PER_CALL)
         self._ids = pa.concat_arrays([self._ids, *(self._ask_library(new[call]) for call in calls)])
         self._words = pa.concat_arrays([self._words, new])
+        release_memory()
         return self._ids.take(places)
 
     def _ask_library(self, words: pa.Array) -> pa.Array:
