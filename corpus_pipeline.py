@@ -15,6 +15,7 @@ from coldledger.runtime import quoted, stage
 MIN_LANGUAGE_SCORE = 0.35
 
 _READ_BY_OPERATORS = ("doc_id", "text", "source")
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,6 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A document without a label gets the predicted one. If no document has one, nothing can be
     learned and all go.
     """
+    _limit_batches(spark)
     identified = language.identify_language(_bundled(docs), language.train_language_model(docs))
     kept = identified.where(F.col("score") >= MIN_LANGUAGE_SCORE)
     return _unbundled(kept, docs, lang=F.coalesce("others.lang", "lang_pred"))
@@ -30,6 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group that is linked by 80% similar five-word shingles."""
+    _limit_batches(spark)
     groups = jaccard_join.JaccardJoin(docs, width=5, threshold=0.8).groups()
     return jaccard_join.keep_one_per_group(docs, groups)
 
@@ -49,6 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece, with its token ids, its sequence and its offset there."""
+    _limit_batches(spark)
     return packing.place_pieces(queries.training_pieces(docs), queries.SEQUENCE_LENGTH)
 
 
@@ -69,6 +73,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rows
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Send Python small batches, unless the session has a limit of its own.
+
+    Spark's default of 10,000 rows is tens of MiB of text, which both sides hold outside the heap.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "4m")
+
+
 def _bundled(docs: DataFrame) -> DataFrame:
     """The documents with their other columns in a struct, where no result can replace them."""
     others = (quoted(name) for name in docs.columns if name not in _READ_BY_OPERATORS)
