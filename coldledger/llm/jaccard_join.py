@@ -3,10 +3,10 @@
 1. Shingles are counted over the whole corpus. A document with too many that occur nowhere else can
    have no partner. The others get the signatures of :mod:`coldledger.llm.prefixes`.
 2. Documents with equal sets become one node.
-3. The nodes under each signature are verified against its most typical one, the centre. That joins
-   a group of near copies with work in proportion to its size.
-4. The signature's other pairs are filtered in blocks, and verified. For groups, the pairs that are
-   already connected are left out, which changes no group.
+3. The most typical node under a signature is its centre. Each node is verified against the most
+   typical of its centres, which joins a group of near copies with work in proportion to its size.
+4. The other pairs under each signature are filtered in blocks, and verified. For groups, the pairs
+   that are already connected are left out, which changes no group.
 
 A shingle is known by a 64-bit hash.
 """
@@ -91,7 +91,9 @@ class JaccardJoin:
 
         ``component_id`` is the smallest id that links reach, and ``kept`` marks one row with it.
         """
-        stars = stage(link_components(self._verified(self._spokes()).drop("similarity")))
+        best = F.min(F.struct("rarity", "centre")).centre
+        spokes = self._entries.where("meets_centre").groupBy("node").agg(best)
+        stars = stage(link_components(self._verified(spokes).drop("similarity")))
         others = self._verified(self._open_pairs(stars)).drop("similarity")
         grouped = self._members.join(stage(link_components(stars.union(others))), "node", "left")
         return self._named(stage(grouped.withColumn("component", F.coalesce("component", "node"))))
@@ -109,7 +111,7 @@ class JaccardJoin:
         unconnected = self._members.selectExpr("node", "node AS component").limit(0)
         names = self._members.groupBy("node").agg(F.min("doc_id"))
         return (
-            self._verified(self._spokes().union(self._open_pairs(unconnected)))
+            self._verified(self._open_pairs(unconnected))
             .join(names.toDF("one", "set_id"), "one")
             .join(names.toDF("other", "other_set_id"), "other")
             .select("set_id", "other_set_id", "similarity")
@@ -127,11 +129,8 @@ class JaccardJoin:
             "text_hash",
         )
 
-    def _spokes(self) -> DataFrame:
-        return self._entries.where("meets_centre").select("node", "centre")
-
     def _open_pairs(self, components: DataFrame) -> DataFrame:
-        """The unconnected pairs under a signature that sizes and parities do not rule out."""
+        """The unconnected pairs under a signature, less those that sizes or parities rule out."""
         known = broadcast_if_small(
             self._nodes.join(components, "node", "left").selectExpr(
                 "node", "coalesce(component, node) AS component", "parity"
@@ -155,7 +154,8 @@ class JaccardJoin:
             AND ({" + ".join(differing)}) * {whole + shared}L
                 <= (a.size + b.size) * {whole - shared}
         """
-        return outsiders.join(blocks, F.expr(may_link)).select("a.node", "b.node")
+        spokes = placed.where("is_outside AND meets_centre").select("node", "centre")
+        return outsiders.join(blocks, F.expr(may_link)).select("a.node", "b.node").union(spokes)
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The distinct pairs whose sets reach the threshold, with their ``similarity``."""
@@ -282,6 +282,7 @@ def _entries(nodes: DataFrame) -> DataFrame:
             "size",
             "reach",
             "centre.node AS centre",
+            "centre.rarity AS rarity",
             "size <= centre.reach AND centre.size <= reach AS meets_centre",
             f"nodes DIV {NODES_PER_BLOCK} + 1 AS blocks",
         )
