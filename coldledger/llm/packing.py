@@ -55,7 +55,7 @@ def cut_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, BATCH_BYTES):
-            ids, offsets = encoder.value.encode(batch["text"], end_id)
+            ids, offsets = encoder().encode(batch["text"], end_id)
             counts = -(-np.diff(offsets) // capacity)
             owner, piece = np.repeat(np.arange(len(counts)), counts), ranges(0, counts)
             bounds = np.append(offsets[owner] + piece * capacity, len(ids))

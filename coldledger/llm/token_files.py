@@ -47,7 +47,7 @@ def write_token_files(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
         for batch in small_batches(batches, BATCH_BYTES):
-            ids, offsets = encoder.value.encode(batch["text"], end_id)
+            ids, offsets = encoder().encode(batch["text"], end_id)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],

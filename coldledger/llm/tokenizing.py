@@ -2,6 +2,7 @@
 
 import json
 import os
+from collections.abc import Callable
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -9,7 +10,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -44,10 +44,20 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def share_encoder(spark: SparkSession, tokenizer_file: str) -> Broadcast:
-    """Send one tokenizer file to the executors. Each worker keeps its memo from task to task."""
+def share_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], "Encoder"]:
+    """Send one tokenizer file to the executors. In a task, the result gives the worker's encoder.
+
+    That is kept in the worker's copy of the broadcast, so its memo lasts from task to task.
+    """
     ship_with_tasks()
-    return spark.sparkContext.broadcast(Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
+    shared = spark.sparkContext.broadcast({"file": Path(tokenizer_file).read_text("utf-8")})
+
+    def own_encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["file"])
+        return shared.value["encoder"]
+
+    return own_encoder
 
 
 class Encoder:
