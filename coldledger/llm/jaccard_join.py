@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldledger.llm.arrays import Texts, Words, gram_hashes, offsets_of, ranges, run_sums
@@ -200,10 +200,13 @@ def keep_one_per_group(
 
     Rows with the same id and text count as one, of which any stays.
     """
+
+    def identity(doc_id: str, text_hash: Column) -> Column:
+        return F.concat_ws(" ", F.col(doc_id).cast("bigint"), text_hash)
+
     key = spare_name(docs, "key")
-    identity = F.col(id_column).cast("bigint").alias("doc_id")
-    keyed = docs.withColumn(key, F.struct(identity, F.xxhash64(text_column).alias("text_hash")))
-    kept = groups.where("kept").select(F.struct("doc_id", "text_hash").alias(key))
+    keyed = docs.withColumn(key, identity(id_column, F.xxhash64(text_column)))
+    kept = groups.where("kept").select(identity("doc_id", F.col("text_hash")).alias(key))
     return keyed.join(kept, key, "semi").dropDuplicates([key]).select(*map(quoted, docs.columns))
 
 
