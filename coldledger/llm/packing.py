@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from coldledger.llm.arrays import Texts, ranges, small_batches
 from coldledger.llm.groups import number_within, spare_name
-from coldledger.llm.tokenizing import BATCH_BYTES, share_encoder
+from coldledger.llm.tokenizing import share_encoder
 from coldledger.runtime import stage
 
+_BATCH_BYTES = 2 * 2**20
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
@@ -54,7 +55,7 @@ def cut_pieces(
     encoder = share_encoder(docs.sparkSession, tokenizer_file)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, BATCH_BYTES):
+        for batch in small_batches(batches, _BATCH_BYTES):
             ids, offsets = encoder().encode(batch["text"], end_id)
             counts = -(-np.diff(offsets) // capacity)
             owner, piece = np.repeat(np.arange(len(counts)), counts), ranges(0, counts)

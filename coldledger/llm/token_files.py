@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coldledger.llm.arrays import offsets_of, small_batches
-from coldledger.llm.tokenizing import BATCH_BYTES, share_encoder
+from coldledger.llm.tokenizing import share_encoder
 from coldledger.runtime import broadcast_if_small, ship_with_tasks
 
+_BATCH_BYTES = 4 * 2**20
 _DOCUMENTS = "doc_id bigint, part int, start_in_part bigint, n_tokens bigint, ids array<int>"
 _PARTS = "part int, part_start bigint"
 
@@ -46,7 +47,7 @@ def write_token_files(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for batch in small_batches(batches, BATCH_BYTES):
+        for batch in small_batches(batches, _BATCH_BYTES):
             ids, offsets = encoder().encode(batch["text"], end_id)
             yield pa.record_batch(
                 {

@@ -16,7 +16,6 @@ from tokenizers import Tokenizer
 from coldledger.llm.arrays import Texts, offsets_of, portions, release_memory
 from coldledger.runtime import ship_with_tasks
 
-BATCH_BYTES = 4 * 2**20
 MEMO_BYTES = 48 * 2**20
 _BYTES_PER_CALL = 2**16
 
