@@ -5,6 +5,8 @@
    counted over the corpus, and a window whose anchor occurs once cannot recur.
 2. Each shard of documents sends the distinct stretches of text around its other anchors. Those with
    the same anchor meet, and their windows are compared word for word to confirm recurring passages.
+   The windows of a very frequent anchor meet singly, first among a bounded block of shards and then
+   as one witness per block, so that no task hears from every shard about the same text.
 3. Each shard compiles the passages confirmed for it into Aho-Corasick automata and streams all its
    documents through them. The occurrences that they find are removed.
 
@@ -19,7 +21,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,11 +46,12 @@ SHARD_BYTES = 2 * 2**20
 AUTOMATON_BYTES = 2**20
 # The windows of an anchor that occurs 2 ** 12 times or more travel singly, each by its own hash.
 HOT_MAGNITUDE = 12
+SHARDS_PER_BLOCK = 4096
 
 _LONGEST_WORD = 64
 _WORDS_PER_PATTERN = 512
 _STRETCHES = "shard bigint, first bigint, copies bigint, anchor bigint, text binary"
-_PASSAGES = "shard bigint, first bigint, end bigint, single boolean"
+_PASSAGES = "shard bigint, first bigint, end bigint, single boolean, recurs boolean, witness binary"
 _RESULTS = "n_words bigint, n_removed bigint, removed array<struct<first bigint, words bigint>>"
 
 
@@ -60,6 +63,7 @@ def remove_repeated_passages(
     text_column: str = "text",
     shard_bytes: int = SHARD_BYTES,
     hot_magnitude: int = HOT_MAGNITUDE,
+    shards_per_block: int = SHARDS_PER_BLOCK,
 ) -> DataFrame:
     """Take out each word under a window of ``width`` words that also starts anywhere else.
 
@@ -85,13 +89,8 @@ def remove_repeated_passages(
     counts = shards.frequencies(
         lambda shard: anchored_runs(Words(Texts.of(shard["text"])), width)[2], 2 * width
     )
-    route = F.coalesce("anchor", F.xxhash64("text"))
-    passages = (
-        shards.apply(partial(_stretches, width, hot_magnitude), counts, _STRETCHES)
-        .withColumn("anchor", F.pmod(route, F.lit(shards.count)))
-        .groupBy("anchor")
-        .applyInArrow(lambda stretches: _confirm(width, stretches), _PASSAGES)
-    )
+    stretches = shards.apply(partial(_stretches, width, hot_magnitude), counts, _STRETCHES)
+    passages = _recurring(stretches, width, shards.count, shards_per_block)
     cleaned = shards.apply(_remove, passages, StructType([*rows.schema, *results]))
     return cleaned.select(*(F.col(carried[name]).alias(name) for name in kept), *results.names)
 
@@ -163,8 +162,26 @@ def _stretches(width: int, hot_magnitude: int, docs: pa.Table, counts: pa.Table)
     )
 
 
+def _recurring(stretches: DataFrame, width: int, routes: int, shards_per_block: int) -> DataFrame:
+    """The passages that recur among the stretches of one route, or have witnesses on several."""
+    block = F.expr(f"shard DIV {shards_per_block}")
+    route = F.pmod(F.coalesce("anchor", F.xxhash64("text", block)), F.lit(routes))
+    same_text = Window.partitionBy("witness", F.when(F.isnull("witness"), F.col("shard")))
+    return (
+        stretches.withColumns({"anchor": route, "is_hot": F.isnull("anchor")})
+        .groupBy("anchor")
+        .applyInArrow(lambda met: _confirm(width, met), _PASSAGES)
+        .withColumn("witnesses", F.count("witness").over(same_text))
+        .where("recurs OR witnesses > 1")
+        .select("shard", "first", "end", "single")
+    )
+
+
 def _confirm(width: int, stretches: pa.Table) -> pa.Table:
-    """Trim each stretch to its recurring windows. These always overlap, and so form one passage."""
+    """Trim each stretch to its recurring windows. These always overlap, and so form one passage.
+
+    One row of each hot window carries its text on as a ``witness``, whether it recurs here or not.
+    """
     texts = stretches["text"].combine_chunks().dictionary_encode()
     kind, copies = texts.indices.to_numpy(), stretches["copies"].to_numpy()
     words = Words(Texts.of(texts.dictionary))
@@ -179,14 +196,19 @@ def _confirm(width: int, stretches: pa.Table) -> pa.Table:
     first, last = np.full(len(words.counts), width), np.full(len(words.counts), -1)
     np.minimum.at(first, owner[recurs], place)
     np.maximum.at(last, owner[recurs], place)
-    base = stretches["first"].to_numpy()
+    hot, is_witness = np.flatnonzero(stretches["is_hot"]), np.zeros(len(kind), bool)
+    is_witness[hot[np.unique(kind[hot], return_index=True)[1]]] = True
+
+    base, confirmed = stretches["first"].to_numpy(), last[kind] >= 0
     passages = {
         "shard": stretches["shard"],
-        "first": base + first[kind],
-        "end": base + last[kind] + width,
+        "first": base + np.where(confirmed, first[kind], 0),
+        "end": base + np.where(confirmed, last[kind], 0) + width,
         "single": copies == 1,
+        "recurs": confirmed,
+        "witness": texts.dictionary.take(pa.array(kind, mask=~is_witness)),
     }
-    return pa.table(passages).filter(last[kind] >= 0)
+    return pa.table(passages).filter(confirmed | is_witness)
 
 
 def _patterns(passages: pa.Table) -> Spans:

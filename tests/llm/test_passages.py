@@ -38,14 +38,15 @@ def repetitive_texts(rng: random.Random, width: int) -> list[str]:
 
 
 @pytest.mark.parametrize(
-    "width, shard_bytes, hot", [(35, 2**21, 12), (35, 60_000, 3), (4, 90_000, 4), (1, 200_000, 5)]
+    "width, shard_bytes, hot, block",
+    [(35, 2**21, 12, 4096), (35, 60_000, 3, 4), (35, 30_000, 1, 1), (4, 90_000, 4, 2)]
+    + [(1, 200_000, 5, 4096)],
 )
-def test_removal_equals_counting_all_windows(spark, monkeypatch, width, shard_bytes, hot):
+def test_removal_equals_counting_all_windows(spark, monkeypatch, width, shard_bytes, hot, block):
     monkeypatch.setattr(passages, "AUTOMATON_BYTES", 20_000)
     rows = odd_rows() + list(enumerate(repetitive_texts(random.Random(width), width)))
-    cleaned = remove_repeated_passages(
-        documents(spark, rows), width, shard_bytes=shard_bytes, hot_magnitude=hot
-    )
+    sizes = {"shard_bytes": shard_bytes, "hot_magnitude": hot, "shards_per_block": block}
+    cleaned = remove_repeated_passages(documents(spark, rows), width, **sizes)
     found = [(r.doc_id, r.n_words, r.n_removed, (*words_of(r.text),)) for r in cleaned.collect()]
     assert Counter(found) == all_windows(rows, width)
 
