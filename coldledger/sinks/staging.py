@@ -11,7 +11,8 @@ from coldledger.runtime import broadcast_if_small, checkpoint
 from coldledger.sinks.snapshots import SnapshotTable
 from coldledger.sources.deliveries import DeliveryFolder, parse_deliveries
 
-_FILE = {"stored_path": "string", "file_path": "string", "file_size": "bigint"}
+_REVISION = {"file_size": "bigint", "modified_ms": "bigint"}
+_FILE = {"stored_path": "string", "file_path": "string", **_REVISION}
 _PARTITIONS = {"load_no": "int", "outcome": "string", "year_month": "int"}
 STAGING = {
     **_FILE,
@@ -32,8 +33,8 @@ _OUTCOMES = """
 class Staging(SnapshotTable):
     """Grows by loads. Each commits a row for every file together with its lines and its quarantine.
 
-    A file is known by its path and size. One that comes again with another size, such as a
-    completed upload or a corrected workbook, is read again and replaces what it gave before.
+    A file is known by its path, size and time of change. If either of the last two differs, as for
+    a completed upload or a corrected workbook, it is read again and replaces what it gave before.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -48,8 +49,8 @@ class Staging(SnapshotTable):
     def unseen(self, files: DataFrame) -> DataFrame:
         if not self.version:
             return files
-        latest = F.max_by("file_size", "load_no").alias("file_size")
-        seen = self._stored("file").groupBy("stored_path").agg(latest)
+        latest = (F.max_by(name, "load_no").alias(name) for name in _REVISION)
+        seen = self._stored("file").groupBy("stored_path").agg(*latest)
         return files.join(broadcast_if_small(seen), seen.columns, "left_anti")
 
     def load(self, files: DataFrame) -> None:

@@ -24,7 +24,7 @@ SUBSTITUTES = "_substitutes"
 # Decoding costs far more than reading, so a task gets fewer bytes than a scan would give it.
 BYTES_PER_TASK = 16 * 2**20
 
-_LISTED = "stored_path string, file_size bigint"
+_LISTED = "stored_path string, file_size bigint, modified_ms bigint"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -37,9 +37,10 @@ def is_delivery(file_path: Column | str, years: Sequence[int] = presets.DELIVERY
 class DeliveryFolder:
     """The workbooks in the year folders under a root, listed and read by executors.
 
-    Files are described by ``stored_path``, their delivered ``file_path`` and ``file_size``. Absent
-    year folders are skipped. As everywhere in Spark, so are files whose names start with a dot or
-    an underscore, which lets an upload be renamed into place when it is complete.
+    Files are described by ``stored_path``, their delivered ``file_path``, ``file_size`` and
+    ``modified_ms``, the time of their last change. Absent year folders are skipped. As everywhere
+    in Spark, so are files whose names start with a dot or an underscore, which lets an upload be
+    renamed into place when it is complete.
     """
 
     def __init__(
@@ -61,7 +62,11 @@ class DeliveryFolder:
             for year in (years[index] for batch in batches for index in batch["id"].to_pylist()):
                 if files.get_file_info(f"{root}/{year}").type == pyarrow.fs.FileType.Directory:
                     found = [
-                        {"stored_path": f"{year}/{file.base_name}", "file_size": file.size}
+                        {
+                            "stored_path": f"{year}/{file.base_name}",
+                            "file_size": file.size,
+                            "modified_ms": (file.mtime_ns or 0) // 10**6,
+                        }
                         for file in files.get_file_info(pyarrow.fs.FileSelector(f"{root}/{year}"))
                         if file.is_file and not file.base_name.startswith((".", "_"))
                     ]
@@ -97,8 +102,12 @@ class DeliveryFolder:
             .options(recursiveFileLookup=True, pathGlobFilter="*.xlsx", maxFilesPerTrigger=100_000)
             .load(f"{self._folder.uri}/{{{','.join(map(str, self._years))}}}")
         )
-        relative = f"substr(path, {len(self._folder.uri) + 2}) AS stored_path"
-        files = arriving.selectExpr(relative, "length AS file_size", "content AS file_bytes")
+        files = arriving.selectExpr(
+            f"substr(path, {len(self._folder.uri) + 2}) AS stored_path",
+            "length AS file_size",
+            "unix_millis(modificationTime) AS modified_ms",
+            "content AS file_bytes",
+        )
         return self._delivered(files)
 
     def _delivered(self, files: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The history jobs: what they store, what they leave alone, and what a failure does."""
 
+import os
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
@@ -20,6 +21,7 @@ from coldledger.sinks.versions import VersionedFolder
 from coldledger.sources import xlsx
 from coldledger.sources.csv_files import read_csv, write_csv
 from coldledger.sources.rule_files import RuleFiles
+from coldledger.sources.deliveries import DeliveryFolder
 from coldledger.sources.tables import TABLE_SCHEMAS, read_table, table_path
 from tests.helpers import assert_same_rows, history_row, line, local, read_rows, run_sql
 from tests.naive import read_deliveries
@@ -208,7 +210,10 @@ def test_a_run_decodes_only_new_or_changed_files_and_reads_only_new_months(spark
     deliver("c.xlsx", "someday")
     job.update()
 
-    first.write_bytes(bytes(first.stat().st_size))
+    # Made unreadable for the test, under its old size and time, so that decoding it would show.
+    unchanged = first.stat()
+    first.write_bytes(bytes(unchanged.st_size))
+    os.utime(first, ns=(unchanged.st_atime_ns, unchanged.st_mtime_ns))
     deliver("b.xlsx", "2025/1/7")
     deliver("c.xlsx", "2025/2/1", "2025/2/2")
     run = job.update()
@@ -221,6 +226,22 @@ def test_a_run_decodes_only_new_or_changed_files_and_reads_only_new_months(spark
     assert [local(path).name for path in stored(spark, tmp_path).superseded()] == ["decl_month=1"]
 
 
+def test_a_corrected_workbook_of_the_same_size_replaces_the_earlier_one(spark, tmp_path):
+    path, content = tmp_path / "in/2025/a.xlsx", workbook([line()])
+    path.parent.mkdir(parents=True)
+    inbox = DeliveryFolder(spark, str(tmp_path / "in"))
+    staging = Staging(spark, str(tmp_path / "staging"))
+    # A made-up upload for which the room is reserved, but nothing is written yet.
+    path.write_bytes(bytes(len(content)))
+    staging.add_new_files(inbox)
+    assert (staging.lines().count(), staging.quarantine().count()) == (0, 1)
+
+    path.write_bytes(content)
+    for _ in range(2):
+        staging.add_new_files(inbox)
+        assert (staging.lines().count(), staging.quarantine().count(), staging.version) == (1, 0, 2)
+
+
 def test_a_merge_shuffles_once_and_spreads_large_months_and_copies(session_with, data):
     spark = session_with({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     months = [history_row(decl_date=f"2024-{month:02}-01") for month in range(1, 6)]
