@@ -14,7 +14,8 @@ from coldledger import presets, schemas
 from coldledger.functions.labels import clears_price_floor, consolidated_type
 from coldledger.operators.maker_rules import prepare_texts, void_distrusted_types
 from coldledger.operators.phrases import with_competitor
-from coldledger.operators.screening import accepted
+from coldledger.operators.rates import euro_amounts
+from coldledger.operators.screening import REPAIRABLE, accepted, screen
 from coldledger.operators.weights import replace_weight_quantities
 from coldledger.plans.rulebook import Rulebook
 
@@ -49,16 +50,7 @@ def label(screened: DataFrame, rules: Rulebook, policy: Policy = STANDARD) -> Da
     """
     lines = accepted(screened)
     passed = [name for name in lines.columns if name not in {*schemas.ENRICHED, "usd_per_eur"}]
-    matched = getattr(rules, policy.matcher).match(rules.spares.exclude(describe(lines, rules)))
-    labelled = matched.withColumns(
-        {
-            "detailed_description": F.col("match_text"),
-            "indian_importer": F.upper("indian_importer"),
-            "comp_types": consolidated_type("catalog_type", "keyword_type"),
-        }
-    )
-    if policy.voids_types:
-        labelled = void_distrusted_types(labelled, rules.maker_rules)
+    labelled = _with_labels(rules.spares.exclude(describe(lines, rules)), rules, policy)
     return labelled.selectExpr(*passed, *schemas.ENRICHED)
 
 
@@ -67,7 +59,38 @@ def compressor_lines(screened: DataFrame, rules: Rulebook) -> DataFrame:
     return label(screened, rules).where(clears_price_floor(STANDARD.floor_exempt_units))
 
 
+def triage(lines: DataFrame, rules: Rulebook) -> DataFrame:
+    """The :func:`compressor_lines` and the lines that someone can repair, from a single pass.
+
+    ``rejected`` is null for the former. For the latter it holds the line as delivered and the
+    ``reason``, and the other columns mean nothing.
+    """
+    to_repair = F.col("status").isin(*REPAIRABLE)
+    delivered = F.struct(*lines.columns, F.col("status").alias("reason"))
+    converted = (
+        screen(lines, rules.rates)
+        .where(F.col("status").isin("ok", *REPAIRABLE))
+        .withColumn("rejected", F.when(to_repair, delivered))
+        .withColumns({"decl_date": F.col("decl_day"), **euro_amounts()})
+    )
+    is_compressor = (F.array_size("hit_by") == 0) & clears_price_floor(STANDARD.floor_exempt_units)
+    kept = rules.spares.mark(describe(converted, rules)).where(to_repair | is_compressor)
+    return _with_labels(kept, rules, STANDARD)
+
+
 def enrich(screened: DataFrame, rules: Rulebook, policy: Policy = STANDARD) -> DataFrame:
     """The full enrichment of one batch, from which the weight medians are taken."""
     repaired = replace_weight_quantities(label(screened, rules, policy))
     return repaired.where(clears_price_floor(policy.floor_exempt_units))
+
+
+def _with_labels(described: DataFrame, rules: Rulebook, policy: Policy) -> DataFrame:
+    matched = getattr(rules, policy.matcher).match(described)
+    labelled = matched.withColumns(
+        {
+            "detailed_description": F.col("match_text"),
+            "indian_importer": F.upper("indian_importer"),
+            "comp_types": consolidated_type("catalog_type", "keyword_type"),
+        }
+    )
+    return void_distrusted_types(labelled, rules.maker_rules) if policy.voids_types else labelled

@@ -22,9 +22,9 @@ from coldledger.functions.numbers import total, total_if
 from coldledger.functions.text import row_digest
 from coldledger.operators import drift
 from coldledger.operators.incremental import EMPTY_WHEN_MISSING, is_after, latest_date, with_month
-from coldledger.operators.screening import rejected, screen
+from coldledger.operators.screening import screen
 from coldledger.plans.arrivals import with_delivery_dates
-from coldledger.plans.enrichment import STANDARD, compressor_lines
+from coldledger.plans.enrichment import STANDARD, compressor_lines, triage
 from coldledger.plans.rulebook import Rulebook
 from coldledger.runtime import broadcast_if_small, stage
 from coldledger.sinks.snapshots import ChangeLog, SnapshotTable
@@ -167,7 +167,10 @@ class LabellingJob(StreamJob):
 
 
 class LabelledLines(LabellingJob):
-    """Appends the compressor lines to a table, and those without date or rate to a quarantine."""
+    """Appends the compressor lines to a table, and those without date or rate to its quarantine.
+
+    The two are partitions of one table, so each delivery is read once and committed in one step.
+    """
 
     SCHEMA = {
         "line_id": "bigint",
@@ -179,12 +182,22 @@ class LabelledLines(LabellingJob):
     }
 
     def start(self, source: DataFrame) -> list[StreamingQuery]:
-        lines = self.labelled(source).withColumn("by_weight", by_weight()).select(*self.SCHEMA)
-        quarantine = rejected(screen(source, self.rules.rates))
-        return [self.append_to("lines", lines), self.append_to("quarantine", quarantine)]
+        outcome = F.expr("if(rejected IS NULL, 'labelled', 'quarantined') AS outcome")
+        lines = triage(source, self.rules).withColumn("by_weight", by_weight())
+        stored = lines.select(*self.SCHEMA, "rejected", outcome)
+        return [self.append_to("outcomes", stored, "outcome")]
 
     def result(self) -> DataFrame:
-        return read_parquet(self.spark, f"{self.root}/lines", self.SCHEMA)
+        return self._stored("labelled", self.SCHEMA)
+
+    def quarantine(self) -> DataFrame:
+        """The lines without a valid date or a rate, as delivered, with the ``reason``."""
+        fields = schemas.ddl({**schemas.DECLARATIONS, "reason": "string"})
+        return self._stored("quarantined", {"rejected": f"struct<{fields}>"}).select("rejected.*")
+
+    def _stored(self, outcome: str, schema: schemas.Schema) -> DataFrame:
+        rows = read_parquet(self.spark, f"{self.root}/outcomes", {**schema, "outcome": "string"})
+        return rows.where(F.col("outcome") == outcome).drop("outcome")
 
 
 class DailyTotals(LabellingJob):

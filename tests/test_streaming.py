@@ -6,8 +6,10 @@ from functools import partial
 import pytest
 
 from coldledger.definitions import definition
+from coldledger.operators.screening import rejected, screen
 from coldledger.plans.arrivals import with_delivery_dates
 from coldledger.plans.data_folder import read_dated_history
+from coldledger.plans.enrichment import compressor_lines, triage
 from coldledger.plans.rulebook import Rulebook
 from coldledger.runtime import together
 from coldledger.sinks.snapshots import ChangeLog
@@ -112,12 +114,26 @@ def test_labelling_quarantines_and_a_replay_refuses_a_used_folder(spark, data, t
     folder = data(declarations=[line(), line(decl_date="2052/1/1"), line(decl_date=None)])
     root = str(tmp_path / "job")
     assert replay.stream_label_lines(spark, folder, root).count() == 1
-    quarantine = spark.read.parquet(f"{root}/quarantine").select("line_id", "reason")
-    assert sorted(quarantine.collect()) == [(2, "no_rate"), (3, "bad_date")]
+    quarantine = jobs.LabelledLines(spark, root, Rulebook.in_folder(spark, folder)).quarantine()
+    _, late, undated = sorted(read_table(spark, folder, "declarations").collect())
+    assert sorted(quarantine.collect()) == [(*late, "no_rate"), (*undated, "bad_date")]
     with pytest.raises(FileExistsError):
         replay.stream_label_lines(spark, folder, root)
 
 
+def test_one_pass_gives_the_compressor_lines_and_the_lines_to_repair(spark, folders):
+    lines = read_table(spark, folders["odd"], "declarations")
+    rules = Rulebook.in_folder(spark, folders["odd"])
+    screened, both = screen(lines, rules.rates), triage(lines, rules)
+    assert plan_of(both).count("FileScan") == 1
+    expected = compressor_lines(screened, rules)
+    labelled = both.where("rejected IS NULL").select(*expected.columns)
+    assert_same_rows(labelled.collect(), expected.collect())
+    to_repair = both.where("rejected IS NOT NULL").select("rejected.*").collect()
+    assert {row.reason for row in to_repair} == {"bad_date", "no_rate"}
+    assert_same_rows(to_repair, rejected(screened).collect())
+
+
 def test_labelling_streams_take_any_number_of_aliases(spark, data):
     unused = [(-number, f"Maker {number}", f"MAKER {number}") for number in range(1, 1001)]
     folder = data(**odd_tables() | {"competitor_aliases": RULES["competitor_aliases"] + unused})
