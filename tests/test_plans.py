@@ -84,6 +84,20 @@ def test_a_large_side_is_computed_once_and_never_fetched(large):
     assert "Broadcast" not in plan_of(joined) and "LocalTableScan" not in plan_of(joined)
 
 
+def test_a_side_too_wide_to_collect_is_joined_by_a_shuffle(large):
+    noise = "array_join(transform(sequence(1, 160), n -> sha2(id || ' ' || n, 512)), '') AS noise"
+    wide = large.range(2500).selectExpr("id", noise)
+    # The scheduler reads this limit from the context's own settings at the start of every stage.
+    settings = large.sparkContext._jsc.sc().conf()
+    settings.set("spark.driver.maxResultSize", "30m")
+    try:
+        with pytest.raises(Exception, match="maxResultSize"):
+            wide.collect()
+        assert len(large.range(10).join(runtime.broadcast_if_small(wide), "id").collect()) == 10
+    finally:
+        settings.remove("spark.driver.maxResultSize")
+
+
 def test_only_tables_of_few_large_row_groups_are_spread(spark, tmp_path):
     def is_spread(name: str, rows: int, files: int) -> bool:
         noise = spark.range(0, rows, 1, files).selectExpr("xxhash64(id) AS noise")
