@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldledger.llm.arrays import Texts, small_batches
@@ -14,7 +14,6 @@ from coldledger.runtime import broadcast_if_small, ship_with_tasks
 
 UNDETERMINED = "und"
 _BATCH_BYTES = 2**20
-_LETTER = r"\p{L}"
 
 
 class LanguageModel(NamedTuple):
@@ -22,6 +21,11 @@ class LanguageModel(NamedTuple):
     network: ByteNetwork | None
 
 
+def has_letter(text: Column | str) -> Column:
+    """Whether a text has a letter of any script, without which it has no language."""
+    return F.regexp_like(text, F.lit(r"\p{L}"))
+
+
 def train_language_model(
     docs: DataFrame,
     *,
@@ -43,7 +47,7 @@ def train_language_model(
     labelled = (
         docs.select(text_column, F.col(label_column).cast("string"))
         .toDF("text", "label")
-        .where(F.isnotnull("label") & F.col("text").rlike(_LETTER))
+        .where(F.isnotnull("label") & has_letter("text"))
         .withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 1))
     )
     sizes = broadcast_if_small(
@@ -90,11 +94,11 @@ def identify_language(
         return pa.StructArray.from_arrays([languages, chances.max(axis=1)], ["language", "score"])
 
     guess = spare_name(docs, "guess")
-    has_letter = F.col(text_column).rlike(_LETTER)
+    is_judged = has_letter(text_column)
     # Marked so, Spark runs the network once even if a later filter reads both results.
     return (
         docs.withColumn(guess, predict.asNondeterministic()(text_column))
-        .withColumn("lang_pred", F.when(has_letter, F.col(guess).language).otherwise(UNDETERMINED))
-        .withColumn("score", F.when(has_letter, F.col(guess).score).otherwise(0.0))
+        .withColumn("lang_pred", F.when(is_judged, F.col(guess).language).otherwise(UNDETERMINED))
+        .withColumn("score", F.when(is_judged, F.col(guess).score).otherwise(0.0))
         .drop(guess)
     )
