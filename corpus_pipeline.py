@@ -22,10 +22,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages from the labelled documents, and drop those that resemble none.
 
     A document without a label gets the predicted one. If no document has one, nothing can be
-    learned and all go.
+    learned, and only the texts without a letter go.
     """
     _limit_batches(spark)
-    identified = language.identify_language(_bundled(docs), language.train_language_model(docs))
+    model = language.train_language_model(docs)
+    if not model.languages:
+        return docs.where(language.has_letter("text"))
+    identified = language.identify_language(_bundled(docs), model)
     kept = identified.where(F.col("score") >= MIN_LANGUAGE_SCORE)
     return _unbundled(kept, docs, lang=F.coalesce("others.lang", "lang_pred"))
 
