@@ -166,7 +166,8 @@ def _recurring(stretches: DataFrame, width: int, routes: int, shards_per_block:
     """The passages that recur among the stretches of one route, or have witnesses on several."""
     block = F.expr(f"shard DIV {shards_per_block}")
     route = F.pmod(F.coalesce("anchor", F.xxhash64("text", block)), F.lit(routes))
-    same_text = Window.partitionBy("witness", F.when(F.isnull("witness"), F.col("shard")))
+    alone = F.when(F.isnull("witness"), F.xxhash64("shard", "first"))
+    same_text = Window.partitionBy("witness", alone)
     return (
         stretches.withColumns({"anchor": route, "is_hot": F.isnull("anchor")})
         .groupBy("anchor")
