@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldledger.llm import (
+    byte_bpe,
     jaccard_join,
     language,
+    lexical_search,
     mixing,
     packing,
     passages,
@@ -103,3 +105,19 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding's links and group among those of its label, at a cosine of 0.98."""
     return vector_copies.vector_groups(spark.read.parquet(table_path(data_dir, "embeddings")), 0.98)
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens, and digests of its ids and of the bytes they decode to."""
+    codec = byte_bpe.ByteBpe(spark, tokenizer_path("byte_bpe_50k.tiktoken"))
+    encoded = codec.encode(spread(read_documents(spark, data_dir).select("doc_id", "text")))
+    counted = encoded.selectExpr("*", "length(ids) DIV 4 AS n_tokens", "sha2(ids, 256) ids_sha256")
+    return codec.decode(counted).selectExpr(
+        "doc_id", "n_tokens", "ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+    )
+
+
+def ranked_benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    index = lexical_search.LexicalIndex.build(spread(read_documents(spark, data_dir)))
+    return index.search(spark.read.parquet(table_path(data_dir, "benchmark")), limit=10)

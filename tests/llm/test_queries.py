@@ -1,5 +1,6 @@
 """The registered queries on the sample tables, against SQL, plain versions and held-out rows."""
 
+import hashlib
 import os
 import struct
 import zlib
@@ -14,6 +15,7 @@ from coldledger.definitions import definition
 from coldledger.llm import queries
 from coldledger.sources.tables import table_path
 from tests.helpers import assert_same_rows, read_rows
+from tests.llm.test_byte_bpe import RANKS, expected_ids
 from tests.llm.test_packing import gapless_fills
 from tests.llm.test_token_files import BYTE_LEVEL, WORD_LEVEL, library_ids
 from tests.llm.test_vector_copies import brute_force
@@ -33,10 +35,18 @@ def checksum(ids: list[int]) -> int:
     return zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
 
 
-@pytest.mark.parametrize("job", [queries.shingle_jaccard_groups, queries.repeated_passage_removal])
-def test_deduplication_equals_its_definition(spark, sample, job):
+@pytest.mark.parametrize(
+    "job",
+    [
+        queries.shingle_jaccard_groups,
+        queries.repeated_passage_removal,
+        queries.ranked_benchmark_search,
+    ],
+)
+def test_job_equals_its_definition(spark, sample, job):
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{table_path(sample, 'documents')}'")
+        for table in ("documents", "benchmark"):
+            connection.execute(f"CREATE VIEW {table} AS FROM '{table_path(sample, table)}'")
         expected = connection.sql(definition(job.__name__))
         result = job(spark, sample)
         assert result.columns == expected.columns
@@ -90,3 +100,12 @@ def test_embedding_links_equal_brute_force(spark, sample):
     links = brute_force(*(np.array([row[name] for row in rows]) for name in ("embedding", "label")))
     found = sorted(queries.embedding_near_copies(spark, sample).collect())
     assert [row.n_links for row in found] == links.sum(axis=1).tolist()
+
+
+def test_byte_level_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, sample, docs):
+    expected = []
+    for doc_id, doc in sorted(docs.items()):
+        ids = expected_ids(RANKS, doc["text"])
+        digests = (hashlib.sha256(content).hexdigest() for content in (ids, doc["text"].encode()))
+        expected.append((doc_id, len(ids) // 4, *digests))
+    assert sorted(queries.byte_bpe_round_trip(spark, sample).collect()) == expected
