@@ -12,7 +12,7 @@ from coldledger.learning import features
 from coldledger.operators.phrases import with_competitor
 from coldledger.operators.screening import without_car_makers
 from coldledger.plans.rulebook import Rulebook
-from coldledger.runtime import together
+from coldledger.runtime import fetch_if_small, together
 from coldledger.sinks.outputs import Outputs
 from coldledger.sources.tables import read_table, spread
 
@@ -28,7 +28,10 @@ class TermClassifier:
     def __init__(self, training: DataFrame, label: str, terms: Column):
         self._terms = terms
         self._label_type = training.schema[label].dataType
-        self._classes = sorted(value for (value,) in training.select(label).distinct().collect())
+        classes = fetch_if_small(training.select(label).distinct())
+        if classes is None:
+            raise ValueError(f"{label} has too many different values to be a class.")
+        self._classes = sorted(value for (value,) in classes)
         self._model = None
         if self._classes:
             index = F.array_position(F.lit(self._classes), F.col(label)) - 1

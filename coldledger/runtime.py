@@ -7,7 +7,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -66,15 +66,39 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     Tasks measure the rows while checkpointing them, so nothing is fetched before its size is known.
     Beyond the limits both sides are shuffled, in which case adaptive execution can split hot keys.
     """
-    size = Observation()
-    row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in rows.schema)
-    measures = F.count(F.lit(1)).alias("rows"), F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")
-    stored = checkpoint(rows.observe(size, *measures))
-    if size.get["rows"] <= MAX_BROADCAST_ROWS and size.get["bytes"] <= MAX_BROADCAST_BYTES:
+    stored, size = measured(rows, rows=F.lit(1), bytes=_row_bytes(rows))
+    if size["rows"] <= MAX_BROADCAST_ROWS and size["bytes"] <= MAX_BROADCAST_BYTES:
         return F.broadcast(stored)
     return stored.hint("merge")
 
 
+def measured(table: DataFrame, /, **terms: Column) -> tuple[DataFrame, dict[str, int]]:
+    """A :func:`checkpoint` of the rows, and the sums of some terms over them, from one job."""
+    sums = Observation()
+    totals = (F.coalesce(F.sum(term), F.lit(0)).alias(name) for name, term in terms.items())
+    return checkpoint(table.observe(sums, *totals)), sums.get
+
+
+def fetch_if_small(rows: DataFrame) -> list[Row] | None:
+    """The rows of a rule table, to build expressions from; None beyond the broadcast limits.
+
+    The first fetch is bounded in itself, as it brings only the size of a row that is wider than its
+    share of the limit. A table of narrow rows needs no other.
+    """
+    size = _row_bytes(rows)
+    narrow = F.when(size <= MAX_BROADCAST_BYTES // max(MAX_BROADCAST_ROWS, 1), F.struct("*"))
+    first = rows.select(size, narrow).take(MAX_BROADCAST_ROWS + 1)
+    if len(first) > MAX_BROADCAST_ROWS or sum(size for size, _ in first) > MAX_BROADCAST_BYTES:
+        return None
+    fetched = [row for _, row in first]
+    return rows.collect() if None in fetched else fetched
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    sizes = (_bytes_of(quoted(field.name), field.dataType) for field in rows.schema)
+    return F.expr(" + ".join(sizes))
+
+
 def _bytes_of(value: str, kind: DataType) -> str:
     """SQL for the room that a value takes in a row."""
     if isinstance(kind, StringType | BinaryType):
