@@ -1,13 +1,20 @@
 """Finding the phrases of one table inside the texts of another, without comparing all pairs."""
 
+import json
+import zlib
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldledger import presets
-from coldledger.functions.text import substrings
-from coldledger.runtime import broadcast_if_small, fan_out
+from coldledger.functions.text import first_contained, substrings
+from coldledger.runtime import broadcast_if_small, fan_out, fetch_if_small
 
 _HEAD_LENGTH = 3
+_UNINDEXED = 8
+_SLOTS_PER_KEY = 4
+_LONGEST_STRIDE = 6
 
 
 def join_contained(texts: DataFrame, text: str, phrases: DataFrame, phrase: str) -> DataFrame:
@@ -29,29 +36,92 @@ def join_contained(texts: DataFrame, text: str, phrases: DataFrame, phrase: str)
 class PhraseTable:
     """Labels a text by the phrase of lowest ``priority`` that occurs in it.
 
-    ``phrases`` has a unique ``priority``, the ``phrase`` and any columns to label with. Each text
-    is joined to one row that holds them in order, and picks the winner in place. So texts are
-    neither multiplied nor shuffled, and may come from a stream.
+    ``phrases`` has a unique ``priority``, the ``phrase`` and any columns to label with. They become
+    an index that is part of the plan, so texts are neither joined, multiplied nor shuffled, and may
+    come from a stream. A table too large to send to every task meets the distinct texts through
+    :func:`join_contained` instead, which only a batch can do.
     """
 
     def __init__(self, phrases: DataFrame):
         labels = F.struct(*phrases.drop("priority", "phrase").columns).alias("labels")
-        ordered = F.sort_array(F.collect_list(F.struct("priority", "phrase", labels)))
-        self._ordered = broadcast_if_small(
-            phrases.agg(ordered.alias("phrases")).withColumn("has_text", F.lit(True))
-        )
+        self._phrases = phrases.select("priority", "phrase", labels).where("phrase IS NOT NULL")
+        self._fetched = fetch_if_small(self._phrases)
 
     def label(self, rows: DataFrame, text: Column) -> DataFrame:
         """Add the label columns of the winning phrase, or nulls if none occurs.
 
         They come from a generator, so that a later filter cannot repeat the search.
         """
-        found = F.filter("phrases", lambda entry: F.contains("searched", entry.phrase))
-        return (
-            rows.withColumn("searched", text)
-            .join(self._ordered, F.isnotnull("searched") == F.col("has_text"), "left")
-            .select(*rows.columns, F.inline(F.array(F.get(found, 0).labels)))
+        searched = rows.withColumn("searched", text)
+        if self._fetched is None:
+            return self._joined(searched).select(*rows.columns, "labels.*")
+        ordered = sorted(self._fetched, key=lambda row: (row.priority is not None, row.priority))
+        kind = self._phrases.schema["labels"].dataType.simpleString()
+        labels = _constant([row.labels.asDict() for row in ordered], kind)
+        winner = first_occurring(F.col("searched"), [row.phrase for row in ordered])
+        outcome = F.inline(F.array(F.get(labels, "winner")))
+        return searched.withColumn("winner", winner).select("*", outcome).drop("searched", "winner")
+
+    def _joined(self, rows: DataFrame) -> DataFrame:
+        if rows.isStreaming:
+            raise ValueError("A stream can only be labelled with phrases that fit a broadcast.")
+        winners = (
+            join_contained(rows.select("searched").distinct(), "searched", self._phrases, "phrase")
+            .groupBy("searched")
+            .agg(F.expr("min(struct(priority, labels)).labels AS labels"))
         )
+        return rows.join(broadcast_if_small(winners), "searched", "left")
+
+
+def first_occurring(text: Column, phrases: Sequence[str]) -> Column:
+    """The place in the list of the first phrase that occurs in the text; null if none does.
+
+    The work follows the length of the text, not the number of phrases. The few shortest ones are
+    compared directly, since they would cut the stride of the index that finds all others.
+    """
+    places = {phrase: place for place, phrase in reversed(list(enumerate(phrases)))}
+    by_length = sorted(places, key=lambda phrase: (len(phrase.encode()), places[phrase]))
+    direct = sorted(by_length[:_UNINDEXED], key=places.get)
+    first = first_contained(text, ((phrase, places[phrase]) for phrase in direct)).cast("int")
+    if indexed := {phrase.encode(): places[phrase] for phrase in by_length[_UNINDEXED:]}:
+        spellings, candidates = _constant(phrases, "string"), _candidates(text, indexed)
+        found = F.filter(candidates, lambda place: F.contains(text, F.get(spellings, place)))
+        first = F.least(first, F.array_min(found))
+    return first
+
+
+def _candidates(text: Column, places: dict[bytes, int]) -> Column:
+    """The places of all phrases that occur in the text, and of a few that do not.
+
+    At every stride, three bytes of the text are looked up in a hash table. A phrase is filed there
+    once for each way in which it can lie to the strides: under its first bytes that a lookup would
+    then meet, or under later ones whose slot is emptier.
+    """
+    shortest = min(map(len, places))
+    width = min(shortest, _HEAD_LENGTH)
+    stride = min(shortest - width + 1, _LONGEST_STRIDE)
+    size = _SLOTS_PER_KEY * stride * len(places) + 1
+    table = [[] for _ in range(size)]
+    for phrase, place in places.items():
+        keys = [phrase[at : at + width] for at in range(len(phrase) - width + 1)]
+        for shift in range(stride):
+            min((table[zlib.crc32(key) % size] for key in keys[shift::stride]), key=len).append(place)
+    slots = _constant(table, "array<int>")
+
+    def look_up(content: Column) -> Column:
+        def filed_at(start: Column) -> Column:
+            return F.get(slots, (F.crc32(F.substring(content, start, width)) % size).cast("int"))
+
+        last = F.greatest(F.length(content) - (width - 1), F.lit(stride))
+        return F.flatten(F.transform(F.sequence(F.lit(stride), last, F.lit(stride)), filed_at))
+
+    # An array of one gives the text's bytes a name, so that they are not copied for every lookup.
+    return F.transform(F.array(text.cast("binary")), look_up)[0]
+
+
+def _constant(items: Sequence, kind: str) -> Column:
+    """An array that Spark parses once while planning, instead of taking it in item by item."""
+    return F.from_json(F.lit(json.dumps(items, default=str)), f"array<{kind}>")
 
 
 def alias_table(aliases: DataFrame) -> PhraseTable:

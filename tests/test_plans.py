@@ -38,10 +38,24 @@ def test_labelling_neither_shuffles_lines_nor_leaves_the_jvm(large, folders, nam
 def test_searches_and_text_preparation_are_not_copied_into_filters(large, folders):
     lines = QUERIES["enrich_declarations"](large, folders["sample"])
     plan = plan_of(lines.where("competitor = 'Tavi' AND models LIKE 'Q%'"), "formatted")
-    assert plan.count("filter(phrases") == 1 and plan.count("array_min(") == 1
+    assert plan.count("crc32(") == 1 and plan.count("filter(rule_groups") == 1
     assert plan.count("upper(coalesce(detailed_description") == 1
 
 
+def test_aliases_are_looked_up_without_any_join(large, folders):
+    plan = plan_of(QUERIES["classify_competitors"](large, folders["sample"]))
+    assert not any(operator in plan for operator in ("Join", "Exchange", "Python"))
+
+
+def test_rule_tables_are_fetched_only_within_the_limits(large):
+    def fetched(rows: int, width: int) -> list | None:
+        return runtime.fetch_if_small(large.range(rows).selectExpr(f"repeat('x', {width}) AS text"))
+
+    assert fetched(0, 1) == [] and fetched(3, 2) == [("xx",)] * 3
+    assert fetched(3, 5000) == [("x" * 5000,)] * 3
+    assert fetched(runtime.MAX_BROADCAST_ROWS + 1, 1) is None and fetched(40, 10**6) is None
+
+
 def test_the_median_pass_reads_only_weight_lines(large, folders):
     counts = weight_counts(label(*screened_declarations(large, folders["sample"])))
     plan = plan_of(counts, "formatted")
