@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from math import isqrt, sqrt
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldledger.runtime import broadcast_if_small, stage
+from coldledger.runtime import broadcast_if_small, ship_with_tasks, stage
 
 
 def clip_outliers(
@@ -14,71 +16,76 @@ def clip_outliers(
 ) -> DataFrame:
     """Per group: ``start_rows``, and ``kept_rows``, ``mean``, ``std`` and ``lowest`` once clipped.
 
-    ``value`` holds whole numbers, which are counted per value first. The kept values always form a
-    range, so a pass hands on one row of sums per group, and only unfinished groups take the next.
+    ``value`` holds whole numbers. One that lies exactly on the limit stays, whatever its size.
     """
-    keys = list(keys)
-    counts = stage(rows.groupBy(*keys, F.col(value).alias("value")).count())
-    firsts = counts.groupBy(*keys).agg(
-        F.sum("count").alias("start_rows"), F.min("value").alias("lowest")
-    )
-    kept, finished = counts.join(broadcast_if_small(firsts), keys), []
-    is_finished = _stays("lowest", deviations) & _stays("highest", deviations)
+    return clip_counts(rows.groupBy(*keys, F.col(value).alias("value")).count(), keys, deviations)
+
+
+def clip_counts(counts: DataFrame, keys: Sequence[str], deviations: int = 3) -> DataFrame:
+    """:func:`clip_outliers` for a table of each group's ``count`` per ``value``.
+
+    The kept values always form a range, so a pass hands on one row per group, and only unfinished
+    groups take the next.
+    """
+    keys, counts = list(keys), stage(counts.where("value IS NOT NULL"))
+    kept, finished = counts.withColumn("start_rows", F.lit(None).cast("bigint")), []
+    is_finished = F.expr("least_allowed = lowest AND most_allowed = highest")
     while True:
-        sums = stage(_sums(kept, keys))
-        finished.append(sums.where(is_finished))
-        if sums.where(~is_finished).isEmpty():
+        groups = stage(_statistics(kept, keys, deviations))
+        finished.append(groups.where(is_finished))
+        if groups.where(~is_finished).isEmpty():
             break
-        kept = counts.join(sums.where(~is_finished), keys).where(
-            F.when(F.expr("value BETWEEN lowest AND highest"), _stays("value", deviations))
+        kept = counts.join(broadcast_if_small(groups.where(~is_finished)), keys).where(
+            "value BETWEEN least_allowed AND most_allowed"
         )
+    results = reduce(DataFrame.union, finished)
+    return results.select(*keys, "start_rows", "kept_rows", "mean", "std", "lowest")
+
+
+def allowed_range(count: int, total: int, squares: int, deviations: int) -> tuple[int, int]:
+    """The least and the greatest whole number within so many sample deviations of the mean."""
+    scatter = count * squares - total**2
+    reach = isqrt(deviations**2 * count * scatter // max(count - 1, 1))
+    return -((reach - total) // count), (total + reach) // count
 
-    scatter = f"if({_fits(deviations)}, double({_scatter('exact')}), {_scatter('rounded')})"
-    return reduce(DataFrame.union, finished).selectExpr(
-        *keys,
-        "start_rows",
-        "n AS kept_rows",
-        "origin + rounded_sum / n AS mean",
-        f"sqrt(try_divide({scatter} / n, n - 1)) AS std",
-        "lowest",
-    )
 
+def _statistics(kept: DataFrame, keys: list[str], deviations: int) -> DataFrame:
+    """Each group's figures, and the range of its values that the next pass keeps.
 
-def _sums(kept: DataFrame, keys: list[str]) -> DataFrame:
-    """The sums of the values' distances from an ``origin`` below them, and of their squares."""
-    exact = "(CAST(value AS decimal(19, 0)) - origin)"
+    Spark's sums are exact to 38 digits, so squares are summed by the 32-bit halves of the values.
+    Only these sums, one row per group, go to Python, whose whole numbers have no limit.
+    """
+    ship_with_tasks()
+
+    @F.arrow_udf("least_allowed bigint, most_allowed bigint, mean double, std double")
+    def conclude(groups: pa.Array) -> pa.Array:
+        rows = []
+        for count, lowest, highest, *sums in zip(*(own.to_pylist() for own in groups.flatten())):
+            total, upper, mixed, lower = map(int, sums)
+            squares = (upper << 64) + (mixed << 33) + lower
+            least, most = allowed_range(count, total, squares, deviations)
+            std = sqrt((count * squares - total**2) / (count**2 - count)) if count > 1 else None
+            rows.append((max(least, lowest), min(most, highest), total / count, std))
+        whole, real = pa.int64(), pa.float64()
+        kinds = {"least_allowed": whole, "most_allowed": whole, "mean": real, "std": real}
+        return pa.array(rows, pa.struct(kinds))
+
+    upper, lower = "shiftright(bigint(value), 32)", f"(value & {2**32 - 1})"
+    products = (["value"], [upper, upper], [upper, lower], [lower, lower])
+    sums = ", ".join(
+        f"sum({' * '.join(f'CAST({term} AS decimal(19, 0))' for term in ['count', *factors])})"
+        for factors in products
+    )
+    figures = conclude(F.expr(f"struct(sum(count), min(value), max(value), {sums})"))
     return (
-        kept.withColumnRenamed("origin", "earlier_origin")
-        .withColumnRenamed("lowest", "origin")
-        .groupBy(*keys, "start_rows", "origin")
+        kept.groupBy(*keys)
         .agg(
-            F.expr("sum(count) AS n"),
+            F.expr("coalesce(max(start_rows), sum(count)) AS start_rows"),
+            F.expr("sum(count) AS kept_rows"),
             F.expr("min(value) AS lowest"),
             F.expr("max(value) AS highest"),
-            F.expr(f"try_sum({exact} * count) AS exact_sum"),
-            F.expr(f"try_sum(try_multiply({exact} * count, {exact})) AS exact_squares"),
-            F.expr(f"sum(double({exact}) * count) AS rounded_sum"),
-            F.expr(f"sum(pow({exact}, 2) * count) AS rounded_squares"),
+            figures.alias("figures"),
         )
+        .select("*", "figures.*")
+        .drop("figures")
     )
-
-
-def _stays(value: str, deviations: int) -> Column:
-    """Whether a value lies within the limit. There is no division or root, so one on it stays.
-
-    The test is exact up to 38 digits, and has double precision beyond.
-    """
-
-    def test(kind: str) -> str:
-        gap = f"((CAST({value} AS decimal(19, 0)) - origin) * n - {kind}_sum)"
-        return f"{gap} * {gap} * (n - 1) <= {_scatter(kind)} * n * {deviations**2}"
-
-    return F.expr(f"if({_fits(deviations)}, {test('exact')}, {test('rounded')})")
-
-
-def _scatter(kind: str) -> str:
-    return f"(n * {kind}_squares - {kind}_sum * {kind}_sum)"
-
-
-def _fits(deviations: int) -> str:
-    return f"pow(n, 3) * pow({deviations} * (CAST(highest AS decimal(19, 0)) - origin), 2) < 1e37"

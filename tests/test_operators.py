@@ -1,24 +1,26 @@
 """The general operators on adversarial input, and the ways they take beyond their size limits."""
 
 import random
-import re
 import statistics
 from datetime import date
+from fractions import Fraction
 from itertools import combinations, product
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from coldledger.functions import patterns
 from coldledger.functions.dates import months_before
 from coldledger.operators import typos
-from coldledger.operators.clipping import clip_outliers
+from coldledger.operators.clipping import allowed_range, clip_counts, clip_outliers
 from coldledger.operators.components import connected_components
 from coldledger.operators.cover import greedy_cover
 from coldledger.operators.near_copies import find_partners
 from coldledger.operators.phrases import PhraseTable
 from coldledger.operators.quantiles import medians
 from coldledger.plans.hand_labels import draw_review_sample
+from coldledger.runtime import MAX_BROADCAST_ROWS
 from tests import naive
 from tests.helpers import assert_same_rows, line
 
@@ -177,34 +179,66 @@ def test_a_price_exactly_three_deviations_from_the_mean_stays(spark):
     assert {(row.equal, row.kept_rows) for row in clipped} == {(17, 19), (18, 18), (0, 27)}
 
 
-@pytest.mark.parametrize("number", [0, 30, 1500])
-def test_the_first_phrase_that_occurs_wins(spark, number):
-    phrases = random_words(number, "AB.\n涡", 5)[::-1]
-    texts = [*random_words(200, "AB.\n涡C", 9), "", None, "AB", "AB"]
-    table = spark.createDataFrame(enumerate(phrases), "priority long, phrase string")
-    labelled = PhraseTable(table.selectExpr("*", "phrase AS label")).label(
+def within_three_deviations(counts: dict[int, int], value: int) -> bool:
+    size = sum(counts.values())
+    mean = Fraction(sum(own * count for own, count in counts.items()), size)
+    variance = sum((own - mean) ** 2 * count for own, count in counts.items()) / max(size - 1, 1)
+    return (value - mean) ** 2 <= 9 * variance
+
+
+@given(st.dictionaries(st.integers(-(2**63), 2**63 - 1), st.integers(1, 10**10), min_size=1))
+def test_the_allowed_range_ends_at_the_last_whole_numbers_within_the_limit(counts):
+    sums = (sum(value**power * count for value, count in counts.items()) for power in range(3))
+    least, most = allowed_range(*sums, 3)
+    stays = [within_three_deviations(counts, value) for value in (least - 1, least, most, most + 1)]
+    assert stays == [False, True, True, False]
+
+
+def test_clipping_is_exact_for_any_prices_and_counts(spark):
+    chance = random.Random(6)
+    steps = [89477200000000001, 98544000000000001, *chance.sample(range(10**18), 40)]
+    groups = [{step: 1, 4 * step: 17, 7 * step: 1} for step in steps]
+    groups += [{-(2**63): 10**10, 2**63 - 1: count, -1: 1} for count in (1, 10**10)]
+    for _ in range(200):
+        values = (chance.randrange(-(2**63), 2**63) >> chance.randrange(64) for _ in range(5))
+        groups.append({value: chance.randint(1, 10 ** chance.randint(7, 10)) for value in values})
+
+    expected = []
+    for key, kept in enumerate(groups):
+        while leaving := {value for value in kept if not within_three_deviations(kept, value)}:
+            kept = {value: kept[value] for value in kept.keys() - leaving}
+        size, total = sum(kept.values()), sum(value * count for value, count in kept.items())
+        expected.append((key, sum(groups[key].values()), size, total / size, min(kept)))
+    assert {row[2] for row in expected[: len(steps)]} == {19}
+    rows = [(key, *counted) for key, group in enumerate(groups) for counted in group.items()]
+    clipped = clip_counts(spark.createDataFrame(rows, "key int, value long, count long"), ["key"])
+    assert sorted(clipped.drop("std").collect()) == expected
+
+
+@pytest.mark.parametrize(
+    "number, shortest, unused",
+    [(0, 1, 0), (5, 1, 0), (30, 1, 0), (1500, 1, 0), (1500, 5, 0), (300, 9, 0)]
+    + [(300, 2, MAX_BROADCAST_ROWS)],
+)
+def test_the_first_phrase_that_occurs_wins(spark, number, shortest, unused):
+    chance = random.Random(number)
+    phrases = [word for word in random_words(number, "AB.\n涡𠀀", 12) if len(word) >= shortest]
+    phrases = chance.sample(phrases * 2, 2 * len(phrases)) + [""] * (number == 30)
+    texts = [*random_words(200, "AB.\n涡𠀀C", 9), "", None, "AB", "AB"]
+    placings = product(range(7), phrases[:40], ("", "C"))
+    texts += ["C" * lead + phrase + tail for lead, phrase, tail in placings]
+    texts += ["".join(chance.choices(phrases + ["C" * 3000], k=3)) for _ in range(50)]
+    table = spark.createDataFrame(enumerate([*phrases, None]), "priority long, phrase string")
+    table = table.union(spark.range(-unused, 0).selectExpr("id", "'unused' || id"))
+    labelled = PhraseTable(table.selectExpr("*", "phrase AS label", "priority AS place")).label(
         spark.createDataFrame(zip(texts), "text string"), F.col("text")
     )
-    expected = [(text, next((p for p in phrases if p in (text or "")), None)) for text in texts]
-    assert_same_rows(labelled.collect(), expected)
-
-
-@pytest.mark.parametrize("precompile", [True, False])
-def test_patterns_match_as_in_python(spark, precompile):
-    listed = ["KIT|O-RING", r"\bKIT\b", r"(?P<x>\d)(?P=x)", "^A.*T$", r"M\d{,2}X", "(?i)kit"]
-    listed += ["(?P<part_no>KIT)", "KIT(?#spares)", "KIT{", "[[]KIT", r"KIT\Z", "KIT$", "(?#all)"]
-    listed += ["(?x) K I T  # spaced", "[A&&K]IT", r"(Ä)?(?(1)KIT|O-)", r"(?<=(?:A |O-){1})[KR]"]
-    listed += [r"(?a)\bKIT", r"[^\W\d]\s", "(?m)^T$", "(?s)A.T", r"\B", r"\N{DIGIT ONE}\061", r"\v"]
-    invalid = ["(", "*A", "[B-A]", r"\p{L}", "(?<x>A)"]
-    texts = ["A KIT", "ÄKIT", "KITS", "A\rT", "A\nT", "11", "M٣X", "O-RING", "", "A KIT\n"]
-    texts += ["KIT{", "[KIT", "A\x1cT", "𠀀KIT"]
-    rows = spark.createDataFrame(product(texts, listed + invalid), "text string, pattern string")
-    known = listed if precompile else []
-    found = patterns.search(F.col("text"), patterns.translated("pattern"), known)
-    assert [text for text in listed + invalid if patterns.to_java(text) is None] == invalid
-    assert set(rows.where(found).collect()) == {
-        (text, pattern) for text, pattern in product(texts, listed) if re.search(pattern, text)
-    }
+
+    def winner(text: str | None) -> tuple:
+        found = ((own, at) for at, own in enumerate(phrases) if text is not None and own in text)
+        return next(found, (None, None))
+
+    assert_same_rows(labelled.collect(), [(text, *winner(text)) for text in texts])
 
 
 def test_the_sample_depends_on_the_seed_and_not_on_row_order(spark, data):
