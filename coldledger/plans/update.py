@@ -48,7 +48,7 @@ class Inputs:
     """Where a job finds its input.
 
     Lines come from the Parquet table ``declarations``, from a ``staging`` table of workbook lines,
-    or from both. The files under ``workbooks`` that the staging table lacks are added to it first;
+    or from both. The staging table is first brought in line with the files now under ``workbooks``;
     without a place of its own, it is kept in the output folder. ``earlier_history`` is a flat
     history, as ``.csv`` or Parquet, that is taken over as long as no history is stored.
     """
@@ -270,19 +270,19 @@ def read_flat_history(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stage_workbooks(spark: SparkSession, inputs: Inputs, output_dir: str) -> Staging | None:
-    """The inputs' staging table with all delivered files in it; None if they have no workbooks."""
+    """The inputs' staging table as the folder stands now; None if they have no workbooks."""
     if not (inputs.workbooks or inputs.staging):
         return None
     staging = Staging(spark, inputs.staging or f"{output_dir}/staging")
     if inputs.workbooks:
-        staging.add_new_files(DeliveryFolder(spark, inputs.workbooks, inputs.years))
+        staging.follow(DeliveryFolder(spark, inputs.workbooks, inputs.years))
     elif not staging.version:
         raise FileNotFoundError(inputs.staging)
     return staging
 
 
 class InputLines:
-    """A job's input lines. Opening them stages the new workbooks, and loads the rules meanwhile."""
+    """A job's input lines. Opening them stages the workbooks, and loads the rules meanwhile."""
 
     def __init__(self, inputs: Inputs, rules: Rulebook, output_dir: str, policy: Policy = STANDARD):
         self._declarations, self._rules = inputs.declarations, rules
@@ -328,8 +328,9 @@ def export_history(
 def rebuild_by_tokens(spark: SparkSession, inputs: Inputs, output_dir: str) -> DataFrame:
     """Enrich all input anew with the word-by-word matcher, replacing history file and report.
 
-    No earlier history is read and repeated lines stay. The origin is left blank and fractions
-    are cut off, for tools that expect whole numbers throughout.
+    No earlier history is read and repeated lines stay. Of the workbooks, only those now in the
+    folder count, so a rebuild into a used output folder equals one into a new one. The origin is
+    left blank and fractions are cut off, for tools that expect whole numbers throughout.
     """
     rules = Rulebook(spark, inputs.rules)
     whole_numbers = {

@@ -1,5 +1,6 @@
-"""The lines of all workbooks delivered so far, kept so that each file is decoded only once."""
+"""The lines of the workbooks in a delivery folder, kept so that each file is decoded only once."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,9 +8,11 @@ from pyspark.sql import functions as F
 
 from coldledger import schemas
 from coldledger.functions.dates import trade_date
-from coldledger.runtime import broadcast_if_small, checkpoint
+from coldledger.runtime import broadcast_if_small, measured
 from coldledger.sinks.snapshots import SnapshotTable
-from coldledger.sources.deliveries import DeliveryFolder, parse_deliveries
+from coldledger.sources.deliveries import BYTES_PER_TASK, DeliveryFolder
+
+log = logging.getLogger(__name__)
 
 _REVISION = {"file_size": "bigint", "modified_ms": "bigint"}
 _FILE = {"stored_path": "string", "file_path": "string", **_REVISION}
@@ -20,6 +23,7 @@ STAGING = {
     **schemas.TRADE,
     "decl_day": "date",
     "reason": "string",
+    "removed_from": "int",
     **_PARTITIONS,
 }
 _OUTCOMES = """
@@ -28,62 +32,123 @@ _OUTCOMES = """
          WHEN reason IS NULL THEN array('loaded')
          ELSE array('quarantined') END
 """
+# What a file counts for when loads are weighed. Even an empty one has rows in the table.
+_WEIGHT = "file_size + 1024"
 
 
 class Staging(SnapshotTable):
-    """Grows by loads. Each commits a row for every file together with its lines and its quarantine.
+    """Mirrors a delivery folder, load by load.
+
+    A file is known by its path, size and time of change. One commit stores the files that are new
+    by that measure, with their lines and their quarantine, and a removal mark for each staged one
+    that is no longer there. So a workbook that is renamed, overwritten, withdrawn or brought back
+    counts exactly as in a first reading of the folder.
 
-    A file is known by its path, size and time of change. If either of the last two differs, as for
-    a completed upload or a corrected workbook, it is read again and replaces what it gave before.
+    Loads are folded together when there are more than ``MAX_LOADS``, or when most of what they hold
+    has been removed. That bounds the paths that a run reads and the size of a commit.
     """
 
+    MAX_LOADS = 8
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, STAGING, _PARTITIONS)
 
-    def add_new_files(self, folder: DeliveryFolder) -> None:
-        """Decode the files of the year folders that no earlier load has read."""
-        new = checkpoint(self.unseen(folder.listing()))
-        if not new.isEmpty():
-            self.load(folder.read(new))
-
-    def unseen(self, files: DataFrame) -> DataFrame:
-        if not self.version:
-            return files
-        latest = (F.max_by(name, "load_no").alias(name) for name in _REVISION)
-        seen = self._stored("file").groupBy("stored_path").agg(*latest)
-        return files.join(broadcast_if_small(seen), seen.columns, "left_anti")
-
-    def load(self, files: DataFrame) -> None:
-        """Decode files once for all three parts of the table, and commit them."""
-        month = "if(outcome = 'loaded', year(decl_day) * 100 + month(decl_day), NULL)"
-        rows = (
-            parse_deliveries(files)
-            .withColumns({"decl_day": trade_date("decl_date"), "load_no": F.lit(self.version + 1)})
-            .withColumn("outcome", F.explode(F.expr(_OUTCOMES)))
-            .withColumn("year_month", F.expr(month))
-        )
-        self.commit(self.prepare(rows, partitions=[]))
+    def follow(self, folder: DeliveryFolder) -> dict[str, int]:
+        """Catch up with the whole folder. Returns the ``added_files`` and ``removed_files``."""
+        return self._reconcile(folder, folder.listing(), self.files() if self.version else None)
+
+    def add(self, folder: DeliveryFolder, arrivals: DataFrame) -> dict[str, int]:
+        """Catch up with some listed files only, without listing the folder.
+
+        If one has the size and time of a staged file of another name, it may be that file renamed,
+        and the whole folder is followed after all.
+        """
+        staged, arrived = self.files(), broadcast_if_small(arrivals)
+        twins = arrived.selectExpr(*_REVISION, "stored_path AS new_path")
+        if not staged.join(twins, list(_REVISION)).where("stored_path != new_path").isEmpty():
+            return self.follow(folder)
+        return self._reconcile(folder, arrivals, staged.join(arrived, "stored_path", "semi"))
+
+    def files(self) -> DataFrame:
+        """The staged files, each with the ``load_no`` under which its rows lie."""
+        return self._current("file").select(*_FILE, "load_no")
 
     def lines(self, after: date | None = None) -> DataFrame:
         """The loaded lines. With ``after``, only the later and the undated ones are read."""
         lines = self._current("loaded", after and after.year * 100 + after.month)
         if after:
             lines = lines.where(f"decl_day > DATE'{after}' OR decl_day IS NULL")
-        return lines.select("stored_path", "file_path", "sheet_row", *schemas.TRADE)
+        return lines.selectExpr("stored_path", "file_path", "sheet_row", *schemas.TRADE)
 
     def quarantine(self) -> DataFrame:
         """The unreadable files and the bad rows, under their delivered paths, with the reason."""
         faults = self._current("quarantined")
-        return faults.select("file_path", "sheet_row", "reason", *schemas.TRADE)
+        return faults.selectExpr("file_path", "sheet_row", "reason", *schemas.TRADE)
+
+    def _reconcile(
+        self, folder: DeliveryFolder, listed: DataFrame, staged: DataFrame | None
+    ) -> dict[str, int]:
+        """One job finds and measures the differences; a second stores them."""
+        changes = listed.selectExpr(*_FILE, "true AS is_listed", "int(NULL) AS removed_from")
+        if staged is not None:
+            known = staged.withColumnRenamed("load_no", "removed_from")
+            compared = changes.drop("removed_from").join(known, list(_FILE), "full")
+            changes = compared.where("is_listed IS NULL OR removed_from IS NULL")
+        changes, sums = measured(
+            changes,
+            added_files=F.expr("if(is_listed, 1, 0)"),
+            removed_files=F.expr("if(is_listed, 0, 1)"),
+            added=F.expr(f"if(is_listed, {_WEIGHT}, 0)"),
+            removed=F.expr(f"if(is_listed, 0, {_WEIGHT})"),
+        )
+        log.info("Staging %(added_files)d files; %(removed_files)d left or changed", sums)
+        if sums["added"] or sums["removed"]:
+            self._store(folder, changes, sums["added"], sums["removed"])
+        self._fold_if_due()
+        return {name: sums[name] for name in ("added_files", "removed_files")}
+
+    def _store(self, folder: DeliveryFolder, changes: DataFrame, added: int, removed: int) -> None:
+        load_no = self.version + 1
+        rows = _by_outcome(folder.parse(changes.where("is_listed"), added))
+        if removed:
+            marks = changes.where("is_listed IS NULL").withColumn("outcome", F.lit("removed"))
+            rows = rows.unionByName(marks, allowMissingColumns=True)
+        # Rebalancing would leave all the months of a small load to a single task.
+        if is_small := added < BYTES_PER_TASK:
+            cores = self.spark.sparkContext.defaultParallelism
+            rows = rows.repartition(cores, "outcome", "year_month")
+        self.commit(
+            self.prepare(rows.withColumn("load_no", F.lit(load_no)), partitions=[], dealt=is_small),
+            weights=self.notes.get("weights", {}) | {str(load_no): added},
+            removed_weight=self.notes.get("removed_weight", 0) + removed,
+        )
+
+    def _fold_if_due(self) -> None:
+        """Rewrite the younger loads as one, without their removed files and the marks on those."""
+        noted, removed = self.notes.get("weights", {}), self.notes.get("removed_weight", 0)
+        partitions = list(self.drafts_by_partition())
+        weights = {load_no: noted.get(str(load_no), 0) for load_no, *_ in partitions}
+        first = first_load_to_fold(weights, removed, self.MAX_LOADS)
+        if first is None:
+            return
+        folded = [partition for partition in partitions if partition[0] >= first]
+        marks = self._stored("removed").where(f"load_no >= {first} AND removed_from < {first}")
+        rows = self._without_removed(self.read(folded).where("outcome != 'removed'"))
+        entries = self.prepare(rows.unionByName(marks).withColumn("load_no", F.lit(first)), folded)
+
+        (left,) = rows.where("outcome = 'file'").selectExpr(f"coalesce(sum({_WEIGHT}), 0)").first()
+        after = {str(no): weight for no, weight in weights.items() if no < first} | {str(first): left}
+        dropped = sum(weights.values()) - sum(after.values())
+        self.commit(entries, weights=after, removed_weight=removed - dropped if len(after) > 1 else 0)
 
     def _current(self, outcome: str, first_month: int | None = None) -> DataFrame:
-        rows = self._stored(outcome, first_month)
-        if self.version < 2:
+        return self._without_removed(self._stored(outcome, first_month))
+
+    def _without_removed(self, rows: DataFrame) -> DataFrame:
+        if all(outcome != "removed" for _, outcome, _ in self.drafts_by_partition()):
             return rows
-        loads = self._stored("file").groupBy(F.col("stored_path").alias("replaced_path"))
-        replaced = loads.agg(F.count("*").alias("loads"), F.max("load_no").alias("latest"))
-        is_outdated = F.expr("stored_path = replaced_path AND load_no < latest")
-        return rows.join(broadcast_if_small(replaced.where("loads > 1")), is_outdated, "left_anti")
+        marks = self._stored("removed").selectExpr("stored_path", "removed_from AS load_no")
+        return rows.join(broadcast_if_small(marks), marks.columns, "left_anti")
 
     def _stored(self, outcome: str, first_month: int | None = None) -> DataFrame:
         return self.read(
@@ -91,3 +156,29 @@ class Staging(SnapshotTable):
             for load_no, kind, month in self.drafts_by_partition()
             if kind == outcome and (month is None or month >= (first_month or 0))
         )
+
+
+def first_load_to_fold(weights: dict[int, int], removed: int, max_loads: int) -> int | None:
+    """The load from which on all should become one, if any should.
+
+    A load is spared while it outweighs all younger ones together. So the bulk of the table is
+    rewritten only each time the table has doubled, or lost half of what it holds.
+    """
+    loads, younger = sorted(weights), sum(weights.values())
+    if loads and 2 * removed > younger:
+        return loads[0]
+    if len(loads) <= max_loads:
+        return None
+    for load_no in loads[: max_loads - 1]:
+        younger -= weights[load_no]
+        if weights[load_no] <= younger:
+            return load_no
+    return loads[max_loads - 1]
+
+
+def _by_outcome(parsed: DataFrame) -> DataFrame:
+    """Parsed files and lines, once for each part of the table that they belong in."""
+    month = "if(outcome = 'loaded', year(decl_day) * 100 + month(decl_day), NULL) AS year_month"
+    day, outcome = trade_date("decl_date"), F.explode(F.expr(_OUTCOMES))
+    rows = parsed.select("*", day.alias("decl_day"), outcome.alias("outcome"))
+    return rows.selectExpr("*", month)

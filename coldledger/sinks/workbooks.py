@@ -69,8 +69,8 @@ def write_monthly_workbooks(
     return _count_files(dealt.groupBy(*schemas.MONTH, "part").applyInArrow(write, "files bigint"))
 
 
-def with_stored_path(archive: DataFrame) -> DataFrame:
-    """Add ``stored_path`` to archived workbooks: a safe, unique place for each in a folder tree.
+def stored_paths(archive: DataFrame) -> DataFrame:
+    """Id, ``file_path`` and ``stored_path`` of archived workbooks: a safe, unique place for each.
 
     That is its ``file_path``, unless the path repeats, is another file's folder, leads out of the
     tree, or cannot be stored or listed. Such a file is named after its id instead, and stays in its
@@ -97,8 +97,8 @@ def with_stored_path(archive: DataFrame) -> DataFrame:
     home = F.when(is_delivery("file_path"), F.substring("file_path", 1, 5)).otherwise("")
     by_id = F.format_string("%s@%d.xlsx", home, "workbook_id")
     stored = F.when(is_storable & F.isnull("is_contested"), F.col("file_path")).otherwise(by_id)
-    joined = archive.join(broadcast_if_small(contested), F.expr("file_path = place"), "left")
-    return joined.select(*archive.columns, stored.alias("stored_path"))
+    joined = archive.join(contested, F.expr("file_path = place"), "left")
+    return joined.select("workbook_id", "file_path", stored.alias("stored_path"))
 
 
 def restore_files(files: DataFrame, root: str) -> int:

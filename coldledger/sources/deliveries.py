@@ -2,16 +2,16 @@
 
 import logging
 from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldledger import presets, schemas
 from coldledger.runtime import broadcast_if_small, ship_with_tasks
-from coldledger.sources.sheets import decode_sheets, typed_cells
-from coldledger.sources.storage import Folder, task_file_system
+from coldledger.sources.sheets import Contents, decode_sheets, held_bytes, typed_cells
+from coldledger.sources.storage import Folder, list_from_task, task_file_system
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +24,8 @@ SUBSTITUTES = "_substitutes"
 # Decoding costs far more than reading, so a task gets fewer bytes than a scan would give it.
 BYTES_PER_TASK = 16 * 2**20
 
-_LISTED = "stored_path string, file_size bigint, modified_ms bigint"
+_LISTED_PER_BATCH = 10_000
+_LISTED = {"stored_path": "string", "file_size": "bigint", "modified_ms": "bigint"}
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -54,59 +55,55 @@ class DeliveryFolder:
         ship_with_tasks()
 
     def listing(self) -> DataFrame:
-        """All delivered files, also those of no bytes. None is opened."""
+        """The files that are there when it is read, also those of no bytes. None is opened."""
         uri, years = self._folder.uri, self._years
 
         def list_years(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, root = task_file_system(uri)
-            for year in (years[index] for batch in batches for index in batch["id"].to_pylist()):
-                if files.get_file_info(f"{root}/{year}").type == pyarrow.fs.FileType.Directory:
-                    found = [
-                        {
-                            "stored_path": f"{year}/{file.base_name}",
-                            "file_size": file.size,
-                            "modified_ms": (file.mtime_ns or 0) // 10**6,
-                        }
-                        for file in files.get_file_info(pyarrow.fs.FileSelector(f"{root}/{year}"))
-                        if file.is_file and not file.base_name.startswith((".", "_"))
-                    ]
-                    if found:
-                        yield pa.RecordBatch.from_pylist(found)
+            found = (
+                (f"{years[index]}/{name}", size, modified_ms)
+                for batch in batches
+                for index in batch["id"].to_pylist()
+                for name, size, modified_ms in list_from_task(f"{uri}/{years[index]}")
+                if not name.startswith((".", "_"))
+            )
+            for some in batched(found, _LISTED_PER_BATCH):
+                yield pa.record_batch(dict(zip(_LISTED, map(list, zip(*some)))))
 
         each_year = self._spark.range(len(years), numPartitions=len(years))
-        return self._delivered(each_year.mapInArrow(list_years, _LISTED))
+        return self._delivered(each_year.mapInArrow(list_years, schemas.ddl(_LISTED)))
+
+    def parse(self, listed: DataFrame, size: int) -> DataFrame:
+        """:func:`parse_deliveries` for rows of the :meth:`listing`, of about ``size`` bytes in all.
 
-    def read(self, listed: DataFrame) -> DataFrame:
-        """Add ``file_bytes`` to some rows of the :meth:`listing`."""
+        A task holds one file at a time. One that has left since it was listed gives no row.
+        """
         uri = self._folder.uri
 
-        def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def read_files(batch: pa.RecordBatch) -> Iterator[bytes | None]:
             files, root = task_file_system(uri)
-            for batch in batches:
-                contents = []
-                for path in batch["stored_path"].to_pylist():
+            for path in batch["stored_path"].to_pylist():
+                try:
                     with files.open_input_stream(f"{root}/{path}", compression=None) as stream:
-                        contents.append(stream.read())
-                yield batch.append_column("file_bytes", pa.array(contents, pa.binary()))
+                        yield stream.read()
+                except FileNotFoundError:
+                    yield None
 
-        size = listed.agg(F.sum("file_size")).first()[0] or 0
         tasks = max(size // BYTES_PER_TASK, self._spark.sparkContext.defaultParallelism)
-        schema = f"{listed.schema.toDDL()}, file_bytes binary"
-        return listed.repartition(tasks, "stored_path").mapInArrow(read_files, schema)
+        return parse_deliveries(listed.repartition(tasks, "stored_path"), contents=read_files)
 
     def stream(self) -> DataFrame:
-        """The files as they arrive, with ``file_bytes``. Spark gives no row for one of no bytes."""
+        """The :meth:`listing` of each path as it arrives. A file of no bytes gives no row."""
         arriving = (
             self._spark.readStream.format("binaryFile")
             .schema(_BINARY_FILE)
             .options(recursiveFileLookup=True, pathGlobFilter="*.xlsx", maxFilesPerTrigger=100_000)
+            .options(ignoreMissingFiles=True)
             .load(f"{self._folder.uri}/{{{','.join(map(str, self._years))}}}")
         )
         files = arriving.selectExpr(
             f"substr(path, {len(self._folder.uri) + 2}) AS stored_path",
             "length AS file_size",
             "unix_millis(modificationTime) AS modified_ms",
-            "content AS file_bytes",
         )
         return self._delivered(files)
 
@@ -126,7 +123,9 @@ def file_status() -> Column:
     return F.when(F.isnotnull("damage"), "unreadable").when(has_header, "ok").otherwise("no_header")
 
 
-def parse_deliveries(files: DataFrame, extra: schemas.Schema | None = None) -> DataFrame:
+def parse_deliveries(
+    files: DataFrame, extra: schemas.Schema | None = None, contents: Contents = held_bytes
+) -> DataFrame:
     """One row for each file and each of its lines, with the 17 trade columns and a ``reason``.
 
     A file's own row has a null ``sheet_row``. The reason says why the file or line cannot be
@@ -145,8 +144,9 @@ def parse_deliveries(files: DataFrame, extra: schemas.Schema | None = None) -> D
     reason = F.when(is_file, F.when(status != "ok", F.concat_ws(": ", status, "damage")))
     for name in presets.REQUIRED_NUMBERS:
         reason = reason.when(F.isnull(name) & ~_lacks(name), f"no_number: {name}")
+    titles = {name: _TITLES[name] for name in columns}
     return (
-        decode_sheets(files, presets.TRADE_HEADER_ROW, {name: _TITLES[name] for name in columns})
+        decode_sheets(files, presets.TRADE_HEADER_ROW, titles, contents=contents)
         .where(is_file | is_line)
         .withColumns(values)
         .withColumn("reason", reason)

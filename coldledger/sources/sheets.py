@@ -1,6 +1,6 @@
 """Workbooks as rows of cell texts. Executors decode one file at a time; Spark does the typing."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import batched
 
 import pyarrow as pa
@@ -13,6 +13,8 @@ from coldledger.runtime import ship_with_tasks
 from coldledger.sources import xlsx
 
 Titles = Mapping[str, str]
+# Gives, in a task, the bytes of the file of each row; None for a file that is gone.
+Contents = Callable[[pa.RecordBatch], Iterable[bytes | None]]
 
 _ROWS_PER_BATCH = 10_000
 _TEXTS = ("array<string>", pa.list_(pa.string()))
@@ -25,8 +27,17 @@ _DECODED = {
 }
 
 
+def held_bytes(files: pa.RecordBatch) -> Iterator[bytes]:
+    return (content.as_py() for content in files["file_bytes"])
+
+
 def decode_sheets(
-    files: DataFrame, header_row: int, titles: Titles | None = None, *, strict: bool = False
+    files: DataFrame,
+    header_row: int,
+    titles: Titles | None = None,
+    *,
+    strict: bool = False,
+    contents: Contents = held_bytes,
 ) -> DataFrame:
     """The first sheet of each workbook in ``file_bytes``; the other columns are passed along.
 
@@ -36,14 +47,17 @@ def decode_sheets(
 
     ``titles`` maps wanted columns to their headers. With it, ``cells`` holds just these columns,
     each from under its leftmost header, and ``lacking`` names those that the file does not have.
-    If ``strict``, damage and lacking columns fail the job.
+    If ``strict``, damage and lacking columns fail the job. With ``contents``, the task that decodes
+    a file fetches it too, so that its bytes need not pass through the JVM.
     """
     kept = {name: kind for name, kind in files.dtypes if name != "file_bytes"}
     types = [arrow_type for _, arrow_type in _DECODED.values()]
 
     def records(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for index, content in enumerate(batch["file_bytes"]):
-            for record in _records(content.as_py(), header_row, titles or {}):
+        for index, content in enumerate(contents(batch)):
+            if content is None:
+                continue
+            for record in _records(content, header_row, titles or {}):
                 *_, lacking, _, damage = record
                 if strict and (damage or lacking):
                     (file,) = batch.select(list(kept)).slice(index, 1).to_pylist()

@@ -1,7 +1,10 @@
 """File operations on whatever storage the session's Hadoop configuration names."""
 
+import os
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import suppress
 from urllib.parse import urlsplit
 
 import pyarrow.fs
@@ -62,6 +65,25 @@ def task_file_system(folder_uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(address._replace(scheme=scheme).geturl())
 
 
+def list_from_task(folder_uri: str) -> Iterator[tuple[str, int, int]]:
+    """Name, size and time of change in milliseconds of the files directly in a folder, if any.
+
+    A mounted folder is read entry by entry. Of other storage, Arrow hands over the whole list.
+    """
+    files, root = task_file_system(folder_uri)
+    if files.get_file_info(root).type != pyarrow.fs.FileType.Directory:
+        return
+    if isinstance(files, pyarrow.fs.LocalFileSystem):
+        with os.scandir(root) as entries:
+            for entry in filter(os.DirEntry.is_file, entries):
+                with suppress(FileNotFoundError):
+                    yield entry.name, entry.stat().st_size, entry.stat().st_mtime_ns // 10**6
+    else:
+        for file in files.get_file_info(pyarrow.fs.FileSelector(root)):
+            if file.is_file:
+                yield file.base_name, file.size, (file.mtime_ns or 0) // 10**6
+
+
 def write_from_task(folder_uri: str, name: str, content: bytes) -> None:
     """Write one file from an executor. It appears complete, so a task can safely be repeated."""
     files, root = task_file_system(folder_uri)

@@ -35,7 +35,13 @@ from coldledger.streaming.runner import StreamJob
 
 
 class WorkbookStaging(StreamJob):
-    """Appends the lines of arriving workbooks to a staging table, bad ones to its quarantine."""
+    """Appends the lines of arriving workbooks to a staging table, bad ones to its quarantine.
+
+    A batch looks up only its own paths. Spark's source does not tell of files that are overwritten,
+    withdrawn or empty, so the whole inbox is followed every few batches, and when the job ends.
+    """
+
+    BATCHES_PER_SWEEP = 16
 
     def __init__(self, spark: SparkSession, root: str, inbox: DeliveryFolder, **trigger):
         super().__init__(spark, root, **trigger)
@@ -44,11 +50,15 @@ class WorkbookStaging(StreamJob):
     def start(self, source: DataFrame) -> list[StreamingQuery]:
         return [self.for_each_batch("staging", source, self.record)]
 
-    def record(self, files: DataFrame, _batch_id: int) -> None:
-        """Load the files that the table lacks. One of no bytes starts a batch but is not in it."""
-        empty = self.inbox.listing().where("file_size = 0").withColumn("file_bytes", F.lit(b""))
-        table = self.table()
-        table.load(table.unseen(files.unionByName(empty)))
+    def run(self, source: DataFrame) -> None:
+        super().run(source)
+        self.table().follow(self.inbox)
+
+    def record(self, arrivals: DataFrame, batch_id: int) -> None:
+        if batch_id % self.BATCHES_PER_SWEEP == 0:
+            self.table().follow(self.inbox)
+        else:
+            self.table().add(self.inbox, arrivals)
 
     def table(self) -> Staging:
         return Staging(self.spark, f"{self.root}/staging")
