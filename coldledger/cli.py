@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from coldledger import presets
 from coldledger.plans import maintenance
 from coldledger.plans.rulebook import Rulebook
+from coldledger.plans.spares_trials import trial_spares_patterns
 from coldledger.plans.update import HistoryJob, Inputs, rebuild_by_tokens
 from coldledger.queries import QUERIES
 from coldledger.runtime import build_session
@@ -90,6 +91,13 @@ def purge(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.purge_spares(_stored_history(spark, args), rules, args.output)
 
 
+def trial(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count what proposed spares patterns would hit, beside those of the catalog."""
+    counts = trial_spares_patterns(spark, args.data, args.patterns, args.output)
+    with Outputs(spark, args.output) as outputs:
+        outputs.write_csv("trial", counts)
+
+
 def takeover(spark: SparkSession, args: argparse.Namespace) -> None:
     """Make an inherited history file the stored history, rescuing dates that carry a time."""
     with Outputs(spark, args.output) as outputs:
@@ -168,6 +176,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(relabel, "catalog", "history", "output")
     command(restate, "rates", "history", "output")
     optional(command(purge, "catalog", "history", "output"), "maker_rules")
+    command(trial, "data", "output").add_argument("patterns", nargs="*", metavar="PATTERN")
     command(takeover, "history", "output").add_argument("file", help="as .csv or Parquet")
 
     sub = command(stream, "inbox", "output")

@@ -1,74 +1,129 @@
-"""Regular expressions that analysts wrote, searched in the JVM.
+"""Regular expressions that analysts wrote, with Python's syntax and meaning.
 
-Patterns have Python's syntax and meaning. Python reads each catalog pattern once, and what it
-understood is spelt out again for Java, so the differences between the two dialects play no part.
+Nearly all are plain: words, classes, anchors, alternatives, and repeats of single characters. Those
+are spelt out for Java and searched in the JVM. Java recurses for every repeat of a group, so that a
+long text would overflow its stack, and it lacks some of Python's constructs. Every other pattern is
+therefore searched by Python itself, whose matcher keeps its state on the heap.
 """
 
 import re
 import warnings
-from collections.abc import Sequence
-from re import _parser
+from collections.abc import Iterable
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldledger.functions.text import contains_any
 from coldledger.runtime import ship_with_tasks
 
-# The members of Python's character categories, without and with its ASCII flag.
-_CATEGORIES = {
-    "DIGIT": (r"\p{Nd}", "0-9"),
-    "SPACE": (r"\t-\r\x1c-\x1f\x85\p{Z}", r"\t-\r "),
-    "WORD": (r"\p{L}\p{N}_", "A-Za-z0-9_"),
-}
-_REPEATS = {"MAX_REPEAT": "", "MIN_REPEAT": "?", "POSSESSIVE_REPEAT": "+"}
-_LARGEST_COUNT = 2**31 - 1
+# Each pattern of the JVM is a branch of the generated code. Python takes those beyond this number.
+MAX_PRECOMPILED_PATTERNS = 50
+
+# Java's stack grows with the length of a pattern too.
+_LONGEST_PLAIN = 200
+_PLAIN_PART = re.compile(
+    r"""(?P<character>
+            \\[dswDSWnrt] | \\\W | [^\\^$*+?{}\[\]()|]
+          | \[ \^? (?: \w-\w | [\w\ .,/\#] | \\[dswnrt] )+ -? \]
+        ) (?P<repeat> (?: [*+?] | \{ \d\d? (?: ,\d\d? )? \} ) \?? )?
+      | \\[bAZ] | [$^|] | \(\?: | \( | \)\??""",
+    re.VERBOSE | re.ASCII,
+)
+# Up to four alternative words. Longer lists would bloat the generated code.
+_PLAIN_WORDS = re.compile(r"[\w \-]+(\|[\w \-]+){0,3}")
 
-# This asks for no character, but one beyond 16 bits makes Java look behind by code points.
+# What Python means by its categories and anchors, in Java's terms.
+_CATEGORIES = {"d": r"\p{Nd}", "s": r"\t-\r\x1c-\x1f\x85\p{Z}", "w": r"\p{L}\p{N}_"}
+_WORD = f"[{_CATEGORIES['w']}]"
+_JAVA = {
+    **{f"\\{name}": f"[{members}]" for name, members in _CATEGORIES.items()},
+    **{f"\\{name.upper()}": f"[^{members}]" for name, members in _CATEGORIES.items()},
+    ".": r"[^\n]",
+    "^": r"\A",
+    "$": r"(?=\n?\z)",
+    r"\Z": r"\z",
+    r"\b": f"(?:(?<!{_WORD})(?={_WORD})|(?<={_WORD})(?!{_WORD}))",
+    "(": "(?:",
+}
+# This asks for no character, but one beyond 16 bits makes Java step and look behind by code points.
 _BY_CODE_POINT = "\U00010000{0}"
 
-# Up to four alternative words. Longer lists would bloat the generated code.
-_PLAIN_WORDS = re.compile(r"[\w \-]+(\|[\w \-]+){0,3}")
+_FOUND = "found_by_python"
 
 
-def to_java(pattern: str) -> str | None:
-    """A Java pattern that finds the same texts, or None if the pattern is invalid.
+class Patterns:
+    """Searches for patterns that come from a column. An invalid pattern never matches.
 
-    Java has no form for a back reference or a repeated capturing group inside a look-behind, so
-    these count as invalid too.
+    ``known`` lists all that the column can hold, or is None if they are too many to list. Plans
+    involve Python only if they are not listed, or if the JVM does not take all valid ones.
     """
+
+    def __init__(self, known: Iterable[str] | None):
+        listed = sorted(set(known or ()))
+        self._are_listed = known is not None
+        self.invalid = [pattern for pattern in listed if compiled(pattern) is None]
+        self._plain = list(islice(filter(to_java, listed), MAX_PRECOMPILED_PATTERNS))
+        self._need_python = known is None or len(self.invalid + self._plain) < len(listed)
+
+    def is_valid(self, pattern: Column) -> Column:
+        if self._are_listed:
+            return ~pattern.isin(self.invalid)
+        ship_with_tasks()
+        return F.arrow_udf(_are_valid, "boolean")(pattern)
+
+    def left_to_python(self, patterns: Column) -> Column:
+        """Those of an array of patterns that have to go through :meth:`prepare`."""
+        return F.array_except(patterns, F.lit(["", *self._plain, *self.invalid]))
+
+    def prepare(self, rows: DataFrame, text: Column, patterns: Column) -> DataFrame:
+        """Add what :meth:`match` needs to know about each row's :meth:`left_to_python` patterns.
+
+        Only the texts of rows that have such patterns are sent to Python.
+        """
+        if not self._need_python:
+            return rows
+        ship_with_tasks()
+        search = F.arrow_udf(_matching, "array<string>")
+        found = search(F.when(F.array_size(patterns) > 0, text), patterns)
+        # A generator keeps the search out of later filters, and lets other filters pass below it.
+        return rows.withColumn(_FOUND, F.explode(F.array(found)))
+
+    def match(self, text: Column, pattern: Column) -> Column:
+        """Whether the pattern matches anywhere in the text, on rows from :meth:`prepare`."""
+        chain = F.when(F.lit(False), False)
+        for plain in self._plain:
+            chain = chain.when(pattern == plain, _search_plain(text, plain))
+        return chain.otherwise(F.array_contains(_FOUND, pattern) if self._need_python else False)
+
+
+def compiled(pattern: str) -> re.Pattern | None:
+    """The pattern as Python compiles it, or None if it is invalid."""
     try:
         with warnings.catch_warnings(action="ignore"):
-            return _spell(_parser.parse(pattern), re.compile(pattern).flags) + _BY_CODE_POINT
+            return re.compile(pattern)
     except (re.error, OverflowError, RecursionError, ValueError):
         return None
 
 
-def translated(pattern: Column | str) -> Column:
-    """:func:`to_java` for the column of a rule table."""
-    ship_with_tasks()
-
-    @F.arrow_udf("string")
-    def translate(patterns: pa.Array) -> pa.Array:
-        return pa.array([text and to_java(text) for text in patterns.to_pylist()], pa.string())
-
-    return translate(pattern)
-
+def to_java(pattern: str) -> str | None:
+    """A Java pattern that finds the same texts, or None unless the pattern is valid and plain."""
+    if len(pattern) > _LONGEST_PLAIN or _PLAIN_PART.sub("", pattern) or not compiled(pattern):
+        return None
+    return _PLAIN_PART.sub(_spell, pattern) + _BY_CODE_POINT
 
-def search(text: Column, java_pattern: Column, precompiled: Sequence[str] = ()) -> Column:
-    """Whether a :func:`translated` pattern, taken from a column, matches anywhere in the text.
 
-    Spark compiles a pattern from a column again for every row. The valid Python patterns listed in
-    ``precompiled`` become literals instead, which are compiled once per task, to the same result.
-    """
-    chain = F.when(F.lit(False), False)
-    for known in precompiled:
-        chain = chain.when(java_pattern == to_java(known), _search_literal(text, known))
-    return chain.otherwise(F.regexp_like(text, java_pattern))
+def _spell(part: re.Match) -> str:
+    text = part["character"] or part[0]
+    if text.startswith("["):
+        text = re.sub(r"\\([dsw])", lambda name: _CATEGORIES[name[1]], text.replace("-]", r"\-]"))
+    return _JAVA.get(text, text) + (part["repeat"] or "")
 
 
-def _search_literal(text: Column, pattern: str) -> Column:
+def _search_plain(text: Column, pattern: str) -> Column:
     """Most patterns are lists of words, which a substring search finds several times faster."""
     if _PLAIN_WORDS.fullmatch(pattern):
         return contains_any(text, pattern.split("|"))
@@ -79,79 +134,23 @@ def _search_literal(text: Column, pattern: str) -> Column:
     return matches
 
 
-def _spell(parts: Sequence[tuple], flags: int, behind: bool = False) -> str:
-    return "".join(_spell_part(kind.name, value, flags, behind) for kind, value in parts)
-
-
-def _spell_part(kind: str, value, flags: int, behind: bool) -> str:
-    def spell(parts: Sequence[tuple] | None) -> str:
-        return _spell(parts or (), flags, behind)
-
-    match kind, value:
-        case "LITERAL", code:
-            return _cased(_character(code), flags)
-        case "NOT_LITERAL", code:
-            return _cased(f"[^{_character(code)}]", flags)
-        case "IN", members:
-            return _cased(f"[{''.join(_member(k.name, v, flags) for k, v in members)}]", flags)
-        case "ANY", _:
-            return "(?s:.)" if flags & re.DOTALL else r"[^\n]"
-        case "AT", place:
-            return _anchor(place.name, flags)
-        case "BRANCH", (_, choices):
-            return f"(?:{'|'.join(map(spell, choices))})"
-        case "SUBPATTERN", (number, added, removed, parts):
-            removed |= re.ASCII if added & re.UNICODE else 0
-            inner = _spell(parts, (flags | added) & ~int(removed), behind)
-            # An empty group follows each group, so that a condition can ask whether it has matched.
-            return f"({inner})()" if number else f"(?:{inner})"
-        case "ATOMIC_GROUP", parts:
-            return f"(?>{spell(parts)})"
-        case _, (least, most, parts) if kind in _REPEATS:
-            if behind and least != 1 and "()" in spell(parts):
-                raise ValueError(kind)
-            if behind:
-                return spell(parts) * least
-            counts = f"{min(least, _LARGEST_COUNT)},{most if most < _LARGEST_COUNT else ''}"
-            return f"(?:{spell(parts)}){{{counts}}}{_REPEATS[kind]}"
-        case "ASSERT" | "ASSERT_NOT", (direction, parts):
-            opening = ("<" if direction < 0 else "") + ("=" if kind == "ASSERT" else "!")
-            return f"(?{opening}{_spell(parts, flags, direction < 0)})"
-        case "FAILURE", _:
-            return "(?!)"
-        case "GROUPREF", number if not behind:
-            return _cased(rf"(?:\{2 * number - 1})", flags)
-        case "GROUPREF_EXISTS", (number, then, otherwise):
-            return rf"(?:(?=\{2 * number}){spell(then)}|(?!\{2 * number}){spell(otherwise)})"
-    raise ValueError(kind)
-
-
-def _member(kind: str, value, flags: int) -> str:
-    if kind == "NEGATE":
-        return "^"
-    if kind == "CATEGORY":
-        members = _CATEGORIES[value.name.rpartition("_")[2]][bool(flags & re.ASCII)]
-        return f"[^{members}]" if "_NOT_" in value.name else members
-    return "-".join(map(_character, value)) if kind == "RANGE" else _character(value)
-
-
-def _anchor(place: str, flags: int) -> str:
-    word = f"[{_CATEGORIES['WORD'][bool(flags & re.ASCII)]}]"
-    return {
-        "AT_BEGINNING": r"(?<![^\n])" if flags & re.MULTILINE else r"\A",
-        "AT_END": r"(?![^\n])" if flags & re.MULTILINE else r"(?=\n?\z)",
-        "AT_BEGINNING_STRING": r"\A",
-        "AT_END_STRING": r"\z",
-        "AT_BOUNDARY": f"(?:(?<!{word})(?={word})|(?<={word})(?!{word}))",
-        "AT_NON_BOUNDARY": rf"(?:(?<={word})(?={word})|(?<!{word})(?!{word})(?!\A\z))",
-    }[place]
-
-
-def _character(code: int) -> str:
-    return chr(code) if code < 128 and chr(code).isalnum() else rf"\x{{{code:x}}}"
-
-
-def _cased(atom: str, flags: int) -> str:
-    if not flags & re.IGNORECASE:
-        return atom
-    return f"(?i:{atom})" if flags & re.ASCII else f"(?iu:{atom})"
+def _are_valid(patterns: pa.Array) -> pa.Array:
+    return pa.array([compiled(text or "") is not None for text in patterns.to_pylist()], pa.bool_())
+
+
+def _matching(texts: pa.Array, patterns: pa.Array) -> pa.Array:
+    """For each text, those of its patterns that match. Equal texts are searched once."""
+    listed, texts = patterns.flatten(), texts.dictionary_encode()
+    strings, distinct = texts.dictionary.to_numpy(zero_copy_only=False), listed.dictionary_encode()
+    row = pc.list_parent_indices(patterns).to_numpy()
+    text_no, pattern_no = texts.indices.fill_null(-1).to_numpy()[row], distinct.indices.to_numpy()
+
+    found = np.zeros(len(listed), bool)
+    by_pattern = np.split(np.argsort(pattern_no), np.cumsum(np.bincount(pattern_no)))
+    for pattern, pairs in zip(map(compiled, distinct.dictionary.to_pylist()), by_pattern):
+        if pattern:
+            pairs = pairs[text_no[pairs] >= 0]
+            searched, same = np.unique(text_no[pairs], return_inverse=True)
+            found[pairs] = np.fromiter(map(pattern.search, strings[searched]), bool)[same]
+    offsets = np.searchsorted(row[found], np.arange(len(patterns) + 1))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), listed.filter(found))

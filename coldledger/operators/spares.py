@@ -5,14 +5,11 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldledger.functions import patterns
-from coldledger.runtime import broadcast_if_small, together
+from coldledger.functions.patterns import Patterns
+from coldledger.runtime import broadcast_if_small, fetch_if_small, together
 
 log = logging.getLogger(__name__)
 
-# This many distinct patterns are compiled once per task; any others once per row.
-MAX_PRECOMPILED_PATTERNS = 50
-
 
 def spares_rules(catalog: DataFrame) -> DataFrame:
     """The catalog with a non-null ``pattern`` and ``minimum``, and which of the two are set."""
@@ -27,38 +24,32 @@ def spares_rules(catalog: DataFrame) -> DataFrame:
     )
 
 
-def checked_rules(catalog: DataFrame) -> DataFrame:
-    """The :func:`spares_rules` with ``java_pattern``, which is null if the pattern is invalid."""
-    return spares_rules(catalog).withColumn("java_pattern", patterns.translated("pattern"))
+def catalog_patterns(catalog: DataFrame) -> Patterns:
+    """The search for a catalog's patterns."""
+    listed = fetch_if_small(catalog.select("spares_pattern").where("spares_pattern != ''"))
+    return Patterns(None if listed is None else (pattern for (pattern,) in listed))
 
 
 class SparesRules:
     """Each company's spares rules. They apply to all its lines, whatever their model.
 
-    Lines need ``competitor``, ``rewritten_text`` and ``euros_unit_price``. A rule whose pattern
-    is invalid never hits; ``invalid`` lists those rules.
+    Lines need ``competitor``, ``rewritten_text`` and ``euros_unit_price``, and may come from a
+    stream. A rule whose pattern is invalid never hits; ``invalid`` lists those rules, and each is
+    logged.
     """
 
     def __init__(self, catalog: DataFrame):
-        rules = checked_rules(catalog)
-        self.invalid = rules.where("java_pattern IS NULL").select(
-            "rule_id", "company", "spares_pattern"
-        )
-        in_force = F.expr("spares_kind != 'none' AND java_pattern IS NOT NULL")
-        rule = F.struct("spares_kind", "java_pattern", "minimum", "rule_id")
-        by_company = rules.groupBy(F.col("company").alias("competitor")).agg(
-            F.sort_array(F.collect_list(F.when(in_force, rule))).alias("spares_rules")
-        )
-        distinct = catalog.select("spares_pattern").where("spares_pattern != ''").distinct()
-        self._by_company, some = together(
+        rule = F.struct("spares_kind", "pattern", "minimum", "rule_id")
+        in_force = F.collect_list(F.when(F.expr("spares_kind != 'none'"), rule))
+        companies = spares_rules(catalog).groupBy(F.col("company").alias("competitor"))
+        by_company = companies.agg(F.sort_array(in_force).alias("spares_rules"))
+        by_company, _ = together(
             catalog.sparkSession,
             lambda: broadcast_if_small(by_company),
-            lambda: distinct.take(MAX_PRECOMPILED_PATTERNS),
+            lambda: self._check_patterns(catalog),
         )
-        invalid = {pattern for (pattern,) in some if patterns.to_java(pattern) is None}
-        if invalid:
-            log.warning("Ignoring invalid spares patterns, such as %s", sorted(invalid))
-        self._precompiled = sorted({pattern for (pattern,) in some} - invalid)
+        for_python = self._patterns.left_to_python(F.col("spares_rules.pattern"))
+        self._by_company = by_company.withColumn("for_python", for_python)
 
     def exclude(self, lines: DataFrame) -> DataFrame:
         """The lines of catalog companies that no rule hits.
@@ -66,25 +57,35 @@ class SparesRules:
         The anti join takes its key from the first join's right side. On the lines' own column,
         Spark would move it below the text preparation and repeat that for every rule.
         """
-        companies = self._by_company.selectExpr("competitor AS company")
+        companies = self._by_company.selectExpr("competitor AS company", "for_python")
         rules = self._by_company.selectExpr("competitor AS owner", "explode(spares_rules) AS rule")
         return (
-            lines.join(companies, F.expr("competitor = company"))
+            self._searched(lines.join(companies, F.expr("competitor = company")))
             .join(rules, F.expr("company = owner") & self._hits(F.col("rule")), "left_anti")
-            .drop("company")
+            .selectExpr(*lines.columns)
         )
 
     def mark(self, lines: DataFrame) -> DataFrame:
         """Add ``hit_by``, the ids of the rules that hit; null outside the catalog's companies."""
-        return (
-            lines.join(self._by_company, "competitor", "left")
-            .withColumn("hit_by", F.filter("spares_rules", self._hits).rule_id)
-            .drop("spares_rules")
-        )
+        searched = self._searched(lines.join(self._by_company, "competitor", "left"))
+        marked = searched.withColumn("hit_by", F.filter("spares_rules", self._hits).rule_id)
+        return marked.selectExpr(*lines.columns, "hit_by")
+
+    def _check_patterns(self, catalog: DataFrame) -> None:
+        self._patterns = catalog_patterns(catalog)
+        faulty = catalog.where(~self._patterns.is_valid(F.col("spares_pattern")))
+        self.invalid = faulty.select("rule_id", "company", "spares_pattern")
+        if (rules := fetch_if_small(self.invalid)) is None:
+            log.warning("Ignoring the invalid spares patterns of %d rules", self.invalid.count())
+        for rule in rules or ():
+            log.warning("Ignoring rule %s of %s, whose spares pattern is invalid: %r", *rule)
+
+    def _searched(self, lines: DataFrame) -> DataFrame:
+        return self._patterns.prepare(lines, F.col("rewritten_text"), F.col("for_python"))
 
     def _hits(self, rule: Column) -> Column:
         price, minimum = F.col("euros_unit_price"), rule.minimum
         cheap_enough = (minimum == 0) | F.coalesce(price < minimum, F.lit(False))
-        matches = patterns.search(F.col("rewritten_text"), rule.java_pattern, self._precompiled)
+        matches = self._patterns.match(F.col("rewritten_text"), rule.pattern)
         by_price_alone = F.coalesce(price <= minimum, F.lit(True))
         return F.when(rule.spares_kind == "price", by_price_alone).otherwise(cheap_enough & matches)

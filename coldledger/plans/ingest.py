@@ -7,11 +7,11 @@ from coldledger import presets, schemas
 from coldledger.functions.labels import model_label
 from coldledger.operators.matching import rule_priority
 from coldledger.operators.rates import daily_rates
-from coldledger.operators.spares import checked_rules
+from coldledger.operators.spares import catalog_patterns, spares_rules
 from coldledger.runtime import broadcast_if_small, scratch_folder
 from coldledger.sinks.outputs import Outputs
 from coldledger.sinks.staging import Staging
-from coldledger.sinks.workbooks import restore_files, with_stored_path
+from coldledger.sinks.workbooks import restore_files, stored_paths
 from coldledger.sources import deliveries
 from coldledger.sources.csv_files import read_rates_csv, write_rates_csv
 from coldledger.sources.rule_files import read_catalog, read_supplier_sheet
@@ -23,9 +23,12 @@ class WorkbookArchive:
     """The ``workbooks`` table of a data folder, and a new folder to restore its files to."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.files = with_stored_path(spread(read_table(spark, data_dir, "workbooks")))
+        table = read_table(spark, data_dir, "workbooks")
+        places = broadcast_if_small(stored_paths(table))
+        self._ids = places.drop("file_path")
+        self.files = spread(table).join(self._ids, "workbook_id")
         self.root = scratch_folder(spark, "deliveries")
-        substitutes = self.files["stored_path", "file_path"].where("stored_path != file_path")
+        substitutes = places["stored_path", "file_path"].where("stored_path != file_path")
         if not substitutes.isEmpty():
             substitutes.write.parquet(f"{self.root}/{deliveries.SUBSTITUTES}")
 
@@ -36,8 +39,7 @@ class WorkbookArchive:
 
     def with_ids(self, rows: DataFrame) -> DataFrame:
         """Add the ``workbook_id`` to rows that were read from the restored files."""
-        ids = self.files.select("stored_path", "workbook_id")
-        return rows.join(broadcast_if_small(ids), "stored_path")
+        return rows.join(self._ids, "stored_path")
 
 
 def ingest_workbooks(
@@ -47,7 +49,7 @@ def ingest_workbooks(
     archive = WorkbookArchive(spark, data_dir)
     with Outputs.of(spark, "ingest", output_dir) as outputs:
         staging = Staging(spark, outputs.new("staging"))
-        staging.add_new_files(deliveries.DeliveryFolder(spark, archive.restore()))
+        staging.follow(deliveries.DeliveryFolder(spark, archive.restore()))
     return archive.with_ids(staging.lines()).selectExpr("workbook_id", "sheet_row", *schemas.TRADE)
 
 
@@ -116,7 +118,7 @@ def validate_catalog(catalog: DataFrame, aliases: DataFrame) -> DataFrame:
     by_priority = Window.partitionBy("company").orderBy(label.isNull(), *rule_priority())
     first_of_label = F.min("rule_id").over(Window.partitionBy("company", label))
     problem = (
-        F.when(F.isnull("java_pattern"), "bad_pattern")
+        F.when(~catalog_patterns(catalog).is_valid(F.col("pattern")), "bad_pattern")
         .when(F.isnull("is_competitor"), "unknown_company")
         .when(label.isNull(), "no_family")
         .when(F.upper(label) != label, "lower_case")
@@ -125,7 +127,7 @@ def validate_catalog(catalog: DataFrame, aliases: DataFrame) -> DataFrame:
     is_tried = label.isNotNull() & F.isnotnull("company")
     competitors = aliases.selectExpr("competitor AS company", "true AS is_competitor").distinct()
     return (
-        checked_rules(catalog)
+        spares_rules(catalog)
         .withColumn("model_label", model_label(F.col("model_family"), F.col("model_details")))
         .join(competitors, "company", "left")
         .withColumn("try_order", F.when(is_tried, F.row_number().over(by_priority)))

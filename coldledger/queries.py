@@ -14,6 +14,7 @@ from coldledger.plans import (
     quality,
     routes,
     runs,
+    spares_trials,
     stages,
 )
 from coldledger.streaming import replay
@@ -78,6 +79,7 @@ _ALL = (
     catalog_upkeep.compare_matchers,
     catalog_upkeep.catalog_rule_usage,
     catalog_upkeep.spares_rule_impact,
+    spares_trials.trial_spares_patterns,
     catalog_upkeep.description_tokens,
     catalog_upkeep.fuzzy_lexicon_words,
     catalog_upkeep.pick_catalog_additions,

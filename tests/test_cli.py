@@ -67,6 +67,15 @@ def test_a_query_is_saved(spark, data, tmp_path):
     assert saved.collect() == [("2025", "1", "Nordal", "1", "10000", "10000")]
 
 
+def test_patterns_are_tried(spark, data, tmp_path):
+    folder, output = data(declarations=[line()], model_catalog=[]), str(tmp_path / "out")
+    main(["trial", "(Q|D)+1", "(", "--data", folder, "--output", output])
+    outputs = Outputs(spark, output)
+    counts = read_csv(spark, outputs.current("trial"))["spares_pattern", "matched_lines"]
+    assert sorted(counts.collect()) == [("(", "0"), ("(Q|D)+1", "1")]
+    assert read_csv(spark, outputs.current("invalid_patterns")).collect() == [("(", "false")]
+
+
 @pytest.mark.parametrize(
     "command, message",
     [

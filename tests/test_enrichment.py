@@ -7,10 +7,10 @@ from datetime import date
 import pytest
 from pyspark.errors import PySparkException
 
+from coldledger.functions.patterns import MAX_PRECOMPILED_PATTERNS
 from coldledger.operators.matching import LongestFamilyMatcher
 from coldledger.operators.phrases import with_competitor
 from coldledger.operators.rates import daily_rates
-from coldledger.operators.spares import MAX_PRECOMPILED_PATTERNS
 from coldledger.plans import stages
 from coldledger.plans.enrichment import describe
 from coldledger.plans.rulebook import Rulebook
