@@ -95,8 +95,8 @@ def take_over(path: str, history_dir: str, outputs: Outputs) -> DataFrame:
 def purge_spares(store: HistoryStore, rules: Rulebook, output_dir: str) -> DataFrame:
     """Delete the stored rows that the spares rules hit, and return what went per month and rule.
 
-    The side table of deleted rows is committed first, so that no row can go without a trace. It is
-    replaced only by a run that deletes something. Only months with hits are rewritten.
+    They are added to :func:`purged_rows` first, so that no row can go without a trace. Only months
+    with hits are rewritten.
     """
 
     def judged(rows: DataFrame) -> DataFrame:
@@ -109,14 +109,23 @@ def purge_spares(store: HistoryStore, rules: Rulebook, output_dir: str) -> DataF
     with Outputs(store.spark, output_dir) as outputs:
         outputs.write_csv("invalid_patterns", rules.spares.invalid)
         outputs.report(deleted_rows=deleted.count())
-        if months or "deleted" not in outputs.entries:
-            outputs.write_table("deleted", deleted)
+        recorded = deleted.withColumn("history_version", F.lit(store.version))
+        purged_rows(store.spark, output_dir).replace(recorded, [(store.version,)])
     store.replace(judged(store.read(months)).where("rule_id IS NULL"), months)
     return deleted.groupBy(*schemas.MONTH, "rule_id").agg(
         F.count("*").alias("deleted_rows"), total("total_euro_amount").alias("deleted_euros")
     )
 
 
+def purged_rows(spark: SparkSession, output_dir: str) -> SnapshotTable:
+    """The rows that all purges deleted, by the ``history_version`` from which they were taken.
+
+    A purge that is repeated after a failure meets the same version, and replaces its own rows.
+    """
+    schema = {**schemas.HISTORY, "rule_id": "bigint", "history_version": "int"}
+    return SnapshotTable(spark, f"{output_dir}/deleted", schema, ["history_version"])
+
+
 def relabel(table: SnapshotTable, matcher: LongestFamilyMatcher) -> DataFrame:
     """Match a stored history against the catalog again, and return what moved from where to where.
 

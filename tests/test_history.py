@@ -12,6 +12,7 @@ from coldledger.definitions import definition
 from coldledger.operators.incremental import merge_rows
 from coldledger.plans import maintenance, runs, update
 from coldledger.plans.data_folder import read_dated_history
+from coldledger.plans.rulebook import Rulebook
 from coldledger.plans.update import HistoryJob, Inputs
 from coldledger.sinks.history import HistoryStore
 from coldledger.sinks.outputs import Outputs
@@ -233,12 +234,12 @@ def test_a_corrected_workbook_of_the_same_size_replaces_the_earlier_one(spark, t
     staging = Staging(spark, str(tmp_path / "staging"))
     # A made-up upload for which the room is reserved, but nothing is written yet.
     path.write_bytes(bytes(len(content)))
-    staging.add_new_files(inbox)
+    staging.follow(inbox)
     assert (staging.lines().count(), staging.quarantine().count()) == (0, 1)
 
     path.write_bytes(content)
     for _ in range(2):
-        staging.add_new_files(inbox)
+        staging.follow(inbox)
         assert (staging.lines().count(), staging.quarantine().count(), staging.version) == (1, 0, 2)
 
 
@@ -293,11 +294,31 @@ def test_a_purge_deletes_once_and_keeps_what_it_deleted(spark, data, tmp_path):
     assert maintenance.purge_history_spares(spark, folder, str(tmp_path)).isEmpty()
     store, outputs = stored(spark, tmp_path), Outputs(spark, str(tmp_path / "output"))
     assert store.read().count() == 2 and store.drafts_by_partition()[2024, 1].startswith("v000001")
-    deleted = spark.read.parquet(outputs.current("deleted")).collect()
+    deleted = maintenance.purged_rows(spark, str(tmp_path / "output")).read().collect()
     assert [row.detailed_description for row in deleted] == ["A_SEAL_KIT"] * 3
     assert read_csv(spark, outputs.current("invalid_patterns")).first().rule_id == "6"
 
 
+def test_each_purge_adds_its_rows_to_the_side_table_once(spark, data, tmp_path, failing_commit):
+    def purge(pattern: str) -> None:
+        folder = data(model_catalog=[{"company": "Nordal", "spares_pattern": pattern}])
+        rules = Rulebook.in_folder(spark, folder)
+        maintenance.purge_spares(stored(spark, tmp_path), rules, str(tmp_path / "output"))
+
+    rows = [history_row(detailed_description=text) for text in ("KIT", "SEAL", "QD120")]
+    stored(spark, tmp_path).replace(read_dated_history(spark, data(import_history=rows)))
+    purge("KIT")
+    failing_commit(tmp_path / "history", 3)
+    with pytest.raises(OSError, match="storage is gone"):
+        purge("SEAL")
+    purge("SEAL")
+    deleted = maintenance.purged_rows(spark, str(tmp_path / "output")).read()
+    assert sorted(deleted["history_version", "detailed_description"].collect()) == [
+        (1, "KIT"),
+        (2, "SEAL"),
+    ]
+
+
 def test_of_two_concurrent_writers_only_one_commits(spark, tmp_path):
     one, other = (VersionedFolder(spark, str(tmp_path)) for _ in range(2))
     one.commit({"a": "first"})
