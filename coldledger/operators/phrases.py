@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldledger import presets
-from coldledger.functions.text import first_contained, substrings
-from coldledger.runtime import broadcast_if_small, fan_out, fetch_if_small
+from coldledger.functions.text import substrings
+from coldledger.runtime import broadcast_if_small, fan_out, fetch_if_small, quoted
 
 _HEAD_LENGTH = 3
 _UNINDEXED = 8
-_SLOTS_PER_KEY = 4
+_SLOTS_PER_KEY = 8
 _LONGEST_STRIDE = 6
 
 
@@ -58,9 +58,12 @@ class PhraseTable:
         ordered = sorted(self._fetched, key=lambda row: (row.priority is not None, row.priority))
         kind = self._phrases.schema["labels"].dataType.simpleString()
         labels = _constant([row.labels.asDict() for row in ordered], kind)
-        winner = first_occurring(F.col("searched"), [row.phrase for row in ordered])
-        outcome = F.inline(F.array(F.get(labels, "winner")))
-        return searched.withColumn("winner", winner).select("*", outcome).drop("searched", "winner")
+        kept = list(map(quoted, rows.columns))
+        return (
+            searched.selectExpr("*", "binary(searched) AS content")
+            .selectExpr("*", f"{_first_occurring([row.phrase for row in ordered])} AS winner")
+            .selectExpr(*kept, f"inline(array(get({labels}, winner)))")
+        )
 
     def _joined(self, rows: DataFrame) -> DataFrame:
         if rows.isStreaming:
@@ -73,55 +76,55 @@ class PhraseTable:
         return rows.join(broadcast_if_small(winners), "searched", "left")
 
 
-def first_occurring(text: Column, phrases: Sequence[str]) -> Column:
-    """The place in the list of the first phrase that occurs in the text; null if none does.
+def _first_occurring(phrases: Sequence[str]) -> str:
+    """SQL for the place of the first phrase that occurs in ``searched``, else for their number.
 
     The work follows the length of the text, not the number of phrases. The few shortest ones are
     compared directly, since they would cut the stride of the index that finds all others.
     """
-    places = {phrase: place for place, phrase in reversed(list(enumerate(phrases)))}
-    by_length = sorted(places, key=lambda phrase: (len(phrase.encode()), places[phrase]))
-    direct = sorted(by_length[:_UNINDEXED], key=places.get)
-    first = first_contained(text, ((phrase, places[phrase]) for phrase in direct)).cast("int")
-    if indexed := {phrase.encode(): places[phrase] for phrase in by_length[_UNINDEXED:]}:
-        spellings, candidates = _constant(phrases, "string"), _candidates(text, indexed)
-        found = F.filter(candidates, lambda place: F.contains(text, F.get(spellings, place)))
-        first = F.least(first, F.array_min(found))
-    return first
-
-
-def _candidates(text: Column, places: dict[bytes, int]) -> Column:
-    """The places of all phrases that occur in the text, and of a few that do not.
-
-    At every stride, three bytes of the text are looked up in a hash table. A phrase is filed there
-    once for each way in which it can lie to the strides: under its first bytes that a lookup would
-    then meet, or under later ones whose slot is emptier.
+    places = {phrase.encode(): place for place, phrase in reversed(list(enumerate(phrases)))}
+    by_length = sorted(places, key=lambda phrase: (len(phrase), places[phrase]))
+    first = str(len(phrases))
+    for phrase in sorted(by_length[:_UNINDEXED], key=places.get, reverse=True):
+        first = f"if(contains(searched, {_text(phrase)}), {places.pop(phrase)}, {first})"
+    if not places:
+        return first
+
+    width, stride, table = _hash_table(places)
+    starts = f"sequence({stride}, greatest(length(content) - {width - 1}, {stride}), {stride})"
+    slot = f"int(crc32(substring(content, start, {width})) % {len(table)})"
+    wins = f"place < best AND contains(searched, get({_constant(phrases, 'string')}, place))"
+    return f"""least({first}, aggregate({starts}, {len(phrases)}, (so_far, start) ->
+        aggregate(get({_constant(table, "array<int>")}, {slot}), so_far, (best, place) ->
+            if({wins}, place, best))))"""
+
+
+def _hash_table(places: dict[bytes, int]) -> tuple[int, int, list[list[int]]]:
+    """How many bytes of a text to look up, at which stride, and the places filed in each slot.
+
+    A phrase is filed once for each way in which it can lie to the strides: under its first bytes
+    that a lookup would then meet, or under later ones whose slot is emptier.
     """
     shortest = min(map(len, places))
     width = min(shortest, _HEAD_LENGTH)
     stride = min(shortest - width + 1, _LONGEST_STRIDE)
-    size = _SLOTS_PER_KEY * stride * len(places) + 1
-    table = [[] for _ in range(size)]
+    table = [[] for _ in range(_SLOTS_PER_KEY * stride * len(places) + 1)]
     for phrase, place in places.items():
-        keys = [phrase[at : at + width] for at in range(len(phrase) - width + 1)]
+        keys = (phrase[at : at + width] for at in range(len(phrase) - width + 1))
+        slots = [table[zlib.crc32(key) % len(table)] for key in keys]
         for shift in range(stride):
-            min((table[zlib.crc32(key) % size] for key in keys[shift::stride]), key=len).append(place)
-    slots = _constant(table, "array<int>")
-
-    def look_up(content: Column) -> Column:
-        def filed_at(start: Column) -> Column:
-            return F.get(slots, (F.crc32(F.substring(content, start, width)) % size).cast("int"))
+            min(slots[shift::stride], key=len).append(place)
+    return width, stride, table
 
-        last = F.greatest(F.length(content) - (width - 1), F.lit(stride))
-        return F.flatten(F.transform(F.sequence(F.lit(stride), last, F.lit(stride)), filed_at))
 
-    # An array of one gives the text's bytes a name, so that they are not copied for every lookup.
-    return F.transform(F.array(text.cast("binary")), look_up)[0]
+def _constant(items: Sequence, kind: str) -> str:
+    """SQL for an array that Spark parses once while planning."""
+    return f"from_json({_text(json.dumps(items, default=str).encode())}, 'array<{kind}>')"
 
 
-def _constant(items: Sequence, kind: str) -> Column:
-    """An array that Spark parses once while planning, instead of taking it in item by item."""
-    return F.from_json(F.lit(json.dumps(items, default=str)), f"array<{kind}>")
+def _text(content: bytes) -> str:
+    """SQL for a string, in a form that needs no escaping."""
+    return f"string(X'{content.hex()}')"
 
 
 def alias_table(aliases: DataFrame) -> PhraseTable:
