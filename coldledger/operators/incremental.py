@@ -95,9 +95,10 @@ def merge_rows(
 
     Rows have no key, so identical shipments collapse too. One shuffle, by month and a hash of the
     row, both brings copies together and deals the rows out for writing. The count that sizes it
-    also spots rows with more copies than a task should get, and only those are combined beforehand.
+    reads only a few numbers of each row. Where more rows agree in those than a task should get,
+    they may be copies, and only they are combined beforehand.
     """
-    digest = F.xxhash64(*schemas.HISTORY)
+    digest = F.xxhash64("decl_date", "hs_code", "quantity", "total_rupees_amount")
     old, batch = as_history(old), as_history(batch)
     sizes = checkpoint(
         old.withColumn("is_old", F.lit(True))
@@ -120,7 +121,8 @@ def merge_rows(
     if hot:
         rows = rows.where(~digest.isin(hot)).union(rows.where(digest.isin(hot)).distinct())
     by_month = F.from_json(F.lit(json.dumps(tasks)), "map<string, bigint>")
-    bucket = F.pmod(digest, by_month[F.expr("string(decl_year * 100 + decl_month)")])
+    buckets = by_month[F.expr("string(decl_year * 100 + decl_month)")]
+    bucket = F.pmod(F.xxhash64(*schemas.HISTORY), buckets)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     partitions = cores + sum(tasks.values()) - len(tasks)
     dealt = rows.withColumn("bucket", bucket).repartition(partitions, *schemas.MONTH, "bucket")
