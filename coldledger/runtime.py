@@ -3,8 +3,9 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
@@ -29,6 +30,19 @@ def build_session(name: str = "coldledger", settings: dict[str, str] | None = No
     return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: dict[str, object]) -> Iterator[None]:
+    """Apply some settings for a while, wherever the session has no value of its own."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that every executor can reach, from ``spark.checkpoint.dir``."""
     context = spark.sparkContext

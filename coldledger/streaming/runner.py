@@ -2,13 +2,13 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from coldledger import schemas
+from coldledger.runtime import session_defaults
 from coldledger.sources.tables import without_nans
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -36,7 +36,7 @@ class StreamJob(ABC):
 
     def run(self, source: DataFrame) -> None:
         """Start the job and wait until it ends. If one of its queries fails, all are stopped."""
-        with _stream_settings(self.spark):
+        with session_defaults(self.spark, _stream_settings(self.spark)):
             queries = self.start(source)
             try:
                 while not all([query.awaitTermination(1) for query in queries]):
@@ -67,10 +67,8 @@ def declaration_stream(spark: SparkSession, inbox: str, **options) -> DataFrame:
     return without_nans(reader.options(**options).parquet(inbox), schemas.DECLARATIONS)
 
 
-@contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply the defaults for streams for a while, wherever the session has no value of its own."""
-    defaults = {
+def _stream_settings(spark: SparkSession) -> dict[str, object]:
+    return {
         # State without a watermark outgrows the heap.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
@@ -79,14 +77,6 @@ def _stream_settings(spark: SparkSession) -> Iterator[None]:
             spark.sparkContext.defaultParallelism
         ),
     }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
 
 
 def instalments(rows: DataFrame, number: int) -> Iterator[Column]:
