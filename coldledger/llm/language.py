@@ -1,5 +1,6 @@
 """Language identification with a byte convolutional network that learns from labelled text."""
 
+import string
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,8 @@ from coldledger.runtime import broadcast_if_small, ship_with_tasks
 
 UNDETERMINED = "und"
 _BATCH_BYTES = 2**20
+_GIBBERISH_EXAMPLES = 4000
+_ASCII_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, string.punctuation)
 
 
 class LanguageModel(NamedTuple):
@@ -34,6 +37,7 @@ def train_language_model(
     filters_per_width: int = 16,
     steps: int = 500,
     seed: int = 0,
+    reject_foreign: bool = False,
     text_column: str = "text",
     label_column: str = "lang",
 ) -> LanguageModel:
@@ -43,6 +47,9 @@ def train_language_model(
     equally among the languages. A hash of the text picks the rows and the place of each excerpt, so
     copies count once and the partitioning does not matter. Without such rows the model knows no
     language.
+
+    A softmax gives every text to some class. With ``reject_foreign``, the model therefore learns
+    ``und`` as one more, from :func:`gibberish`, and gives it to other scripts and to junk.
     """
     labelled = (
         docs.select(text_column, F.col(label_column).cast("string"))
@@ -68,11 +75,30 @@ def train_language_model(
     )
     if not sample.num_rows:
         return LanguageModel([], None)
-    languages, classes = np.unique(sample["label"].to_numpy(), return_inverse=True)
-    network = train_network(Texts.of(sample["text"]), classes, filters_per_width, steps, seed)
+    texts, labels = sample["text"].to_pylist(), sample["label"].to_pylist()
+    if reject_foreign:
+        rng = np.random.default_rng(seed)
+        texts += [gibberish(rng) for _ in range(_GIBBERISH_EXAMPLES)]
+        labels += [UNDETERMINED] * _GIBBERISH_EXAMPLES
+    languages, classes = np.unique(labels, return_inverse=True)
+    network = train_network(Texts.of(pa.array(texts)), classes, filters_per_width, steps, seed)
     return LanguageModel(languages.tolist(), network)
 
 
+def gibberish(rng: np.random.Generator, length: int = 96) -> str:
+    """Characters drawn evenly from some classes of ASCII, or from some stretch of Unicode."""
+    if rng.random() < 0.5:
+        classes = rng.choice(_ASCII_CLASSES, rng.integers(1, len(_ASCII_CLASSES)), replace=False)
+        alphabet = rng.permutation(list("".join(classes).encode()))
+        alphabet = alphabet[: rng.integers(len(alphabet) // 2, len(alphabet)) + 1]
+    else:
+        first = int(2 ** rng.uniform(8, 17))
+        alphabet = np.arange(first, first + int(2 ** rng.uniform(4, 10)))
+    spaced = rng.random(length) < rng.choice([0, 0.1, 0.2])
+    codes = np.where(spaced, ord(" "), rng.choice(alphabet, length))
+    return codes.astype("<u4").tobytes().decode("utf-32-le", errors="replace")
+
+
 def identify_language(
     docs: DataFrame, model: LanguageModel, *, text_column: str = "text"
 ) -> DataFrame:
@@ -80,7 +106,7 @@ def identify_language(
 
     A text that is null or has no letter gets ``und`` with score 0, as does every text if the model
     knows no language. Ties go to the first language in code point order. Rows are judged one by
-    one, without a shuffle.
+    one, without a shuffle, so repeated rows stay and an empty table stays empty.
     """
     if model.network is None:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})

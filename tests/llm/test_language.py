@@ -1,6 +1,8 @@
 """The network learns, reads whole texts, and gives defined results for odd rows."""
 
+import base64
 import random
+from statistics import mean
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +46,48 @@ def test_gradients_equal_finite_differences():
         assert loss() - before == pytest.approx((gradient * step).sum(), rel=1e-3)
 
 
+def test_the_network_equals_plain_loops_over_windows_positions_and_filters():
+    rng = np.random.default_rng(1)
+    filters = [rng.normal(0, 0.3, (width, 257, 2)) for width in WIDTHS]
+    network = ByteNetwork(filters, rng.normal(size=(2 * len(WIDTHS), 3)), rng.normal(size=3))
+
+    def chances(content: bytes) -> np.ndarray:
+        window, pooled = [*content, *[256] * (WINDOW - len(content))], []
+        for bank in filters:
+            for own in np.moveaxis(bank, 2, 0):
+                stretches = (window[at : at + len(own)] for at in range(WINDOW - len(own) + 1))
+                responses = (sum(row[byte] for row, byte in zip(own, seen)) for seen in stretches)
+                pooled.append(max(0, *responses))
+        odds = np.exp(pooled @ network.weights + network.biases)
+        return odds / odds.sum()
+
+    texts = [rng.bytes(length) for length in (0, 1, 63, 64, 65, 124, 125, 400)]
+    for text, found in zip(texts, network.classify(Texts.of(pa.array(texts)))):
+        last = max(len(text) - WINDOW, 0)
+        starts = [*range(0, last, WINDOW - max(WIDTHS) + 1), last]
+        assert found == pytest.approx(np.mean([chances(text[at:][:WINDOW]) for at in starts], 0))
+
+
+@pytest.mark.parametrize("languages", [["ka", "ak"], ["ka", "ak", "ru"]])
+def test_foreign_scripts_and_junk_are_rejected_and_clean_texts_kept(spark, languages):
+    rng = random.Random(4)
+
+    def scribbled(letters: str | range) -> str:
+        letters = [chr(letter) if isinstance(letter, int) else letter for letter in letters]
+        return " ".join("".join(rng.choices(letters, k=rng.randint(2, 9))) for _ in range(30))
+
+    # Made-up junk: Han, Greek and Arabic letters at random, consonants, and base64.
+    alphabets = [range(0x4E00, 0x9FA0), range(0x3B1, 0x3CA), range(0x627, 0x64A), "bcdfghklmnprst"]
+    junk = [scribbled(letters) for letters in alphabets * 20]
+    junk += [base64.b64encode(rng.randbytes(150)).decode() for _ in range(20)]
+    clean = [(0, sentence(rng, name, rng.randint(1, 40)), name) for name in languages * 200]
+    model = train_language_model(documents(spark, clean[:200]), steps=150, reject_foreign=True)
+    tested = documents(spark, clean[200:] + [(1, text, "und") for text in junk])
+    found = identify_language(tested, model).collect()
+    assert mean(row.lang_pred == row.lang for row in found if row.doc_id == 0) >= 0.99
+    assert mean(row.lang_pred == row.lang for row in found if row.doc_id == 1) >= 0.9
+
+
 def test_unseen_texts_are_identified_whatever_their_label_says(spark, model):
     rng = random.Random(2)
     languages = [*SYLLABLES] * 40
