@@ -3,45 +3,53 @@
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns of the documents. Every result is written as Parquet and read again,
 so a lost executor costs part of one stage at most.
+
+Every stage reads texts whole, however long, turns an empty table into an empty one, and leaves
+further columns alone, whatever their names.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldledger.llm import jaccard_join, language, mixing, packing, passages, queries
-from coldledger.runtime import quoted, stage
-
-# A text of two known languages in equal parts scores just under a half, and should stay.
-MIN_LANGUAGE_SCORE = 0.35
+from coldledger.runtime import quoted, session_defaults, stage
 
 _READ_BY_OPERATORS = ("doc_id", "text", "source")
-_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Spark's default of 10,000 rows is tens of MiB of text, which both sides hold outside the heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that resemble none.
 
-    A document without a label gets the predicted one. If no document has one, nothing can be
-    learned, and only the texts without a letter go.
+    Those are texts that are null, have no letter, or are more like a foreign script or junk than
+    like any one language. A document without a label gets the predicted one; a tie goes to the
+    first in code point order. Repeated rows stay or go together. If no document has a label,
+    nothing can be learned, and only the texts without a letter go.
     """
-    _limit_batches(spark)
-    model = language.train_language_model(docs)
+    model = language.train_language_model(docs, reject_foreign=True)
     if not model.languages:
         return docs.where(language.has_letter("text"))
     identified = language.identify_language(_bundled(docs), model)
-    kept = identified.where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    kept = identified.where(F.col("lang_pred") != language.UNDETERMINED)
     return _unbundled(kept, docs, lang=F.coalesce("others.lang", "lang_pred"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group that is linked by 80% similar five-word shingles."""
-    _limit_batches(spark)
-    groups = jaccard_join.JaccardJoin(docs, width=5, threshold=0.8).groups()
+    """Keep the lowest id of each group that is linked by 80% similar five-word shingles.
+
+    Of repeated rows one stays. Null and empty texts link with nothing, and a null id loses a tie.
+    """
+    with session_defaults(spark, _SMALL_BATCHES):
+        groups = jaccard_join.JaccardJoin(docs, width=5, threshold=0.8).groups()
     return jaccard_join.keep_one_per_group(docs, groups)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the passages that recur, and drop the documents that held nothing else."""
+    """Take out the passages that recur, and drop the documents that held nothing else.
+
+    Repeated rows repeat each other's passages. Null, empty and short texts stay as they are.
+    """
     cleaned = passages.remove_repeated_passages(_bundled(docs), queries.PASSAGE_WORDS)
     kept = cleaned.where("n_removed = 0 OR n_removed < n_words")
     length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("others.n_chars"))
@@ -49,14 +57,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it. Repetitions keep their id."""
+    """Each document as often as the mix takes it. Repetitions keep their id.
+
+    Every row counts, also a repeated one. Null is a source too, and a null text has no words.
+    """
     return _unbundled(mixing.repeat_documents(queries.training_mix(_bundled(docs))), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its token ids, its sequence and its offset there."""
-    _limit_batches(spark)
-    return packing.place_pieces(queries.training_pieces(docs), queries.SEQUENCE_LENGTH)
+    """One row per piece, with its token ids, its sequence and its offset there.
+
+    Every row gets places of its own, also a repeated one. A null or empty text is just the end id.
+    """
+    with session_defaults(spark, _SMALL_BATCHES):
+        return packing.place_pieces(queries.training_pieces(docs), queries.SEQUENCE_LENGTH)
 
 
 STAGES = [
@@ -71,20 +85,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` of a data folder."""
     rows = queries.read_documents(spark, sf_dir)
-    for _, apply_stage in STAGES:
-        rows = stage(apply_stage(spark, rows, sf_dir))
+    with session_defaults(spark, _SMALL_BATCHES):
+        for _, apply_stage in STAGES:
+            rows = stage(apply_stage(spark, rows, sf_dir))
     return rows
 
 
-def _limit_batches(spark: SparkSession) -> None:
-    """Send Python small batches, unless the session has a limit of its own.
-
-    Spark's default of 10,000 rows is tens of MiB of text, which both sides hold outside the heap.
-    """
-    if spark.conf.get(_BATCH_LIMIT, None) is None:
-        spark.conf.set(_BATCH_LIMIT, "4m")
-
-
 def _bundled(docs: DataFrame) -> DataFrame:
     """The documents with their other columns in a struct, where no result can replace them."""
     others = (quoted(name) for name in docs.columns if name not in _READ_BY_OPERATORS)
