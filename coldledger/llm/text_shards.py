@@ -3,37 +3,58 @@
 A corpus has about as many shingles as words, which are too many to shuffle as rows. So each shard
 sends its distinct hashes with their counts, packed into one value per hash range. The task of a
 range adds them up and answers in the same order. A hash that most documents hold is sent once per
-shard, and no document id travels with it.
+shard, and no document id travels with it. Very many shards are first added up in blocks, which then
+report in the same way, so that no task hears from every shard.
 """
 
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coldledger.llm.arrays import Texts, release_memory, run_offsets
-from coldledger.runtime import ship_with_tasks
+from coldledger.runtime import broadcast_if_small, measured, ship_with_tasks
 
 HASHES_PER_RANGE = 2**20
+SHARDS_PER_BLOCK = 2**13
 _ROW_BYTES = 64
+_BUNDLES_PER_SHARD = 8
+_REPORTS = "shard bigint, hash_range bigint, marks binary, counts binary"
+_ANSWERS = "shard bigint, hash_range bigint, magnitudes binary"
 
 
 class TextShards:
     """Rows with ``doc_id`` and ``text``, dealt by a hash of both so that copies are spread too.
 
-    All passes over the shards that end in one action read the same shuffle.
+    A row that is repeated so often as to fill a shard is dealt in small bundles instead. All passes
+    over the shards that end in one action read the same shuffle.
     """
 
     def __init__(self, docs: DataFrame, shard_bytes: int):
         ship_with_tasks()
-        row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
-        self._bytes = docs.agg(F.sum(row_bytes)).first()[0] or 0
+        key = F.xxhash64("doc_id", "text")
+        is_heavy = (F.count("*") > 1) & (F.sum(_row_bytes()) > shard_bytes)
+        sizes, sums = measured(
+            docs.groupBy(key.alias("heavy"))
+            .agg(is_heavy.alias("is_heavy"), F.sum(_row_bytes()).alias("bytes"))
+            .groupBy(F.expr("if(is_heavy, heavy, NULL) AS heavy"))
+            .agg(F.sum("bytes").alias("bytes")),
+            bytes=F.col("bytes"),
+            heavy=F.expr("int(heavy IS NOT NULL)"),
+        )
+        self._bytes = sums["bytes"]
         self.count = self._bytes // shard_bytes + 1
-        shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count))
-        self._docs = docs.withColumn("shard", shard).repartition("shard")
+        dealt = docs.withColumn("shard", key)
+        if sums["heavy"]:
+            heavy = broadcast_if_small(sizes.selectExpr("heavy AS shard"))
+            repeated = dealt.join(heavy, "shard", "semi").select(*docs.columns)
+            bundled = _in_bundles(repeated, shard_bytes // _BUNDLES_PER_SHARD, self.count)
+            dealt = bundled.unionByName(dealt.join(heavy, "shard", "anti"))
+        shard = F.pmod("shard", F.lit(self.count))
+        self._docs = dealt.withColumn("shard", shard).repartition("shard")
 
     def apply(
         self,
@@ -59,27 +80,35 @@ class TextShards:
         Within its range a hash is known by 32 bits. The rare hashes that share them are counted
         together, so a count may be too high, but it is never too low and is the same in all shards.
         """
-        hash_ranges = self._bytes // (bytes_per_hash * HASHES_PER_RANGE) + 1
+        blocks = -(-self.count // SHARDS_PER_BLOCK)
+        ranges = self._bytes // (bytes_per_hash * HASHES_PER_RANGE * blocks) + 1
+        mark = "<u4" if blocks == 1 else "<u8"
 
         def report(docs: pa.Table) -> pa.Table:
             hashes, counts = np.unique(hashes_of(docs), return_counts=True)
-            hash_range = ((hashes >> 32) * np.uint64(hash_ranges) >> 32).view(np.int64)
-            bounds = run_offsets(hash_range)
-            return pa.table(
-                {
-                    "shard": pa.repeat(docs["shard"][0], len(bounds) - 1),
-                    "hash_range": hash_range[bounds[:-1]],
-                    "marks": Texts(hashes.astype("<u4").view(np.uint8), 4 * bounds).to_arrow(),
-                    "counts": Texts(counts.astype("<u4").view(np.uint8), 4 * bounds).to_arrow(),
-                }
-            )
-
-        return (
-            self._docs.groupBy("shard")
-            .applyInArrow(report, "shard bigint, hash_range bigint, marks binary, counts binary")
-            .groupBy("hash_range")
-            .applyInArrow(_add_up, "shard bigint, hash_range bigint, magnitudes binary")
-        )
+            return _report(docs["shard"][0], hashes, counts, ranges, mark)
+
+        def report_block(reports: pa.Table) -> pa.Table:
+            hashes, _, totals = _totals(reports, mark)
+            # Any count beyond 32 bits means the same to all users: very frequent.
+            capped = np.minimum(totals, 2**32 - 1)
+            return _report(reports["block"][0], hashes, capped, ranges * blocks, "<u4")
+
+        def pass_down(reports: pa.Table, answers: pa.Table) -> pa.Table:
+            return _answer(reports, magnitudes(Texts.of(reports["marks"]).data.view(mark), answers))
+
+        def answered(reports: DataFrame) -> DataFrame:
+            return reports.groupBy("hash_range").applyInArrow(_add_up, _ANSWERS)
+
+        reports = self._docs.groupBy("shard").applyInArrow(report, _REPORTS)
+        if blocks == 1:
+            return answered(reports)
+        block = F.expr(f"shard % {blocks}")
+        in_blocks = reports.withColumn("block", block).groupBy("block", "hash_range")
+        answers = answered(in_blocks.applyInArrow(report_block, _REPORTS))
+        coarse = F.expr(f"hash_range DIV {blocks}")
+        by_block = answers.withColumn("coarse", coarse).groupBy("shard", "coarse")
+        return in_blocks.cogroup(by_block).applyInArrow(pass_down, _ANSWERS)
 
 
 def magnitudes(hashes: np.ndarray, frequencies: pa.Table) -> np.ndarray:
@@ -88,10 +117,55 @@ def magnitudes(hashes: np.ndarray, frequencies: pa.Table) -> np.ndarray:
     return answers[np.unique(hashes, return_inverse=True)[1]]
 
 
+def _row_bytes() -> Column:
+    return F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
+
+
+def _in_bundles(repeated: DataFrame, bundle_bytes: int, tasks: int) -> DataFrame:
+    """The rows with a hash as ``shard`` that differs from bundle to bundle of their copies.
+
+    Copies are counted and made anew, so a bundle does not depend on the order in which they came.
+    """
+    tasks = min(tasks, int(repeated.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    size = F.greatest((bundle_bytes / _row_bytes()).cast("bigint"), F.lit(1))
+    return (
+        repeated.groupBy(*repeated.columns)
+        .agg(F.count("*").alias("copies"), size.alias("size"))
+        .withColumn("before", F.expr("explode(sequence(0, copies - 1, size))"))
+        .withColumn("shard", F.xxhash64(F.to_json(F.struct(*repeated.columns)), "before"))
+        .repartition(tasks, "shard")
+        .withColumn("copy", F.expr("explode(sequence(1, least(size, copies - before)))"))
+        .select(*repeated.columns, "shard")
+    )
+
+
+def _report(
+    sender: pa.Scalar, hashes: np.ndarray, counts: np.ndarray, ranges: int, mark: str
+) -> pa.Table:
+    """Ascending hashes and their counts, packed into one row per range."""
+    hash_range = ((hashes >> 32) * np.uint64(ranges) >> 32).view(np.int64)
+    bounds, marks = run_offsets(hash_range), hashes.astype(mark)
+    return pa.table(
+        {
+            "shard": pa.repeat(sender, len(bounds) - 1),
+            "hash_range": hash_range[bounds[:-1]],
+            "marks": Texts(marks.view(np.uint8), marks.itemsize * bounds).to_arrow(),
+            "counts": Texts(counts.astype("<u4").view(np.uint8), 4 * bounds).to_arrow(),
+        }
+    )
+
+
+def _totals(reports: pa.Table, mark: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct marks of some reports, the number of each reported one, and their counts."""
+    marks, same = np.unique(Texts.of(reports["marks"]).data.view(mark), return_inverse=True)
+    return marks, same, np.bincount(same, Texts.of(reports["counts"]).data.view("<u4"))
+
+
 def _add_up(reports: pa.Table) -> pa.Table:
-    marks = Texts.of(reports["marks"])
-    _, same = np.unique(marks.data.view("<u4"), return_inverse=True)
-    totals = np.bincount(same, Texts.of(reports["counts"]).data.view("<u4"))
-    digits = np.frexp(totals)[1].astype(np.uint8)
-    answers = Texts(digits[same], marks.offsets // 4).to_arrow()
+    _, same, totals = _totals(reports, "<u4")
+    return _answer(reports, np.frexp(totals)[1].astype(np.uint8)[same])
+
+
+def _answer(reports: pa.Table, digits: np.ndarray) -> pa.Table:
+    answers = Texts(digits, Texts.of(reports["counts"]).offsets // 4).to_arrow()
     return reports.select(["shard", "hash_range"]).append_column("magnitudes", answers)
