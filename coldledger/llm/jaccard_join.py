@@ -5,8 +5,9 @@
 2. Documents with equal sets become one node.
 3. The most typical node under a signature is its centre. Each node is verified against the most
    typical of its centres, which joins a group of near copies with work in proportion to its size.
-4. The other pairs under each signature are filtered in blocks, and verified. For groups, the pairs
-   that are already connected are left out, which changes no group.
+4. The other pairs under each signature are filtered block against block, by bitmaps that grow with
+   the sets, and verified. Signatures with nearly the same nodes are filtered together. For groups,
+   the pairs that are already connected are left out, which changes no group.
 
 A shingle is known by a 64-bit hash.
 """
@@ -27,23 +28,25 @@ from coldledger.llm.text_shards import TextShards, magnitudes
 from coldledger.runtime import broadcast_if_small, quoted, stage
 
 SHARD_BYTES = 4 * 2**20
-NODES_PER_BLOCK = 256
+NODES_PER_BLOCK = 1024
+PAIRS_PER_PART = 256
 
 _BYTES_PER_WORD = 6
-_PARITY_WORDS = 8
+_SHINGLES_PER_BLOCK = 2**25
+_PARITY_BITS_PER_SHINGLE = 2
 _SET_FIELDS = pa.struct(
     {
         "digest": pa.binary(),
         "shingles": pa.binary(),
         "rarity": pa.float32(),
-        "parity": pa.list_(pa.int64()),
+        "parity": pa.binary(),
         "signatures": pa.list_(pa.int64()),
         "reaches": pa.list_(pa.int64()),
     }
 )
 _DESCRIBED = (
     "row bigint, doc_id bigint, text_hash bigint, size bigint, digest binary, shingles binary, "
-    "rarity float, parity array<bigint>, signatures array<bigint>, reaches array<bigint>"
+    "rarity float, parity binary, signatures array<bigint>, reaches array<bigint>"
 )
 
 
@@ -56,7 +59,8 @@ class JaccardJoin:
 
     A text that is null or has no words links with nothing. Repeated rows link like any copies, and
     rows that share only their id do not. A null id names a group only if it has no other. Other
-    columns are ignored, and an empty table gives empty results.
+    columns are ignored, and an empty table gives empty results. A text is never cut, so one that is
+    longer than a shard takes about fifteen times its size in memory.
     """
 
     def __init__(
@@ -133,29 +137,44 @@ class JaccardJoin:
         """The unconnected pairs under a signature, less those that sizes or parities rule out."""
         known = broadcast_if_small(
             self._nodes.join(components, "node", "left").selectExpr(
-                "node", "coalesce(component, node) AS component", "parity"
+                "node", "coalesce(component, node) AS component"
             )
         )
-        placed = (
-            self._entries.join(known.selectExpr("node AS centre", "component AS inside"), "centre")
+        members = stage(
+            self._entries.groupBy("bucket", "centre", "node", "size")
+            .agg(
+                F.expr("bit_or(shiftleft(1L, int(signature & 63))) AS signatures"),
+                F.max("reach").alias("reach"),
+                F.max("meets_centre").alias("meets_centre"),
+            )
+            .join(known.selectExpr("node AS centre", "component AS inside"), "centre")
             .join(known, "node")
             .withColumn("is_outside", F.col("component") != F.col("inside"))
         )
-        every_block = F.expr("explode(sequence(0, blocks - 1))")
-        outsiders = placed.where("is_outside").withColumn("block", every_block).alias("a")
-        blocks = placed.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).alias("b")
-
-        shared, whole = self._scheme.shared, self._scheme.whole
-        differing = (f"bit_count(a.parity[{i}] ^ b.parity[{i}])" for i in range(_PARITY_WORDS))
-        may_link = f"""
-            a.signature = b.signature AND a.block = b.block
-            AND a.component != b.component AND (a.node < b.node OR NOT b.is_outside)
-            AND a.size <= b.reach AND b.size <= a.reach
-            AND ({" + ".join(differing)}) * {whole + shared}L
-                <= (a.size + b.size) * {whole - shared}
-        """
-        spokes = placed.where("is_outside AND meets_centre").select("node", "centre")
-        return outsiders.join(blocks, F.expr(may_link)).select("a.node", "b.node").union(spokes)
+        full = f"greatest(count(*) DIV {NODES_PER_BLOCK}, sum(size) DIV {_SHINGLES_PER_BLOCK})"
+        unsettled = members.groupBy("bucket").agg(
+            F.expr(f"{full} + 1 AS blocks"),
+            F.expr(f"ceil(({full} + 1) * count_if(is_outside) / count(*)) AS outer_blocks"),
+            F.expr("count(*) > 1 AS has_pairs"),
+        )
+        # A tile sets one block of the nodes outside the centre's group against one block of all.
+        grid = {
+            "as_outsider": """if(NOT is_outside, array(), transform(sequence(0, blocks - 1),
+                other -> pmod(xxhash64(node, 1), outer_blocks) * blocks + other))""",
+            "as_member": """transform(sequence(0, outer_blocks - 1),
+                other -> other * blocks + pmod(xxhash64(node, 1), blocks))""",
+        }
+        scheme, unsettled = self._scheme, unsettled.where("has_pairs AND outer_blocks > 0")
+        pairs = (
+            members.join(broadcast_if_small(unsettled), "bucket")
+            .join(self._nodes.select("node", "parity"), "node")
+            .withColumns({name: F.expr(tiles) for name, tiles in grid.items()})
+            .withColumn("tile", F.explode(F.array_union(*grid)))
+            .withColumns({name: F.array_contains(name, F.col("tile")) for name in grid})
+            .groupBy("bucket", "tile")
+            .applyInArrow(lambda tile: _possible_pairs(scheme, tile), "node bigint, other bigint")
+        )
+        return pairs.union(members.where("is_outside AND meets_centre").select("node", "centre"))
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The distinct pairs whose sets reach the threshold, with their ``similarity``."""
@@ -174,7 +193,7 @@ class JaccardJoin:
         ends = pairs.toDF("a", "b").selectExpr("least(a, b) AS one", "greatest(a, b) AS other")
         ends = stage(ends.distinct())
         degrees = ends.selectExpr("explode(array(one, other)) AS node").groupBy("node").count()
-        parts = broadcast_if_small(degrees.selectExpr("node", f"count DIV {NODES_PER_BLOCK} + 1 n"))
+        parts = broadcast_if_small(degrees.selectExpr("node", f"count DIV {PAIRS_PER_PART} + 1 n"))
 
         # A node with many pairs has them split into parts, each of which gets a copy of its set.
         sets = self._nodes.join(parts, "node").selectExpr(
@@ -207,7 +226,7 @@ def keep_one_per_group(
     key = spare_name(docs, "key")
     keyed = docs.withColumn(key, identity(id_column, F.xxhash64(text_column)))
     kept = groups.where("kept").select(identity("doc_id", F.col("text_hash")).alias(key))
-    return keyed.join(kept, key, "semi").dropDuplicates([key]).select(*map(quoted, docs.columns))
+    return keyed.dropDuplicates([key]).join(kept, key, "semi").select(*map(quoted, docs.columns))
 
 
 def shingle_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -259,15 +278,52 @@ def _describe(width: int, scheme: PrefixScheme, docs: pa.Table, counts: pa.Table
     return pa.table({**known, "size": sizes, **fields})
 
 
-def _parity(shingles: np.ndarray) -> np.ndarray:
-    """A bitmap in which each shingle flips a bit. Sets differ in no fewer shingles than bits."""
-    bits = 64 * _PARITY_WORDS
-    flips = np.bincount((shingles % bits).view(np.int64), minlength=bits)
-    return np.packbits(flips % 2 == 1).view(np.int64)
+def _parity(shingles: np.ndarray) -> bytes:
+    """A bitmap in which each shingle flips a bit. Sets differ in no fewer shingles than bits.
+
+    Its size is a power of two, so that it can be folded to that of a smaller set's.
+    """
+    bits = max(2 ** (_PARITY_BITS_PER_SHINGLE * len(shingles) - 1).bit_length(), 512)
+    flips = np.zeros(bits, bool)
+    np.logical_xor.at(flips, (shingles % bits).view(np.int64), True)
+    return np.packbits(flips).tobytes()
+
+
+def _possible_pairs(scheme: PrefixScheme, tile: pa.Table) -> pa.Table:
+    """The pairs of an outsider and a member of a tile that no cheap test rules out."""
+    columns = ("node", "component", "size", "reach", "signatures", "is_outside", "as_member")
+    node, component, size, reach, signatures, is_outside, is_member = (
+        tile[name].to_numpy() for name in columns
+    )
+    bitmaps = [np.frombuffer(parity, np.uint64) for parity in tile["parity"].to_pylist()]
+    widths = np.array([len(bitmap) for bitmap in bitmaps])
+    folded, pairs = {}, [np.empty((0, 2), np.int64)]
+
+    def differing_bits(one: int, others: np.ndarray, width: int) -> np.ndarray:
+        if width not in folded:
+            wider = (bitmap.reshape(-1, width) for bitmap in bitmaps if len(bitmap) >= width)
+            rows = np.stack([np.bitwise_xor.reduce(bitmap) for bitmap in wider])
+            folded[width] = rows, np.cumsum(widths >= width) - 1
+        rows, row_of = folded[width]
+        differences = rows[row_of[others]] ^ rows[row_of[one]]
+        return np.bitwise_count(differences).sum(axis=1, dtype=np.int64)
+
+    for one in np.flatnonzero(tile["as_outsider"]):
+        is_open = is_member & (component != component[one]) & ((node > node[one]) | ~is_outside)
+        in_reach = (signatures & signatures[one] != 0) & (size <= reach[one]) & (size[one] <= reach)
+        if len(others := np.flatnonzero(is_open & in_reach)):
+            differing = differing_bits(one, others, min(widths[one], widths[others].min()))
+            allowed = (size[one] + size[others]) * (scheme.whole - scheme.shared)
+            others = others[differing * (scheme.whole + scheme.shared) <= allowed]
+            pairs.append(np.column_stack([np.full(len(others), node[one]), node[others]]))
+    return pa.table(list(np.concatenate(pairs).T), ["node", "other"])
 
 
 def _entries(nodes: DataFrame) -> DataFrame:
-    """Each signature's nodes other than its centre, as far as they can have a partner there."""
+    """Each signature's nodes other than its centre, as far as they can have a partner there.
+
+    Signatures share a ``bucket`` if they agree in their centre and in a min-hash of their nodes.
+    """
     index = nodes.selectExpr(
         "node", "size", "rarity", "inline(arrays_zip(signatures, reaches)) AS (signature, reach)"
     )
@@ -275,6 +331,7 @@ def _entries(nodes: DataFrame) -> DataFrame:
         F.min(F.struct("rarity", "node", "size", "reach")).alias("centre"),
         F.min("size").alias("smallest"),
         F.count("*").alias("nodes"),
+        F.min(F.xxhash64("node")).alias("min_hash"),
     )
     return stage(
         index.join(broadcast_if_small(shared.where("nodes > 1")), "signature")
@@ -287,6 +344,6 @@ def _entries(nodes: DataFrame) -> DataFrame:
             "centre.node AS centre",
             "centre.rarity AS rarity",
             "size <= centre.reach AND centre.size <= reach AS meets_centre",
-            f"nodes DIV {NODES_PER_BLOCK} + 1 AS blocks",
+            "xxhash64(centre.node, min_hash) AS bucket",
         )
     )

@@ -98,6 +98,7 @@ def test_frequent_tokens_are_combined_into_linearly_many_signatures(size):
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, threshold, classes):
     monkeypatch.setattr(text_shards, "HASHES_PER_RANGE", 20_000)
     monkeypatch.setattr(jaccard_join, "NODES_PER_BLOCK", 8)
+    monkeypatch.setattr(jaccard_join, "PAIRS_PER_PART", 8)
     rng = random.Random(width)
     texts = near_copies(rng)
     rows = odd_rows() + list(zip(rng.sample(range(200, 9999), len(texts)), texts))
@@ -108,6 +109,7 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, threshold, c
 
 def test_every_link_between_different_sets_is_listed_once(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "NODES_PER_BLOCK", 8)
+    monkeypatch.setattr(jaccard_join, "PAIRS_PER_PART", 8)
     texts = [*near_copies(random.Random(7)), None, ""]
     sets = [shingles(text, 3) for text in texts]
     names = [sets.index(own) if own else doc_id for doc_id, own in enumerate(sets)]
@@ -122,6 +124,25 @@ def test_every_link_between_different_sets_is_listed_once(spark, monkeypatch):
     assert found == [link for link in scored if link[2] >= 0.75]
 
 
+def test_variants_of_a_long_template_are_ruled_out_without_verifying_all_pairs(spark, monkeypatch):
+    rng, verified, verify = random.Random(8), [], JaccardJoin._verified
+    template = prose(rng, 6000, 10**9).split()
+    texts = [
+        " ".join(f"{number}x{at}" if rng.random() < 0.021 else w for at, w in enumerate(template))
+        for number in range(150)
+    ]
+
+    def counting(join: JaccardJoin, pairs):
+        verified.append(pairs.distinct().count())
+        return verify(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", counting)
+    docs = documents(spark, [*enumerate([*texts, edited(rng, texts[77], 60)])])
+    groups = JaccardJoin(docs, 3, 0.9).groups().where("doc_id != component_id")
+    assert groups["doc_id", "component_id"].collect() == [(150, 77)]
+    assert sum(verified) < 4 * len(texts)
+
+
 def test_one_row_of_each_group_stays_and_the_threshold_is_included(spark):
     def first(words: int, stem: str) -> str:
         return " ".join(f"{stem}{number}" for number in range(words))
