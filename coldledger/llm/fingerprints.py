@@ -40,6 +40,9 @@ _BYTE_NAMES = mix(np.arange(256))
 _PLACE_FACTORS = mix(np.arange(256, 272)) | 1
 # Four tosses take 64-bit names to fewer than 128, 14, 8 and 6 different labels.
 _TOSSES = 4
+# A level is parsed in windows, each with more symbols on either side than can affect its phrases.
+SYMBOLS_PER_WINDOW = 2**18
+_MARGIN = 32
 
 
 class Level(NamedTuple):
@@ -53,9 +56,10 @@ class Level(NamedTuple):
 
 
 def fingerprint(text: Column | str) -> Column:
-    """The fingerprint of a whole text of any length. Null counts as empty.
+    """The fingerprint of a whole text. Null counts as empty.
 
-    It depends on the text alone, so repeated rows and other columns make no difference.
+    It depends on the text alone, so repeated rows and other columns make no difference, and an
+    empty table stays empty. A very long text takes about ten times its size in memory.
     """
     ship_with_tasks()
 
@@ -129,22 +133,13 @@ def parse(texts: Texts) -> Iterator[Level]:
     """The levels of all texts at once, from the first above the bytes to the last root."""
     counts = np.diff(texts.offsets)
     unfinished, counts = np.flatnonzero(counts), counts[counts > 0]
-    names, starts = _BYTE_NAMES.take(texts.data), np.arange(len(texts.data))
+    names, starts = texts.data, None
     number = 0
     while len(unfinished):
-        # Coin tossing needs neighbours that differ, so a run of equal names becomes one symbol.
         offsets = offsets_of(counts)
-        opens = np.ones(len(names) + 1, bool)
-        opens[1:-1] = names[1:] != names[:-1]
-        opens[offsets] = True
-        runs = np.flatnonzero(opens)
-        symbols = names.take(runs[:-1]) + np.diff(runs).view(np.uint64) * GOLDEN
-        offsets = np.searchsorted(runs, offsets)
-
-        bounds = _phrase_bounds(symbols, offsets)
-        symbols *= _PLACE_FACTORS.take(ranges(0, np.diff(bounds)), mode="wrap")
-        names, starts = mix(run_sums(symbols, bounds)), starts.take(runs.take(bounds[:-1]))
-        counts = np.diff(np.searchsorted(bounds, offsets))
+        names, firsts = _next_level(names, offsets)
+        starts = firsts if starts is None else starts.take(firsts)
+        counts = np.diff(np.searchsorted(firsts, offsets.astype(firsts.dtype)))
         number += 1
         yield Level(number, unfinished, counts, names, starts)
 
@@ -154,6 +149,34 @@ def parse(texts: Texts) -> Iterator[Level]:
             unfinished, counts = unfinished[counts > 1], counts[counts > 1]
 
 
+def _next_level(names: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The names of the phrases over some bytes or names, and the first part of each."""
+    # Coin tossing needs neighbours that differ, so a run of equal names becomes one symbol.
+    opens = np.ones(len(names) + 1, bool)
+    np.not_equal(names[1:], names[:-1], out=opens[1:-1])
+    opens[offsets] = True
+    runs = np.arange(len(opens), dtype=np.uint32)[opens]
+    offsets, symbol_count = np.searchsorted(runs, offsets.astype(runs.dtype)), len(runs) - 1
+
+    most = symbol_count // 2 + len(offsets)
+    phrase_names, firsts, done = np.empty(most, np.uint64), np.empty(most, np.uint32), 0
+    for begin in range(0, symbol_count, SYMBOLS_PER_WINDOW):
+        end = min(begin + SYMBOLS_PER_WINDOW, symbol_count)
+        left, right = max(begin - _MARGIN, 0), min(end + _MARGIN, symbol_count)
+        places = runs[left : right + 1].astype(np.int64)
+        symbols = names.take(places[:-1])
+        symbols = _BYTE_NAMES.take(symbols) if names.dtype == np.uint8 else symbols
+        symbols += np.diff(places).view(np.uint64) * GOLDEN
+
+        bounds = _phrase_bounds(symbols, np.unique(offsets.clip(left, right)) - left)
+        symbols *= _PLACE_FACTORS.take(ranges(0, np.diff(bounds)), mode="wrap")
+        first, last = np.searchsorted(bounds, [begin - left, end - left])
+        own = slice(done, done + last - first)
+        phrase_names[own] = mix(run_sums(symbols, bounds[first : last + 1]))
+        firsts[own], done = places.take(bounds[first:last]), own.stop
+    return phrase_names[:done], firsts[:done]
+
+
 def _phrase_bounds(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Phrases start with each text and at each peak of the labels, and have 2 to 12 symbols.
 

@@ -72,7 +72,8 @@ def remove_repeated_passages(
     ``n_words`` (before), ``n_removed`` and the ``removed`` spans, counted in words from 0.
 
     Null, empty and shorter texts are unchanged. Repeated rows repeat each other's windows. Every
-    row is returned, also if no word is left.
+    row is returned, also if no word is left, and an empty table stays empty. A text is never cut,
+    so one that is longer than a shard takes about fifteen times its size in memory.
     """
     if width < 1:
         raise ValueError("A window needs at least one word.")
@@ -124,13 +125,18 @@ class _Shard:
         self.docs = docs.sort_by("text")
         self.texts = Texts.of(self.docs["text"])
         self.words = Words(self.texts)
-        spellings = b" ".join(self.texts.to_arrow().to_numpy(zero_copy_only=False)).split()
-        lengths = self.words.ends - self.words.starts
+        data, starts, ends = self.texts.data.copy(), self.words.starts, self.words.ends
+        lengths, spelt = ends - starts, (data != ord(" ")) & (data - np.uint8(9) > 4)
         for long in np.flatnonzero(lengths > _LONGEST_WORD):
-            spellings[long] = b"#" + hashlib.sha256(spellings[long]).hexdigest().encode()
-            lengths[long] = len(spellings[long])
-        self.line = b" %b " % b" ".join(spellings)
+            word = slice(starts[long], ends[long])
+            digest = b"#" + hashlib.sha256(data[word]).hexdigest().encode()
+            lengths[long] = len(digest)
+            data[word][: len(digest)], spelt[word][len(digest) :] = list(digest), False
         self.places = offsets_of(lengths + 1)
+        line = np.zeros(self.places[-1] + 1, np.uint8)
+        line[self.places] = ord(" ")
+        line[line == 0] = data[spelt]
+        self.line = line.tobytes()
 
     def spell(self, firsts: np.ndarray, ends: np.ndarray) -> list[bytes]:
         return _slices(self.line, self.places[firsts], self.places[ends] + 1)
