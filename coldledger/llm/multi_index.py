@@ -15,10 +15,15 @@ _ROWS_AT_ONCE = 1024
 
 
 class MultiIndex(NamedTuple):
-    """A vector visits the cells whose squared distance is within ``slack`` of its own cell's."""
+    """A vector visits the cells whose squared distance is within ``slack`` of its own cell's.
+
+    With ``to_borders``, a cell's distance is not that of its centroids but that of its borders with
+    the vector's own cell, which no vector inside it can undercut.
+    """
 
     codebooks: tuple[np.ndarray, np.ndarray]
     slack: float
+    to_borders: bool = False
 
     @property
     def dimensions(self) -> int:
@@ -53,7 +58,8 @@ class MultiIndex(NamedTuple):
     def distances(self, vectors: np.ndarray) -> list[np.ndarray]:
         """Per half, how much farther each centroid is than the nearest, in squared distance."""
         halves = np.hsplit(vectors, [self.codebooks[0].shape[1]])
-        return [_excess_distances(*pair) for pair in zip(halves, self.codebooks)]
+        measure = _border_distances if self.to_borders else _excess_distances
+        return [measure(*pair) for pair in zip(halves, self.codebooks)]
 
     def needed_slack(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
         """For each pair, the least slack with which one of the two visits the other's cell."""
@@ -71,11 +77,17 @@ def fit_index(
     The target recall must hold on two sets of pairs. One gives each held-out vector a partner
     exactly at the threshold, the hardest case. The other gives it its farthest real partner in the
     sample, found by brute force.
+
+    A target of 1 is met by proof instead. Two linked vectors lie on either side of the same two
+    borders, so their squared distances to those add up to no more than that between the two, and
+    one of them is within half of it.
     """
     rng = np.random.default_rng(seed)
     trained = (len(sample) + 1) // 2
     halves = np.hsplit(sample[:trained], [sample.shape[1] // 2])
     index = MultiIndex(tuple(_k_means(half, centroids, rng) for half in halves), 0.0)
+    if target_recall == 1:
+        return index._replace(slack=1 - threshold + 1e-9, to_borders=True)
 
     borderline, real = [], []
     for start in range(trained, len(sample), _ROWS_AT_ONCE // 4):
@@ -117,3 +129,11 @@ def _k_means(points: np.ndarray, count: int, rng: np.random.Generator) -> np.nda
 def _excess_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     distances = (centroids**2).sum(axis=1) - 2 * points @ centroids.T
     return distances - distances.min(axis=1, keepdims=True)
+
+
+def _border_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """Squared distances to the planes halfway between the nearest centroid and each other one."""
+    excess = _excess_distances(points, centroids)
+    nearest, squares = centroids[excess.argmin(axis=1)], (centroids**2).sum(axis=1)
+    apart = squares + (nearest**2).sum(axis=1, keepdims=True) - 2 * nearest @ centroids.T
+    return excess**2 / (4 * apart + 1e-12)

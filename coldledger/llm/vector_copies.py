@@ -48,13 +48,13 @@ def vector_groups(
     """For every row ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     Vectors of equal label and length link if their cosine is at least the threshold. No link is
-    wrong, and about ``target_recall`` of the true ones are found. The index is fitted on at most
-    ``sample_rows`` vectors and holds all. ``component_id`` is the smallest id that links reach, and
-    ``kept`` says whether it is the row's own.
+    wrong, and about ``target_recall`` of the true ones are found; with a target of 1, all are,
+    whatever the sample. The index is fitted on at most ``sample_rows`` vectors and holds all.
+    ``component_id`` is the smallest id that links reach, and ``kept`` says if it is the row's own.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero, or holds a
     null or non-finite value. Repeated rows link like any copies. A null id names a group only if it
-    has no other. Other columns are ignored.
+    has no other. Other columns are ignored, and an empty table stays empty.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
@@ -120,7 +120,11 @@ def _tiles(nodes: DataFrame, index: MultiIndex, nodes_per_tile: int) -> DataFram
     def nearest_cells(vectors: pa.Array) -> pa.Array:
         lists = []
         for start in range(0, len(vectors), _ROWS_AT_ONCE):
-            matrix = _unit_matrix(vectors.slice(start, _ROWS_AT_ONCE), index.dimensions)
+            some = vectors.slice(start, _ROWS_AT_ONCE)
+            matrix = _unit_matrix(some, index.dimensions)
+            if index.to_borders:
+                # Cutting vectors would move them apart, so the longer ones share a cell.
+                matrix[some.value_lengths().to_numpy() > index.dimensions] = 0
             cells, offsets = index.visit(matrix)
             lists.append(pa.ListArray.from_arrays(offsets.astype(np.int32), cells))
         return pa.concat_arrays(lists)

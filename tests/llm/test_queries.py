@@ -18,7 +18,7 @@ from tests.helpers import assert_same_rows, read_rows
 from tests.llm.test_byte_bpe import RANKS, expected_ids
 from tests.llm.test_packing import gapless_fills
 from tests.llm.test_token_files import BYTE_LEVEL, WORD_LEVEL, library_ids
-from tests.llm.test_vector_copies import brute_force
+from tests.llm.test_vector_copies import VECTORS, brute_force, clustered
 
 
 @pytest.fixture(scope="module")
@@ -102,6 +102,15 @@ def test_embedding_links_equal_brute_force(spark, sample):
     assert [row.n_links for row in found] == links.sum(axis=1).tolist()
 
 
+def test_planted_embedding_links_are_found(spark, tmp_path):
+    vectors, labels = clustered(np.random.default_rng(4))
+    rows = zip(range(len(labels)), vectors.tolist(), labels.tolist())
+    spark.createDataFrame(rows, VECTORS).write.parquet(table_path(tmp_path, "embeddings"))
+    found = queries.embedding_near_copies(spark, str(tmp_path)).orderBy("vec_id").toPandas()
+    links = brute_force(vectors, labels).sum(axis=1)
+    assert (found.n_links <= links).all() and found.n_links.sum() >= 0.99 * links.sum()
+
+
 def test_byte_level_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, sample, docs):
     expected = []
     for doc_id, doc in sorted(docs.items()):

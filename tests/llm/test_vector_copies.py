@@ -69,6 +69,16 @@ def test_links_and_groups_agree_with_brute_force(spark, nodes_per_tile):
     assert (found.kept == (found.vec_id == found.component_id)).all()
 
 
+def test_a_target_recall_of_one_loses_no_link_however_small_the_sample(spark):
+    rng = np.random.default_rng(3)
+    tables = [rng.normal(size=(1500, 5)), rng.normal(size=(300, 3)), rng.normal(size=(300, 6))]
+    vectors = [vector for table in tables for vector in table.tolist()]
+    rows = spark.createDataFrame([(n, vector, 0) for n, vector in enumerate(vectors)], VECTORS)
+    found = vector_groups(rows, target_recall=1, sample_rows=64).orderBy("vec_id").collect()
+    expected = np.concatenate([brute_force(own, np.zeros(len(own))).sum(1) for own in tables])
+    assert [row.n_links for row in found] == expected.tolist() and expected[-300:].any()
+
+
 def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [1.0, INFINITY], [-INFINITY, 1.0]]
     alone = [(vector, 1) for vector in odd] * 2 + [([3.0, 4.0], None)] * 2
