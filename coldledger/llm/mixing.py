@@ -73,6 +73,8 @@ def plan_mix(
 
     Null is a source like any other. A null or empty text has size 0 and is drawn like the rest.
     A source without words, or whose weight is null or not positive, gets no copies.
+
+    An empty table gives an empty mix.
     """
     size = word_count(text_column)
     draw = F.xxhash64(F.lit(seed), F.col(id_column).cast("bigint"))

@@ -81,7 +81,8 @@ def place_pieces(
 
     As many sequences are used as best-fit decreasing needs when it places the pieces one by one.
     ``identity`` decides between pieces of equal length; repeated rows get separate slots. A length
-    that is null or not between 1 and the capacity raises ``ValueError``.
+    that is null or not between 1 and the capacity raises ``ValueError``. An empty table gives no
+    sequences.
     """
     pieces = stage(pieces)
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))

@@ -45,7 +45,7 @@ def assign_shards(
     """Add ``region``, ``rack`` and ``shard``, each after ``prefix``, without a shuffle.
 
     The id and the layout alone decide. So rows with the same id, or with none, share a shard, and
-    texts do not matter. A shard of weight 0 gets no rows.
+    texts do not matter. A shard of weight 0 gets no rows, and an empty table stays empty.
     """
     if len({shard.number for shard in layout}) < len(layout):
         raise ValueError("Shard numbers must differ.")

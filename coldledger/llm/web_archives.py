@@ -58,7 +58,10 @@ _RECORDS = pa.schema(
 
 
 def archive_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    """``path`` and ``content`` of the plain and gzipped files of one kind below a folder."""
+    """``path`` and ``content`` of the plain and gzipped files of one kind below a folder.
+
+    Spark gives no row for a file of no bytes, so such a file appears in no report.
+    """
     options = {"pathGlobFilter": f"*.{{{extension},{extension}.gz}}", "recursiveFileLookup": True}
     return spark.read.format("binaryFile").options(**options).load(folder).select("path", "content")
 
@@ -80,7 +83,8 @@ def convert_arc_files(
     one. A record's id follows from its file and offset, so a repeated task writes the same file.
 
     Returns a report with a row per file. Null, empty and foreign files get an ``error`` and no
-    WARC file. A file that breaks off keeps its records so far. A repeated row is written once.
+    WARC file. A file that breaks off keeps its records so far. A repeated row is written once, and
+    an empty table gives an empty folder and report.
     """
     ship_with_tasks()
     target = Folder(files.sparkSession, folder)

@@ -17,6 +17,9 @@ from tests.llm.corpora import ODD_TEXTS, documents, odd_rows
 
 RANKS, MULTILINGUAL_RANKS = "byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
+# The two libraries may know different versions of Unicode.
+ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
+ANY_TEXT = st.sampled_from(ODD_TEXTS) | st.text(ASSIGNED) | st.text(" \n\x1c\x85'aelst1é")
 
 
 def encoding_of(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
@@ -38,7 +41,7 @@ def expected_ids(name: str, text: str | None) -> bytes:
 
 
 @pytest.mark.parametrize("name", [RANKS, MULTILINGUAL_RANKS])
-@given(st.lists(st.sampled_from(ODD_TEXTS) | st.text() | st.text(" \n\x1c\x85'aelst1é"), max_size=6))
+@given(st.lists(ANY_TEXT, max_size=6))
 def test_any_texts_get_the_ids_of_tiktoken_and_come_back(name, texts):
     codec, _ = both_encoders(name)
     ids = codec.encode(pa.array(texts, pa.string()))
@@ -77,9 +80,10 @@ def test_faulty_vocabularies_and_foreign_ids_are_refused():
         serialise_model({b"a": 0})
     with pytest.raises(ValueError, match="distinct"):
         serialise_model(SINGLE_BYTES | {b"ab": 5})
+    codec = Codec(serialise_model(SINGLE_BYTES | {b"ab": 300}))
     for foreign in (256, 301):
         with pytest.raises(ValueError, match="ranks of this vocabulary"):
-            Codec(serialise_model(SINGLE_BYTES | {b"ab": 300})).decode(pa.array([packed([foreign])]))
+            codec.decode(pa.array([packed([foreign])]))
 
 
 def test_odd_rows_keep_their_other_columns_through_a_round_trip(spark):

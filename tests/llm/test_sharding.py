@@ -1,8 +1,12 @@
 """Shards fill by weight, and rows move only where weights change."""
 
+import json
+import math
+import struct
 from collections import Counter
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from coldledger.llm.sharding import Shard, assign_shards, even_layout, number_slots, write_shards
 from tests.llm.corpora import CLASHING, documents, odd_rows
@@ -16,6 +20,25 @@ def moves(spark, old: list[Shard], new: list[Shard]) -> Counter:
     return Counter({(a, b): count for a, b, count in pairs.collect() if a != b})
 
 
+def plain_descent(doc_id: int, layout: list[Shard]) -> tuple:
+    def waiting_time(path: tuple) -> float:
+        seed = xxh64_intdigest(json.dumps(path).encode(), 42)
+        draw = ((xxh64_intdigest(struct.pack("<q", doc_id), seed) >> 11) + 1) / 2**53
+        return -math.log(draw) / sum(shard.weight for shard in layout if shard[: len(path)] == path)
+
+    chosen = ()
+    for depth in range(3):
+        children = {own[: depth + 1] for own in layout if own.weight and own[:depth] == chosen}
+        chosen = min(children, key=waiting_time)
+    return chosen
+
+
+def test_every_document_takes_the_way_of_a_plain_descent(spark):
+    layout = [shard._replace(weight=shard.number % 4) for shard in even_layout(14, 3, 2)]
+    placed = assign_shards(spark.range(-500, 500).toDF("doc_id"), layout).collect()
+    assert placed == [(doc_id, *plain_descent(doc_id, layout)) for doc_id in range(-500, 500)]
+
+
 def test_shards_fill_in_proportion_to_their_weights(spark):
     layout = [shard._replace(weight=shard.number % 4) for shard in even_layout(11, 3, 2)]
     total = sum(shard.weight for shard in layout)
