@@ -137,9 +137,9 @@ class Staging(SnapshotTable):
         entries = self.prepare(rows.unionByName(marks).withColumn("load_no", F.lit(first)), folded)
 
         (left,) = rows.where("outcome = 'file'").selectExpr(f"coalesce(sum({_WEIGHT}), 0)").first()
-        after = {str(no): weight for no, weight in weights.items() if no < first} | {str(first): left}
-        dropped = sum(weights.values()) - sum(after.values())
-        self.commit(entries, weights=after, removed_weight=removed - dropped if len(after) > 1 else 0)
+        spared = {str(load_no): weight for load_no, weight in weights.items() if load_no < first}
+        dropped = sum(weights.values()) - sum(spared.values()) - left if spared else removed
+        self.commit(entries, weights=spared | {str(first): left}, removed_weight=removed - dropped)
 
     def _current(self, outcome: str, first_month: int | None = None) -> DataFrame:
         return self._without_removed(self._stored(outcome, first_month))

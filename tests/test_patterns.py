@@ -56,8 +56,9 @@ def test_patterns_match_as_in_python(spark, are_listed):
 
 def test_whatever_is_spelt_out_for_java_finds_the_same_texts(spark):
     chance = random.Random(0)
-    parts = [*"AAB1 .^$|()*+?-&#Ä𠀀\n", "(?:", ")?", "{2}", "{0,2}", "[A-C]", "[^A]", "[.,-]", "[ -]"]
-    parts += [rf"\{name}" for name in "bAZdswDSWnt.-(\\ Ä𠀀"] + [r"[^\d\s]", r"[\w-]", "[0-Z]"]
+    parts = [*"AAB1 .^$|()*+?-&#Ä𠀀\n", "(?:", ")?", "{2}", "{0,2}"]
+    parts += ["[A-C]", "[^A]", "[.,-]", "[ -]", r"[^\d\s]", r"[\w-]", "[0-Z]"]
+    parts += [rf"\{name}" for name in "bAZdswDSWnt.-(\\ Ä𠀀"]
     drawn = {"".join(chance.choices(parts, k=chance.randint(1, 6))) for _ in range(6000)}
     plain = [(pattern, java) for pattern in sorted(drawn) if (java := to_java(pattern))]
     letters = "AAB1٣²_ .-&#(\\\n\r\t\x1c\x85\xa0Ä́𠀀🙂"
@@ -110,7 +111,7 @@ def test_a_trial_counts_lines_and_verdicts_for_each_pattern_on_its_own(spark, da
     folder = data(
         declarations=[review("kit 388", None) | {"decl_date": "someday"}] * 3,
         reviewed_lines=reviews,
-        model_catalog=[{"company": "Brekk", "spares_pattern": text} for text in ("KIT", "KIT", "(")],
+        model_catalog=[{"company": "Brekk", "spares_pattern": own} for own in ("KIT", "KIT", "(")],
     )
     tables = (read_table(spark, folder, name) for name in ("declarations", "reviewed_lines"))
     trial = try_patterns(*tables, Rulebook.in_folder(spark, folder), ["(B|Q){2}", "KIT", ""], 2)

@@ -44,7 +44,8 @@ class Inbox:
         del self.quantities[name]
 
     def assert_mirrored_by(self, staging: Staging) -> None:
-        shown = {f"2025/{name}.xlsx": own for name, own in self.quantities.items() if name[0] != "_"}
+        names = (name for name in self.quantities if not name.startswith("_"))
+        shown = {f"2025/{name}.xlsx": self.quantities[name] for name in names}
         staged = staging.lines()["file_path", "quantity"].union(
             staging.quarantine()["file_path", "quantity"]
         )
