@@ -24,6 +24,7 @@ NODES_PER_CELL = 64
 NODES_PER_TILE = 1024
 
 _SAMPLES_PER_CENTROID = 8
+_USUAL_SAMPLE = 8192
 _ROWS_AT_ONCE = 1024
 _CELL = ("label", "dimensions", "cell")
 _IS_COMPARABLE = """
@@ -38,7 +39,7 @@ def vector_groups(
     threshold: float = 0.98,
     *,
     target_recall: float = 0.999,
-    sample_rows: int = 8192,
+    sample_rows: int = 2**15,
     seed: int = 0,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
@@ -100,15 +101,16 @@ def vector_groups(
 
 
 def _fit(nodes: DataFrame, threshold: float, recall: float, rows: int, seed: int) -> MultiIndex:
-    """An index whose grid suits the largest label, as far as the sample supports it."""
+    """An index whose grid suits the largest label. The sample grows with it, up to ``rows``."""
     largest, total = nodes.groupBy("label").count().agg(F.max("count"), F.sum("count")).first()
     if not total:
         return MultiIndex((np.zeros((1, 1)), np.zeros((1, 1))), 0.0)
+    wanted = math.isqrt(largest // NODES_PER_CELL) + 2
+    rows = min(rows, max(_USUAL_SAMPLE, _SAMPLES_PER_CENTROID * wanted))
     draw = F.pmod(F.xxhash64(F.lit(seed), "digest"), F.lit(total))
     drawn = nodes.where(draw < 2 * rows).orderBy(draw, "digest").limit(rows).select("vector")
     sample = drawn.toArrow()["vector"].combine_chunks()
     dimensions = int(np.median(sample.value_lengths()))
-    wanted = math.isqrt(largest // NODES_PER_CELL) + 2
     centroids = min(wanted, len(sample) // _SAMPLES_PER_CENTROID + 1)
     return fit_index(_unit_matrix(sample, dimensions), centroids, threshold, recall, seed)
 
