@@ -74,12 +74,7 @@ def vector_groups(
     )
 
     index = _fit(nodes, threshold, target_recall, sample_rows, seed)
-    tiles = _tiles(nodes, index, nodes_per_tile).groupBy(*_CELL, "tile")
-    found = stage(
-        tiles.applyInArrow(
-            lambda tile: _compare(threshold, tile), "node bigint, links bigint, root bigint"
-        )
-    )
+    found = stage(_search(_routed(nodes, index), threshold, nodes_per_tile))
     linked = stage(
         nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(link_components(found.select("node", "root")), "node", "left")
@@ -115,8 +110,8 @@ def _fit(nodes: DataFrame, threshold: float, recall: float, rows: int, seed: int
     return fit_index(_unit_matrix(sample, dimensions), centroids, threshold, recall, seed)
 
 
-def _tiles(nodes: DataFrame, index: MultiIndex, nodes_per_tile: int) -> DataFrame:
-    """Each node in every tile of its cells in which it is a visitor, a resident, or both."""
+def _routed(nodes: DataFrame, index: MultiIndex) -> DataFrame:
+    """The nodes with the ``cells`` that they visit, their own first."""
 
     @F.arrow_udf("array<bigint>")
     def nearest_cells(vectors: pa.Array) -> pa.Array:
@@ -134,11 +129,44 @@ def _tiles(nodes: DataFrame, index: MultiIndex, nodes_per_tile: int) -> DataFram
     routed = nodes.select(
         "node", "weight", "label", "vector", nearest_cells("vector").alias("cells")
     ).withColumn("dimensions", F.array_size("vector"))
-    visits = stage(routed).selectExpr("*", "posexplode(cells) AS (step, cell)")
-    crowded = visits.groupBy(*_CELL).agg(
+    return stage(routed)
+
+
+def _search(routed: DataFrame, threshold: float, nodes_per_tile: int) -> DataFrame:
+    """What each tile finds: per ``node`` its ``links`` and a ``root`` that it is connected to.
+
+    The ordinary cells of a row of the grid share a task, so a vector travels once for all of them.
+    """
+
+    def visits(nodes: DataFrame) -> DataFrame:
+        return nodes.selectExpr("*", "posexplode(cells) AS (step, cell)")
+
+    def compared(visitors: DataFrame, *keys: str) -> DataFrame:
+        tiles = _tiles(visitors, *keys).groupBy(*_CELL, *keys, "tile")
+        return tiles.applyInArrow(
+            lambda tile: _compare(threshold, tile), "node bigint, links bigint, root bigint"
+        )
+
+    cells = visits(routed).groupBy(*_CELL)
+    sizes = cells.agg(
         F.expr(f"count(*) DIV {nodes_per_tile} + 1 AS across"),
         F.expr(f"count_if(step = 0) DIV {nodes_per_tile} + 1 AS down"),
     )
+    crowded = broadcast_if_small(sizes.where("across > 1"))
+    grid_rows = F.expr("explode(array_distinct(transform(cells, own -> shiftright(own, 32))))")
+    by_row = routed.withColumn("grid_row", grid_rows).repartition("label", "dimensions", "grid_row")
+    ordinary = (
+        visits(by_row)
+        .where("shiftright(cell, 32) = grid_row")
+        .join(crowded, list(_CELL), "anti")
+        .withColumns({"across": F.lit(1), "down": F.lit(1)})
+    )
+    in_crowds = visits(routed).join(crowded, list(_CELL))
+    return compared(ordinary, "grid_row").union(compared(in_crowds))
+
+
+def _tiles(visits: DataFrame, *keys: str) -> DataFrame:
+    """Each visit in every tile of its cell in which the node is a visitor, a resident, or both."""
     grid = {
         "as_visitor": """
             transform(sequence(0, down - 1), y -> y * across + pmod(xxhash64(node), across))
@@ -149,12 +177,11 @@ def _tiles(nodes: DataFrame, index: MultiIndex, nodes_per_tile: int) -> DataFram
         """,
     }
     return (
-        visits.join(broadcast_if_small(crowded.where("across > 1")), list(_CELL), "left")
-        .fillna(1, ["across", "down"])
-        .withColumns({name: F.expr(tiles) for name, tiles in grid.items()})
+        visits.withColumns({name: F.expr(tiles) for name, tiles in grid.items()})
         .withColumn("tile", F.explode(F.array_union(*grid)))
         .selectExpr(
             *_CELL,
+            *keys,
             "tile",
             "node",
             "weight",
