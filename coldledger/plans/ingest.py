@@ -16,25 +16,31 @@ from coldledger.sources import deliveries
 from coldledger.sources.csv_files import read_rates_csv, write_rates_csv
 from coldledger.sources.rule_files import read_catalog, read_supplier_sheet
 from coldledger.sources.sheets import decode_sheets
+from coldledger.sources.storage import Folder
 from coldledger.sources.tables import read_table, spread, table_path
 
 
 class WorkbookArchive:
-    """The ``workbooks`` table of a data folder, and a new folder to restore its files to."""
+    """The ``workbooks`` table of a data folder, and a folder to restore its files to.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    That is a new one unless ``root`` names one, whose files then stay as they are.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None):
         table = read_table(spark, data_dir, "workbooks")
         places = broadcast_if_small(stored_paths(table))
         self._ids = places.drop("file_path")
         self.files = spread(table).join(self._ids, "workbook_id")
-        self.root = scratch_folder(spark, "deliveries")
+        self.root, self._is_new = root or scratch_folder(spark, "deliveries"), root is None
         substitutes = places["stored_path", "file_path"].where("stored_path != file_path")
-        if not substitutes.isEmpty():
-            substitutes.write.parquet(f"{self.root}/{deliveries.SUBSTITUTES}")
+        listed = Folder(spark, f"{self.root}/{deliveries.SUBSTITUTES}")
+        if not (listed.exists("_SUCCESS") or substitutes.isEmpty()):
+            substitutes.write.mode("append").parquet(listed.uri)
 
     def restore(self, selection: Column | None = None) -> str:
         """Lay out all files, or the selected ones, under their paths; return the root."""
-        restore_files(self.files if selection is None else self.files.where(selection), self.root)
+        chosen = self.files if selection is None else self.files.where(selection)
+        restore_files(chosen, self.root, overwrite=self._is_new)
         return self.root
 
     def with_ids(self, rows: DataFrame) -> DataFrame:

@@ -55,10 +55,12 @@ def catch_up_deliveries(
 ) -> DataFrame:
     """Work through the workbooks with one main run per year of delivery, and return the runs' log.
 
-    Started again on the same folder, it goes on with the first year that the log lacks.
+    Started again on the same folder, it goes on with the first year that the log lacks. The
+    year folders lie there too, so that the files of the finished years are still present.
     """
-    archive = WorkbookArchive(spark, data_dir)
-    job = _job(spark, Inputs(RuleFiles.in_folder(data_dir), workbooks=archive.root), output_dir)
+    root = output_dir or scratch_folder(spark, "backlog")
+    archive = WorkbookArchive(spark, data_dir, f"{root}/deliveries")
+    job = _job(spark, Inputs(RuleFiles.in_folder(data_dir), workbooks=archive.root), root)
     job.finish_stopped_run()
     figures = ("run_year int", "new_files bigint", "new_lines bigint")
     logged = dict(job.run_log(*figures).select("run_year", "new_lines").collect())

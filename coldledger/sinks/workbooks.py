@@ -10,7 +10,7 @@ from coldledger import schemas
 from coldledger.runtime import broadcast_if_small, ship_with_tasks
 from coldledger.sources import xlsx
 from coldledger.sources.deliveries import is_delivery
-from coldledger.sources.storage import Folder, write_from_task
+from coldledger.sources.storage import Folder, exists_from_task, write_from_task
 
 # A month beyond this many rows is shared among several tasks, each writing a file of its own.
 ROWS_PER_WORKBOOK = 100_000
@@ -101,8 +101,11 @@ def stored_paths(archive: DataFrame) -> DataFrame:
     return joined.select("workbook_id", "file_path", stored.alias("stored_path"))
 
 
-def restore_files(files: DataFrame, root: str) -> int:
-    """Write each row's ``file_bytes`` to its ``stored_path``; return the number of files."""
+def restore_files(files: DataFrame, root: str, *, overwrite: bool = False) -> int:
+    """Put each row's ``file_bytes`` under its ``stored_path``; return the number of files.
+
+    A file that is there already stays, unless ``overwrite`` is set.
+    """
     folder = Folder(files.sparkSession, root)
     folder.create()
     uri = folder.uri
@@ -110,7 +113,8 @@ def restore_files(files: DataFrame, root: str) -> int:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(*batch.columns):
-                write_from_task(uri, name.as_py(), content.as_py())
+                if overwrite or not exists_from_task(uri, name.as_py()):
+                    write_from_task(uri, name.as_py(), content.as_py())
             yield pa.record_batch({"files": [batch.num_rows]})
 
     ship_with_tasks()

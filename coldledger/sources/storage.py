@@ -84,6 +84,11 @@ def list_from_task(folder_uri: str) -> Iterator[tuple[str, int, int]]:
                 yield file.base_name, file.size, (file.mtime_ns or 0) // 10**6
 
 
+def exists_from_task(folder_uri: str, name: str) -> bool:
+    files, root = task_file_system(folder_uri)
+    return files.get_file_info(posixpath.join(root, name)).is_file
+
+
 def write_from_task(folder_uri: str, name: str, content: bytes) -> None:
     """Write one file from an executor. It appears complete, so a task can safely be repeated."""
     files, root = task_file_system(folder_uri)
