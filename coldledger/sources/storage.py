@@ -1,15 +1,19 @@
 """File operations on whatever storage the session's Hadoop configuration names."""
 
+import io
 import os
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import suppress
-from urllib.parse import urlsplit
+from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow.fs
 from pyspark.sql import SparkSession
 
+_BUFFER_BYTES = 2**20
+
 
 class Folder:
     """A folder for listings and small control files. Data is always written by tasks."""
@@ -57,12 +61,15 @@ class Folder:
 
 
 def task_file_system(folder_uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """How an executor's Python reaches a folder, and the folder's path there."""
-    address = urlsplit(folder_uri)
-    if address.scheme == "file":
-        return pyarrow.fs.LocalFileSystem(), folder_uri.removeprefix("file:")
-    scheme = "s3" if address.scheme == "s3a" else address.scheme
-    return pyarrow.fs.FileSystem.from_uri(address._replace(scheme=scheme).geturl())
+    """How an executor's Python reaches a folder, and the folder's path there.
+
+    Hadoop writes addresses without escaping their paths, whereas Arrow expects them escaped.
+    """
+    scheme, _, path = folder_uri.partition(":")
+    if scheme == "file":
+        return pyarrow.fs.LocalFileSystem(), path
+    scheme = "s3" if scheme == "s3a" else scheme
+    return pyarrow.fs.FileSystem.from_uri(f"{scheme}:{quote(path, safe='/:@')}")
 
 
 def list_from_task(folder_uri: str) -> Iterator[tuple[str, int, int]]:
@@ -89,12 +96,21 @@ def exists_from_task(folder_uri: str, name: str) -> bool:
     return files.get_file_info(posixpath.join(root, name)).is_file
 
 
-def write_from_task(folder_uri: str, name: str, content: bytes) -> None:
-    """Write one file from an executor. It appears complete, so a task can safely be repeated."""
+def open_from_task(file_uri: str) -> BinaryIO:
+    """A seekable stream on an executor, which holds only a buffer of the file."""
+    files, path = task_file_system(file_uri)
+    return io.BufferedReader(files.open_input_file(path), _BUFFER_BYTES)
+
+
+def write_from_task(folder_uri: str, name: str, content: bytes | Iterable[bytes]) -> None:
+    """Write one file from an executor, whole or part by part.
+
+    It appears only when it is complete, so a task can safely be repeated.
+    """
     files, root = task_file_system(folder_uri)
     target = posixpath.join(root, name)
     unfinished = posixpath.join(posixpath.dirname(target), f"_{uuid.uuid4().hex}.tmp")
     files.create_dir(posixpath.dirname(target))
-    with files.open_output_stream(unfinished, compression=None) as stream:
-        stream.write(content)
+    with files.open_output_stream(unfinished, None, _BUFFER_BYTES) as stream:
+        stream.writelines([content] if isinstance(content, bytes) else content)
     files.move(unfinished, target)
