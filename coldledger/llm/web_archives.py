@@ -2,13 +2,18 @@
 
 A first pass lists every capture with the digest of its payload, and Spark finds the original of
 each digest among these narrow rows. A second pass rewrites each ARC file as one WARC file, in which
-the other captures of a payload are revisit records. Records are never shuffled one by one.
+the other captures of a payload are revisit records. Both passes stream the files, and the second
+reads a file's revisits beside it in order of offset, so a task holds one record at a time.
 """
 
+import io
 import re
 import uuid
-from collections.abc import Iterator
-from itertools import batched
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, groupby
+from operator import itemgetter
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,16 +29,18 @@ from coldledger.llm.web_records import (
     warc_record,
     warc_records,
 )
-from coldledger.runtime import broadcast_if_small, ship_with_tasks, stage
-from coldledger.sources.storage import Folder, write_from_task
+from coldledger.runtime import ship_with_tasks, stage
+from coldledger.sources.storage import Folder, open_from_task, write_from_task
 
 # Values that the WARC 1.1 standard prescribes.
 _HTTP_RESPONSE = "application/http;msgtype=response"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _RECORDS_PER_BATCH = 1000
+_BYTES_PER_BATCH = 4 * 2**20
+_BYTES_PER_TASK = 32 * 2**20
 _CAPTURES = pa.schema(
-    dict.fromkeys(("file", "offset", "rank"), pa.int64())
+    dict.fromkeys(("file", "offset", "size", "rank"), pa.int64())
     | dict.fromkeys(("date", "url", "digest"), pa.string())
 )
 _REPORT = pa.schema(
@@ -58,12 +65,12 @@ _RECORDS = pa.schema(
 
 
 def archive_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    """``path`` and ``content`` of the plain and gzipped files of one kind below a folder.
+    """The ``path`` of each plain or gzipped file of one kind below a folder. None is opened.
 
     Spark gives no row for a file of no bytes, so such a file appears in no report.
     """
     options = {"pathGlobFilter": f"*.{{{extension},{extension}.gz}}", "recursiveFileLookup": True}
-    return spark.read.format("binaryFile").options(**options).load(folder).select("path", "content")
+    return spark.read.format("binaryFile").options(**options).load(folder).select("path")
 
 
 def convert_arc_files(
@@ -74,7 +81,10 @@ def convert_arc_files(
     rank_header: str | None = None,
     gzip_level: int = 1,
 ) -> DataFrame:
-    """Write a WARC file for each ARC file (``path``, ``content``) into a new folder.
+    """Write a WARC file for each ARC file into a new folder.
+
+    Files of any size are streamed from their ``path``, a full address as :func:`archive_files`
+    gives it. If the table has a ``content`` column, that holds the files instead.
 
     The file's description becomes a warcinfo record, an HTTP response a response record, and
     anything else a resource record. Of the complete responses with equal payloads of at least
@@ -92,28 +102,47 @@ def convert_arc_files(
         raise FileExistsError(target.uri)
     target.create()
     target_uri = target.uri
-    keyed = files.select(F.xxhash64("path", "content").alias("file"), "path", "content")
+    keyed = _sources(files).withColumn("file", F.xxhash64("path", "content"))
 
-    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _one_by_one(batches):
-            arc, name = ArcFile(row["content"]), _warc_name(row["path"], row["file"])
-            originals = {found["offset"]: found["original"] for found in row["revisits"] or ()}
-            parts = (_as_warc(each, row["file"], name, originals.get(each.offset)) for each in arc)
-            records = [warc_record(fields, block, gzip_level) for fields, block in parts]
-            if records:
-                write_from_task(target_uri, name, b"".join(records))
-            outcome = row["path"], name if records else None, arc.error
-            yield _batch([(*outcome, len(records), len(originals), arc.skipped_bytes)], _REPORT)
+    def rewrite_file(rows: Iterator[dict]) -> tuple:
+        source, kinds = next(rows), Counter()
+        name = _warc_name(source["path"], source["file"])
+
+        def convert(arc: ArcFile) -> Iterator[bytes]:
+            for capture, original in _with_originals(arc, rows):
+                fields, block = _as_warc(capture, source["file"], name, original)
+                kinds[fields["WARC-Type"]] += 1
+                yield warc_record(fields, block, gzip_level)
 
-    revisits = broadcast_if_small(_revisits(keyed, min_revisit_bytes, rank_header))
-    decided = keyed.join(revisits, "file", "left")
-    return stage(decided.mapInArrow(rewrite, from_arrow_schema(_REPORT)))
+        with _open(source) as stream:
+            records = convert(arc := ArcFile(stream))
+            if first := next(records, None):
+                write_from_task(target_uri, name, chain([first], records))
+        outcome = source["path"], name if kinds else None, arc.error
+        return *outcome, kinds.total(), kinds["revisit"], arc.skipped_bytes
+
+    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_file = groupby(_rows(batches), itemgetter("file"))
+        return _batches((rewrite_file(rows) for _, rows in by_file), _REPORT)
+
+    captures = stage(_captures(keyed, min_revisit_bytes, rank_header))
+    # The shuffled rows are narrow, so tasks are counted from the bytes that they stand for.
+    (size,) = captures.selectExpr("coalesce(sum(size), 0)").first()
+    tasks = max(size // _BYTES_PER_TASK, files.sparkSession.sparkContext.defaultParallelism)
+    return stage(
+        keyed.withColumn("offset", F.lit(-1))
+        .unionByName(_revisits(captures), allowMissingColumns=True)
+        .repartition(tasks, "file")
+        .sortWithinPartitions("file", "offset")
+        .mapInArrow(rewrite, from_arrow_schema(_REPORT))
+    )
 
 
 def read_warc_files(files: DataFrame, *, payloads: bool = True) -> DataFrame:
     """One row per record. ``intact`` says whether its bytes match the SHA-1 digests it declares.
 
-    A revisit's own payload is empty. Without ``payloads`` only their sizes leave the task.
+    ``files`` is as for :func:`convert_arc_files`. A revisit's own payload is empty. Without
+    ``payloads`` only their sizes leave the task.
     """
     ship_with_tasks()
 
@@ -131,16 +160,16 @@ def read_warc_files(files: DataFrame, *, payloads: bool = True) -> DataFrame:
         described = path, *map(fields.get, _FIELDS.values()), head.decode("latin-1")
         return *described, payload if payloads else None, len(payload), intact
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _one_by_one(batches):
-            for records in batched(warc_records(row["content"] or b""), _RECORDS_PER_BATCH):
-                yield _batch([describe(row["path"], *record) for record in records], _RECORDS)
+    def records_of(source: dict) -> Iterator[tuple]:
+        with _open(source) as stream:
+            for record in warc_records(stream):
+                yield describe(source["path"], *record)
 
-    return files.select("path", "content").mapInArrow(read, from_arrow_schema(_RECORDS))
+    return _each_file(_sources(files), records_of, _RECORDS)
 
 
-def _revisits(files: DataFrame, min_bytes: int, rank_header: str | None) -> DataFrame:
-    """Per file, the offsets of the captures that repeat a payload, each with its original."""
+def _captures(files: DataFrame, min_bytes: int, rank_header: str | None) -> DataFrame:
+    """A narrow row for each capture that may revisit another or be revisited."""
     ranked = rank_header and re.compile(
         rb"\n%b:[ \t]*(-?\d{1,19})\s" % re.escape(rank_header.encode()), re.IGNORECASE
     )
@@ -149,27 +178,36 @@ def _revisits(files: DataFrame, min_bytes: int, rank_header: str | None) -> Data
         found = ranked and ranked.search(capture.head)
         return int(found[1]) if found and -(2**63) <= int(found[1]) < 2**63 else None
 
-    def list_captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _one_by_one(batches):
-            listed = [
-                (row["file"], each.offset, rank_of(each), each.date, each.url, digest(each.payload))
-                for each in ArcFile(row["content"])
-                if each.head and not each.truncated and len(each.payload) >= min_bytes
-            ]
-            if listed:
-                yield _batch(listed, _CAPTURES)
-
-    captures = stage(files.mapInArrow(list_captures, from_arrow_schema(_CAPTURES)))
+    def captures_of(source: dict) -> Iterator[tuple]:
+        with _open(source) as stream:
+            for each in ArcFile(stream):
+                if each.head and not each.truncated and len(each.payload) >= min_bytes:
+                    numbers = source["file"], each.offset, len(each.payload), rank_of(each)
+                    yield *numbers, each.date, each.url, digest(each.payload)
+
+    return _each_file(files, captures_of, _CAPTURES)
+
+
+def _revisits(captures: DataFrame) -> DataFrame:
+    """``file`` and ``offset`` of the captures that repeat a payload, each with its ``original``."""
     captures = captures.withColumn("place", F.xxhash64("file", "offset"))
     precedence = F.expr("struct(rank IS NULL AS unranked, rank, date, file, offset, url)")
     return (
         with_group_figures(captures, "digest", "place", original=(F.min, precedence))
         .where("file != original.file OR offset != original.offset")
-        .groupBy("file")
-        .agg(F.collect_list(F.struct("offset", "original")).alias("revisits"))
+        .select("file", "offset", "original")
     )
 
 
+def _with_originals(arc: ArcFile, revisits: Iterator[dict]) -> Iterator[tuple]:
+    """Each capture with the original that it revisits, or None. Both come by ascending offset."""
+    due = next(revisits, None)
+    for capture in arc:
+        while due and due["offset"] < capture.offset:
+            due = next(revisits, None)
+        yield capture, due["original"] if due and due["offset"] == capture.offset else None
+
+
 def _as_warc(capture: Capture, file: int, name: str, original: dict | None) -> tuple[dict, bytes]:
     """The fields and the block of the WARC record that stands for an ARC record."""
     fields = {"WARC-Record-ID": _record_id(file, capture.offset), "WARC-Date": capture.date}
@@ -207,9 +245,46 @@ def _warc_name(path: str | None, file: int) -> str:
     return f"{file % 2**64:016x}-{re.sub(r'[^A-Za-z0-9.-]', '_', stem)[:200]}.warc.gz"
 
 
-def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """Rows, with only one file's content copied out of its batch at a time."""
-    return (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
+def _sources(files: DataFrame) -> DataFrame:
+    """``path`` and ``content``, which is null only for the files that tasks have to open."""
+    content = "coalesce(content, X'')" if "content" in files.columns else "binary(NULL)"
+    return files.selectExpr("path", f"{content} AS content")
+
+
+def _open(source: dict) -> BinaryIO:
+    if source["content"] is None and source["path"]:
+        return open_from_task(source["path"])
+    return io.BytesIO(source["content"] or b"")
+
+
+def _each_file(
+    sources: DataFrame, rows_of: Callable[[dict], Iterator[tuple]], schema: pa.Schema
+) -> DataFrame:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _batches(chain.from_iterable(map(rows_of, _rows(batches))), schema)
+
+    return sources.mapInArrow(read, from_arrow_schema(schema))
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows, of which only a few MiB or one file's content are copied out of a batch at a time."""
+    for batch in batches:
+        step = _RECORDS_PER_BATCH if batch.nbytes <= _BYTES_PER_BATCH else 1
+        for start in range(0, len(batch), step):
+            yield from batch.slice(start, step).to_pylist()
+
+
+def _batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The rows in batches that are bounded in number and in bytes."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += sum(len(value) for value in row if isinstance(value, (bytes, str)))
+        if len(held) == _RECORDS_PER_BATCH or size >= _BYTES_PER_BATCH:
+            yield _batch(held, schema)
+            held, size = [], 0
+    if held:
+        yield _batch(held, schema)
 
 
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:

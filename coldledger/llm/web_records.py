@@ -20,6 +20,7 @@ _ARC_HEADERS = {
         rb" (?P<offset>\d+) (?P<filename>\S+) (?P<length>\d{1,10})\r?\n"
     ),
 }
+_DESCRIPTION = b"filedesc:"
 _HTTP_HEAD = re.compile(rb"HTTP/\d[^\n]*\n(?:[^\r\n][^\n]*\n)*\r?\n")
 _URL_CHARACTERS = "%/:?#[]@!$&'()*+,;="
 _UNREADABLE = (EOFError, gzip.BadGzipFile, zlib.error)
@@ -43,19 +44,20 @@ class ArcFile:
     """The records of a plain or gzipped ARC file, the first of which describes the file.
 
     Whatever is no record is passed over up to the next header line, and counted in
-    ``skipped_bytes``. If the file cannot be read to its end, ``error`` says why.
+    ``skipped_bytes``. If the file cannot be read to its end, ``error`` says why. Of a seekable
+    stream, only one record is held at a time.
     """
 
-    def __init__(self, content: bytes | None):
-        self._content = content or b""
+    def __init__(self, content: bytes | BinaryIO):
+        self._content = content
         self.skipped_bytes, self.error = 0, None
 
     def __iter__(self) -> Iterator[Capture]:
         try:
             stream = _opened(self._content)
-            first, second = stream.readline(), stream.readline()
-            header = _ARC_HEADERS.get(second.partition(b" ")[0])
-            if header is None or not first.startswith(b"filedesc:"):
+            is_described = stream.read(len(_DESCRIPTION)) == _DESCRIPTION and stream.readline()
+            header = is_described and _ARC_HEADERS.get(stream.readline().partition(b" ")[0])
+            if not header:
                 self.error = "no ARC file of version 1 or 2"
             else:
                 yield from self._captures(_opened(self._content), header)
@@ -86,7 +88,7 @@ def warc_record(fields: Mapping[str, str | None], block: bytes, gzip_level: int)
     return zlib.compress(record, gzip_level, wbits=16 + zlib.MAX_WBITS)
 
 
-def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+def warc_records(content: bytes | BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """The fields, by lower-case name, and the block of each record. Damage raises an error."""
     stream = _opened(content)
     while line := stream.readline():
@@ -111,9 +113,13 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
     return (head[0], block[head.end() :]) if head else (b"", block)
 
 
-def _opened(content: bytes) -> BinaryIO:
-    stream = io.BytesIO(content)
-    return gzip.GzipFile(fileobj=stream) if content.startswith(b"\x1f\x8b") else stream
+def _opened(content: bytes | BinaryIO) -> BinaryIO:
+    """The unpacked content from its start."""
+    stream = io.BytesIO(content) if isinstance(content, bytes) else content
+    stream.seek(0)
+    is_packed = stream.read(2) == b"\x1f\x8b"
+    stream.seek(0)
+    return gzip.GzipFile(fileobj=stream, mode="rb") if is_packed else stream
 
 
 def _read(stream: BinaryIO, length: int) -> bytes:

@@ -1,11 +1,14 @@
 """ARC files of both versions become WARC files with the same captures. The crawls are made up."""
 
 import gzip
+import random
+import tracemalloc
 
 import pytest
 
 from coldledger.llm.web_archives import archive_files, convert_arc_files, read_warc_files
 from coldledger.llm.web_records import ArcFile, digest, warc_record, warc_records
+from coldledger.sources.storage import open_from_task, write_from_task
 
 FILES = "path string, content binary"
 
@@ -113,6 +116,48 @@ def test_odd_files_are_reported_and_repeated_ones_written_once(spark, tmp_path):
     assert sorted(row.path for row in report if row.error and not row.warc_name) == ["e", "n", "t"]
 
 
+def test_files_in_a_folder_are_streamed_and_revisit_like_a_plain_search(spark, tmp_path):
+    chance, folder = random.Random(0), tmp_path / "old crawl #1"
+    bodies = [b"%d" % min(chance.randrange(900), 600) for _ in range(6000)]
+    captures = [
+        (b"http://a.example/%d" % at, b"20010101000000", http(body, b"Rank: %d" % at))
+        for at, body in enumerate(bodies)
+    ]
+    chance.shuffle(captures)
+    (folder / "deeper").mkdir(parents=True)
+    (folder / "a%20b.arc").write_bytes(arc(1, *captures[:2500]))
+    (folder / "deeper" / "c.arc.gz").write_bytes(gzip.compress(arc(2, *captures[2500:])))
+    (folder / "foreign.arc").write_bytes(b"text")
+
+    files = archive_files(spark, str(folder), "arc")
+    assert files.columns == ["path"]
+    repeated = files.union(files).union(spark.sql("SELECT string(NULL)"))
+    report = convert_arc_files(repeated, str(tmp_path / "warc"), rank_header="Rank").collect()
+    assert sorted(row.records for row in report) == [0, 0, 2501, 3501]
+    assert sum(row.revisits for row in report) == len(bodies) - len(set(bodies))
+
+    records = read_warc_files(archive_files(spark, str(tmp_path / "warc"), "warc"))
+    found = records.where("url IS NOT NULL AND intact").collect()
+    page_of = {row.record_id: int(row.url.rpartition("/")[2]) for row in found}
+    assert {page_of[row.record_id]: page_of[row.refers_to or row.record_id] for row in found} == {
+        at: bodies.index(body) for at, body in enumerate(bodies)
+    }
+
+
+def test_memory_follows_the_largest_record_and_not_the_file(tmp_path):
+    capture = (b"http://a.example/", b"20010101000000", http(random.Random(0).randbytes(2**18)))
+    (tmp_path / "a.arc.gz").write_bytes(gzip.compress(arc(1, *[capture] * 200), 0))
+    tracemalloc.start()
+    with open_from_task(f"file:{tmp_path}/a.arc.gz") as stream:
+        records = (warc_record({}, each.payload, 0) for each in ArcFile(stream))
+        write_from_task(f"file:{tmp_path}", "a.warc.gz", records)
+    with open_from_task(f"file:{tmp_path}/a.warc.gz") as stream:
+        sizes = [len(block) for _, block in warc_records(stream)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sizes[1:] == [2**18] * 200 and peak < sum(sizes) / 10
+
+
 def test_no_files_give_an_empty_folder_that_is_not_written_again(spark, tmp_path):
     assert converted(spark, tmp_path, []) == ([], [])
     with pytest.raises(FileExistsError):
