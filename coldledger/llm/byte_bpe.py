@@ -7,6 +7,7 @@ is its negative rank. With all normalisation off, that is merging bytes by lowes
 
 import base64
 import struct
+import sys
 from collections.abc import Iterator, Mapping
 from itertools import chain
 from pathlib import Path
@@ -15,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
@@ -31,6 +33,8 @@ _FIRST_CHARACTER = 0x100
 # Scores are 32-bit floats, which tell whole numbers apart up to here.
 _MAX_TOKENS = 2**24
 _BATCH_BYTES = 4 * 2**20
+# A code point that no version of Unicode assigns.
+_UNASSIGNED = 0x10FFFF
 
 
 class ByteBpe:
@@ -90,6 +94,7 @@ class Codec:
     def __init__(self, model: bytes, pattern: str = SPLIT_PATTERN):
         self._processor = SentencePieceProcessor(model_proto=model)
         self._pattern = regex.compile(pattern)
+        self._too_new = dict.fromkeys(map(ord, _too_new_characters()), _UNASSIGNED)
         ids = list(range(self._processor.unk_id()))
         pieces = zip(self._processor.id_to_piece(ids), self._processor.is_control(ids))
         self._tokens = pa.array([None if gap else _bytes_of(piece) for piece, gap in pieces])
@@ -119,9 +124,15 @@ class Codec:
         decoded = Texts.of(tokens)
         return Texts(decoded.data, decoded.offsets[ids.offsets // 4]).to_arrow()
 
+    def _split(self, text: str) -> list[str]:
+        """The matches of the pattern, for which characters that are too new count as unassigned."""
+        masked = text if text.isascii() else text.translate(self._too_new)
+        if masked == text and not self._pattern.groups:
+            return self._pattern.findall(text)
+        return [text[slice(*match.span())] for match in self._pattern.finditer(masked)]
+
     def _split_and_merge(self, words: pa.Array) -> pa.Array:
-        split = self._pattern.findall
-        matches = [split(word.decode(errors="replace")) for word in words.to_numpy(False)]
+        matches = [self._split(word.decode(errors="replace")) for word in words.to_numpy(False)]
         pre_tokens = pa.array(matches, pa.list_(pa.string()))
         distinct = pre_tokens.values.dictionary_encode()
         ids = Texts.of(self._merge(distinct.dictionary).take(distinct.indices))
@@ -171,6 +182,19 @@ def serialise_model(ranks: Mapping[bytes, int]) -> bytes:
     return b"".join(_message({1: piece}) for piece in pieces) + settings
 
 
+def _too_new_characters() -> str:
+    """The characters that ``regex`` knows, but not yet tiktoken, which defines files of ranks.
+
+    Whether a character is a letter decides where pre-tokens end, and so decides the ids. Tiktoken
+    keeps only what its pattern matches, which is how it is asked for its unassigned characters.
+    """
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    assigned = regex.sub(r"[\p{Cn}\p{Co}]+", "", everything)
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    sieve = tiktoken.Encoding("sieve", pat_str=r"\p{Cn}", mergeable_ranks=ranks, special_tokens={})
+    return sieve.decode(sieve.encode_ordinary(assigned))
+
+
 def _spell(tokens: Texts) -> pa.Array:
     """Byte strings as strings of their bytes' characters, each of which has two bytes in UTF-8."""
     characters = "".join(chr(_FIRST_CHARACTER + byte) for byte in range(256))

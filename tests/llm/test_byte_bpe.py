@@ -1,10 +1,12 @@
 """The written sentencepiece model gives the ids of tiktoken, and decoding gives the text back."""
 
 import struct
+import sys
 from functools import cache
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
@@ -17,9 +19,8 @@ from tests.llm.corpora import ODD_TEXTS, documents, odd_rows
 
 RANKS, MULTILINGUAL_RANKS = "byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
-# The two libraries may know different versions of Unicode.
-ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
-ANY_TEXT = st.sampled_from(ODD_TEXTS) | st.text(ASSIGNED) | st.text(" \n\x1c\x85'aelst1é")
+CHARACTERS = st.characters(exclude_categories=["Cs"])
+ANY_TEXT = st.sampled_from(ODD_TEXTS) | st.text(CHARACTERS) | st.text(" \n\x1c\x85'aelst1é")
 
 
 def encoding_of(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
@@ -56,6 +57,17 @@ def test_any_vocabulary_merges_as_in_tiktoken_even_with_gaps_and_unreachable_tok
     assert ids[0].as_py() == packed(encoding_of(ranks).encode_ordinary(text))
 
 
+def test_every_assigned_character_is_split_as_in_tiktoken():
+    characters = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(sys.maxunicode))))
+    # Any byte merges with the character before it, unless a pre-token ends between the two.
+    pairs = (before.encode() + byte for before in "a1!\t" for byte in SINGLE_BYTES)
+    ranks = SINGLE_BYTES | {pair: rank for rank, pair in enumerate(pairs, 256)}
+    texts = ["".join(f"{before}{own} " for own in characters) for before in "a1!\t"]
+    ids = Codec(serialise_model(ranks)).encode(pa.array(texts)).to_pylist()
+    expected = [packed(encoding_of(ranks).encode_ordinary(text)) for text in texts]
+    assert [own == wanted for own, wanted in zip(ids, expected)] == [True] * len(texts)
+
+
 def test_the_model_scores_by_negative_rank_and_leaves_texts_as_they_are():
     model = SentencePieceProcessor(model_proto=serialise_model(SINGLE_BYTES | {b"  ": 256}))
     assert [model.get_score(rank) for rank in (0, 65, 256)] == [0, -65, -256]
@@ -68,8 +80,9 @@ def test_texts_may_span_several_runs_of_words(monkeypatch):
     assert ids.to_pylist() == [expected_ids(RANKS, text) for text in ODD_TEXTS]
 
 
-def test_another_pattern_sees_whole_texts():
-    ranks, by_lines = read_ranks(tokenizer_path(RANKS)), r"[^\n]+|\n+"
+@pytest.mark.parametrize("by_lines", [r"[^\n]+|\n+", r"([^\n]+)|(\n)+"])
+def test_another_pattern_sees_whole_texts_and_gives_whole_matches(by_lines):
+    ranks = read_ranks(tokenizer_path(RANKS))
     ids = Codec(serialise_model(ranks), by_lines).encode(pa.array(ODD_TEXTS)).to_pylist()
     encoding = encoding_of(ranks, by_lines)
     assert ids == [packed(encoding.encode_ordinary(text or "")) for text in ODD_TEXTS]
