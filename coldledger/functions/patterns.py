@@ -9,12 +9,13 @@ therefore searched by Python itself, whose matcher keeps its state on the heap.
 import re
 import warnings
 from collections.abc import Iterable
+from functools import cache
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldledger.functions.text import contains_any
@@ -36,17 +37,19 @@ _PLAIN_PART = re.compile(
 # Up to four alternative words. Longer lists would bloat the generated code.
 _PLAIN_WORDS = re.compile(r"[\w \-]+(\|[\w \-]+){0,3}")
 
-# What Python means by its categories and anchors, in Java's terms.
+# What Python means by its categories, in Java's terms, if both know the same version of Unicode.
 _CATEGORIES = {"d": r"\p{Nd}", "s": r"\t-\r\x1c-\x1f\x85\p{Z}", "w": r"\p{L}\p{N}_"}
-_WORD = f"[{_CATEGORIES['w']}]"
+# The planes from here on have no letters, digits or spaces.
+_END_OF_SCRIPTS = 0x40000
+# Python's shorthands and anchors in Java's terms, but for the categories inside their classes.
 _JAVA = {
-    **{f"\\{name}": f"[{members}]" for name, members in _CATEGORIES.items()},
-    **{f"\\{name.upper()}": f"[^{members}]" for name, members in _CATEGORIES.items()},
+    **{rf"\{name}": rf"[\{name}]" for name in _CATEGORIES},
+    **{rf"\{name.upper()}": rf"[^\{name}]" for name in _CATEGORIES},
     ".": r"[^\n]",
     "^": r"\A",
     "$": r"(?=\n?\z)",
     r"\Z": r"\z",
-    r"\b": f"(?:(?<!{_WORD})(?={_WORD})|(?<={_WORD})(?!{_WORD}))",
+    r"\b": r"(?:(?<![\w])(?=[\w])|(?<=[\w])(?![\w]))",
     "(": "(?:",
 }
 # This asks for no character, but one beyond 16 bits makes Java step and look behind by code points.
@@ -118,9 +121,32 @@ def to_java(pattern: str) -> str | None:
 
 def _spell(part: re.Match) -> str:
     text = part["character"] or part[0]
-    if text.startswith("["):
-        text = re.sub(r"\\([dsw])", lambda name: _CATEGORIES[name[1]], text.replace("-]", r"\-]"))
-    return _JAVA.get(text, text) + (part["repeat"] or "")
+    text = _JAVA.get(text) or text.replace("-]", r"\-]")
+    return re.sub(r"\\([dsw])", lambda name: _members(name[1]), text) + (part["repeat"] or "")
+
+
+@cache
+def _members(category: str) -> str:
+    """Exactly the characters that Python counts to a category, for use inside a class of Java.
+
+    The JVM is asked once where its version of Unicode differs. ASCII text never reaches the
+    corrections.
+    """
+    members = _CATEGORIES[category]
+    java = getattr(SparkSession.active()._jvm, "java.util.regex.Pattern")
+    characters = np.arange(_END_OF_SCRIPTS, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    inside, outside = (re.sub(rf"\{name}+", "", characters) for name in category.upper() + category)
+    missing = java.compile(f"[{members}]+").matcher(inside).replaceAll("")
+    surplus = java.compile(f"[^{members}]+").matcher(outside).replaceAll("")
+    if missing:
+        members += rf"[[^\x00-\x7f]&&[{_as_ranges(missing)}]]"
+    return f"[[{members}]&&[^{_as_ranges(surplus)}]]" if surplus else members
+
+
+def _as_ranges(ascending: str) -> str:
+    codes = np.fromiter(map(ord, ascending), int)
+    runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
+    return "".join(chr(run[0]) + f"-{chr(run[-1])}" * (len(run) > 1) for run in runs)
 
 
 def _search_plain(text: Column, pattern: str) -> Column:

@@ -4,6 +4,7 @@ All descriptions and patterns are made up for the tests.
 """
 
 import random
+import sys
 from functools import partial
 from itertools import product
 
@@ -71,6 +72,24 @@ def test_whatever_is_spelt_out_for_java_finds_the_same_texts(spark):
         assert found == [text for text in texts if python_finds(pattern, text)], pattern
 
 
+def test_categories_hold_the_same_characters_whichever_unicode_the_jvm_knows(spark):
+    assigned = [own for own in map(chr, range(sys.maxunicode)) if own.isprintable() or own < "一"]
+    tried = [r"\w", r"\W", r"\d", r"\S", r"[^\w\s-]", r"[\d.,]", r"\b"]
+    characters = spark.range(1).select(F.lit("".join(assigned)).alias("text"))
+    singly = characters.select(F.explode(F.regexp_extract_all("text", F.lit("(?s)."), 0)))
+    patterns, own = Patterns(tried), F.col("col")
+    hits = (F.collect_list(F.when(patterns.match(own, F.lit(name)), own)) for name in tried)
+    for pattern, found in zip(tried, singly.agg(*hits).first()):
+        assert set(found) ^ set(filter(compiled(pattern).search, assigned)) == set(), pattern
+
+
+def test_the_longest_plain_pattern_of_word_boundaries_still_runs(spark):
+    pattern = "|".join(rf"\b{number}\b" for number in range(10, 38))
+    assert to_java(pattern)
+    numbers = spark.range(1000).selectExpr("string(id) AS text")
+    assert numbers.where(Patterns([pattern]).match(F.col("text"), F.lit(pattern))).count() == 28
+
+
 def test_every_job_agrees_with_python_on_long_descriptions(spark, data):
     patterns = [r"SEAL(.|\n)*KIT", r"(A)X(?<=\1X)"]
     filling = "RING\n" * 1600
