@@ -4,6 +4,7 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +14,7 @@ from coldledger.plans.rulebook import Rulebook
 from coldledger.plans.spares_trials import trial_spares_patterns
 from coldledger.plans.update import HistoryJob, Inputs, rebuild_by_tokens
 from coldledger.queries import QUERIES
-from coldledger.runtime import build_session
+from coldledger.runtime import build_session, scratch_scope
 from coldledger.sinks.history import HistoryStore
 from coldledger.sinks.outputs import Outputs
 from coldledger.sinks.versions import VersionedFolder
@@ -198,7 +199,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("coldledger").setLevel(logging.INFO)
-    args.run(build_session(f"coldledger {args.run.__name__}"), args)
+    spark = build_session(f"coldledger {args.run.__name__}")
+    with nullcontext() if args.run is status else scratch_scope(spark):
+        args.run(spark, args)
 
 
 def _rule_files(args: argparse.Namespace) -> RuleFiles:

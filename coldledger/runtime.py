@@ -12,9 +12,15 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from coldledger.sources.storage import Folder
+
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+_COMMON_PART = "coldledger"
+# The setting that names the part of the shared folder in which a session stages its tables.
+_STAGE_PART = "coldledger.stage.part"
+
 
 def build_session(name: str = "coldledger", settings: dict[str, str] | None = None) -> SparkSession:
     """A session for these jobs. Master, memory and partition counts are left to the cluster."""
@@ -56,9 +62,9 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
+def scratch_folder(spark: SparkSession, purpose: str, part: str = _COMMON_PART) -> str:
     """The path of a new folder in the shared scratch space."""
-    return f"{shared_folder(spark)}/coldledger/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_folder(spark)}/{part}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -69,9 +75,25 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, so that later passes read only their columns."""
-    path = path or scratch_folder(rows.sparkSession, "stage")
+    spark = rows.sparkSession
+    path = path or scratch_folder(spark, "stage", spark.conf.get(_STAGE_PART, _COMMON_PART))
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release, at its end, the tables that the session put through :func:`stage` without a path.
+
+    They are kept in a new folder of the scope's own, so results that rest on them must be saved
+    inside it. Outputs of jobs stay, also in the scratch space. A scope within another leaves its
+    tables to the outer one.
+    """
+    with (
+        Folder(spark, shared_folder(spark)).temporary(_COMMON_PART) as part,
+        session_defaults(spark, {_STAGE_PART: part}),
+    ):
+        yield
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import os
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import suppress
+from contextlib import contextmanager, suppress
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -56,6 +56,16 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(unfinished, target):
             raise FileExistsError(f"{self.uri}/{name}")
 
+    @contextmanager
+    def temporary(self, purpose: str) -> Iterator[str]:
+        """Make a new folder in this one and give its name. It is removed again, with its files."""
+        name = f"{purpose}-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._child(name))
+        try:
+            yield name
+        finally:
+            self._files.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._path_of(f"{self.uri}/{name}")
 

@@ -1,11 +1,13 @@
 """The command line, on the files that analysts keep."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from coldledger import presets
 from coldledger.cli import main
+from coldledger.runtime import scratch_folder, scratch_scope, stage, together
 from coldledger.sinks.history import HistoryStore
 from coldledger.sinks.outputs import Outputs
 from coldledger.sinks.staging import Staging
@@ -60,6 +62,21 @@ def test_from_delivered_files_to_a_corrected_history(spark, tmp_path, capsys):
     assert history() == []
 
 
+def test_a_run_releases_its_own_scratch_tables_and_no_others_even_if_it_fails(spark):
+    def staged(path: str | None = None) -> Path:
+        return Path.from_uri(stage(spark.range(3, numPartitions=1), path).inputFiles()[0])
+
+    earlier = staged()
+    with pytest.raises(OSError, match="stopped"), scratch_scope(spark):
+        with scratch_scope(spark):
+            own = together(spark, staged, staged)
+        output = staged(scratch_folder(spark, "output"))
+        assert all(map(Path.exists, own))
+        raise OSError("stopped")
+    assert not any(map(Path.exists, own))
+    assert earlier.exists() and output.exists() and staged().parents[1] == earlier.parents[1]
+
+
 def test_a_query_is_saved(spark, data, tmp_path):
     folder, output = data(declarations=[line()]), str(tmp_path / "out")
     main(["query", "monthly_competitor_value", "--data", folder, "--output", output, "--csv"])
