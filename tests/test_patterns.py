@@ -11,6 +11,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from coldledger.functions import patterns as spelling
 from coldledger.functions.patterns import MAX_PRECOMPILED_PATTERNS, Patterns, compiled, to_java
 from coldledger.operators.spares import SparesRules
 from coldledger.plans import maintenance, stages
@@ -83,6 +84,15 @@ def test_categories_hold_the_same_characters_whichever_unicode_the_jvm_knows(spa
         assert set(found) ^ set(filter(compiled(pattern).search, assigned)) == set(), pattern
 
 
+def test_characters_that_only_the_jvm_counts_to_a_category_are_left_out(spark, monkeypatch):
+    monkeypatch.setitem(spelling._CATEGORIES, "d", r"\p{N}")
+    monkeypatch.setattr(spelling, "_members", spelling._members.__wrapped__)
+    texts, tried = ["7", "٣", "²", "½", "A"], [r"\d", r"\D", r"[^A\d]"]
+    found = (F.lit(text).rlike(to_java(pattern)) for pattern, text in product(tried, texts))
+    (matches,) = spark.range(1).select(F.array(*found)).first()
+    assert matches == [python_finds(*pair) for pair in product(tried, texts)]
+
+
 def test_the_longest_plain_pattern_of_word_boundaries_still_runs(spark):
     pattern = "|".join(rf"\b{number}\b" for number in range(10, 38))
     assert to_java(pattern)
