@@ -13,6 +13,7 @@ in the shards where they lie.
 import heapq
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -233,7 +234,7 @@ class _Shard:
         counts = Texts.of(postings["counts"][1:]).data.view("<u4").astype(np.int64)
         impacts = 10**9 * counts // (1000 * counts + damping[places])
         self.peaks = np.maximum.reduceat(impacts, offsets[:-1])
-        self.bitmaps = [_bitmap(own, len(lengths)) for own in np.split(places, offsets[1:-1])]
+        self.bitmaps = [_bitmap(places[slice(*own)], len(lengths)) for own in pairwise(offsets)]
 
         by_place = np.argsort(places, kind="stable")
         self._terms = np.repeat(np.arange(len(self.peaks)), np.diff(offsets))[by_place]
@@ -245,7 +246,8 @@ class _Shard:
         queries, weights = (field.to_numpy() for field in self._uses.flatten().flatten())
         terms = pc.list_parent_indices(self._uses).to_numpy()
         order = np.argsort(queries)
-        for own in np.split(order, run_offsets(queries[order])[1:-1]):
+        for start, end in pairwise(run_offsets(queries[order])):
+            own = order[start:end]
             yield int(queries[own[0]]), terms[own], weights[own]
 
     def score(self, place: int, weights: np.ndarray) -> int:

@@ -61,6 +61,15 @@ def test_results_equal_brute_force_for_any_shards_and_blocks(spark, shard_bytes,
     assert Counter(map(tuple, found.collect())) == brute_force(docs, items, 7)
 
 
+@pytest.mark.parametrize("terms_per_block", [1, 2**16])
+def test_a_shard_may_hold_none_of_the_terms_asked_for(spark, terms_per_block):
+    docs = list(enumerate(["alpha beta", "gamma", None, "delta", "?!", "gamma beta", "omega"]))
+    items = [(1, "alpha"), (2, "gamma unheard"), (3, "unheard")]
+    index = LexicalIndex.build(documents(spark, docs), shard_bytes=1)
+    found = index.search(spark.createDataFrame(items, ITEMS), terms_per_block=terms_per_block)
+    assert Counter(map(tuple, found.collect())) == brute_force(docs, items, 10)
+
+
 def test_a_term_of_every_document_weighs_nothing_and_shards_bound_their_documents(spark, tmp_path):
     docs = spark.range(70_000, numPartitions=1).selectExpr(
         "id AS doc_id", "if(id % 34999 = 1, 'a rare', 'a') AS text"
