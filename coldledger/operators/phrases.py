@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coldledger import presets
 from coldledger.functions.text import substrings
-from coldledger.runtime import broadcast_if_small, fan_out, fetch_if_small, quoted
+from coldledger.runtime import broadcast_if_small, fan_out, fetch_if_small
 
 _HEAD_LENGTH = 3
 _UNINDEXED = 8
@@ -50,17 +50,23 @@ class PhraseTable:
     def label(self, rows: DataFrame, text: Column) -> DataFrame:
         """Add the label columns of the winning phrase, or nulls if none occurs.
 
-        They come from a generator, so that a later filter cannot repeat the search.
+        The rows' own columns stay as they are, whatever their names.
         """
-        searched = rows.withColumn("searched", text)
+        carried = [f"carried_{place}" for place in range(len(rows.columns))]
+        searched = rows.select("*", text).toDF(*carried, "searched")
         if self._fetched is None:
-            return self._joined(searched).select(*rows.columns, "labels.*")
+            labelled = self._joined(searched).selectExpr(*carried, "labels.*")
+        else:
+            labelled = self._looked_up(searched, carried)
+        return labelled.toDF(*rows.columns, *self._phrases.schema["labels"].dataType.names)
+
+    def _looked_up(self, rows: DataFrame, kept: Sequence[str]) -> DataFrame:
+        """The labels come from a generator, so that a later filter cannot repeat the search."""
         ordered = sorted(self._fetched, key=lambda row: (row.priority is not None, row.priority))
         kind = self._phrases.schema["labels"].dataType.simpleString()
         labels = _constant([row.labels.asDict() for row in ordered], kind)
-        kept = list(map(quoted, rows.columns))
         return (
-            searched.selectExpr("*", "binary(searched) AS content")
+            rows.selectExpr("*", "binary(searched) AS content")
             .selectExpr("*", f"{_first_occurring([row.phrase for row in ordered])} AS winner")
             .selectExpr(*kept, f"inline(array(get({labels}, winner)))")
         )

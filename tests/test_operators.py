@@ -241,6 +241,16 @@ def test_the_first_phrase_that_occurs_wins(spark, number, shortest, unused):
     assert_same_rows(labelled.collect(), [(text, *winner(text)) for text in texts])
 
 
+@pytest.mark.parametrize("unused", [12, MAX_BROADCAST_ROWS])
+def test_labelling_leaves_columns_of_any_name_alone(spark, unused):
+    table = spark.range(-1, unused).selectExpr("id AS priority", "'A' || id || 'Z' AS phrase")
+    names = ["text", "searched", "content", "winner", "labels", "place", "carried_0", "a.b"]
+    rows = spark.createDataFrame([("xA7Z", *range(7))], names)
+    labelled = PhraseTable(table.selectExpr("*", "phrase AS label")).label(rows, F.col("text"))
+    assert labelled.columns == [*names, "label"]
+    assert labelled.collect() == [("xA7Z", *range(7), "A7Z")]
+
+
 def test_the_sample_depends_on_the_seed_and_not_on_row_order(spark, data):
     lines = [line(line_id=number) for number in range(400)]
 
