@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coldledger.llm.arrays import Texts, offsets_of, release_memory, run_offsets
+from coldledger.llm.arrays import Texts, offsets_of, ranges, release_memory, run_offsets, run_sums
 from coldledger.runtime import broadcast_if_small, quoted, scratch_folder, ship_with_tasks, stage
 
 SHARD_BYTES = 4 * 2**20
@@ -177,8 +177,7 @@ class ShardRanking:
 
         scored = []
         while group := masks.pop(needed()):
-            for place in _members(group):
-                score = shard.score(place, by_term)
+            for score, place in shard.leaders(group, by_term, self._limit):
                 if score >= needed():
                     scored.append((score, place))
                     (heapq.heappush if len(best) < self._limit else heapq.heappushpop)(best, score)
@@ -239,7 +238,7 @@ class _Shard:
         by_place = np.argsort(places, kind="stable")
         self._terms = np.repeat(np.arange(len(self.peaks)), np.diff(offsets))[by_place]
         self._impacts = impacts[by_place]
-        self._offsets = offsets_of(np.bincount(places, minlength=len(lengths))).tolist()
+        self._offsets = offsets_of(np.bincount(places, minlength=len(lengths)))
 
     def queries(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Each query that has terms here, with those terms and their weights."""
@@ -250,7 +249,22 @@ class _Shard:
             own = order[start:end]
             yield int(queries[own[0]]), terms[own], weights[own]
 
-    def score(self, place: int, weights: np.ndarray) -> int:
+    def leaders(self, group: int, weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+        """Score and place of a group's ``limit`` best documents; of equals, the first ones.
+
+        A crowded group, such as the copies of one text, is scored in one go.
+        """
+        if group.bit_count() <= limit:
+            return ((self._score(place, weights), place) for place in _members(group))
+        packed = np.frombuffer(group.to_bytes(group.bit_length() // 8 + 1, "little"), np.uint8)
+        places = np.flatnonzero(np.unpackbits(packed, bitorder="little"))
+        held = self._offsets[places + 1] - self._offsets[places]
+        own = ranges(self._offsets[places], held)
+        scores = run_sums(weights[self._terms[own]] * self._impacts[own], offsets_of(held))
+        best = np.argsort(-scores, kind="stable")[:limit]
+        return zip(scores[best].tolist(), places[best].tolist())
+
+    def _score(self, place: int, weights: np.ndarray) -> int:
         own = slice(self._offsets[place], self._offsets[place + 1])
         return int(weights[self._terms[own]] @ self._impacts[own])
 
