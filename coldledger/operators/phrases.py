@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from coldledger import presets
 from coldledger.functions.text import substrings
-from coldledger.runtime import broadcast_if_small, fan_out, fetch_if_small
+from coldledger.runtime import broadcast_if_small, fan_out, fetch_if_small, quoted
 
 _HEAD_LENGTH = 3
 _UNINDEXED = 8
 _SLOTS_PER_KEY = 8
 _LONGEST_STRIDE = 6
+_HELPER_COLUMNS = ("searched", "content", "winner", "labels")
 
 
 def join_contained(texts: DataFrame, text: str, phrases: DataFrame, phrase: str) -> DataFrame:
@@ -52,12 +53,13 @@ class PhraseTable:
 
         The rows' own columns stay as they are, whatever their names.
         """
-        carried = [f"carried_{place}" for place in range(len(rows.columns))]
-        searched = rows.select("*", text).toDF(*carried, "searched")
+        aside = "_" * max(map(len, rows.columns))
+        names = [name + aside if name.lower() in _HELPER_COLUMNS else name for name in rows.columns]
+        searched, kept = rows.select("*", text).toDF(*names, "searched"), list(map(quoted, names))
         if self._fetched is None:
-            labelled = self._joined(searched).selectExpr(*carried, "labels.*")
+            labelled = self._joined(searched).selectExpr(*kept, "labels.*")
         else:
-            labelled = self._looked_up(searched, carried)
+            labelled = self._looked_up(searched, kept)
         return labelled.toDF(*rows.columns, *self._phrases.schema["labels"].dataType.names)
 
     def _looked_up(self, rows: DataFrame, kept: Sequence[str]) -> DataFrame:

@@ -244,7 +244,7 @@ def test_the_first_phrase_that_occurs_wins(spark, number, shortest, unused):
 @pytest.mark.parametrize("unused", [12, MAX_BROADCAST_ROWS])
 def test_labelling_leaves_columns_of_any_name_alone(spark, unused):
     table = spark.range(-1, unused).selectExpr("id AS priority", "'A' || id || 'Z' AS phrase")
-    names = ["text", "searched", "content", "winner", "labels", "place", "carried_0", "a.b"]
+    names = ["text", "searched", "content", "winner", "labels", "place", "content_", "a.b"]
     rows = spark.createDataFrame([("xA7Z", *range(7))], names)
     labelled = PhraseTable(table.selectExpr("*", "phrase AS label")).label(rows, F.col("text"))
     assert labelled.columns == [*names, "label"]
