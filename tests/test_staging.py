@@ -8,11 +8,13 @@ from pathlib import Path
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 
 from coldledger.plans.update import HistoryJob, Inputs, rebuild_by_tokens
 from coldledger.runtime import checkpoint, together
 from coldledger.sinks.outputs import Outputs
 from coldledger.sinks.staging import Staging, first_load_to_fold
+from coldledger.sources import storage
 from coldledger.sources.deliveries import DeliveryFolder
 from coldledger.sources.rule_files import RuleFiles
 from coldledger.streaming.jobs import WorkbookStaging
@@ -135,6 +137,22 @@ def test_a_large_folder_is_listed_whole_and_a_vanished_file_gives_no_row(spark,
     assert [row.file_path for row in parsed.collect()] == ["2025/2.xlsx"]
 
 
+def test_storage_that_is_not_mounted_is_listed_like_a_mounted_folder(tmp_path, monkeypatch):
+    (tmp_path / "2025/deeper").mkdir(parents=True)
+    for size, name in enumerate(["empty.xlsx", "two words.xlsx", "一月%20.xlsx", "deeper/a.xlsx"]):
+        (tmp_path / "2025" / name).write_bytes(b"x" * size)
+    mounted, store = storage.task_file_system, SubTreeFileSystem(str(tmp_path), LocalFileSystem())
+
+    def reach(uri: str) -> tuple:
+        return (store, uri.removeprefix("store:")) if uri.startswith("store:") else mounted(uri)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(storage, "task_file_system", reach)
+        listed, absent = (sorted(storage.list_from_task(f"store:{year}")) for year in (2025, 2022))
+    assert listed == sorted(storage.list_from_task(f"file:{tmp_path}/2025"))
+    assert [size for _, size, _ in listed] == [0, 1, 2] and absent == []
+
+
 def test_a_second_rebuild_equals_one_into_a_new_folder(spark, data, inbox, tmp_path):
     inputs = Inputs(RuleFiles.in_folder(data()), workbooks=str(tmp_path / "in"))
     lasting, new = (partial(rebuild_by_tokens, spark, inputs, str(tmp_path / n)) for n in "ab")
