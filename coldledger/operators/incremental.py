@@ -1,6 +1,5 @@
 """Telling new rows from old ones, and uniting them."""
 
-import json
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple, Self
@@ -10,14 +9,15 @@ from pyspark.sql import functions as F
 
 from coldledger import schemas
 from coldledger.functions.dates import iso_date, months_before, trade_date
+from coldledger.operators.dealing import deal_by_month
 from coldledger.operators.screening import without_car_makers
 from coldledger.runtime import checkpoint
 
 # Files disagree on whether these are null or '' when missing, which would hide repeated rows.
 EMPTY_WHEN_MISSING = ["detailed_description", "origin_country"]
 
-# A month beyond this many rows is merged and written by several tasks.
-ROWS_PER_TASK = 1_000_000
+# A task holds the rows that it merges and writes in memory, at about 1.5 KB each.
+ROWS_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -111,22 +111,17 @@ def merge_rows(
             F.expr(f"filter(approx_top_k(digest, 100, 1000), d -> d.count > {rows_per_task}) hot"),
         )
     )
-    months = sizes.selectExpr("decl_year * 100 + decl_month", "old_rows + batch_rows", "hot.item")
-    tasks, hot = {}, []
-    for month, size, digests in months.collect():
-        tasks[month] = size // rows_per_task + 1
+    months = sizes.selectExpr(*schemas.MONTH, "old_rows + batch_rows", "hot.item")
+    counts, hot = {}, []
+    for year, month, size, digests in months.collect():
+        counts[year, month] = size
         hot += digests
 
     rows = old.union(batch)
     if hot:
         rows = rows.where(~digest.isin(hot)).union(rows.where(digest.isin(hot)).distinct())
-    by_month = F.from_json(F.lit(json.dumps(tasks)), "map<string, bigint>")
-    buckets = by_month[F.expr("string(decl_year * 100 + decl_month)")]
-    bucket = F.pmod(F.xxhash64(*schemas.HISTORY), buckets)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = cores + sum(tasks.values()) - len(tasks)
-    dealt = rows.withColumn("bucket", bucket).repartition(partitions, *schemas.MONTH, "bucket")
-    return dealt.distinct().drop("bucket"), sizes.drop("hot")
+    dealt = deal_by_month(rows, counts, F.xxhash64(*schemas.HISTORY), rows_per_task)
+    return dealt.drop("part").distinct().drop("task"), sizes.drop("hot")
 
 
 def absent_rows(batch: DataFrame, old: DataFrame) -> DataFrame:
