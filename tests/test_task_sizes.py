@@ -58,3 +58,7 @@ def test_large_months_are_cut_and_small_ones_share_tasks(spark):
 
 def test_the_main_run_merges_in_bounded_tasks(run_on_many_months):
     assert run_on_many_months(runs.update_import_history) == (2, ROWS_PER_TASK)
+
+
+def test_a_takeover_merges_in_bounded_tasks(run_on_many_months):
+    assert run_on_many_months(maintenance.take_over_history) == (0, ROWS_PER_TASK)
