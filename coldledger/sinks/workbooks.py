@@ -1,13 +1,18 @@
 """Workbook files, written by executors."""
 
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldledger import schemas
-from coldledger.runtime import broadcast_if_small, ship_with_tasks
+from coldledger.operators.dealing import deal_by_month
+from coldledger.runtime import ship_with_tasks
 from coldledger.sources import xlsx
 from coldledger.sources.deliveries import is_delivery
 from coldledger.sources.storage import Folder, exists_from_task, write_from_task
@@ -40,6 +45,8 @@ def write_monthly_workbooks(
     A large month continues in files that end in ``_part2``, ``_part3`` and so on. Rows are dealt
     to parts by their values and their input partition. That spreads even identical rows, and is
     the same when a lost task runs again. ``sizes`` may give each month's ``count``, if it is known.
+
+    Spark sorts the rows, so that Python holds only one batch of them and one compressed file.
     """
     folder = Folder(rows.sparkSession, path)
     folder.create()
@@ -47,26 +54,24 @@ def write_monthly_workbooks(
 
     if sizes is None:
         sizes = rows.groupBy(*schemas.MONTH).count()
-    parts = F.ceil(F.col("count") / rows_per_workbook)
-    dealt = (
-        rows.select(*columns, F.spark_partition_id().alias("origin"))
-        .join(broadcast_if_small(sizes), list(schemas.MONTH))
-        .withColumn("part", F.pmod(F.hash(*columns).cast("bigint") + F.col("origin"), parts) + 1)
+    months = sizes.select(*schemas.MONTH, "count").dropna().collect()
+    dealt = deal_by_month(
+        rows.dropna(subset=list(schemas.MONTH)).select(*columns),
+        {(year, month): count for year, month, count in months},
+        F.hash(*columns).cast("bigint") + F.spark_partition_id(),
+        rows_per_workbook,
     )
+    in_order = dealt.sortWithinPartitions(*schemas.MONTH, "part", *map(F.asc_nulls_last, columns))
+    stem = "'imports_' || decl_month || '_' || decl_year || if(part > 0, '_part' || (part + 1), '')"
+    named = in_order.select(*columns, F.expr(stem).alias("stem"))
 
-    def write(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        year, month, part = (value.as_py() for value in key)
-        name = f"imports_{month}_{year}" + (f"_part{part}" if part > 1 else "")
-        table = group.select(columns).sort_by([(column, "ascending") for column in columns])
-        starts = range(0, table.num_rows, sheet_limit - 1)
-        for sequel, start in enumerate(starts, 1):
-            suffix = f"_continued{sequel}" if sequel > 1 else ""
-            content = xlsx.write_table(table.slice(start, sheet_limit - 1))
-            write_from_task(uri, f"{name}{suffix}.xlsx", content)
-        return pa.table({"files": [len(starts)]})
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, pieces in groupby(_by_file(batches, sheet_limit - 1), itemgetter(0)):
+            write_from_task(uri, name, xlsx.write_table(columns, map(itemgetter(1), pieces)))
+            yield pa.record_batch({"files": [1]})
 
     ship_with_tasks()
-    return _count_files(dealt.groupBy(*schemas.MONTH, "part").applyInArrow(write, "files bigint"))
+    return _count_files(named.mapInArrow(write, "files bigint"))
 
 
 def stored_paths(archive: DataFrame) -> DataFrame:
@@ -121,5 +126,23 @@ def restore_files(files: DataFrame, root: str, *, overwrite: bool = False) -> in
     return _count_files(files.select("stored_path", "file_bytes").mapInArrow(write, "files bigint"))
 
 
+def _by_file(
+    batches: Iterable[pa.RecordBatch], rows_per_file: int
+) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Cut batches where their ``stem`` changes or a file is full, and name each piece's file."""
+    placed = Counter()
+    for batch in batches:
+        rows = batch.select([name for name in batch.schema.names if name != "stem"])
+        runs, start = pc.run_end_encode(batch["stem"]), 0
+        for stem, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+            while start < end:
+                full_files, filled = divmod(placed[stem], rows_per_file)
+                size = min(end - start, rows_per_file - filled)
+                suffix = f"_continued{full_files + 1}" if full_files else ""
+                yield f"{stem}{suffix}.xlsx", rows.slice(start, size)
+                placed[stem] += size
+                start += size
+
+
 def _count_files(written: DataFrame) -> int:
     return written.agg(F.sum("files")).first()[0] or 0

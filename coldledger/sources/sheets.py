@@ -1,7 +1,7 @@
 """Workbooks as rows of cell texts. Executors decode one file at a time; Spark does the typing."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import batched
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,8 +47,9 @@ def decode_sheets(
 
     ``titles`` maps wanted columns to their headers. With it, ``cells`` holds just these columns,
     each from under its leftmost header, and ``lacking`` names those that the file does not have.
-    If ``strict``, damage and lacking columns fail the job. With ``contents``, the task that decodes
-    a file fetches it too, so that its bytes need not pass through the JVM.
+    If ``strict``, damage and lacking columns fail the job, so rows need not be held back until
+    their file has proved whole. With ``contents``, the task that decodes a file fetches it too, so
+    that its bytes need not pass through the JVM.
     """
     kept = {name: kind for name, kind in files.dtypes if name != "file_bytes"}
     types = [arrow_type for _, arrow_type in _DECODED.values()]
@@ -57,7 +58,7 @@ def decode_sheets(
         for index, content in enumerate(contents(batch)):
             if content is None:
                 continue
-            for record in _records(content, header_row, titles or {}):
+            for record in _records(content, header_row, titles or {}, strict):
                 *_, lacking, _, damage = record
                 if strict and (damage or lacking):
                     (file,) = batch.select(list(kept)).slice(index, 1).to_pylist()
@@ -105,18 +106,27 @@ def read_sheet_table(
     return rows.withColumns(typed_cells(schema)).select("sheet_row", *schema)
 
 
-def _records(content: bytes, header_row: int, titles: Titles) -> Iterator[tuple]:
+def _records(content: bytes, header_row: int, titles: Titles, streamed: bool) -> Iterator[tuple]:
+    """A file's rows. If they are ``streamed``, some may come before the row about its damage."""
+    read = xlsx.stream_first_sheet if streamed else xlsx.read_first_sheet
     try:
-        rows = xlsx.read_first_sheet(content)
+        yield from _under_header(iter(read(content)), header_row, titles)
     except xlsx.UnreadableWorkbook as damage:
         yield None, None, None, None, str(damage)
-        return
-    found = next((cells for number, cells in rows if number == header_row), [])
+
+
+def _under_header(rows: Iterator[tuple], header_row: int, titles: Titles) -> Iterator[tuple]:
+    passed, found = [], []
+    for number, cells in rows:
+        passed.append((number, cells))
+        if number == header_row:
+            found = cells
+            break
     header = [(title or "").strip(" ") for title in found]
     lacking = [name for name, title in titles.items() if title not in header]
     places = [header.index(title) if title in header else None for title in titles.values()]
     yield None, None, lacking, header, None
-    for number, cells in rows:
+    for number, cells in chain(passed, rows):
         if number >= header_row:
             wanted = list(map(dict(enumerate(cells)).get, places)) if titles else cells
             yield number, wanted, lacking, None, None

@@ -1,11 +1,14 @@
 """Workbooks and CSV files: exact round trips, and damaged input, which is made up for the tests."""
 
 import io
+import tracemalloc
 import zipfile
 from collections import Counter
 from datetime import date
 from itertools import product
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -22,6 +25,7 @@ from coldledger.sources import xlsx
 from coldledger.sources.csv_files import InvalidFile, read_csv, read_history_csv, read_rates_csv
 from coldledger.sources.deliveries import DeliveryFolder
 from coldledger.sources.rule_files import read_lexicon
+from coldledger.sources.sheets import decode_sheets
 from coldledger.streaming.replay import stream_workbook_arrivals
 from tests.helpers import assert_same_rows, history_row, line, local, parse_day, read_rows, sheet_of
 from tests.naive import read_deliveries
@@ -275,6 +279,59 @@ def test_a_large_month_of_identical_rows_continues_in_further_files(spark, tmp_p
     assert sum(len(sheet) - 1 for sheet in sheets.values()) == 90
 
 
+def test_workbooks_are_written_batch_by_batch_and_in_order(session_with, tmp_path):
+    spark = session_with({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    rows = spark.range(0, 60, 1, 4).selectExpr(
+        "2025 decl_year", "int(id % 3 + 1) decl_month", "nullif(59 - id, 2) AS number"
+    )
+    assert write_monthly_workbooks(rows, rows.columns, str(tmp_path), sheet_limit=12) == 6
+    first, second = (
+        xlsx.read_first_sheet((tmp_path / f"imports_1_2025{suffix}.xlsx").read_bytes())
+        for suffix in ("", "_continued2")
+    )
+    assert len(first) == 12 and first[0] == second[0] == (1, rows.columns)
+    assert [cells[2] for _, cells in first[1:] + second[1:]] == [*map(str, range(5, 60, 3)), None]
+
+
+def decoded_here(content: bytes, **options):
+    """The batches that a task makes of one workbook, from this process."""
+    held = pa.record_batch({"path": ["a.xlsx"], "file_bytes": [content]})
+    files = SimpleNamespace(dtypes=[("path", "string")], mapInArrow=lambda task, _: task([held]))
+    return decode_sheets(files, 1, {"text": "text"}, **options)
+
+
+def long_sheet(rows: int) -> bytes:
+    return xlsx.write_sheet([pa.record_batch({"text": ["text", *["x" * 500] * rows]})])
+
+
+def test_reading_a_report_back_takes_no_more_memory_for_more_rows():
+    def held_bytes(rows: int) -> int:
+        batches = decoded_here(long_sheet(rows), strict=True)
+        tracemalloc.start()
+        try:
+            assert next(batches).num_rows > 1
+            held = tracemalloc.take_snapshot()
+        finally:
+            tracemalloc.stop()
+        assert max(batch["sheet_row"][-1].as_py() for batch in batches) == rows + 1
+        by_codec = held.filter_traces([tracemalloc.Filter(True, xlsx.__file__)])
+        return sum(trace.size for trace in by_codec.traces)
+
+    assert held_bytes(36_000) < 1.2 * held_bytes(12_000)
+
+
+def test_damage_after_many_rows_fails_a_strict_read_and_gives_no_row_otherwise():
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(long_sheet(12_000))) as whole:
+        with zipfile.ZipFile(buffer, "w") as cut:
+            for name in whole.namelist():
+                cut.writestr(name, whole.read(name).removesuffix(b"</worksheet>"))
+    with pytest.raises(ValueError, match="Unreadable workbook"):
+        list(decoded_here(buffer.getvalue(), strict=True))
+    (batch,) = decoded_here(buffer.getvalue())
+    assert batch.num_rows == 1 and batch["damage"][0].as_py().startswith("ParseError")
+
+
 def test_sorted_files_read_in_order(session_with, folders, tmp_path):
     spark = session_with(
         {"spark.sql.adaptive.enabled": "false", "spark.sql.files.maxRecordsPerFile": "100"}
