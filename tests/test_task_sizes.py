@@ -60,5 +60,9 @@ def test_the_main_run_merges_in_bounded_tasks(run_on_many_months):
     assert run_on_many_months(runs.update_import_history) == (2, ROWS_PER_TASK)
 
 
+def test_publishing_merges_in_bounded_tasks(run_on_many_months):
+    assert run_on_many_months(runs.publish_history) == (1, ROWS_PER_TASK)
+
+
 def test_a_takeover_merges_in_bounded_tasks(run_on_many_months):
     assert run_on_many_months(maintenance.take_over_history) == (0, ROWS_PER_TASK)
