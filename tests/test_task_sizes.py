@@ -64,5 +64,9 @@ def test_publishing_merges_in_bounded_tasks(run_on_many_months):
     assert run_on_many_months(runs.publish_history) == (1, ROWS_PER_TASK)
 
 
+def test_a_replay_merges_in_bounded_tasks(run_on_many_months):
+    assert run_on_many_months(runs.replay_last_month) == (1, ROWS_PER_TASK)
+
+
 def test_a_takeover_merges_in_bounded_tasks(run_on_many_months):
     assert run_on_many_months(maintenance.take_over_history) == (0, ROWS_PER_TASK)
