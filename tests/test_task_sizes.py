@@ -68,5 +68,9 @@ def test_a_replay_merges_in_bounded_tasks(run_on_many_months):
     assert run_on_many_months(runs.replay_last_month) == (1, ROWS_PER_TASK)
 
 
+def test_a_resumed_update_merges_in_bounded_tasks(run_on_many_months):
+    assert run_on_many_months(runs.resume_stopped_update) == (1, ROWS_PER_TASK)
+
+
 def test_a_takeover_merges_in_bounded_tasks(run_on_many_months):
     assert run_on_many_months(maintenance.take_over_history) == (0, ROWS_PER_TASK)
