@@ -9,7 +9,9 @@ from coldledger.functions.text import substrings
 from coldledger.runtime import broadcast_if_small, checkpoint, fan_out, stage, together
 
 # A trigram under which more partners than this are indexed is searched in blocks, by several tasks.
-MEMBERS_PER_BLOCK = 500
+MEMBERS_PER_BLOCK = 20_000
+# The sizes of the partners on one shelf lie within this factor of each other.
+_SHELF_WIDTH = 1.09
 
 _BITMAP = [f"bits_{word}" for word in range(6)]
 # Filters allow for this much rounding, so that they never discard a pair at the threshold.
@@ -29,12 +31,14 @@ def find_partners(
 
     With trigrams ordered from rare to frequent, two similar texts share one near their fronts, so
     only those are keys, and the wording of a template seldom is. A text first meets just one
-    delegate under each of its keys, which settles most texts at a cost linear in their number. Only
-    the texts left over meet the other partners under their keys, all of them.
+    delegate under each of its keys, which settles a crowd of near copies at a linear cost. The
+    texts left over get their most similar partner. For them, the partners under a key are packed
+    into shelves by size, and a text opens only the shelves that can hold a match.
 
     What meets is not the texts but their sizes and bitmaps of their trigrams. Each bit that
     differs proves a trigram that is not shared, so the join itself discards nearly every false
-    pair and never a true one (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
+    pair and never a true one (Sandes, Teodoro and Melo, "Bitmap filter", 2020). Of the pairs that
+    remain, a text is compared with the likeliest, and then only with those that can match that.
     """
     spark = texts.sparkSession
     texts, partners = together(
@@ -47,27 +51,41 @@ def find_partners(
         lambda: _profiles(_trigrams(partners, "partner", scope), frequencies, threshold),
     )
 
+    def compared(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(texts, "text_id").join(partners, [*scope, "partner_id"])
+        return both.withColumn("similarity", trigram_similarity("text", "partner"))
+
     def confirmed(pairs: DataFrame) -> DataFrame:
         return (
-            pairs.join(texts, "text_id")
-            .join(partners, [*scope, "partner_id"])
-            .withColumn("similarity", trigram_similarity("text", "partner"))
+            compared(pairs)
             .groupBy("text_id")
             .agg(F.max_by(F.struct("*"), F.struct("similarity", "partner")).alias("best"))
             .select("best.*")
             .where(F.col("similarity") >= threshold)
         )
 
+    share = _share(F.lit(threshold))
     members = _by_key(offered, "partner")
     delegates = _delegates(members)
-    first_pairs = _candidates(_by_key(seeking, "text"), delegates, ["key"], threshold)
+    # Spark's size estimate ignores the explosion into keys, so it must not broadcast.
+    first_pairs = _seekers(seeking, share).join(delegates.hint("merge"), "key").where(_may_match())
     likeliest = F.min(F.struct(_least_unshared(), "partner_id")).partner_id.alias("partner_id")
     settled = checkpoint(confirmed(first_pairs.groupBy("text_id").agg(likeliest)))
 
+    sizes = delegates.selectExpr("key", f"ceil(members / {MEMBERS_PER_BLOCK}) AS blocks")
+    large = broadcast_if_small(sizes.where("blocks > 1"))
+    shelves = _shelves(members, large, share)
     left_over = seeking.join(settled.selectExpr("text_id AS id"), "id", "left_anti")
-    blocks = _in_blocks(_by_key(left_over, "text"), members, delegates)
-    other_pairs = _candidates(*blocks, ["key", "block"], threshold)
-    found = confirmed(other_pairs.select("text_id", "partner_id").distinct())
+    # Searching twice is cheaper than keeping the pairs, whose number grows as a square.
+    leads = (
+        _candidates(_seekers(left_over, share), shelves, large)
+        .groupBy("text_id")
+        .agg(F.min_by("partner_id", _least_unshared()).alias("partner_id"))
+    )
+    led = seeking.join(compared(leads).selectExpr("text_id AS id", "similarity"), "id")
+    raised = _share(F.greatest("similarity", F.lit(threshold)))
+    rivals = _candidates(_seekers(led, raised), shelves, large)
+    found = confirmed(rivals.select("text_id", "partner_id").distinct())
     return settled.unionByName(found).drop("text_id", "partner_id")
 
 
@@ -100,13 +118,25 @@ def _profiles(trigrams: DataFrame, frequencies: DataFrame, threshold: float) ->
     )
 
 
-def _by_key(profiles: DataFrame, side: str) -> DataFrame:
+def _by_key(profiles: DataFrame, side: str, *passed: str) -> DataFrame:
     return profiles.selectExpr(
         f"posexplode(ranked) AS ({side}_rarer, key)",
         *(f"{name} AS {side}_{name}" for name in ["id", "size", *_BITMAP]),
+        *passed,
     )
 
 
+def _share(similarity: Column) -> Column:
+    """The part of their summed sizes that two texts must have in common to be this similar."""
+    return similarity / (1 + similarity) - _ROUNDING
+
+
+def _seekers(profiles: DataFrame, share: Column) -> DataFrame:
+    """The texts under each key from which enough trigrams remain to make up their ``share``."""
+    keyed = _by_key(profiles.withColumn("share", share), "text", "share")
+    return keyed.where("text_size - text_rarer >= share * (2 * text_size - text_rarer)")
+
+
 def _least_unshared() -> Column:
     """A lower bound on the share of two texts' trigrams that only one of them has."""
     differing = " + ".join(f"bit_count(text_{word} ^ partner_{word})" for word in _BITMAP)
@@ -114,15 +144,11 @@ def _least_unshared() -> Column:
     return F.expr(f"{unshared} / (text_size + partner_size)")
 
 
-def _candidates(
-    seeking: DataFrame, offered: DataFrame, keys: list[str], threshold: float
-) -> DataFrame:
-    """The pairs that can reach the threshold if this key is the rarest that they share."""
+def _may_match() -> Column:
+    """Whether a pair can have its ``share`` in common, if this key is the rarest that both have."""
     most_shared = F.expr("least(text_size - text_rarer, partner_size - partner_rarer)")
-    needed = F.expr("text_size + partner_size") * (threshold / (1 + threshold) - _ROUNDING)
-    # Spark's size estimate ignores the explosion into keys, so it must not broadcast.
-    pairs = seeking.join(offered.hint("merge"), keys).where(most_shared >= needed)
-    return pairs.where(_least_unshared() <= (1 - threshold) / (1 + threshold) + _ROUNDING)
+    needed = F.expr("share * (text_size + partner_size)")
+    return (most_shared >= needed) & (_least_unshared() <= F.expr("1 - 2 * share"))
 
 
 def _delegates(members: DataFrame) -> DataFrame:
@@ -132,17 +158,38 @@ def _delegates(members: DataFrame) -> DataFrame:
     return checkpoint(members.groupBy("key").agg(*fields, F.count("*").alias("members")))
 
 
-def _in_blocks(
-    seeking: DataFrame, members: DataFrame, delegates: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Deal the members of large keys to blocks, and send their seekers to each of the blocks."""
-    sizes = delegates.selectExpr("key", f"ceil(members / {MEMBERS_PER_BLOCK}) AS blocks")
-    large = broadcast_if_small(sizes.where("blocks > 1"))
+def _shelves(members: DataFrame, large: DataFrame, share: Column) -> DataFrame:
+    """The members of each key and block, packed into rows of those that suit the same texts.
+
+    A member suits a text if it is small enough, and if its trigrams from this key on, less its own
+    ``share``, leave enough to ``spare`` for the text's. A shelf tells its best case of both.
+    """
+    spare = F.expr("partner_size - partner_rarer") - share * F.col("partner_size")
+    bands = (F.floor(F.log(_SHELF_WIDTH, measure)) for measure in (F.col("partner_size"), spare))
+    return (
+        _with_block(members, large, "pmod(xxhash64(partner_id), blocks)")
+        .groupBy("key", "block", *bands)
+        .agg(
+            F.min("partner_size").alias("smallest"),
+            F.max(spare).alias("spare"),
+            F.collect_list(F.struct(*members.drop("key").columns)).alias("members"),
+        )
+        .select("key", "block", "smallest", "spare", "members")
+    )
 
-    def with_block(rows: DataFrame, block: str) -> DataFrame:
-        return rows.join(large, "key", "left").fillna(1, ["blocks"]).selectExpr("*", block)
 
+def _candidates(seekers: DataFrame, shelves: DataFrame, large: DataFrame) -> DataFrame:
+    """The pairs that may match. A seeker goes to every block of its key."""
     return (
-        with_block(seeking, "explode(sequence(0, blocks - 1)) AS block"),
-        with_block(members, "pmod(xxhash64(partner_id), blocks) AS block"),
+        _with_block(seekers, large, "explode(sequence(0, blocks - 1))")
+        .join(shelves.hint("merge"), ["key", "block"])
+        .where("text_size - text_rarer >= share * (text_size + smallest)")
+        .where("spare >= share * text_size")
+        .selectExpr("*", "inline(members)")
+        .where(_may_match())
     )
+
+
+def _with_block(rows: DataFrame, large: DataFrame, block: str) -> DataFrame:
+    """Add a ``block``, given in terms of the ``blocks`` of the row's key: 1 unless it is large."""
+    return rows.join(large, "key", "left").fillna(1, ["blocks"]).withColumn("block", F.expr(block))

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from coldledger.functions.dates import months_before
-from coldledger.operators import typos
+from coldledger.operators import near_copies, typos
 from coldledger.operators.clipping import allowed_range, clip_counts, clip_outliers
 from coldledger.operators.components import connected_components
 from coldledger.operators.cover import greedy_cover
@@ -141,6 +141,51 @@ def test_every_text_with_a_partner_near_the_threshold_is_found(spark, bystanders
     assert 50 < sum(text.startswith(known) for text in expected) < 150
 
 
+def find_behind_decoys(spark, texts: list[str], partners: list[str]) -> dict[str, str]:
+    """Each text's partner, where every delegate is a lone trigram and so settles nothing."""
+    decoys = {text[at : at + 3] for text in partners for at in range(len(text) - 2)}
+    found = find_partners(
+        spark.createDataFrame(product([1], texts), "maker int, text string"),
+        spark.createDataFrame(product([1], decoys.union(partners)), "maker int, partner string"),
+        ["maker"],
+        0.7,
+    )
+    return {row.text: row.partner for row in found.collect()}
+
+
+def test_a_text_with_many_partners_is_compared_with_few(spark, monkeypatch):
+    chance = random.Random(5)
+    texts = ["".join(chance.choices("abcdefghijklmnop", k=200)) for _ in range(20)]
+    comparisons, similarity = spark.sparkContext.accumulator(0), near_copies.trigram_similarity
+
+    @F.udf("double")
+    def counted(text):
+        comparisons.add(text in texts)
+        return 0.0
+
+    monkeypatch.setattr(
+        near_copies, "trigram_similarity", lambda one, other: similarity(one, other) + counted(one)
+    )
+    partners = [text[:length] for text in texts for length in range(150, 200)]
+    assert find_behind_decoys(spark, texts, partners) == {text: text[:199] for text in texts}
+    assert len(texts) <= comparisons.value < len(partners) / 5
+
+
+@pytest.mark.parametrize("members_per_block", [20, near_copies.MEMBERS_PER_BLOCK])
+def test_texts_left_over_get_their_most_similar_partner(spark, monkeypatch, members_per_block):
+    monkeypatch.setattr(near_copies, "MEMBERS_PER_BLOCK", members_per_block)
+    chance, words = random.Random(6), random_words(12, "ABCDEFGH", 14)
+    phrases = sorted({" ".join(chance.sample(words, chance.randint(3, 9))) for _ in range(500)})
+    texts, partners = phrases[::2], phrases[1::2]
+    best = {
+        text: max((naive.trigram_similarity(text, other), other) for other in partners)
+        for text in texts
+    }
+    expected = {text: other for text, (similarity, other) in best.items() if similarity >= 0.7}
+    assert 20 < len(expected) < len(texts) - 20
+    assert find_behind_decoys(spark, texts, partners) == expected
+
+
 def test_greedy_cover_with_many_overlaps(spark):
     chance = random.Random(2)
     rows = [(n % 3, chance.choices("ABCDEFGHIJKLMN", k=chance.randrange(4))) for n in range(150)]
